@@ -28,7 +28,7 @@ LOG_SKETCH_SIZE = 13
 def daily_language_counts(events: DataFrame, languages: DataFrame) -> DataFrame:
     """Estimated active repositories and actors for each day and language."""
     rows = events.where(known("created_at")).select(_day(), "repo_name", "repo_id", "actor_id")
-    days = by_language(rows, languages).groupBy("report_date", "language_name")
+    days = by_language(rows.distinct(), languages).groupBy("report_date", "language_name")
     return days.agg(
         F.theta_sketch_estimate(_sketch("repo_id")).alias("active_repos"),
         F.theta_sketch_estimate(_sketch("actor_id")).alias("active_actors"),
@@ -68,16 +68,13 @@ def repos_by_period(
 
 def period_overlap(events: DataFrame, languages: DataFrame, split: date) -> DataFrame:
     """Estimated actors of each language before a split date, after it, and in both periods."""
-    rows = events.where(known("created_at", "actor_id"))
+    periods = sides("event_date", split)
+    actors = (F.when(within, F.col("actor_id")).alias(name) for name, within in periods.items())
+    rows = events.where(known("created_at", "actor_id")).select("repo_name", *actors)
     sketches = (
-        by_language(rows.select("event_date", "repo_name", "actor_id"), languages)
+        by_language(rows.distinct(), languages)
         .groupBy("language_name")
-        .agg(
-            *(
-                _sketch(F.when(within, F.col("actor_id"))).alias(name)
-                for name, within in sides("event_date", split).items()
-            )
-        )
+        .agg(*(_sketch(name).alias(name) for name in periods))
     )
     before, after = F.theta_sketch_estimate("before"), F.theta_sketch_estimate("after")
     both = F.theta_sketch_estimate(F.theta_intersection("before", "after"))

@@ -10,6 +10,7 @@ from devpulse.operators.events import of_types, within_days
 from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.languages import by_language, language_sizes, listed_languages
 from devpulse.operators.ranking import top_rows
+from devpulse.operators.tallies import distinct_events, tally_events
 from devpulse.sources.schemas import CONTRIBUTION_TYPES
 from devpulse.sources.workspace import materialize
 
@@ -71,9 +72,9 @@ def switch_flows(events: DataFrame, languages: DataFrame, split: date) -> DataFr
     work = of_types(events, *CONTRIBUTION_TYPES).where(known("id", "created_at", "actor_id"))
     is_after = (F.col("event_date") >= split).alias("is_after")
     counts = (
-        by_language(work.select("actor_id", is_after, "repo_name", "id"), languages)
+        by_language(tally_events(work.select("id", "actor_id", is_after, "repo_name")), languages)
         .groupBy("actor_id", "is_after", "language_name")
-        .agg(F.count_distinct("id").alias("n_events"))
+        .agg(distinct_events().alias("n_events"))
     )
 
     def main_language(in_period: Column) -> Column:
@@ -134,18 +135,20 @@ def fact_across_renames(events: DataFrame, languages: DataFrame) -> DataFrame:
 def top_repositories(events: DataFrame, languages: DataFrame, k: int = 10) -> DataFrame:
     """The `k` repositories with most actors, then most events, for each month and language."""
     rows = events.where(known("created_at", "repo_id"))
-    repos = (
-        by_language(rows.select(_month(), "repo_id", "repo_name", "actor_id", "id"), languages)
-        .groupBy("month_start", "language_name", "repo_id")
-        .agg(
-            F.min("repo_name").alias("repo_name"),
-            F.count_distinct("actor_id").alias("n_actors"),
-            F.count_distinct("id").alias("n_events"),
-        )
+    tallies = tally_events(rows.select("id", _month(), "repo_id", "actor_id", "repo_name"))
+    key = ["month_start", "language_name", "repo_id"]
+    counts = by_language(tallies, languages).groupBy(key)
+    # Names are picked apart, because an aggregate of text would make Spark sort all tallies.
+    names = by_language(tallies.select("month_start", "repo_id", "repo_name").distinct(), languages)
+    repos = counts.agg(
+        F.count_distinct("actor_id").alias("n_actors"), distinct_events().alias("n_events")
     )
     order = [F.desc("n_actors"), F.desc("n_events"), F.asc("repo_id")]
-    return top_rows(repos, ["month_start", "language_name"], order, k, "repo_rank").select(
-        "month_start", "language_name", "repo_rank", "repo_id", "repo_name", "n_actors", "n_events"
+    return (
+        top_rows(repos, ["month_start", "language_name"], order, k, "repo_rank")
+        .join(names, key)
+        .groupBy("month_start", "language_name", "repo_rank", "repo_id")
+        .agg(*(F.min(name).alias(name) for name in ("repo_name", "n_actors", "n_events")))
     )
 
 

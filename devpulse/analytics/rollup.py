@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known
 from devpulse.operators.languages import by_language
+from devpulse.operators.tallies import tally_events
 
 # The months in a period of each grain.
 _GRAINS = {"month": 1, "quarter": 3, "year": 12}
@@ -14,25 +15,28 @@ def rollup_activity(events: DataFrame, languages: DataFrame) -> DataFrame:
     """Active repositories, active actors and events of each period, by language and in total.
 
     Totals have a null language. Distinct counts don't add up from months to years, but sets of
-    months do: each repository, actor and event id gets one bit for each month of a year in which
+    months do: each repository, actor and disputed id gets one bit for each month of a year in which
     it occurs. Counting those bit patterns leaves a small table that answers every grain.
     """
     rows = events.where(known("created_at")).select(
+        "id",
         F.year("event_date").alias("year"),
         F.expr("shiftleft(1, month(event_date) - 1)").alias("months"),
-        "repo_name",
         "repo_id",
         "actor_id",
-        "id",
+        "repo_name",
     )
-    scoped = by_language(rows, languages).unionByName(rows, allowMissingColumns=True)
+    tallies = tally_events(rows)
+    scoped = by_language(tallies, languages).unionByName(tallies, allowMissingColumns=True)
     measures = {"active_repos": "repo_id", "active_actors": "actor_id", "n_events": "id"}
     scope = ["year", "language_name"]
+    settled = scoped.groupBy(*scope, "months").agg(F.sum("n_settled").alias("n_events"))
     patterns = (
         scoped.groupingSets([[*scope, c] for c in measures.values()], *scope, *measures.values())
         .agg(F.bit_or("months").alias("months"))
         .groupBy(*scope, "months")
         .agg(*(F.count(column).alias(name) for name, column in measures.items()))
+        .unionByName(settled, allowMissingColumns=True)
     )
     start = F.make_date("year", "first_month", F.lit(1)).alias("period_start")
     return (

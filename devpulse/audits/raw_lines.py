@@ -2,19 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from devpulse.functions.columns import or_zero
 from devpulse.functions.file_names import file_day, file_hour
 from devpulse.functions.json_text import is_object, kind_of, members, outline
 from devpulse.operators.joins import join_hot_keys, not_yet_in
 from devpulse.operators.lines import check_lines
-from devpulse.sources.schemas import CREATE_EVENT, EVENT_SCHEMA
+from devpulse.sources.schemas import CREATE_EVENT, EVENT_SCHEMA, NESTED_FIELDS
 from devpulse.sources.workspace import materialize
 
-_OBJECTS = {f.name: f.dataType.names for f in EVENT_SCHEMA if isinstance(f.dataType, StructType)}
 _SCHEMA_FIELDS = EVENT_SCHEMA.names + [
-    f"{parent}.{child}" for parent, children in _OBJECTS.items() for child in children
+    f"{parent}.{child}" for parent, children in NESTED_FIELDS.items() for child in children
 ]
 
 
@@ -73,23 +71,21 @@ def field_drift(lines: DataFrame) -> DataFrame:
     def described(name: Column, value: Column) -> Column:
         return F.struct(name.alias("field"), kind_of(value).alias("json_kind"))
 
-    # In outline most values look alike, so they are counted before the few that differ are opened.
-    key, value = F.col("key"), F.col("value")
-    opens = key.isin(*_OBJECTS) & value.startswith("{")
-    essence = F.when(opens, value).otherwise(F.substring(value, 1, 1))
-    outlines = (
+    # In outline most lines look alike, so they are counted first and each shape is opened once.
+    shapes = (
         lines.where(is_object("raw_line"))
-        .select("file_name", F.inline(members(outline("raw_line"))))
-        .groupBy("file_name", "key", essence.alias("value"))
+        .groupBy(file_day("file_name").alias("file_date"), outline("raw_line").alias("shape"))
         .count()
     )
+    key, value = F.col("key"), F.col("value")
+    opened = F.when(key.isin(*NESTED_FIELDS) & value.startswith("{"), value).otherwise("{}")
     inner = F.transform(
-        members(F.when(opens, value).otherwise("{}")),
+        members(opened),
         lambda entry: described(F.concat_ws(".", key, entry["key"]), entry["value"]),
     )
-    fields = F.inline(F.array_append(inner, described(key, value)))
     return (
-        outlines.select(file_day("file_name").alias("file_date"), "count", fields)
+        shapes.select("file_date", "count", F.inline(members("shape")))
+        .select("file_date", "count", F.inline(F.array_append(inner, described(key, value))))
         .groupBy("file_date", "field", "json_kind")
         .agg(F.sum("count").alias("n_lines"))
         .withColumn("in_schema", F.col("field").isin(_SCHEMA_FIELDS))

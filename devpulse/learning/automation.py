@@ -9,6 +9,7 @@ from devpulse.functions.columns import known
 from devpulse.functions.dates import SECONDS_PER_DAY, is_weekend, utc_day
 from devpulse.learning.logistic import LogisticModel
 from devpulse.operators.bots import has_bot_login
+from devpulse.session import map_together
 from devpulse.sources.schemas import CREATE_EVENT, FORK_EVENT, WATCH_EVENT
 from devpulse.sources.workspace import materialize
 
@@ -64,12 +65,12 @@ def automation_scores(events: DataFrame, min_events: int = 10, folds: int = 4) -
         raise ValueError("Scoring actors with models of others needs at least two folds")
     fold = F.pmod(F.xxhash64("first_at", "n_events"), F.lit(folds))
     actors = materialize(behaviour(events, min_events).withColumn("fold", fold))
-    models = [
-        LogisticModel.fit(
-            actors.where(F.col("fold") != held_out), FEATURES, "is_marked", 0.1, balanced=True
-        )
-        for held_out in range(folds)
-    ]
+
+    def fit_without(held_out: int) -> LogisticModel:
+        others = actors.where(F.col("fold") != held_out)
+        return LogisticModel.fit(others, FEATURES, "is_marked", penalty=0.1, balanced=True)
+
+    models = map_together(events.sparkSession, fit_without, range(folds))
     scores = F.array(*(model.probability() for model in models))
     own_score = F.get(scores, F.col("fold").cast("int"))
     return actors.select("actor_id", "n_events", "is_marked", own_score.alias("score"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from devpulse.functions.columns import known, once
 from devpulse.functions.dates import HOURS_PER_DAY, utc_hour
+from devpulse.session import map_together
 from devpulse.sources.schemas import INT, LONG, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Stored, cached
@@ -66,8 +67,9 @@ def _best_centres(profiles: Stored, k: int, starts: int) -> list[list[float]]:
     """
     tasks = 1 + profiles.count // _PROFILES_PER_TASK
     laid_out = profiles.rows.repartition(tasks, "actor_id").sortWithinPartitions("actor_id")
+    runs = [KMeans(k=k, seed=seed, tol=1e-3) for seed in range(starts)]
     with cached(laid_out.select(array_to_vector("profile").alias("features"))) as points:
-        models = [KMeans(k=k, seed=seed, tol=1e-3).fit(points) for seed in range(starts)]
+        models = map_together(points.sparkSession, lambda run: run.fit(points), runs)
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     centres = sorted(best.clusterCenters(), key=lambda centre: centre.argmax())
     return [centre.round(12).tolist() for centre in centres]

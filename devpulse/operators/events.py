@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from devpulse.functions import payloads
 from devpulse.functions.columns import known, once
 from devpulse.functions.dates import midnight, utc_day
-from devpulse.sources.schemas import CREATE_EVENT, EVENT_SCHEMA
-
-_NESTED_FIELDS = {name: EVENT_SCHEMA[name].dataType.names for name in ("repo", "org", "actor")}
+from devpulse.sources.schemas import CREATE_EVENT, EVENT_SCHEMA, NESTED_FIELDS
 
 
 def flatten_events(source: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def flatten_events(source: DataFrame) -> DataFrame:
     others = [name for name in source.columns if name not in (*EVENT_SCHEMA.names, "event_date")]
     lifted = [
         F.col(f"{parent}.{child}").alias(f"{parent}_{child}")
-        for parent, children in _NESTED_FIELDS.items()
+        for parent, children in NESTED_FIELDS.items()
         for child in children
     ]
     return source.select("id", "created_at", "type", *lifted, day.alias("event_date"), *others)
@@ -38,7 +36,7 @@ def flatten_events(source: DataFrame) -> DataFrame:
 
 def nest_events(events: DataFrame) -> DataFrame:
     """Put flat events back into the source's shape. A struct without any value is null."""
-    for parent, children in _NESTED_FIELDS.items():
+    for parent, children in NESTED_FIELDS.items():
         flat = [f"{parent}_{child}" for child in children]
         nested = F.struct(*(F.col(f"{parent}_{child}").alias(child) for child in children))
         has_value = reduce(or_, map(known, flat))

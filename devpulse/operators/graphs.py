@@ -5,11 +5,11 @@ short. Neighbours are combined by aggregation and never gathered, so a node may
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import known
 from devpulse.operators.joins import join_hot_keys
 from devpulse.sources.workspace import Stored, materialize
 
@@ -150,25 +150,29 @@ def nearest_labels(memberships: DataFrame, labels: DataFrame) -> DataFrame:
     """Spread (item, label) outward through the members that items share, breadth first.
 
     Returns each unlabelled item with `hops` to the nearest labelled ones and their least `label`,
-    both null if there is no path.
+    both null if there is no path. A pass hands on only the links of items that are not yet reached,
+    so the many late passes of a long path cost next to nothing.
     """
-    frontier = materialize(labels.select("item", "label"))
-    open_links = materialize(join_hot_keys(memberships, frontier, "item", "left_anti"))
-    links, levels = memberships, []
-    for hops in count(1):
-        carriers = join_hot_keys(links, frontier, "item").groupBy("member")
-        carried = join_hot_keys(open_links, carriers.agg(F.min("label").alias("label")), "member")
-        reached = carried.groupBy("item").agg(F.min("label").alias("label"))
-        # The neighbours of a level lie in the level before it, in itself or in the next.
-        for level in levels[-2:]:
-            reached = reached.join(level, "item", "left_anti")
-        stored = Stored(reached.withColumn("hops", F.lit(hops)))
-        levels.append(stored.rows)
-        if not stored.count:
-            break
-        links, frontier = open_links, stored.rows
-    found = reduce(DataFrame.unionByName, levels)
-    return open_links.select("item").distinct().join(found, "item", "left")
+
+    def with_labels(links: DataFrame, reached: DataFrame) -> Stored:
+        marked = join_hot_keys(links.select("member", "item"), reached, "item", "left")
+        return Stored(marked, counting=known("label"))
+
+    least = F.min("label").alias("label")
+    passes = [with_labels(memberships, labels.select("item", "label"))]
+    while passes[-1].count:
+        links = passes[-1].rows
+        carriers = links.where(known("label")).groupBy("member").agg(least)
+        unreached = links.where(~known("label")).drop("label")
+        reached = join_hot_keys(unreached, carriers, "member").groupBy("item").agg(least)
+        passes.append(with_labels(unreached, reached))
+
+    levels = (
+        stored.rows.where(known("label")).withColumn("hops", F.lit(hops))
+        for hops, stored in enumerate(passes[1:-1], start=1)
+    )
+    out_of_reach = passes[-1].rows.withColumn("hops", F.lit(None).cast("int"))
+    return reduce(DataFrame.unionByName, levels, out_of_reach).drop("member").distinct()
 
 
 def _simple_edges(edges: DataFrame, within: tuple[str, ...]) -> DataFrame:

@@ -24,11 +24,14 @@ def join_hot_keys(
 
 
 def matching(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key is in a batch.
+    """The rows of a large table whose key is in a batch. The batch is read twice.
 
-    While the batch is small enough to broadcast, the table is only scanned and never shuffled.
+    Event ids rise with time, so the batch's range of keys lets the scan skip most of history by
+    the files' statistics. What is left is not even shuffled while the batch can be broadcast.
     """
-    return large.join(batch.select(key), key, "left_semi")
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    in_range = large.where(F.col(key).between(least, greatest))
+    return join_hot_keys(in_range, batch.select(key), key, "left_semi")
 
 
 def not_yet_in(batch: DataFrame, large: DataFrame, key: str) -> DataFrame:

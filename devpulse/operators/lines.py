@@ -1,5 +1,6 @@
 """Checking raw lines against the event schema."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,8 @@ from devpulse.functions.columns import known, once
 from devpulse.functions.dates import utc_day
 from devpulse.functions.file_names import file_day
 from devpulse.functions.json_text import is_given, is_object, is_string, parse_object
-from devpulse.sources.schemas import EVENT_SCHEMA
+from devpulse.operators.events import checked_types, of_types
+from devpulse.sources.schemas import EVENT_SCHEMA, NESTED_FIELDS
 
 # The event schema as it is parsed. Texts are read as variants, which remember their JSON kind: a
 # string column would also take a number or an object, as its source text.
@@ -36,22 +38,32 @@ def check_lines(lines: DataFrame, with_payload: bool = False) -> DataFrame:
         lines = lines.withColumn("file_date", file_day("file_name"))
     fields = _EVENT_FIELDS + (", payload string" if with_payload else "")
     parsed = lines.withColumn("parsed", once(parse_object("raw_line", fields)))
-
-    event = {f.name: F.col(f"parsed.{f.name}").try_cast(f.dataType) for f in EVENT_SCHEMA}
-    event["id"] = _event_id(F.col("parsed.id"))
-    event["created_at"] = _event_time(F.col("parsed.created_at"))
-    if with_payload:
-        event["payload"] = F.col("parsed.payload")
-    typed = F.struct(*(value.alias(name) for name, value in event.items()))
+    identity = F.struct(
+        _event_id(F.col("parsed.id")).alias("id"),
+        _event_time(F.col("parsed.created_at")).alias("created_at"),
+        _typed("type"),
+    )
+    # These are outside `once`, so that a job that only routes lines never decodes them.
+    details = [*map(_typed, NESTED_FIELDS), *(["parsed.payload"] if with_payload else [])]
     return (
-        parsed.withColumn("event", once(typed))
-        .select(*lines.columns, "parsed", "event.*")
-        .withColumn("event_date", utc_day("created_at"))
-        .withColumn("reason", _reason())
+        parsed.withColumn("identity", once(identity))
+        .select(*lines.columns, "parsed", "identity.*", *details)
+        .withColumns({"event_date": utc_day("created_at"), "reason": _reason()})
         .drop("parsed")
     )
 
 
+def valid_lines_of_types(lines: DataFrame, event_types: Iterable[str]) -> DataFrame:
+    """The valid lines of some types, checked, for a job that has no use for any other line.
+
+    A line of such a type spells its name out or escapes a letter of it, and a search for those
+    costs far less than the parse that it saves on all other lines.
+    """
+    types = checked_types(event_types)
+    signs = (F.col("raw_line").contains(sign) for sign in (*types, "\\u00"))
+    return of_types(valid_lines(check_lines(lines.where(reduce(or_, signs)))), *types)
+
+
 def valid_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that are events."""
     return checked.where(F.col("reason").isNull()).drop("reason")
@@ -81,6 +93,10 @@ def valid_or_fail(checked: DataFrame) -> DataFrame:
     return checked.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).drop("reason")
 
 
+def _typed(name: str) -> Column:
+    return F.col(f"parsed.{name}").try_cast(EVENT_SCHEMA[name].dataType).alias(name)
+
+
 def _event_id(given: Column) -> Column:
     """A string id, or an integer's digits, for which the rare line is read again as written."""
     as_written = F.from_json("raw_line", "id string")["id"]

@@ -13,6 +13,7 @@ from devpulse.operators.lines import (
     invalid_lines,
     require_valid,
     valid_lines,
+    valid_lines_of_types,
     without_valid_text,
 )
 from devpulse.sources.packs import PackStore
@@ -39,8 +40,7 @@ def split_by_type(
         raise ValueError(f"Output mode {output!r} needs a path")
 
     hour = file_hour("file_name").alias("file_hour")
-    kept = of_types(valid_lines(check_lines(lines)), *types)
-    routed = kept.select("raw_line", "type", "file_date", hour)
+    routed = valid_lines_of_types(lines, types).select("raw_line", "type", "file_date", hour)
     if compression:
         hours = lines.select("file_name").distinct().select(file_day("file_name"), hour).collect()
         outputs = [(event_type, *day_and_hour) for event_type in types for day_and_hour in hours]
@@ -58,9 +58,9 @@ def pack_days(
     Lines are stored as they came, so no field is lost. Packs of other days are left untouched.
     """
     types = checked_types(event_types)
-    checked = check_lines(lines.where(file_day("file_name").isin(list(days))))
+    of_days = lines.where(file_day("file_name").isin(list(days)))
     store = PackStore.by_type_and_day(lines.sparkSession, path)
-    store.write(of_types(valid_lines(checked), *types), product(types, days))
+    store.write(valid_lines_of_types(of_days, types), product(types, days))
     return store
 
 

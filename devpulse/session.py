@@ -4,9 +4,11 @@ The library works with any session. It does not depend on the session time zone,
 setting it needs for one step it puts back afterwards.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -53,3 +55,15 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return using_settings(
         spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     )
+
+
+def map_together[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a few independent chains of Spark jobs side by side, and return their results in order.
+
+    An iterative fit leaves the cluster idle between its steps, which the others then fill.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]

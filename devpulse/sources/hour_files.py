@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import or_zero
 from devpulse.functions.file_names import HOUR_FILE_PATTERN, file_day, hour_file_in
 from devpulse.session import listing_in_few_tasks
 from devpulse.sources import storage
 
-# A gzip file is unpacked by one task. Above this size, other tasks take over the parsing.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+# A gzip file up to this size is parsed sooner than its lines could be handed to other tasks.
+SMALL_FILE_BYTES = 2 * 1024 * 1024
 
 
 def find_hour_files(spark: SparkSession, root: str, days: Iterable[date]) -> dict[date, list[str]]:
@@ -30,22 +31,31 @@ def find_hour_files(spark: SparkSession, root: str, days: Iterable[date]) -> dic
 
 
 def read_hour_files(
-    spark: SparkSession, paths: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], small_file_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
-    """The lines of hour files, blank ones too: file_name, file_date, raw_line."""
+    """The lines of hour files, blank ones too: file_name, file_date, raw_line.
+
+    One task has to unpack a gzip file, but parsing costs many times more. So if any file is over
+    twice a core's fair share, the lines are dealt out to all cores. A long, even range is not.
+    """
     with listing_in_few_tasks(spark):
         lines = _with_origin(spark.read.text(list(paths)))
-        sizes = spark.read.format("binaryFile").load(list(paths)).select("length")
-    largest = sizes.agg(F.max("length")).first()[0] or 0
-    return lines.hint("rebalance") if largest > large_file_bytes else lines
+        sizes = spark.read.format("binaryFile").load(list(paths))
+    largest, total = sizes.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    return lines.hint("rebalance") if largest > max(small_file_bytes, 2 * fair_share) else lines
 
 
 def stream_hour_files(
     spark: SparkSession, root: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_hour_files` as a stream of the files that appear in a folder."""
+    """`read_hour_files` as a stream of the files that appear in a folder.
+
+    A batch is often a single file, so its lines are always dealt out to all cores.
+    """
     reader = storage.arriving_files(spark, max_files_per_batch).option("pathGlobFilter", "*.gz")
-    return _with_origin(reader.text(root)).where(F.col("file_name") != "")
+    lines = _with_origin(reader.text(root)).where(F.col("file_name") != "")
+    return lines.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

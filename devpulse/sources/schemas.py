@@ -39,6 +39,7 @@ EVENT_SCHEMA = record(
     org=record(login=TEXT, id=LONG),
     actor=record(login=TEXT, id=LONG),
 )
+NESTED_FIELDS = {name: EVENT_SCHEMA[name].dataType.names for name in ("repo", "org", "actor")}
 SOURCE_EVENT_SCHEMA = record(EVENT_SCHEMA, payload=TEXT, loaded_at=INSTANT)
 LANGUAGE_SNAPSHOT_SCHEMA = record(repo_name=TEXT, language=ArrayType(record(name=TEXT, bytes=LONG)))
 

@@ -46,11 +46,10 @@ class LiveActivityFact:
     def start(self, events: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         """Run on a stream of flat events whose loads arrive in order."""
         counts = known("id") & is_timely(self.lateness)
-        days = self._running_totals(events.where(counts)).writeStream.outputMode("update")
-        others = events.where(~counts).select(self.set_aside.schema.names).writeStream
+        days = self._running_totals(events.where(counts))
         return [
-            schedule.start(days.foreachBatch(self.write_batch), "daily_activity"),
-            schedule.start(others.format("parquet").option("path", self.set_aside.path), "aside"),
+            schedule.each_batch("daily_activity", days, self.write_batch),
+            schedule.append_to("set_aside", events.where(~counts), self.set_aside),
         ]
 
     def write_batch(self, changed_days: DataFrame, batch_id: int) -> None:
@@ -96,7 +95,7 @@ class LiveLanguageFact:
         """Run on a stream of flat events, which may come in any order."""
         columns = "event_date", "repo_name", "repo_id"
         seen = of_types(events, CREATE_EVENT).where(known(*columns)).select(*columns)
-        return [schedule.start(seen.writeStream.foreachBatch(self.write_batch), "language_fact")]
+        return [schedule.each_batch("language_fact", seen, self.write_batch)]
 
     def write_batch(self, seen: DataFrame, batch_id: int) -> None:
         """Remember new sightings and recompute their days. A replay changes nothing."""

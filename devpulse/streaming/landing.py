@@ -40,7 +40,7 @@ class StreamLanding:
         checked = without_valid_text(check_lines(lines, with_payload=True).where(wanted))
         # In a stream this is the time saved with the batch, so a replay writes the same rows.
         stamped = checked.withColumn("loaded_at", F.current_timestamp())
-        return [schedule.start(stamped.writeStream.foreachBatch(self.write_batch), "landing")]
+        return [schedule.each_batch("landing", stamped, self.write_batch)]
 
     def write_batch(self, checked: DataFrame, batch_id: int) -> None:
         """Store one batch of checked lines."""

@@ -1,5 +1,6 @@
 """Live tables about repositories, kept from a stream of flat events."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.functions.columns import known, latest_value
-from devpulse.functions.dates import utc_day
+from devpulse.functions.dates import time_slot, utc_day
 from devpulse.operators.events import of_types, repo_creations
 from devpulse.operators.ranking import top_rows
 from devpulse.sources.schemas import (
@@ -64,7 +65,7 @@ class RepoState:
             F.when(known("repo_name"), at).alias("named_at"),
             F.pmod(F.xxhash64("repo_id"), F.lit(self.buckets)).cast("int").alias("bucket"),
         )
-        return [schedule.start(states.writeStream.foreachBatch(self.write_batch), "repo_state")]
+        return [schedule.each_batch("repo_state", states, self.write_batch)]
 
     def write_batch(self, states: DataFrame, batch_id: int) -> None:
         """Merge what single events say into the stored rows."""
@@ -114,8 +115,7 @@ class TrendingRepos:
             .withColumns({"window_start": start, "month_start": F.trunc(start, "month")})
             .drop("window")
         )
-        writer = counts.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return [schedule.start(writer, "trending_repos")]
+        return [schedule.each_batch("trending_repos", counts, self.write_batch)]
 
     def write_batch(self, changed_counts: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a new list is the best of the stored one and the changed counts."""
@@ -132,9 +132,10 @@ class TrendingRepos:
 class EarlyPushes:
     """Each new repository's pushes within `reach` of its creation, whichever arrives first.
 
-    Only timely rows count, so an event leaves the state once it can no longer pair. The pushes to a
-    busy repository are spread over `spread` keys, to each of which its creation is sent. Keep that
-    number fixed for a checkpoint.
+    Only timely rows count, so an event leaves the state once it can no longer pair. A stream join
+    compares all rows that share a key, so the key also holds a slot of time, and a creation meets
+    only the pushes of two slots. Those of a busy repository are further divided among `spread`
+    keys, to each of which the creation is sent. Keep `reach` and `spread` fixed for a checkpoint.
     """
 
     spark: SparkSession
@@ -160,12 +161,14 @@ class EarlyPushes:
 
         births = distinct(repo_creations(timely), "repo_id", "create_id", "born_at")
         pushes = distinct(of_types(timely, PUSH_EVENT), "pushed_repo", "push_id", "pushed_at")
+        seconds = math.ceil(self.reach.total_seconds())
+        born_in, pushed_in = time_slot("born_at", seconds), time_slot("pushed_at", seconds)
+        births = births.withColumn("slot", F.explode(F.array(born_in, born_in + 1)))
         pairs = births.withColumn("salt", F.explode(F.lit(list(range(self.spread))))).join(
-            pushes.withColumn("push_salt", F.pmod(F.hash("push_id"), F.lit(self.spread))),
+            pushes,
             (F.col("repo_id") == F.col("pushed_repo"))
-            & (F.col("salt") == F.col("push_salt"))
-            & (F.col("pushed_at") >= F.col("born_at"))
-            & (F.col("pushed_at") <= F.col("born_at") + self.reach),
+            & (F.col("slot") == pushed_in)
+            & (F.col("salt") == F.pmod(F.hash("push_id"), F.lit(self.spread)))
+            & F.col("pushed_at").between(F.col("born_at"), F.col("born_at") + self.reach),
         )
-        writer = pairs.select(self.table.schema.names).writeStream.format("parquet")
-        return [schedule.start(writer.option("path", self.table.path), "early_pushes")]
+        return [schedule.append_to("early_pushes", pairs, self.table)]

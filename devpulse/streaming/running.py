@@ -1,6 +1,6 @@
 """What all streaming jobs share: their source, their schedule and their lateness rule."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from devpulse.functions.dates import micros_between
 from devpulse.operators.events import flatten_events
+from devpulse.session import using_settings
 from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
 from devpulse.sources.storage import arriving_files
+from devpulse.sources.tables import Table
 
 MAX_LATENESS = timedelta(days=7)
 
@@ -21,17 +23,37 @@ class Schedule:
     """Where a job saves its progress, and how often it looks for input.
 
     Without `every`, such as "5 minutes", the job takes what has arrived and ends. Started again
-    with the same `checkpoint`, a folder in shared storage, it resumes where it stopped.
+    with the same `checkpoint`, a folder in shared storage, it resumes where it stopped. Its state
+    is divided for good at the first start: into `state_partitions`, by default one for each core.
     """
 
     checkpoint: str
     every: str | None = None
-
-    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start one of the job's queries."""
+    state_partitions: int | None = None
+
+    def each_batch(
+        self, name: str, changes: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start a query that hands each batch's new or changed rows, and its number, to `write`."""
+        writer = changes.writeStream.outputMode("update").foreachBatch(write)
+        return self._start(changes.sparkSession, writer, name)
+
+    def append_to(self, name: str, rows: DataFrame, table: Table) -> StreamingQuery:
+        """Start a query that adds each row to a table exactly once."""
+        writer = rows.select(table.schema.names).writeStream.format(table.file_format)
+        return self._start(rows.sparkSession, writer.option("path", table.path), name)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # No output here waits for the watermark, so old state can as well go with new data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-        return writer.trigger(**trigger).start()
+        with using_settings(spark, settings):
+            return writer.trigger(**trigger).start()
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -42,8 +42,7 @@ class UniqueEvents:
 
     def start(self, events: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         """Run on a stream of flat events whose loads arrive whole and in order."""
-        writer = events.select(_ROW.names).writeStream.foreachBatch(self.write_batch)
-        return [schedule.start(writer, "unique_events")]
+        return [schedule.each_batch("unique_events", events.select(_ROW.names), self.write_batch)]
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Add the ids that the table lacks, and quarantine rows without an id or a time."""
