@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType
 
 from devpulse.analytics.periods import sides
 from devpulse.functions.columns import ColumnOrName, known
-from devpulse.functions.dates import utc_day
+from devpulse.functions.dates import utc_month
 from devpulse.operators.events import of_types
 from devpulse.operators.languages import by_language
 from devpulse.operators.sequences import gaps_between_instants
@@ -92,7 +92,7 @@ def push_gap_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)
     quantiles = F.percentile_approx("gap_seconds", [p / 100 for p in percents], accuracy=1000)
     return (
         gaps_between_instants(pushes, "actor_id", "created_at")
-        .groupBy(F.trunc(utc_day("created_at"), "month").alias("month_start"))
+        .groupBy(utc_month("created_at").alias("month_start"))
         .agg(F.count("*").alias("n_gaps"), quantiles.alias("quantiles"))
         .withColumns({f"p{p}": F.col("quantiles")[at] for at, p in enumerate(percents)})
         .drop("quantiles")

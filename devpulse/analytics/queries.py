@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import study
-from devpulse.analytics import actors, estimates, languages, periods, repositories, rollup, volumes
+from devpulse.analytics import (
+    actors,
+    collaboration,
+    estimates,
+    languages,
+    periods,
+    repositories,
+    rollup,
+    volumes,
+)
 from devpulse.inputs import read_events, read_events_and_languages
 from devpulse.operators.facts import daily_activity, daily_language_activity
 from devpulse.operators.languages import attach_languages
@@ -68,6 +77,21 @@ def new_repo_first_push(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.wait_for_first_push(read_events(spark, data_dir))
 
 
+def pull_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are more pull requests merged, and sooner, from one month to the next?"""
+    return collaboration.pull_request_outcomes(read_events(spark, data_dir))
+
+
+def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how few people does each repository's activity rest?"""
+    return collaboration.bus_factors(read_events(spark, data_dir))
+
+
+def onlooker_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the people who watch or fork a repository go on to work on it?"""
+    return collaboration.onlooker_conversion(read_events(spark, data_dir))
+
+
 def create_kinds_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repositories, branches and tags are created each day?"""
     return volumes.creations_by_kind(read_events(spark, data_dir))

@@ -6,18 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known, or_zero
-from devpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_day
+from devpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_month
 from devpulse.operators.calendars import fill_calendar
 from devpulse.operators.events import of_types, repo_births
 from devpulse.operators.joins import join_hot_keys
-from devpulse.operators.medians import exact_median
+from devpulse.operators.medians import median_seconds
 from devpulse.operators.sequences import value_versions
 from devpulse.sources.schemas import PUSH_EVENT
 from devpulse.sources.workspace import materialize
 
-# About the square root of a few years, in microseconds.
-_WAIT_BIN_MICROS = 10 * MICROS_PER_SECOND
-
 
 def name_history(events: DataFrame) -> DataFrame:
     """Each repository's names over time. A name that returns is a new version."""
@@ -54,7 +51,7 @@ def wait_for_first_push(events: DataFrame) -> DataFrame:
     """For each month's new repositories: how many got a push, within a day, and how soon."""
     births = materialize(repo_births(events))
     pushes = of_types(events, PUSH_EVENT).select("repo_id", "created_at")
-    month = F.trunc(utc_day("born_at"), "month").alias("month_start")
+    month = utc_month("born_at").alias("month_start")
     waits = materialize(
         join_hot_keys(pushes, births, "repo_id")
         .where(F.col("created_at") >= F.col("born_at"))
@@ -70,7 +67,6 @@ def wait_for_first_push(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_repos"))
         .join(pushed, "month_start", "left")
         .fillna(0)
-        .join(exact_median(waits, "month_start", "wait", _WAIT_BIN_MICROS), "month_start", "left")
-        .withColumn("median_wait_seconds", F.col("median") / MICROS_PER_SECOND)
-        .drop("median")
+        .join(median_seconds(waits, "month_start", "wait"), "month_start", "left")
+        .withColumnRenamed("median_seconds", "median_wait_seconds")
     )

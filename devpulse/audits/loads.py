@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import known
+from devpulse.functions.columns import known, or_zero
 from devpulse.functions.dates import utc_day
 from devpulse.functions.json_text import is_object
 from devpulse.operators.joins import join_hot_keys
@@ -39,6 +39,36 @@ def load_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_delay(events: DataFrame) -> DataFrame:
+    """How many events first arrive so many days after their own, and what share has by then.
+
+    This is what to choose a stream's lateness limit by, or how far a build should go back. An
+    event is an id on a day. The calendar bounds the number of delays, which are summed in order.
+    """
+    first_loads = events.where(known("id", "created_at")).groupBy("id", "event_date")
+    delay = F.datediff(utc_day(F.min("loaded_at")), "event_date").alias("delay_days")
+    delays = first_loads.agg(delay).groupBy("delay_days").agg(F.count("*").alias("n_events"))
+    so_far = Window.orderBy("delay_days")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrived = F.sum("n_events")
+    return delays.withColumn("share_arrived", arrived.over(so_far) / arrived.over(in_all))
+
+
+def overlap_of_loads(events: DataFrame) -> DataFrame:
+    """For each load, its distinct ids and how many of them no earlier load had brought.
+
+    A load is `fresh` if all were new, a `reload` if none was, and else an `overlap`.
+    """
+    rows = events.where(known("id"))
+    loads = rows.groupBy("loaded_at").agg(F.count_distinct("id").alias("n_ids"))
+    firsts = rows.groupBy("id").agg(F.min("loaded_at").alias("loaded_at"))
+    new_ids = or_zero("count")
+    verdict = F.when(new_ids == F.col("n_ids"), "fresh").when(new_ids == 0, "reload")
+    return loads.join(firsts.groupBy("loaded_at").count(), "loaded_at", "left").select(
+        *loads.columns, new_ids.alias("new_ids"), verdict.otherwise("overlap").alias("verdict")
+    )
+
+
 def missed_by_incremental_runs(events: DataFrame) -> DataFrame:
     """For each day, the rows that a run after every load would never pick up.
 

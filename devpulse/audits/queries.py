@@ -57,6 +57,16 @@ def source_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_quality(read_events(spark, data_dir))
 
 
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events that has been loaded so many days after they happened."""
+    return loads.completeness_by_delay(read_events(spark, data_dir))
+
+
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loads brought new events, and which only repeated earlier ones."""
+    return loads.overlap_of_loads(read_events(spark, data_dir))
+
+
 def late_events_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late rows that incremental runs keep out of the models, by day."""
     return loads.missed_by_incremental_runs(read_events(spark, data_dir))

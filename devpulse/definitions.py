@@ -22,7 +22,12 @@ SHARED_RELATIONS = (
 
 def definition(package: str, name: str) -> str:
     """One statement, over the dataset's tables alone, for the named query of a package."""
-    body, relations = _read(package, name), []
+    return with_shared_relations(_read(package, name))
+
+
+def with_shared_relations(body: str) -> str:
+    """A query together with the shared relations that it mentions."""
+    relations: list[str] = []
     for relation in reversed(SHARED_RELATIONS):
         if re.search(rf"\b{relation}\b", "\n".join([body, *relations])):
             relations.insert(0, f"{relation} AS (\n{_read('devpulse.operators', relation)})")

@@ -23,6 +23,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(instant: ColumnOrName) -> Column:
+    """The first day of the UTC month of a timestamp."""
+    return F.trunc(utc_day(instant), "month")
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     """The UTC hour of the day of a timestamp, 0 to 23."""
     return F.pmod(time_slot(instant, SECONDS_PER_HOUR), F.lit(HOURS_PER_DAY)).cast("int")

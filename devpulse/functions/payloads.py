@@ -28,3 +28,8 @@ def commit_shas(payload: ColumnOrName) -> Column:
         lambda commit: F.try_variant_get(commit, "$.sha", "variant"),
     )
     return F.filter(F.coalesce(regular, mixed), is_string).cast("array<string>")
+
+
+def pull_request(payload: ColumnOrName) -> Column:
+    """The `action`, `number` and `pull_request.merged` of a pull request event, if they fit."""
+    return parse_object(payload, "action string, number long, pull_request struct<merged boolean>")

@@ -10,7 +10,7 @@ from devpulse.functions.dates import SECONDS_PER_DAY, is_weekend, utc_day
 from devpulse.learning.logistic import LogisticModel
 from devpulse.operators.bots import has_bot_login
 from devpulse.session import map_together
-from devpulse.sources.schemas import CREATE_EVENT, FORK_EVENT, WATCH_EVENT
+from devpulse.sources.schemas import CREATE_EVENT, INTEREST_TYPES
 from devpulse.sources.workspace import materialize
 
 FEATURES = (
@@ -47,7 +47,7 @@ def behaviour(events: DataFrame, min_events: int) -> DataFrame:
         F.min("created_at").alias("first_at"),
         F.hypot(mean(F.cos(clock)), mean(F.sin(clock))).alias("daily_rhythm"),
         mean(is_weekend(utc_day("created_at"))).alias("weekend_share"),
-        F.sqrt(mean(F.col("type").isin(WATCH_EVENT, FORK_EVENT))).alias("interest_share"),
+        F.sqrt(mean(F.col("type").isin(*INTEREST_TYPES))).alias("interest_share"),
         mean(F.col("type") == CREATE_EVENT).alias("create_share"),
         F.log(F.count("*")).alias("log_actions"),
     )

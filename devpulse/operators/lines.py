@@ -1,6 +1,7 @@
 """Checking raw lines against the event schema."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from devpulse.functions.columns import known, once
 from devpulse.functions.dates import utc_day
 from devpulse.functions.file_names import file_day
 from devpulse.functions.json_text import is_given, is_object, is_string, parse_object
-from devpulse.operators.events import checked_types, of_types
+from devpulse.operators.events import checked_types, distinct_days, of_types
 from devpulse.sources.schemas import EVENT_SCHEMA, NESTED_FIELDS
 
 # The event schema as it is parsed. Texts are read as variants, which remember their JSON kind: a
@@ -93,6 +94,12 @@ def valid_or_fail(checked: DataFrame) -> DataFrame:
     return checked.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).drop("reason")
 
 
+def file_days(lines: DataFrame) -> list[date]:
+    """The days of the hour files that some lines come from."""
+    names = lines.select("file_name").distinct()
+    return distinct_days(names.select(file_day("file_name").alias("day")), "day")
+
+
 def _typed(name: str) -> Column:
     return F.col(f"parsed.{name}").try_cast(EVENT_SCHEMA[name].dataType).alias(name)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known
+from devpulse.functions.dates import MICROS_PER_SECOND
 from devpulse.operators.joins import join_hot_keys
 
 
@@ -34,6 +35,12 @@ def exact_median(rows: DataFrame, key: str, value: str, bin_width: int) -> DataF
     return middle_values.groupBy(key).agg(F.avg(value).alias("median"))
 
 
+def median_seconds(rows: DataFrame, key: str, micros: str) -> DataFrame:
+    """The exact `median_seconds` for each key of durations in microseconds, up to years long."""
+    medians = exact_median(rows, key, micros, bin_width=10 * MICROS_PER_SECOND)
+    return medians.select(key, (F.col("median") / MICROS_PER_SECOND).alias("median_seconds"))
+
+
 def array_median(values: Column) -> Column:
     """The median of a short array."""
     ordered, size = F.sort_array(values), F.size(values)

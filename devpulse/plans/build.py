@@ -45,6 +45,7 @@ def build_models(
     target: Namespace,
     *,
     full_refresh: bool = False,
+    since: date | None = None,
     strict: bool = False,
     resume: bool = False,
     stop_after: str | None = None,
@@ -55,6 +56,7 @@ def build_models(
     source test instead. Nothing that depends on a failed test is written, and `NotUniqueError` is
     raised once the other nodes are done. `stop_after` ends the build after the named node.
     `resume` reuses the nodes that succeeded in the previous attempt and runs only the rest.
+    `since` also rebuilds the days from that one on, as is needed after older days were landed.
     """
     if stop_after not in (None, *NODES):
         raise ValueError(f"Unknown node {stop_after!r}; choose from {', '.join(NODES)}")
@@ -63,6 +65,7 @@ def build_models(
         read_source(target.spark, language_source),
         target,
         full_refresh,
+        since,
     )
     previous = _previous_attempt(target)
     attempt = 1 + max((result.attempt for result in previous), default=0)
@@ -105,6 +108,7 @@ class _Nodes:
     snapshot: DataFrame
     target: Namespace
     full_refresh: bool
+    since: date | None
 
     @property
     def usable(self) -> DataFrame:
@@ -117,7 +121,7 @@ class _Nodes:
     def event_model(self) -> int:
         self.target.quarantine.overwrite(self.source.where(~known("id", "created_at")))
         return incremental.replace_from_mark(
-            self.target.event_model, self._events_since, self.full_refresh
+            self.target.event_model, self._events_since, self.full_refresh, self.since
         )
 
     def model_test(self) -> int:
@@ -128,13 +132,13 @@ class _Nodes:
 
     def activity_fact(self) -> int:
         return incremental.update_activity_fact(
-            self.target.activity_fact, self.target.event_model.read(), self.full_refresh
+            self.target.activity_fact, self.target.event_model.read(), self.full_refresh, self.since
         )
 
     def language_fact(self) -> int:
         events, languages = self.target.event_model.read(), self.target.language_model.read()
         return incremental.update_language_fact(
-            self.target.language_fact, events, languages, self.full_refresh
+            self.target.language_fact, events, languages, self.full_refresh, self.since
         )
 
     def _events_since(self, mark: date | None) -> DataFrame:

@@ -17,9 +17,14 @@ def land_and_build(
     language_source: Source,
     target: Namespace,
     event_types: Iterable[str] = (CREATE_EVENT,),
-    full_refresh: bool = False,
+    since: date | None = None,
 ) -> tuple[LoadReport, list[NodeResult]]:
-    """Land some days and bring the models and facts up to date. A second run changes nothing."""
+    """Land some days and bring the models and facts up to date. A second run changes nothing.
+
+    The models go back to the first landed day, so days may be run in any order. An earlier `since`
+    also takes in the late events that these files hold for days before their own.
+    """
     report = land_days(target.spark, days, event_types, paths)
     source = source_table(target.spark, paths.table).read()
-    return report, build_models(source, language_source, target, full_refresh=full_refresh)
+    first_day = min(filter(None, [*days, since]), default=None)
+    return report, build_models(source, language_source, target, since=first_day)

@@ -2,7 +2,8 @@
 
 The latest stored day may have been incomplete when it was written, and distinct counts cannot be
 topped up, so each run starts again with that day. Earlier days are never looked at: rows that
-come late for them stay out until a full refresh or `repairs.recompute_late_days`.
+come late for them stay out until a run is told to go back `since` that day, a full refresh, or
+`repairs.recompute_late_days`.
 """
 
 from collections.abc import Callable
@@ -28,17 +29,21 @@ def high_water_mark(table: Table) -> date:
     return next((day for day in days if not table.read([(day,)]).isEmpty()), EARLIEST_MARK)
 
 
-def replace_from_mark(table: Table, rows_since: RowsSince, full_refresh: bool = False) -> int:
+def replace_from_mark(
+    table: Table, rows_since: RowsSince, full_refresh: bool = False, since: date | None = None
+) -> int:
     """Build the table whole if it is new, else replace its days from the mark on.
 
-    Days are published one by one, so a killed run can leave later days without earlier ones. The
-    mark is therefore noted first, and the next run starts from it unless the note was cleared.
+    `since` moves the mark back, to take in older days that have been backfilled. Days are published
+    one by one, so a killed run can leave later days without earlier ones. The mark is therefore
+    noted first, and the next run starts from it unless the note was cleared.
     """
     if full_refresh or not table.is_built():
         return table.overwrite(rows_since(None))
     note = f"{table.path}/_unfinished.json"
     unfinished = storage.read_note(table.spark, note).get("mark")
-    mark = date.fromisoformat(unfinished) if unfinished else high_water_mark(table)
+    latest = date.fromisoformat(unfinished) if unfinished else high_water_mark(table)
+    mark = min(latest, since or latest)
     storage.write_note(table.spark, note, {"mark": mark})
     superseded = [(day,) for (day,) in table.partitions() if day and day >= mark]
     written = table.replace_partitions(rows_since(mark), superseded)
@@ -51,24 +56,34 @@ def append_from_mark(table: Table, rows_since: RowsSince) -> int:
     return table.append(rows_since(high_water_mark(table) if table.is_built() else None))
 
 
-def update_event_model(table: Table, events: DataFrame, full_refresh: bool = False) -> int:
+def update_event_model(
+    table: Table, events: DataFrame, full_refresh: bool = False, since: date | None = None
+) -> int:
     """Bring a flat event table up to date with flat source events."""
-    return replace_from_mark(table, lambda mark: within_days(events, mark), full_refresh)
+    return replace_from_mark(table, lambda mark: within_days(events, mark), full_refresh, since)
 
 
-def update_activity_fact(table: Table, events: DataFrame, full_refresh: bool = False) -> int:
+def update_activity_fact(
+    table: Table, events: DataFrame, full_refresh: bool = False, since: date | None = None
+) -> int:
     """Bring the daily activity fact up to date."""
-    return replace_from_mark(
-        table, lambda mark: daily_activity(within_days(events, mark)), full_refresh
-    )
+
+    def days_from(mark: date | None) -> DataFrame:
+        return daily_activity(within_days(events, mark))
+
+    return replace_from_mark(table, days_from, full_refresh, since)
 
 
 def update_language_fact(
-    table: Table, events: DataFrame, languages: DataFrame, full_refresh: bool = False
+    table: Table,
+    events: DataFrame,
+    languages: DataFrame,
+    full_refresh: bool = False,
+    since: date | None = None,
 ) -> int:
     """Bring the daily language fact up to date. Earlier days keep the languages they had."""
-    return replace_from_mark(
-        table,
-        lambda mark: daily_language_activity(within_days(events, mark), languages),
-        full_refresh,
-    )
+
+    def days_from(mark: date | None) -> DataFrame:
+        return daily_language_activity(within_days(events, mark), languages)
+
+    return replace_from_mark(table, days_from, full_refresh, since)

@@ -3,7 +3,6 @@
 Each function runs its job into a new workspace and returns what the job stored.
 """
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from devpulse import study
 from devpulse.functions.columns import once, or_zero
 from devpulse.functions.file_names import file_day, file_hour, hour_file_name, hourly_output_name
-from devpulse.operators.events import distinct_days
+from devpulse.operators.lines import file_days
 from devpulse.operators.sampling import sample_repositories
 from devpulse.plans.loading import load_packs, read_packs, source_table
 from devpulse.plans.retention import KEEP_DAYS, LandingArea
@@ -24,12 +23,6 @@ from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Workspace, materialize
 
 
-def file_days(lines: DataFrame) -> list[date]:
-    """The days of the hour files that some lines come from."""
-    names = lines.select("file_name").distinct()
-    return distinct_days(names.select(file_day("file_name").alias("day")), "day")
-
-
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid events and the invalid lines apart, and return the latter with reasons."""
     folder = Workspace(spark, "quarantine")

@@ -19,8 +19,9 @@ FORK_EVENT = "ForkEvent"
 WATCH_EVENT = "WatchEvent"
 PULL_REQUEST_EVENT = "PullRequestEvent"
 
-# The types that show work on a repository, as opposed to interest in it.
+# The types that show work on a repository, and those that show interest in it.
 CONTRIBUTION_TYPES = (CREATE_EVENT, PUSH_EVENT)
+INTEREST_TYPES = (WATCH_EVENT, FORK_EVENT)
 
 TEXT, INT, LONG = StringType(), IntegerType(), LongType()
 DAY, INSTANT = DateType(), TimestampType()

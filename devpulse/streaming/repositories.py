@@ -14,13 +14,12 @@ from devpulse.operators.events import of_types, repo_creations
 from devpulse.operators.ranking import top_rows
 from devpulse.sources.schemas import (
     DAY,
-    FORK_EVENT,
     INSTANT,
     INT,
+    INTEREST_TYPES,
     LONG,
     PUSH_EVENT,
     TEXT,
-    WATCH_EVENT,
     record,
 )
 from devpulse.sources.tables import Table
@@ -105,7 +104,7 @@ class TrendingRepos:
         window = F.window("created_at", f"{self.window_days} days", "1 day")
         start = utc_day("window.start")
         counts = (
-            of_types(events, WATCH_EVENT, FORK_EVENT)
+            of_types(events, *INTEREST_TYPES)
             .where(known("repo_id", "actor_id") & is_timely(self.lateness))
             .withWatermark("created_at", watermark_delay(self.lateness))
             .select(window, "repo_id", "actor_id")

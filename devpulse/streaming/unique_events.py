@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.functions.columns import known
-from devpulse.functions.dates import utc_day
+from devpulse.functions.dates import utc_month
 from devpulse.operators.joins import not_yet_in
 from devpulse.operators.uniqueness import VERSION_COLUMNS, one_row_per_id
 from devpulse.sources.schemas import DAY, FLAT_EVENT_SCHEMA, INSTANT, LONG, record
@@ -51,5 +51,5 @@ class UniqueEvents:
         self.quarantine.replace_partitions(incomplete)
         firsts = Stored(one_row_per_id(events.where(complete), ["loaded_at", *VERSION_COLUMNS]))
         new = not_yet_in(firsts.rows, self.table.read(), "id")
-        self.table.append(new.withColumn("month_start", F.trunc(utc_day("created_at"), "month")))
+        self.table.append(new.withColumn("month_start", utc_month("created_at")))
         firsts.discard()
