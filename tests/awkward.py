@@ -80,6 +80,10 @@ def _pick(random: Random, values):
     return _or_null(random, random.choice(values))
 
 
+def _with_gaps(random: Random, **fields) -> dict | None:
+    return _or_null(random, {name: _or_null(random, value) for name, value in fields.items()})
+
+
 def _with_repeats(random: Random, rows: list) -> list:
     return rows + random.choices(rows, k=len(rows) // 6)
 
@@ -98,9 +102,9 @@ def _event(random: Random, size: int) -> dict:
         "id": _or_null(random, str(random.randrange(size))),
         "created_at": _or_null(random, at),
         "type": _pick(random, TYPES + ODD_TYPES),
-        "repo": _or_null(random, {"name": _or_null(random, name), "id": _pick(random, [IDS[repo]])}),
+        "repo": _with_gaps(random, name=name, id=IDS[repo]),
         "org": random.choice((None, {"login": _pick(random, TEXTS), "id": _pick(random, IDS)})),
-        "actor": _or_null(random, {"login": _or_null(random, login), "id": _or_null(random, actor)}),
+        "actor": _with_gaps(random, login=login, id=actor),
         "payload": _payload(random),
         "loaded_at": load_base + timedelta(hours=random.choice(LATE_HOURS)),
     }

@@ -33,9 +33,17 @@ def utc(instant: str | datetime | None) -> datetime | None:
 
 
 def event(
-    event_id, at, kind="CreateEvent", repo=1, actor=1, name=..., login=..., payload=None, loaded=None
+    event_id,
+    at,
+    kind="CreateEvent",
+    repo=1,
+    actor=1,
+    name=...,
+    login=...,
+    payload=None,
+    loaded=None,
 ) -> dict:
-    """A source row. The repository and the actor are named after their ids unless told otherwise."""
+    """A source row. By default, the repository and the actor are named after their ids."""
     return {
         "id": None if event_id is None else str(event_id),
         "created_at": utc(at),

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from devpulse.session import open_session
 from tests.awkward import write_awkward_dataset
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
     session = open_session("local[*]", settings)
@@ -42,3 +44,14 @@ def large_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request) -> str:
+    """In turn a realistic dataset, one full of oddities, and one without a row."""
+    return request.getfixturevalue(f"{request.param}_dir")
