@@ -91,11 +91,11 @@ def switch_flows(events: DataFrame, languages: DataFrame, split: date) -> DataFr
     return flows.withColumn("share", F.col("n_actors") / leaving)
 
 
-def share_by_bytes(events: DataFrame, languages: DataFrame) -> DataFrame:
+def share_by_bytes(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Monthly shares in which each active name counts once, split over its languages by bytes."""
     size = F.col("bytes").cast("double")
     weight = size / F.sum(size).over(Window.partitionBy("repo_name"))
-    weights = language_sizes(languages).where(size > 0).withColumn("weight", weight)
+    weights = language_sizes(snapshot).where(size > 0).withColumn("weight", weight)
     active = events.where(known("created_at")).select(_month(), "repo_name").distinct()
     month_total = F.sum("weighted_repos").over(Window.partitionBy("month_start"))
     return (

@@ -16,6 +16,7 @@ from devpulse.analytics import (
 from devpulse.inputs import read_events, read_events_and_languages
 from devpulse.operators.facts import daily_activity, daily_language_activity
 from devpulse.operators.languages import attach_languages
+from devpulse.sources.dataset import Dataset
 from devpulse.sources.workspace import Workspace
 
 
@@ -131,7 +132,8 @@ def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_share_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each month's active code is in each language?"""
-    return languages.share_by_bytes(*read_events_and_languages(spark, data_dir))
+    snapshot = Dataset(spark, data_dir).repo_languages
+    return languages.share_by_bytes(read_events(spark, data_dir), snapshot)
 
 
 def language_fact_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:

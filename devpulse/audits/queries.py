@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import study
 from devpulse.audits import loads, raw_lines, snapshots, storage_gaps
-from devpulse.inputs import read_events, read_languages, read_next_languages
+from devpulse.inputs import read_events
 from devpulse.operators.uniqueness import explain_repeated_ids
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.schemas import CONTRIBUTION_TYPES
@@ -80,5 +80,5 @@ def language_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next language snapshot changes."""
-    old, new = read_languages(spark, data_dir), read_next_languages(spark, data_dir)
-    return snapshots.snapshot_changes(old, new)
+    data = Dataset(spark, data_dir)
+    return snapshots.snapshot_changes(data.repo_languages, data.repo_languages_next)

@@ -42,11 +42,11 @@ def join_coverage(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(old_languages: DataFrame, new_languages: DataFrame) -> DataFrame:
+def snapshot_changes(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:
     """The pairs of repository name and language that were `added`, `removed` or `resized`."""
 
-    def side(languages: DataFrame, name: str) -> DataFrame:
-        sizes = language_sizes(languages).withColumnRenamed("bytes", f"{name}_bytes")
+    def side(snapshot: DataFrame, name: str) -> DataFrame:
+        sizes = language_sizes(snapshot).withColumnRenamed("bytes", f"{name}_bytes")
         return sizes.withColumn(f"in_{name}", F.lit(True))
 
     pair = ["repo_name", "language_name"]
@@ -55,6 +55,6 @@ def snapshot_changes(old_languages: DataFrame, new_languages: DataFrame) -> Data
         .when(F.isnull("in_new"), "removed")
         .when(~F.col("old_bytes").eqNullSafe(F.col("new_bytes")), "resized")
     )
-    both = side(old_languages, "old").join(side(new_languages, "new"), pair, "full")
+    both = side(old_snapshot, "old").join(side(new_snapshot, "new"), pair, "full")
     changes = both.select(*pair, change.alias("change_kind"), "old_bytes", "new_bytes")
     return changes.where(known("change_kind"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import study
-from devpulse.inputs import read_events, read_events_and_languages
+from devpulse.inputs import read_events
 from devpulse.networks import people, repositories
+from devpulse.sources.dataset import Dataset
 
 
 def repo_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def similar_repos_by_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_repo_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which language is likely for each repository that the snapshot lacks?"""
-    return repositories.inferred_languages(*read_events_and_languages(spark, data_dir))
+    snapshot = Dataset(spark, data_dir).repo_languages
+    return repositories.inferred_languages(read_events(spark, data_dir), snapshot)
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:

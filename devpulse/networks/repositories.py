@@ -60,14 +60,14 @@ def similar_by_contributors(
     )
 
 
-def inferred_languages(events: DataFrame, languages: DataFrame) -> DataFrame:
+def inferred_languages(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Give each repository without languages the main one of the nearest that have some.
 
     Repositories are neighbours if they share a contributor. A main language has most bytes.
     """
     work = materialize(contributions(events).select("actor_id", "repo_id", "repo_name").distinct())
     names = work.select("repo_id", "repo_name").distinct()
-    entries = join_hot_keys(names, language_sizes(languages), "repo_name").select(
+    entries = join_hot_keys(names, language_sizes(snapshot), "repo_name").select(
         F.col("repo_id").alias("item"),
         F.bitwise_not("bytes").alias("largest_first"),
         F.col("language_name").alias("label"),

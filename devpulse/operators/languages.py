@@ -7,12 +7,11 @@ from devpulse.functions.columns import known
 
 
 def unnest_languages(snapshot: DataFrame) -> DataFrame:
-    """One row for each element of each language list: repo_name, language_name, bytes.
+    """One row for each element of each language list: repo_name, language_name.
 
     An empty or null list gives no row. Nulls and repeats stay as they are.
     """
-    entries = snapshot.select("repo_name", F.explode("language").alias("entry"))
-    return entries.select("repo_name", F.col("entry.name").alias("language_name"), "entry.bytes")
+    return snapshot.select("repo_name", F.explode("language.name").alias("language_name"))
 
 
 def listed_languages(languages: DataFrame) -> DataFrame:
@@ -21,10 +20,11 @@ def listed_languages(languages: DataFrame) -> DataFrame:
     return languages.where(known(*pair)).select(pair).distinct()
 
 
-def language_sizes(languages: DataFrame) -> DataFrame:
-    """`listed_languages` with the greatest `bytes` listed for each pair."""
+def language_sizes(snapshot: DataFrame) -> DataFrame:
+    """Each known repo_name and language_name of a snapshot, with its greatest `bytes`."""
     pair = ["repo_name", "language_name"]
-    return languages.where(known(*pair)).groupBy(pair).agg(F.max("bytes").alias("bytes"))
+    entries = snapshot.select("repo_name", F.inline("language").alias("language_name", "bytes"))
+    return entries.where(known(*pair)).groupBy(pair).agg(F.max("bytes").alias("bytes"))
 
 
 def by_language(rows: DataFrame, languages: DataFrame) -> DataFrame:

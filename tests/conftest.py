@@ -8,10 +8,20 @@ from devpulse.session import open_session
 from tests.awkward import write_awkward_dataset
 from tests.builders import write_dataset
 
+# The tests run thousands of tiny jobs, for which starting quickly counts more than running fast.
+QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session whose time zone is far from UTC, so that any reliance on it shows."""
+    """A session that retries tasks. Its time zone is far from UTC, so any reliance on it shows."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -19,7 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = open_session("local[*]", settings)
+    session = open_session("local[*,2]", QUICK_START | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
