@@ -1,18 +1,24 @@
 """The audits, ready to run over a dataset folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse import study
 from devpulse.audits import loads, raw_lines, snapshots, storage_gaps
 from devpulse.inputs import read_events
-from devpulse.operators.uniqueness import explain_repeated_ids
+from devpulse.operators.uniqueness import UniquenessTest
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.schemas import CONTRIBUTION_TYPES
 
+log = logging.getLogger(__name__)
+
 
 def unique_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated event ids. `uniqueness.assert_unique` passes exactly when there are none."""
-    return explain_repeated_ids(read_events(spark, data_dir))
+    """The repeated event ids. The uniqueness test passes exactly when there are none."""
+    test = UniquenessTest(read_events(spark, data_dir))
+    log.info("Uniqueness test %s: %s", "passed" if test.passed else "failed", test)
+    return test.violations()
 
 
 def hour_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,21 +71,22 @@ def field_drift(lines: DataFrame) -> DataFrame:
     def described(name: Column, value: Column) -> Column:
         return F.struct(name.alias("field"), kind_of(value).alias("json_kind"))
 
+    def with_inner_fields(member: Column) -> Column:
+        key, value = member["key"], member["value"]
+        opened = F.when(key.isin(*NESTED_FIELDS) & value.startswith("{"), value).otherwise("{}")
+        inner = F.transform(
+            members(opened),
+            lambda entry: described(F.concat_ws(".", key, entry["key"]), entry["value"]),
+        )
+        return F.array_append(inner, described(key, value))
+
     # In outline most lines look alike, so they are counted first and each shape is opened once.
-    shapes = (
+    fields = F.array_distinct(F.flatten(F.transform(members("shape"), with_inner_fields)))
+    return (
         lines.where(is_object("raw_line"))
         .groupBy(file_day("file_name").alias("file_date"), outline("raw_line").alias("shape"))
         .count()
-    )
-    key, value = F.col("key"), F.col("value")
-    opened = F.when(key.isin(*NESTED_FIELDS) & value.startswith("{"), value).otherwise("{}")
-    inner = F.transform(
-        members(opened),
-        lambda entry: described(F.concat_ws(".", key, entry["key"]), entry["value"]),
-    )
-    return (
-        shapes.select("file_date", "count", F.inline(members("shape")))
-        .select("file_date", "count", F.inline(F.array_append(inner, described(key, value))))
+        .select("file_date", "count", F.inline(fields))
         .groupBy("file_date", "field", "json_kind")
         .agg(F.sum("count").alias("n_lines"))
         .withColumn("in_schema", F.col("field").isin(_SCHEMA_FIELDS))

@@ -16,7 +16,7 @@ from devpulse.catalogue import QUERIES, purpose
 from devpulse.errors import DataError
 from devpulse.functions.dates import days_from
 from devpulse.operators.languages import unnest_languages
-from devpulse.operators.uniqueness import assert_unique
+from devpulse.operators.uniqueness import UniquenessTest
 from devpulse.plans import backfill, compaction, retention
 from devpulse.plans.build import build_models
 from devpulse.plans.daily_run import land_and_build
@@ -26,6 +26,7 @@ from devpulse.plans.models import Namespace
 from devpulse.session import open_session
 from devpulse.sources.dataset import read_source
 from devpulse.sources.hour_files import stream_hour_files
+from devpulse.sources.packs import PackStore
 from devpulse.sources.schemas import CREATE_EVENT
 from devpulse.streaming.facts import LiveActivityFact, LiveLanguageFact
 from devpulse.streaming.landing import StreamLanding
@@ -103,7 +104,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 
 def _check_ids(spark: SparkSession, options: Options) -> None:
     """Fail if any event id of a table occurs twice."""
-    assert_unique(read_source(spark, options.table))
+    UniquenessTest(read_source(spark, options.table)).require_pass()
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -112,10 +113,11 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _expired(spark: SparkSession, options: Options) -> None:
-    """List the folders of a landing area that are past retention. Nothing is deleted."""
-    area = retention.landing_table(spark, options.area)
-    for day in retention.due_for_expiry(area, options.as_of, options.keep_days):
-        print(area.folder((day,)))
+    """List the folders of the packs that are past retention. Nothing is deleted."""
+    open_store = PackStore.by_day if options.unfiltered else PackStore.by_type_and_day
+    store = open_store(spark, options.packs)
+    for folder in retention.expired_packs(store, options.as_of, options.keep_days):
+        print(folder)
 
 
 def _stream_landing(spark: SparkSession, options: Options) -> None:
@@ -185,7 +187,8 @@ def _parser() -> ArgumentParser:
     command("check-ids", _check_ids)("table", help="a path or a catalog name")
     command("compact", _compact)("table", help="path of the source table")
     add = command("expired", _expired)
-    add("area", help="path of the landing area")
+    add("packs", help="folder of the packs")
+    add("--unfiltered", action="store_true", help="they are the daily files of land-all")
     add("--as-of", type=date.fromisoformat, required=True, help="the day on which ages are judged")
     add("--keep-days", type=int, default=retention.KEEP_DAYS, help="default: %(default)s")
 

@@ -6,7 +6,7 @@ short. Neighbours are combined by aggregation and never gathered, so a node may
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known
@@ -20,15 +20,14 @@ _STEPS_PER_PLAN = 5
 def connected_components(edges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Give the nodes of an undirected graph (a, b) a `component`, equal for connected nodes.
 
-    The columns `within` tell separate graphs apart. This is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): each node merges into whichever of itself and its neighbours has the
-    least hash. A fixed share of the nodes goes in every pass, so the number of passes grows with
-    the logarithm of the graph's size, however long its paths are.
+    The columns `within` tell separate graphs apart. This is randomised contraction, after Bögeholz,
+    Brand and Todor (2020). A fixed share of the nodes is merged away in every pass, so the number
+    of passes grows with the logarithm of the graph's size, however long its paths are.
     """
     graph = Stored(_simple_edges(edges, within))
     merges: list[Stored] = []
     while graph.count or not merges:
-        merges.append(Stored(_least_neighbours(graph.rows, within, seed=len(merges))))
+        merges.append(Stored(_merge_targets(graph.rows, within, seed=len(merges))))
         contracted = graph.rows
         for end in "a", "b":
             renamed = contracted.withColumnRenamed(end, "node")
@@ -181,13 +180,20 @@ def _simple_edges(edges: DataFrame, within: tuple[str, ...]) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*within, *ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, within: tuple[str, ...], seed: int) -> DataFrame:
-    """A new seed for each pass keeps any numbering of the nodes from being a bad case."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        *within,
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
-    return offers.groupBy(*within, "node").agg(F.min_by("offer", "hash").alias("component"))
+def _merge_targets(edges: DataFrame, within: tuple[str, ...], seed: int) -> DataFrame:
+    """Each node picks its neighbour of least hash, and merges into it or into its own pick.
+
+    Thanks to the second step a hub and all its leaves merge at once. A new seed for each pass keeps
+    any numbering of the nodes from being a bad case.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.select(*within, F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "pick"))
+    # With this filter both sides of the join have the same plan, and share its shuffle.
+    neighbours = both_ways.where(known(*within, "node")).groupBy(*within, "node")
+    picks = neighbours.agg(F.min_by("pick", rank("pick")).alias("pick"))
+    chains = join_hot_keys(picks, picks.toDF(*within, "pick", "onward"), [*within, "pick"])
+    target = F.when(rank("pick") <= rank("onward"), F.col("pick")).otherwise(F.col("onward"))
+    return chains.select(*within, "node", target.alias("component"))

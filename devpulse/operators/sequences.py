@@ -55,6 +55,7 @@ def value_versions(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
     Of several values at one instant the least counts. None of the three columns may be null.
     """
     in_slot = Window.partitionBy(key, "slot").orderBy(at)
+    rows = _rows_that_matter(rows.select(key, value, at), key, at, value)
     instants = rows.groupBy(key, at).agg(F.min(value).alias(value))
     runs = materialize(
         instants.withColumn("slot", time_slot(at, SECONDS_PER_HOUR))
@@ -99,5 +100,12 @@ def value_versions(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
     )
 
 
+def _rows_that_matter(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Most keys never change their value, and of those the first row says it all."""
+    firsts = materialize(rows.groupBy(key, value).agg(F.min(at).alias(at)))
+    changing = materialize(firsts.groupBy(key).count().where(F.col("count") > 1))
+    return firsts.unionByName(join_hot_keys(rows, changing, key, "left_semi"))
+
+
 def _slot_bounds(slotted: DataFrame, key: str, at: str) -> DataFrame:
     return slotted.groupBy(key, "slot").agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"))

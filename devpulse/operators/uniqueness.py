@@ -10,6 +10,7 @@ from devpulse.functions.columns import known
 from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.ranking import least_row
 from devpulse.sources.schemas import FLAT_EVENT_COLUMNS
+from devpulse.sources.workspace import Stored
 
 # What tells the versions of an event apart, in the order that decides between them.
 VERSION_COLUMNS = tuple(name for name in FLAT_EVENT_COLUMNS if name != "id")
@@ -21,21 +22,33 @@ def repeated_values(rows: DataFrame, column: str = "id") -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
-def assert_unique(rows: DataFrame, column: str = "id") -> None:
-    """Raise `NotUniqueError` if any value of the column repeats."""
-    repeated = repeated_values(rows, column)
-    count, example = repeated.agg(F.count("*"), F.min(column)).first()
-    if count:
-        raise NotUniqueError(f"{count} values of {column} repeat, such as {example!r}")
+class UniquenessTest:
+    """Runs the test on some events' ids, and holds its verdict."""
 
+    def __init__(self, events: DataFrame) -> None:
+        self._events = events
+        self._repeated = Stored(repeated_values(events))
 
-def explain_repeated_ids(events: DataFrame) -> DataFrame:
-    """For each repeated id, its rows, loads and versions. One version means a plain reload."""
-    repeated = join_hot_keys(events, repeated_values(events), "id")
-    return repeated.groupBy("id", "n_records").agg(
-        F.count_distinct("loaded_at").alias("n_loads"),
-        F.count_distinct(F.struct(*VERSION_COLUMNS)).alias("n_versions"),
-    )
+    def __str__(self) -> str:
+        return "ids are unique" if self.passed else f"{self._repeated.count} ids repeat"
+
+    @property
+    def passed(self) -> bool:
+        """Whether no id occurs twice."""
+        return not self._repeated.count
+
+    def require_pass(self) -> None:
+        """Stop a job with `NotUniqueError` unless the test has passed."""
+        if not self.passed:
+            raise NotUniqueError(f"{self}, such as {self._repeated.rows.first().id!r}")
+
+    def violations(self) -> DataFrame:
+        """For each repeated id, its rows, loads and versions. One version means a plain reload."""
+        rows = join_hot_keys(self._events, self._repeated.rows, "id")
+        return rows.groupBy("id", "n_records").agg(
+            F.count_distinct("loaded_at").alias("n_loads"),
+            F.count_distinct(F.struct(*VERSION_COLUMNS)).alias("n_versions"),
+        )
 
 
 def one_row_per_id(events: DataFrame, order: Sequence[str] = VERSION_COLUMNS) -> DataFrame:

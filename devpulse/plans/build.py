@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from devpulse.errors import NotUniqueError
 from devpulse.functions.columns import known
 from devpulse.operators.events import flatten_events, within_days
-from devpulse.operators.joins import not_yet_in
+from devpulse.operators.joins import matching, not_yet_in
 from devpulse.operators.languages import unnest_languages
 from devpulse.operators.uniqueness import one_row_per_id, repeated_values
 from devpulse.plans import incremental
@@ -57,17 +57,23 @@ def build_models(
     raised once the other nodes are done. `stop_after` ends the build after the named node.
     `resume` reuses the nodes that succeeded in the previous attempt and runs only the rest.
     `since` also rebuilds the days from that one on, as is needed after older days were landed.
+
+    After a build whose model test passed, the tests look only for repeats of the ids in the rebuilt
+    days, so that a daily build shuffles no more than those. `strict` always tests all ids.
     """
     if stop_after not in (None, *NODES):
         raise ValueError(f"Unknown node {stop_after!r}; choose from {', '.join(NODES)}")
+    previous = _previous_attempt(target)
+    tested_before = any(r.node == "model_test" and r.status in (OK, REUSED) for r in previous)
+    test_whole = full_refresh or strict or not tested_before
     nodes = _Nodes(
         flatten_events(read_source(target.spark, event_source)),
         read_source(target.spark, language_source),
         target,
         full_refresh,
         since,
+        untested_from=incremental.next_mark(target.event_model, test_whole, since),
     )
-    previous = _previous_attempt(target)
     attempt = 1 + max((result.attempt for result in previous), default=0)
     reusable = {r.node: r.n_rows for r in previous if resume and r.status in (OK, REUSED)}
     must_find_nothing = {"model_test", "source_test"} if strict else {"model_test"}
@@ -109,6 +115,7 @@ class _Nodes:
     target: Namespace
     full_refresh: bool
     since: date | None
+    untested_from: date | None
 
     @property
     def usable(self) -> DataFrame:
@@ -116,7 +123,7 @@ class _Nodes:
         return self.source.where(known("id", "created_at")).select(columns)
 
     def source_test(self) -> int:
-        return self.target.repeated_source_ids.overwrite(repeated_values(self.usable))
+        return self.target.repeated_source_ids.overwrite(self._repeated_ids(self.source))
 
     def event_model(self) -> int:
         self.target.quarantine.overwrite(self.source.where(~known("id", "created_at")))
@@ -125,7 +132,7 @@ class _Nodes:
         )
 
     def model_test(self) -> int:
-        return repeated_values(self.target.event_model.read()).count()
+        return self._repeated_ids(self.target.event_model.read()).count()
 
     def language_model(self) -> int:
         return self.target.language_model.overwrite(unnest_languages(self.snapshot))
@@ -141,6 +148,12 @@ class _Nodes:
             self.target.language_fact, events, languages, self.full_refresh, self.since
         )
 
+    def _repeated_ids(self, events: DataFrame) -> DataFrame:
+        if self.untested_from:
+            untested = within_days(events, self.untested_from).select("id").distinct()
+            events = matching(events, untested, "id")
+        return repeated_values(events)
+
     def _events_since(self, mark: date | None) -> DataFrame:
         """An id belongs to the day of its earliest version, even if that is before the mark."""
         recent = within_days(self.usable, mark)

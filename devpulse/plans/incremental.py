@@ -29,25 +29,34 @@ def high_water_mark(table: Table) -> date:
     return next((day for day in days if not table.read([(day,)]).isEmpty()), EARLIEST_MARK)
 
 
+def next_mark(table: Table, full_refresh: bool = False, since: date | None = None) -> date | None:
+    """The day from which the next run replaces a table, or None if it builds the table whole.
+
+    That is the latest stored day, or the mark of a run that did not finish. `since` moves it back,
+    to take in older days that have been backfilled.
+    """
+    if full_refresh or not table.is_built():
+        return None
+    unfinished = storage.read_note(table.spark, _unfinished_note(table)).get("mark")
+    latest = date.fromisoformat(unfinished) if unfinished else high_water_mark(table)
+    return min(latest, since or latest)
+
+
 def replace_from_mark(
     table: Table, rows_since: RowsSince, full_refresh: bool = False, since: date | None = None
 ) -> int:
-    """Build the table whole if it is new, else replace its days from the mark on.
+    """Build the table whole if it is new, else replace its days from `next_mark` on.
 
-    `since` moves the mark back, to take in older days that have been backfilled. Days are published
-    one by one, so a killed run can leave later days without earlier ones. The mark is therefore
-    noted first, and the next run starts from it unless the note was cleared.
+    Days are published one by one, so a killed run can leave later days without earlier ones. The
+    mark is therefore noted first, and the note is cleared only at the end.
     """
-    if full_refresh or not table.is_built():
+    mark = next_mark(table, full_refresh, since)
+    if mark is None:
         return table.overwrite(rows_since(None))
-    note = f"{table.path}/_unfinished.json"
-    unfinished = storage.read_note(table.spark, note).get("mark")
-    latest = date.fromisoformat(unfinished) if unfinished else high_water_mark(table)
-    mark = min(latest, since or latest)
-    storage.write_note(table.spark, note, {"mark": mark})
+    storage.write_note(table.spark, _unfinished_note(table), {"mark": mark})
     superseded = [(day,) for (day,) in table.partitions() if day and day >= mark]
     written = table.replace_partitions(rows_since(mark), superseded)
-    storage.write_note(table.spark, note, {})
+    storage.write_note(table.spark, _unfinished_note(table), {})
     return written
 
 
@@ -87,3 +96,7 @@ def update_language_fact(
         return daily_language_activity(within_days(events, mark), languages)
 
     return replace_from_mark(table, days_from, full_refresh, since)
+
+
+def _unfinished_note(table: Table) -> str:
+    return f"{table.path}/_unfinished.json"

@@ -1,14 +1,16 @@
-"""Retention of the landing area, which has one folder for each day on which rows were loaded.
+"""Retention of packs, and of the landing area, which has a folder for each day of loads.
 
 The library deletes only folders that the same run has made. It applies retention itself to a
-`LandingArea`; for any other area, `due_for_expiry` names the folders that should go.
+`LandingArea`; for any other area and for packs, it names the folders that should go.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from devpulse.functions.dates import utc_day
+from devpulse.sources.packs import PackStore
 from devpulse.sources.schemas import DAY, SOURCE_EVENT_SCHEMA, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Workspace
@@ -24,9 +26,16 @@ def landing_table(spark: SparkSession, path: str) -> Table:
 
 def due_for_expiry(area: Table, as_of: date, keep_days: int = KEEP_DAYS) -> list[date]:
     """The landing days whose folders have reached the age of `keep_days`."""
-    if keep_days < 1:
-        raise ValueError("Retention must keep at least one day")
-    return sorted(day for (day,) in area.partitions() if day and (as_of - day).days >= keep_days)
+    last_expired = _last_expired_day(as_of, keep_days)
+    return sorted(day for (day,) in area.partitions() if day and day <= last_expired)
+
+
+def expired_packs(store: PackStore, as_of: date, keep_days: int = KEEP_DAYS) -> list[str]:
+    """The folders of the packs last written `keep_days` or more ago, whatever day they hold."""
+    packs = store.table.files().groupBy(*store.table.partition_by)
+    written = packs.agg(utc_day(F.max("written_at")).alias("day"))
+    expired = written.where(F.col("day") <= _last_expired_day(as_of, keep_days)).drop("day")
+    return sorted(store.table.folder(tuple(pack)) for pack in expired.collect())
 
 
 class LandingArea:
@@ -46,3 +55,9 @@ class LandingArea:
         for day in due:
             self._folder.remove(f"landing_date={day}")
         return due
+
+
+def _last_expired_day(as_of: date, keep_days: int) -> date:
+    if keep_days < 1:
+        raise ValueError("Retention must keep at least one day")
+    return as_of - timedelta(days=keep_days)

@@ -16,7 +16,7 @@ from devpulse.sources.tables import Partition, Table
 class PackStore:
     """Packs under one root. A large pack has several files, so that it can be read in parallel."""
 
-    files: Table
+    table: Table
 
     @classmethod
     def by_day(cls, spark: SparkSession, root: str) -> "PackStore":
@@ -43,15 +43,15 @@ class PackStore:
     def write(self, lines: DataFrame, packs: Iterable[Partition]) -> int:
         """Replace the given packs with `lines`. A pack that gets no line exists, and is empty."""
         packs = set(packs)
-        count = self.files.replace_partitions(lines, packs)
-        for pack in packs.difference(self.files.partitions()):
-            storage.write_text(self.files.spark, f"{self.files.folder(pack)}/empty.txt", "")
+        count = self.table.replace_partitions(lines, packs)
+        for pack in packs.difference(self.table.partitions()):
+            storage.write_text(self.table.spark, f"{self.table.folder(pack)}/empty.txt", "")
         return count
 
     def read(self, packs: Iterable[Partition]) -> DataFrame:
         """The lines of the given packs, with the packs' keys. Fails at once if one is absent."""
         packs = set(packs)
-        absent = sorted(map(self.files.folder, packs.difference(self.files.partitions())))
+        absent = sorted(map(self.table.folder, packs.difference(self.table.partitions())))
         if absent:
             raise MissingInputError(f"Pack not found: {', '.join(absent)}")
-        return self.files.read(packs)
+        return self.table.read(packs)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from devpulse.session import listing_in_few_tasks, using_settings
 from devpulse.sources import storage
+from devpulse.sources.schemas import INSTANT, LONG, record
 from devpulse.sources.workspace import Stored, Workspace
 
 # The values of a partition's columns, from the outermost folder in.
@@ -70,19 +71,20 @@ class Table:
             wanted = set(partitions)
             folders = [self.folder(stored) for stored in self.partitions() if stored in wanted]
         if not folders:
-            return self._no_rows()
+            return _no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         with listing_in_few_tasks(self.spark):
             return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
 
     def files(self) -> DataFrame:
-        """One row for each file of each partition: the partition's columns, `length` in bytes."""
+        """One row for each file: its partition's columns, `length` in bytes and `written_at`."""
         if not self.partitions():
-            return self._no_rows().select(*self.partition_by, F.lit(0).cast("long").alias("length"))
+            keys = StructType([self.schema[name] for name in self.partition_by])
+            return _no_rows(self.spark, record(keys, length=LONG, written_at=INSTANT))
         with listing_in_few_tasks(self.spark):
             listed = self.spark.read.format("binaryFile").load(self.path)
         keys = (F.col(name).cast(self.schema[name].dataType) for name in self.partition_by)
-        return listed.select(*keys, "length")
+        return listed.select(*keys, "length", F.col("modificationTime").alias("written_at"))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""
@@ -102,7 +104,8 @@ class Table:
         count, written = self._write(rows, "overwrite", "dynamic")
         for folder in map(self.folder, set(covering) - written):
             if storage.exists(self.spark, folder):
-                self._writer(self._no_rows().drop(*self.partition_by), "overwrite").save(folder)
+                nothing = _no_rows(self.spark, self.schema).drop(*self.partition_by)
+                self._writer(nothing, "overwrite").save(folder)
         return count
 
     def rewrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> int:
@@ -184,10 +187,6 @@ class Table:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
-
     def _partition_at(self, folder: str) -> Partition:
         values = []
         for name in folder.split("/")[-len(self.partition_by) :]:
@@ -195,3 +194,8 @@ class Table:
             parse = _FOLDER_PARSERS[self.schema[column].dataType.simpleString()]
             values.append(None if text == _NULL_FOLDER else parse(text))
         return tuple(values)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
+    return spark.range(0).select(*nulls).limit(0)

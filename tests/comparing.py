@@ -6,7 +6,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from devpulse.catalogue import Query
+from devpulse.definitions import with_shared_relations
+from devpulse.session import map_together
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -17,6 +21,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the relations which the definitions share."""
+    return rows_of(run_sql(data_dir, with_shared_relations(sql)))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in order, nulls last, with times as naive UTC datetimes."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -27,10 +36,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sortable(row[at]) for at in floats_last])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), rows_of(expected))
+def assert_matches_sql(spark: SparkSession, query: Query, sql: str, data_dirs: list[str]) -> None:
+    """Compare a query with SQL on several datasets at once, each in a session of its own."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            result, expected = query(spark.newSession(), data_dir), run_sql(data_dir, sql)
+            assert result.columns == expected.column_names
+            assert_same_rows(rows_of(result), rows_of(expected))
+        except Exception as error:
+            error.add_note(f"on the dataset {data_dir}")
+            raise
+
+    map_together(spark, compare, data_dirs)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -65,3 +65,8 @@ def empty_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """In turn a realistic dataset, one full of oddities, and one without a row."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def all_dirs(sample_dir, awkward_dir, empty_dir) -> list[str]:
+    return [sample_dir, awkward_dir, empty_dir]

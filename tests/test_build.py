@@ -85,6 +85,16 @@ def test_repeated_ids_in_the_stored_model_stop_the_build_before_the_facts(spark,
     assert not target.activity_fact.is_built() and not target.language_fact.is_built()
 
 
+def test_a_later_build_tests_its_own_ids_against_all_days(target):
+    build(target, [EARLY[0], *EARLY, event(5, "2020-01-01")])
+    build(target, [EARLY[0], *EARLY, event(5, "2020-01-01"), event(5, "2020-01-03")])
+    assert rows_of(target.repeated_source_ids.read()) == [("5", 2)]
+    # Once the source has lost the earlier version, nothing keeps the later one out of the model.
+    for _ in range(2):
+        with pytest.raises(NotUniqueError, match="model_test"):
+            build(target, [event(5, "2020-01-03"), event(6, "2020-01-04")])
+
+
 @pytest.mark.parametrize("resume", [False, True])
 def test_a_killed_build_can_be_restarted(target, resume):
     build(target, EARLY)

@@ -1,11 +1,12 @@
-from pathlib import Path
+import os
 
 import pytest
 
 from devpulse.catalogue import QUERIES, purpose
 from devpulse.cli import main
-from devpulse.plans.retention import LandingArea
-from tests.builders import event, line, snapshot, source, write_hour_file
+from devpulse.operators.lines import file_days
+from devpulse.plans.routing import pack_days
+from tests.builders import archive, data_files, line, snapshot, utc, write_hour_file
 
 
 @pytest.fixture
@@ -50,12 +51,16 @@ def test_streams_can_feed_on_what_the_landing_stream_writes(spark, run, tmp_path
         assert spark.read.parquet(str(tmp_path / "live" / table)).count() == 1
 
 
-def test_expired_folders_are_named_but_not_deleted(spark, run, tmp_path, capsys):
-    area = LandingArea(spark, str(tmp_path))
-    area.add(source(spark, [event(1, "2020-01-01"), event(2, "2020-01-02")]))
-    assert run(f"expired {area.table.path} --as-of 2020-01-04 --keep-days 3") == 0
-    (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.endswith("2020-01-01") and Path(folder).exists()
+def test_packs_expire_by_their_own_age_and_are_named_but_not_deleted(spark, run, tmp_path, capsys):
+    lines = archive(spark, {"2019-01-01-0": [line(1)], "2019-01-02-0": [line(2)]})
+    pack_days(lines, file_days(lines), ["CreateEvent"], str(tmp_path / "packs"))
+    old = tmp_path / "packs" / "type=CreateEvent" / "file_date=2019-01-02"
+    for path in data_files(old):
+        os.utime(path, (0, utc("2020-01-01T23:00").timestamp()))
+    assert run("expired @/packs --as-of 2020-01-30") == 0
+    assert capsys.readouterr().out == ""
+    assert run("expired @/packs --as-of 2020-01-31") == 0
+    assert capsys.readouterr().out == f"{old}\n" and data_files(old)
 
 
 def test_a_query_is_shown_or_stored(spark, run, sample_dir, tmp_path, capsys):

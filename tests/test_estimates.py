@@ -9,13 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse.analytics import estimates, queries
-from devpulse.definitions import with_shared_relations
 from tests.builders import languages
-from tests.comparing import assert_estimates_hold, rows_of, run_sql
-
-
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    return rows_of(run_sql(data_dir, with_shared_relations(sql)))
+from tests.comparing import assert_estimates_hold, exact, rows_of
 
 
 def assert_close_counts(found: list[tuple], expected: list[tuple], n_estimates: int) -> None:

@@ -136,7 +136,7 @@ def test_append_loads_double_a_pack_and_an_absent_pack_touches_nothing(spark, pa
 def test_packing_a_day_again_leaves_other_days_untouched(spark, paths):
     lines = archive(spark, {"2020-06-07-0": [line(1)], "2020-06-08-0": [line(2)]})
     store = pack_days(lines, [SUNDAY, MONDAY], CREATES, paths.packs)
-    sunday = store.files.folder(("CreateEvent", SUNDAY))
+    sunday = store.table.folder(("CreateEvent", SUNDAY))
     files = data_files(sunday)
     pack_days(lines, [MONDAY], CREATES, paths.packs)
     assert packed_lines(paths.packs) == [line(1), line(2)]

@@ -9,21 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse import study
-from devpulse.definitions import with_shared_relations
 from devpulse.functions.dates import days_from
 from devpulse.inputs import read_events
 from devpulse.learning import automation, language_series, queries, rhythms, survival
 from devpulse.operators.events import repo_births
 from tests.builders import event, flat, frame
-from tests.comparing import rows_of, run_sql
+from tests.comparing import exact, rows_of
 
 SERIES = "language_name string, report_date date, repos long"
 
 
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    return rows_of(run_sql(data_dir, with_shared_relations(sql)))
-
-
 def daily_counts(data_dir: str) -> dict[str, dict[date, int]]:
     counts = defaultdict(dict)
     for language, day, repos in exact(data_dir, "SELECT * FROM daily_language_series"):

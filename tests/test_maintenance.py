@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.errors import NotUniqueError
 from devpulse.operators.facts import daily_activity, daily_language_activity
 from devpulse.operators.sampling import sample_repositories
-from devpulse.operators.uniqueness import assert_unique
+from devpulse.operators.uniqueness import UniquenessTest
 from devpulse.plans import repairs
 from devpulse.plans.landing_queries import sample_repo_slice
 from devpulse.plans.models import Namespace
@@ -29,9 +29,10 @@ def target(spark, tmp_path) -> Namespace:
 
 
 def test_the_uniqueness_test_ignores_nulls_and_compares_text(spark):
-    assert_unique(flat(spark, [event(n, None) for n in (None, None, "1", "01", "1 ")]))
+    ids = None, None, "1", "01", "1 "
+    UniquenessTest(flat(spark, [event(event_id, None) for event_id in ids])).require_pass()
     with pytest.raises(NotUniqueError, match="'2'"):
-        assert_unique(flat(spark, [*STORED, event(2, None)]))
+        UniquenessTest(flat(spark, [*STORED, event(2, None)])).require_pass()
 
 
 def test_removing_repeats_accounts_for_every_row(spark, target):
