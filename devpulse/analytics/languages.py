@@ -136,17 +136,18 @@ def top_repositories(events: DataFrame, languages: DataFrame, k: int = 10) -> Da
     """The `k` repositories with most actors, then most events, for each month and language."""
     rows = events.where(known("created_at", "repo_id"))
     tallies = tally_events(rows.select("id", _month(), "repo_id", "actor_id", "repo_name"))
-    key = ["month_start", "language_name", "repo_id"]
-    counts = by_language(tallies, languages).groupBy(key)
-    # Names are picked apart, because an aggregate of text would make Spark sort all tallies.
-    names = by_language(tallies.select("month_start", "repo_id", "repo_name").distinct(), languages)
-    repos = counts.agg(
-        F.count_distinct("actor_id").alias("n_actors"), distinct_events().alias("n_events")
+    repos = (
+        by_language(tallies, languages)
+        .groupBy("month_start", "language_name", "repo_id")
+        .agg(F.count_distinct("actor_id").alias("n_actors"), distinct_events().alias("n_events"))
     )
     order = [F.desc("n_actors"), F.desc("n_events"), F.asc("repo_id")]
+    leaders = materialize(top_rows(repos, ["month_start", "language_name"], order, k, "repo_rank"))
+    # Only the leaders get their name, because an aggregate of text would sort all tallies.
+    names = tallies.join(leaders, ["month_start", "repo_id"]).select(*leaders.columns, "repo_name")
     return (
-        top_rows(repos, ["month_start", "language_name"], order, k, "repo_rank")
-        .join(names, key)
+        names.distinct()
+        .join(listed_languages(languages), ["repo_name", "language_name"])
         .groupBy("month_start", "language_name", "repo_rank", "repo_id")
         .agg(*(F.min(name).alias(name) for name in ("repo_name", "n_actors", "n_events")))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known, or_zero
 from devpulse.functions.dates import utc_day
+from devpulse.functions.file_names import daily_file_name
 from devpulse.functions.json_text import is_object
 from devpulse.operators.joins import join_hot_keys
 from devpulse.sources.workspace import materialize
@@ -39,6 +40,24 @@ def load_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def content_of_daily_files(events: DataFrame) -> DataFrame:
+    """What each daily file brought into the source table, by event day and type."""
+    summary = events.groupBy("file_date", "event_date", "type").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        *(F.count_distinct(f"{kind}_id").alias(f"n_{kind}s") for kind in ("repo", "org", "actor")),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+    return summary.select(daily_file_name("file_date").alias("daily_file"), *summary.columns[1:])
+
+
+def recount_loaded_rows(outcomes: DataFrame, source: DataFrame) -> DataFrame:
+    """The outcomes of a backfill, with `rows_loaded` as the table itself has them now."""
+    counted = outcomes.join(source.groupBy("file_date").count(), "file_date", "left")
+    return counted.withColumn("rows_loaded", or_zero("count")).drop("count")
+
+
 def completeness_by_delay(events: DataFrame) -> DataFrame:
     """How many events first arrive so many days after their own, and what share has by then.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -39,15 +39,10 @@ def check_lines(lines: DataFrame, with_payload: bool = False) -> DataFrame:
         lines = lines.withColumn("file_date", file_day("file_name"))
     fields = _EVENT_FIELDS + (", payload string" if with_payload else "")
     parsed = lines.withColumn("parsed", once(parse_object("raw_line", fields)))
-    identity = F.struct(
-        _event_id(F.col("parsed.id")).alias("id"),
-        _event_time(F.col("parsed.created_at")).alias("created_at"),
-        _typed("type"),
-    )
     # These are outside `once`, so that a job that only routes lines never decodes them.
     details = [*map(_typed, NESTED_FIELDS), *(["parsed.payload"] if with_payload else [])]
     return (
-        parsed.withColumn("identity", once(identity))
+        parsed.withColumn("identity", once(_identity()))
         .select(*lines.columns, "parsed", "identity.*", *details)
         .withColumns({"event_date": utc_day("created_at"), "reason": _reason()})
         .drop("parsed")
@@ -100,6 +95,15 @@ def file_days(lines: DataFrame) -> list[date]:
     return distinct_days(names.select(file_day("file_name").alias("day")), "day")
 
 
+@cache
+def _identity() -> Column:
+    return F.struct(
+        _event_id(F.col("parsed.id")).alias("id"),
+        _event_time(F.col("parsed.created_at")).alias("created_at"),
+        _typed("type"),
+    )
+
+
 def _typed(name: str) -> Column:
     return F.col(f"parsed.{name}").try_cast(EVENT_SCHEMA[name].dataType).alias(name)
 
@@ -115,6 +119,7 @@ def _event_time(given: Column) -> Column:
     return F.when(given.rlike(_TIME_PATTERN), given.try_cast("timestamp"))
 
 
+@cache
 def _reason() -> Column:
     texts = (F.col(f"parsed.{name}") for name in _TEXT_FIELDS)
     misfits = [

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.sources.tables import FILE_SLOT, Table
+from devpulse.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -26,7 +27,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     table.finish_rewrite()
     wanted = F.greatest(F.ceil(F.col("n_bytes") / target_file_bytes), F.lit(1))
     layout = files_by_partition(table).withColumn("wanted_files", wanted)
-    fragmented = layout.where(F.col("n_files") > F.col("wanted_files"))
+    # Stored, or Spark would take the listing to be as large as the table, and shuffle for the join.
+    fragmented = materialize(layout.where(F.col("n_files") > F.col("wanted_files")))
     partitions = [tuple(row) for row in fragmented.select(*table.partition_by).collect()]
     if not partitions:
         return 0
@@ -34,10 +36,32 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     # A row's place in its file spreads even identical rows evenly, and alike on every retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = table.read(partitions).withColumn("place", place)
-    same_partition = reduce(and_, (rows[c].eqNullSafe(fragmented[c]) for c in table.partition_by))
-    slotted = rows.join(fragmented, same_partition).select(
-        *(rows[name] for name in table.schema.names),
-        F.pmod("place", "wanted_files").alias(FILE_SLOT),
+    slotted = _join_partitions(table, rows, fragmented).select(
+        *table.schema.names, F.pmod("place", "wanted_files").alias(FILE_SLOT)
     )
     table.rewrite_partitions(slotted, partitions)
     return len(partitions)
+
+
+def compact_and_report(source: Table) -> DataFrame:
+    """Compact a table of nested events, and tell what each partition holds in how many files."""
+
+    def files(name: str) -> DataFrame:
+        return files_by_partition(source).select(*source.partition_by, F.col("n_files").alias(name))
+
+    before = materialize(files("files_before"))
+    compact(source)
+    partitions = source.read().groupBy(*source.partition_by)
+    content = partitions.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_ids"),
+        F.count_distinct("repo.id").alias("n_repos"),
+    )
+    return _join_partitions(source, _join_partitions(source, content, before), files("files_after"))
+
+
+def _join_partitions(table: Table, rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the facts about each row's partition, which may be the null partition."""
+    keys = {name: f"facts_{name}" for name in table.partition_by}
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items()))
+    return rows.join(facts.withColumnsRenamed(keys), same).drop(*keys.values())
