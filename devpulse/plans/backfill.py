@@ -1,5 +1,6 @@
 """Strict catch-up of a date range: a day lands whole or not at all, and never twice."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -19,6 +20,8 @@ from devpulse.sources.ledger import Ledger
 from devpulse.sources.schemas import DAY, INT, LONG, TEXT, record
 from devpulse.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 LOADED, MISSING_HOURS, BAD_LINES, UNREADABLE = "loaded", "missing_hours", "bad_lines", "unreadable"
 
 
@@ -70,6 +73,7 @@ def backfill(
     days = [day for day, found in files.items() if found]
     for at in range(0, len(days), days_per_step)[:max_steps]:
         step = {day: files[day] for day in days[at : at + days_per_step]}
+        log.info("Landing %s to %s", min(step), max(step))
         ledger.add(_land_readable_days(spark, step, types, paths, loaded_at))
     return ledger.latest("file_date").where(F.col("file_date").between(start, end))
 

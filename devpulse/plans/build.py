@@ -1,5 +1,6 @@
 """The model build: two models, two facts and two uniqueness tests, in dependency order."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from devpulse.plans import incremental
 from devpulse.plans.models import Namespace
 from devpulse.sources.dataset import Source, read_source
 
+log = logging.getLogger(__name__)
+
 OK, FAILED, SKIPPED, REUSED = "ok", "failed", "skipped", "reused"
 
 # Each node with the nodes it needs, in an order in which they can run.
@@ -90,6 +93,7 @@ def build_models(
             status = FAILED if n_rows and node in must_find_nothing else OK
         results[node] = NodeResult(attempt, node, status, n_rows)
         target.build_ledger.add([results[node]])
+        log.info("%s", results[node])
         if node == stop_after:
             break
 

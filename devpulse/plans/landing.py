@@ -79,7 +79,7 @@ def land_days_unfiltered(
 ) -> LoadReport:
     """Join each day's hour files, unparsed, into a daily file, and load events of every type."""
     store = PackStore.by_day(spark, paths.packs)
-    store.write(_lines_of(spark, days, paths), [(day,) for day in days])
+    store.write(_lines_of(spark, days, paths), [(day,) for day in days], from_hour_files=True)
     return load_daily_files(spark, days, paths, loaded_at)
 
 
@@ -95,7 +95,9 @@ def load_daily_files(
     with cached(without_valid_text(check_lines(named, with_payload=True))) as checked:
         quarantine_lines(checked, days, paths)
         table = source_table(spark, paths.table)
-        return load_events(valid_lines(checked), days, table, loaded_at=loaded_at)
+        # Nearly all events belong to their file's day, so only the late ones need a shuffle.
+        on_time = F.col("event_date") == F.col("file_date")
+        return load_events(valid_lines(checked), days, table, "replace", loaded_at, on_time)
 
 
 def kept_and_invalid(lines: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -117,10 +119,10 @@ def pack_and_load(
     paths: LandingPaths,
     loaded_at: datetime | None = None,
 ) -> LoadReport:
-    """Write the valid lines as the packs of their days, and load those packs."""
+    """Write the valid lines of hour files as the packs of their days, and load those packs."""
     spark = checked.sparkSession
     store = PackStore.by_type_and_day(spark, paths.packs)
-    store.write(valid_lines(checked), product(event_types, days))
+    store.write(valid_lines(checked), product(event_types, days), from_hour_files=True)
     table = source_table(spark, paths.table)
     return load_packs(store, days, event_types, table, loaded_at=loaded_at)
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.functions.dates import day_start
@@ -47,12 +47,14 @@ def load_events(
     table: Table,
     mode: str = "replace",
     loaded_at: datetime | None = None,
+    in_place: Column | None = None,
 ) -> LoadReport:
     """Put the events of some file days into the source table, creating it if need be.
 
     `replace` supersedes whatever those file days brought before; `append` only adds rows. Rows are
     stamped with `loaded_at`, by default the end of their file day, so that a rerun writes the same
-    rows. Give the real time for a late load, so that late-day repair finds it.
+    rows. Give the real time for a late load, so that late-day repair finds it. For `in_place`, see
+    `Table.replace_partitions`.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode {mode!r}; choose from {', '.join(LOAD_MODES)}")
@@ -63,7 +65,7 @@ def load_events(
         loaded = table.append(rows)
     else:
         earlier = [(day, file_day) for day, file_day in table.partitions() if file_day in days]
-        loaded = table.replace_partitions(rows, earlier)
+        loaded = table.replace_partitions(rows, earlier, in_place)
     return LoadReport(mode if existed else "create", loaded, table.read().count())
 
 

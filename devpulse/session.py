@@ -7,10 +7,14 @@ setting it needs for one step it puts back afterwards.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits the hot keys of joins and the hot days of writes.
@@ -59,7 +63,7 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
-def map_together[Item, Result](
+def map_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Run a few independent chains of Spark jobs side by side, and return their results in order.

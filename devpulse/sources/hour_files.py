@@ -35,15 +35,19 @@ def read_hour_files(
 ) -> DataFrame:
     """The lines of hour files, blank ones too: file_name, file_date, raw_line.
 
-    One task has to unpack a gzip file, but parsing costs many times more. So if any file is over
-    twice a core's fair share, the lines are dealt out to all cores. A long, even range is not.
+    One task has to unpack a gzip file, but parsing costs many times more. So the lines of a file
+    that is over a core's fair share are dealt out to all cores. A long, even range has none.
     """
     with listing_in_few_tasks(spark):
-        lines = _with_origin(spark.read.text(list(paths)))
+        text = spark.read.text(list(paths))
         sizes = spark.read.format("binaryFile").load(list(paths))
     largest, total = sizes.agg(or_zero(F.max("length")), or_zero(F.sum("length"))).first()
-    fair_share = total / spark.sparkContext.defaultParallelism
-    return lines.hint("rebalance") if largest > max(small_file_bytes, 2 * fair_share) else lines
+    limit = max(small_file_bytes, total // spark.sparkContext.defaultParallelism)
+    if largest <= limit:
+        return _with_origin(text)
+    is_large = F.col("_metadata.file_size") > limit
+    dealt_out = _with_origin(text.where(is_large)).hint("rebalance")
+    return _with_origin(text.where(~is_large)).unionByName(dealt_out)
 
 
 def stream_hour_files(

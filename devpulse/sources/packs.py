@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from devpulse.errors import MissingInputError
@@ -40,10 +41,15 @@ class PackStore:
         schema, options = record(raw_line=TEXT, **keys), {"compression": compression}
         return cls(Table(spark, root, schema, tuple(keys), file_format="text", options=options))
 
-    def write(self, lines: DataFrame, packs: Iterable[Partition]) -> int:
-        """Replace the given packs with `lines`. A pack that gets no line exists, and is empty."""
+    def write(
+        self, lines: DataFrame, packs: Iterable[Partition], from_hour_files: bool = False
+    ) -> int:
+        """Replace the given packs with `lines`. A pack that gets no line exists, and is empty.
+
+        Lines that come straight from hour files are grouped by day already, and are not shuffled.
+        """
         packs = set(packs)
-        count = self.table.replace_partitions(lines, packs)
+        count = self.table.replace_partitions(lines, packs, in_place=F.lit(from_hour_files))
         for pack in packs.difference(self.table.partitions()):
             storage.write_text(self.table.spark, f"{self.table.folder(pack)}/empty.txt", "")
         return count

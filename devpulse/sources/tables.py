@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,20 +88,23 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""
-        count, _ = self._write(rows, "overwrite", "static")
+        count, _ = self._write(self._arrange(rows), "overwrite", "static")
         return count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files, creating the table if need be."""
-        count, _ = self._write(rows, "append", "static")
+        count, _ = self._write(self._arrange(rows), "append", "static")
         return count
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> int:
+    def replace_partitions(
+        self, rows: DataFrame, covering: Iterable[Partition] = (), in_place: Column | None = None
+    ) -> int:
         """Replace the partitions that `rows` fall in, and leave the others untouched.
 
         A stored partition in `covering` is replaced even if no row falls in it, and so ends empty.
+        Rows that meet `in_place` already lie with others of their partition, and are not shuffled.
         """
-        count, written = self._write(rows, "overwrite", "dynamic")
+        count, written = self._write(self._arrange(rows, in_place), "overwrite", "dynamic")
         for folder in map(self.folder, set(covering) - written):
             if storage.exists(self.spark, folder):
                 nothing = _no_rows(self.spark, self.schema).drop(*self.partition_by)
@@ -166,18 +169,20 @@ class Table:
         seen = Observation()
         settings = PARALLEL_WRITE_SETTINGS if self.partition_by else {}
         with using_settings(rows.sparkSession, settings):
-            arranged = self._arrange(rows).observe(seen, *metrics)
-            writer = self._writer(arranged, mode).option("partitionOverwriteMode", reach)
-            writer.partitionBy(*self.partition_by).save(self.path)
+            writer = self._writer(rows.observe(seen, *metrics), mode)
+            writer.partitionBy(*self.partition_by).save(self.path, partitionOverwriteMode=reach)
         if not self.is_built():
             note = {"description": self.description, "schema": self.schema.simpleString()}
             storage.write_note(self.spark, f"{self.path}/_table.json", note)
         outcome = seen.get
         return outcome["count"], {tuple(values) for values in outcome.get("partitions", [])}
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, in_place: Column | None = None) -> DataFrame:
         """Bring each partition's rows together, but let Spark split one that is too large."""
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema]
+        if in_place is not None:
+            strays = self._arrange(rows.where(~in_place.eqNullSafe(True)))
+            return rows.where(in_place).select(*columns).unionByName(strays)
         if FILE_SLOT in rows.columns:
             return rows.repartition(*self.partition_by, FILE_SLOT).select(*columns)
         if self.partition_by:

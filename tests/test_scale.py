@@ -19,8 +19,9 @@ from devpulse.session import using_settings
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.hour_files import read_hour_files
 from devpulse.sources.schemas import LONG, record
-from devpulse.sources.tables import Table
+from devpulse.sources.tables import PARALLEL_WRITE_SETTINGS, Table
 from tests.builders import data_files, event, flat, frame, write_hour_file
+from tests.comparing import rows_of
 
 # Limits so low that a test's few rows are treated as a large table would be.
 AS_IF_LARGE = {
@@ -93,10 +94,25 @@ def test_leaders_are_picked_before_the_shuffle(skewed, plan_of):
     assert "row_number(), 3, Partial" in plan_of(top_rows(skewed, ["key"], [F.asc("n")], 3, "rank"))
 
 
-def test_the_lines_of_a_large_gzip_file_are_shared_out(spark, tmp_path, plan_of):
-    path = str(write_hour_file(tmp_path, "2020-06-07-5", map(str, range(1000))))
-    assert "RoundRobin" in plan_of(read_hour_files(spark, [path], small_file_bytes=100))
-    assert "RoundRobin" not in plan_of(read_hour_files(spark, [path]))
+def test_only_the_lines_of_an_outsized_gzip_file_are_shared_out(spark, tmp_path, plan_of):
+    paths = [
+        str(write_hour_file(tmp_path, f"2020-06-07-{hour}", map(str, range(n_lines))))
+        for hour, n_lines in enumerate((100_000, 50))
+    ]
+    lines = read_hour_files(spark, paths, small_file_bytes=100)
+    by_file = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name")
+    with using_settings(spark, AS_IF_LARGE | PARALLEL_WRITE_SETTINGS):
+        large, small = rows_of(by_file.agg(F.count("raw_line"), F.count_distinct("task")))
+    assert large[1] == 100_000 and large[2] > 1 and small[1:] == (50, 1)
+    assert "Exchange" not in plan_of(read_hour_files(spark, paths))
+
+
+def test_rows_that_are_in_place_stay_in_their_tasks_and_strays_are_gathered(spark, tmp_path):
+    table = Table(spark, str(tmp_path), record(id=LONG, key=LONG), ("key",))
+    key = F.when(F.col("id") % 10 > 1, 1).when(F.col("id") % 10 == 1, 2)
+    rows = spark.range(300, numPartitions=3).withColumn("key", key)
+    assert table.replace_partitions(rows, in_place=F.col("key") == 1) == 300
+    assert [len(data_files(table.folder((value,)))) for value in (1, 2, None)] == [3, 1, 1]
 
 
 def test_tasks_that_die_midway_and_run_again_double_nothing(spark, tmp_path):
