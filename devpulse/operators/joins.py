@@ -13,14 +13,14 @@ def join_hot_keys(
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark leaves a skewed join unsplit when an aggregation before or after it shares its
-    partitioning. Joining on a hash of the key as well changes no result, but gives the join a
-    partitioning of its own.
+    partitioning. Joining on one bit of the key's hash as well changes no result, but gives the
+    join a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    left, right = (side.withColumn("key_bit", F.xxhash64(*keys) < 0) for side in (rows, lookup))
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The two sides must give {keys} the same types, to hash them alike")
-    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+    return left.join(right, [*keys, "key_bit"], how).drop("key_bit")
 
 
 def matching(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -87,6 +87,7 @@ def is_timely(lateness: timedelta) -> Column:
 def watermark_delay(lateness: timedelta) -> str:
     """A delay that no timely row falls behind, as long as loads arrive in the order they ran.
 
-    The extra second keeps a row that is exactly `lateness` late off the watermark itself.
+    The extra second keeps a row that is exactly `lateness` late off the watermark itself. Spark's
+    watermark starts at the epoch, so events must be from after 1970-01-01.
     """
     return f"{int(lateness.total_seconds()) + 1} seconds"
