@@ -1,6 +1,7 @@
 """The model build: two models, two facts and two uniqueness tests, in dependency order."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,21 +16,21 @@ from devpulse.operators.languages import unnest_languages
 from devpulse.operators.uniqueness import one_row_per_id, repeated_values
 from devpulse.plans import incremental
 from devpulse.plans.models import Namespace
+from devpulse.session import map_together
 from devpulse.sources.dataset import Source, read_source
 
 log = logging.getLogger(__name__)
 
 OK, FAILED, SKIPPED, REUSED = "ok", "failed", "skipped", "reused"
 
-# Each node with the nodes it needs, in an order in which they can run.
-NODES = {
-    "source_test": (),
-    "event_model": ("source_test",),
-    "model_test": ("event_model",),
-    "language_model": (),
-    "activity_fact": ("model_test",),
-    "language_fact": ("model_test", "language_model"),
-}
+# Each node with the nodes it needs. The nodes of one step run side by side.
+STEPS = (
+    {"source_test": (), "language_model": ()},
+    {"event_model": ("source_test",)},
+    {"model_test": ("event_model",)},
+    {"activity_fact": ("model_test",), "language_fact": ("model_test", "language_model")},
+)
+NODES = tuple(node for step in STEPS for node in step)
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def build_models(
 
     Repeated source ids are reported and reduced to one event each; with `strict` they fail the
     source test instead. Nothing that depends on a failed test is written, and `NotUniqueError` is
-    raised once the other nodes are done. `stop_after` ends the build after the named node.
+    raised once the other nodes are done. `stop_after` ends the build with the named node's step.
     `resume` reuses the nodes that succeeded in the previous attempt and runs only the rest.
     `since` also rebuilds the days from that one on, as is needed after older days were landed.
 
@@ -80,21 +81,24 @@ def build_models(
     attempt = 1 + max((result.attempt for result in previous), default=0)
     reusable = {r.node: r.n_rows for r in previous if resume and r.status in (OK, REUSED)}
     must_find_nothing = {"model_test", "source_test"} if strict else {"model_test"}
-
     results: dict[str, NodeResult] = {}
-    for node, needs in NODES.items():
+
+    def run(node: str, needs: Sequence[str]) -> NodeResult:
         upstream = {results[need].status for need in needs}
         if upstream & {FAILED, SKIPPED}:
-            status, n_rows = SKIPPED, None
-        elif node in reusable and OK not in upstream:
-            status, n_rows = REUSED, reusable[node]
-        else:
-            n_rows = getattr(nodes, node)()
-            status = FAILED if n_rows and node in must_find_nothing else OK
-        results[node] = NodeResult(attempt, node, status, n_rows)
-        target.build_ledger.add([results[node]])
-        log.info("%s", results[node])
-        if node == stop_after:
+            return NodeResult(attempt, node, SKIPPED, None)
+        if node in reusable and OK not in upstream:
+            return NodeResult(attempt, node, REUSED, reusable[node])
+        n_rows = getattr(nodes, node)()
+        failed = n_rows > 0 and node in must_find_nothing
+        return NodeResult(attempt, node, FAILED if failed else OK, n_rows)
+
+    for step in STEPS:
+        done = map_together(target.spark, lambda entry: run(*entry), list(step.items()))
+        target.build_ledger.add(done)
+        log.info("%s", done)
+        results.update(zip(step, done, strict=True))
+        if stop_after in step:
             break
 
     target.publish()

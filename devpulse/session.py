@@ -6,7 +6,8 @@ setting it needs for one step it puts back afterwards.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,21 +39,22 @@ def open_session(
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
+# For each setting that is on loan: the session's own value, then that of each open block.
+_loans: dict[tuple[SparkSession, str], list[str | None]] = {}
+_loans_lock = Lock()
+
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    """Apply SQL settings for the length of a `with` block.
+
+    Blocks in several threads, such as those of streams, may overlap and end in any order.
+    """
+    with ExitStack() as on_exit:
+        for key, value in settings.items():
+            _borrow(spark, key, value)
+            on_exit.callback(_give_back, spark, key, value)
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -73,3 +75,22 @@ def map_together(
     with ThreadPoolExecutor(max(len(items), 1)) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
+
+
+def _borrow(spark: SparkSession, key: str, value: str) -> None:
+    with _loans_lock:
+        current = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        _loans.setdefault((spark, key), [current]).append(value)
+
+
+def _give_back(spark: SparkSession, key: str, value: str) -> None:
+    with _loans_lock:
+        values = _loans.pop((spark, key))
+        del values[values.index(value, 1)]
+        if len(values) > 1:
+            _loans[spark, key] = values
+        if values[-1] is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, values[-1])

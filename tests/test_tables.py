@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -122,3 +123,13 @@ def test_borrowed_settings_are_put_back_even_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_overlapping_blocks_can_end_in_the_order_they_began(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(using_settings(spark, {key: "1m"}))
+        second.enter_context(using_settings(spark, {key: "2m"}))
+        first.close()
+        assert spark.conf.get(key) == "2m"
+    assert spark.conf.get(key, None) is None
