@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from devpulse.sources import schemas
+from devpulse.sources import schemas, storage
 from devpulse.sources.ledger import Ledger
 from devpulse.sources.schemas import INT, LONG, TEXT, record
 from devpulse.sources.tables import Table
@@ -87,7 +87,7 @@ class Namespace:
             return
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-            {"name": self.database, "root": self.root},
+            {"name": self.database, "root": storage.qualified(self.spark, self.root)},
         )
         for table in self.event_model, self.language_model, self.activity_fact, self.language_fact:
             if table.is_built():

@@ -13,6 +13,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full. The catalog would look for a relative one in its own warehouse folder."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, located = hadoop_path(spark, path)

@@ -152,10 +152,11 @@ class Table:
         """Make the table, with its description, known to the session's catalog."""
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        location = storage.qualified(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
             f"USING {self.file_format} {layout} COMMENT :description LOCATION :path",
-            {"name": name, "description": self.description, "path": self.path},
+            {"name": name, "description": self.description, "path": location},
         )
         if self.partition_by:
             with using_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
@@ -181,7 +182,7 @@ class Table:
         """Bring each partition's rows together, but let Spark split one that is too large."""
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema]
         if in_place is not None:
-            strays = self._arrange(rows.where(~in_place.eqNullSafe(True)))
+            strays = self._arrange(rows.where(~in_place | in_place.isNull()))
             return rows.where(in_place).select(*columns).unionByName(strays)
         if FILE_SLOT in rows.columns:
             return rows.repartition(*self.partition_by, FILE_SLOT).select(*columns)

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import pytest
@@ -108,7 +109,7 @@ def test_a_killed_build_can_be_restarted(target, resume):
 def test_sources_can_be_named_and_models_are_published_with_descriptions(spark, tmp_path):
     listed = str(tmp_path / "languages")
     snapshot(spark, repo1=["Go"]).write.parquet(listed)
-    target = Namespace(spark, str(tmp_path / "models"), database="published")
+    target = Namespace(spark, os.path.relpath(tmp_path / "models"), database="published")
     for rows in EARLY, EARLY + LATER:
         source(spark, rows).createOrReplaceTempView("create_events")
         build_models("create_events", listed, target)
