@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.functions.columns import known
-from devpulse.functions.dates import day_start, utc_day
+from devpulse.functions.dates import utc_day
 from devpulse.operators.events import distinct_days, of_types, on_days
 from devpulse.operators.facts import daily_language_activity
 from devpulse.sources import schemas
 from devpulse.sources.schemas import CREATE_EVENT, DAY, LONG, TEXT, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import cached
-from devpulse.streaming.running import MAX_LATENESS, Schedule, is_timely, watermark_delay
+from devpulse.streaming.running import (
+    MAX_LATENESS,
+    Schedule,
+    is_timely,
+    thin_out_copies,
+    watermarked_by_day,
+)
 
 # 2^14 registers: 16 KB of state for a day, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -57,11 +63,10 @@ class LiveActivityFact:
         self.table.replace_partitions(changed_days)
 
     def _running_totals(self, events: DataFrame) -> DataFrame:
-        # The watermark follows the start of the day, which is up to a day before the event.
-        delay = watermark_delay(self.lateness + timedelta(days=1))
-        dated = events.withColumn("day", day_start("event_date")).withWatermark("day", delay)
-        creates = of_types(dated, CREATE_EVENT).select("day", "id").dropDuplicates()
-        marks = dated.select("day", "repo_id").unionByName(creates, allowMissingColumns=True)
+        creates = thin_out_copies(of_types(events, CREATE_EVENT).select("event_date", "id"))
+        new_creates = watermarked_by_day(creates, self.lateness).dropDuplicates()
+        sightings = watermarked_by_day(events.select("event_date", "repo_id"), self.lateness)
+        marks = sightings.unionByName(new_creates, allowMissingColumns=True)
         repos = F.hll_sketch_estimate(F.hll_sketch_agg("repo_id", _LOG_REGISTERS))
         totals = marks.groupBy("day").agg(
             repos.alias("active_repos_number"), F.count("id").alias("create_events_number")

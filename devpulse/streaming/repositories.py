@@ -23,7 +23,14 @@ from devpulse.sources.schemas import (
     record,
 )
 from devpulse.sources.tables import Table
-from devpulse.streaming.running import MAX_LATENESS, Schedule, is_timely, watermark_delay
+from devpulse.streaming.running import (
+    MAX_LATENESS,
+    Schedule,
+    is_timely,
+    thin_out_copies,
+    watermark_delay,
+    watermarked_by_day,
+)
 
 
 @dataclass(frozen=True)
@@ -101,12 +108,12 @@ class TrendingRepos:
 
     def start(self, events: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         """Run on a stream of flat events whose loads arrive in order."""
-        window = F.window("created_at", f"{self.window_days} days", "1 day")
+        timely = events.where(known("repo_id", "actor_id") & is_timely(self.lateness))
+        visits = of_types(timely, *INTEREST_TYPES).select("event_date", "repo_id", "actor_id")
+        window = F.window("day", f"{self.window_days} days", "1 day")
         start = utc_day("window.start")
         counts = (
-            of_types(events, *INTEREST_TYPES)
-            .where(known("repo_id", "actor_id") & is_timely(self.lateness))
-            .withWatermark("created_at", watermark_delay(self.lateness))
+            watermarked_by_day(thin_out_copies(visits), self.lateness)
             .select(window, "repo_id", "actor_id")
             .dropDuplicates()
             .groupBy("window", "repo_id")
@@ -155,7 +162,8 @@ class EarlyPushes:
         timely = events.where(known("id", "repo_id") & is_timely(self.lateness))
 
         def distinct(rows: DataFrame, repo: str, event_id: str, at: str) -> DataFrame:
-            renamed = rows.select("repo_id", "id", "created_at").toDF(repo, event_id, at)
+            thinned = thin_out_copies(rows.select("repo_id", "id", "created_at"))
+            renamed = thinned.toDF(repo, event_id, at)
             return renamed.withWatermark(at, watermark_delay(self.lateness)).dropDuplicates()
 
         births = distinct(repo_creations(timely), "repo_id", "create_id", "born_at")

@@ -1,14 +1,15 @@
 """What all streaming jobs share: their source, their schedule and their lateness rule."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from devpulse.functions.dates import micros_between
+from devpulse.functions.dates import day_start, micros_between
 from devpulse.operators.events import flatten_events
 from devpulse.session import using_settings
 from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
@@ -49,6 +50,8 @@ class Schedule:
             "spark.sql.shuffle.partitions": str(partitions),
             # No output here waits for the watermark, so old state can as well go with new data.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # All branches of a job read the same input, so a quiet one need not hold state back.
+            "spark.sql.streaming.multipleWatermarkPolicy": "max",
         }
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
@@ -74,6 +77,21 @@ def stream_events(
     return flatten_events(reader.parquet(folder))
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together, ahead of `dropDuplicates`.
+
+    On a stream that operator has no step before its shuffle, so all copies of a row would meet in
+    one task. This leaves one for each Arrow batch. Set the watermark afterwards.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def is_timely(lateness: timedelta) -> Column:
     """Whether a row was loaded no earlier than it happened, and at most `lateness` after.
 
@@ -91,3 +109,10 @@ def watermark_delay(lateness: timedelta) -> str:
     watermark starts at the epoch, so events must be from after 1970-01-01.
     """
     return f"{int(lateness.total_seconds()) + 1} seconds"
+
+
+def watermarked_by_day(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Replace `event_date` with `day`, the instant at which it starts, which gets the watermark."""
+    dated = rows.withColumn("day", day_start("event_date")).drop("event_date")
+    # A day starts up to a day before its events.
+    return dated.withWatermark("day", watermark_delay(lateness + timedelta(days=1)))

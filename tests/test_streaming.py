@@ -12,7 +12,7 @@ from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
 from devpulse.streaming.facts import LiveActivityFact, LiveLanguageFact
 from devpulse.streaming.landing import StreamLanding
 from devpulse.streaming.repositories import EarlyPushes, RepoState, TrendingRepos
-from devpulse.streaming.running import Schedule, stream_events, wait_for
+from devpulse.streaming.running import Schedule, stream_events, thin_out_copies, wait_for
 from devpulse.streaming.unique_events import UniqueEvents
 from tests.builders import arrow_table, data_files, event, languages, line, write_hour_file
 from tests.comparing import rows_of
@@ -51,6 +51,12 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path)
 
 
+def test_thinning_keeps_every_different_row_and_few_of_its_copies(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS n", "'é' AS text")
+    thinned = rows_of(thin_out_copies(rows))
+    assert set(thinned) == {(1, "é"), (2, "é"), (None, "é")} and len(thinned) < 100
+
+
 def test_each_line_lands_exactly_once(spark, feed):
     job = StreamLanding(spark, feed.root)
 
