@@ -230,4 +230,4 @@ def _stream_options(add: Callable) -> None:
     add("--root", required=True, help="folder for the job's tables and its saved progress")
     add("--every", help='keep running and look this often, like "5 minutes"; default: catch up')
     add("--files-per-batch", type=int, help="most files to take in one batch")
-    add("--state-partitions", type=int, help="fixed at the first start; default: one for each core")
+    add("--state-partitions", type=int, help="parts of the state, fixed at the first start")

@@ -12,7 +12,7 @@ from devpulse.sources.workspace import materialize
 
 
 def tally_events(events: DataFrame) -> DataFrame:
-    """Shrink events to tallies, which `distinct_events` counts after any join and grouping.
+    """Shrink events to tallies, for `distinct_events` to count in groups that hold none twice.
 
     Every combination of the columns besides `id` is kept. A tally has either a null `id` and the
     number of ids found in that combination alone, `n_settled`, or one disputed `id` and 0.

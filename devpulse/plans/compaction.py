@@ -21,8 +21,8 @@ def files_by_partition(table: Table) -> DataFrame:
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite, in place, the partitions with more files than their size calls for.
 
-    Returns how many there were. A run that was killed is completed by the next one, and no row is
-    lost or doubled. Don't write to the table from the start of a run until one has succeeded.
+    Returns how many there were. A run that was killed is completed by the next one, or by the next
+    load into the table, and no row is lost or doubled.
     """
     table.finish_rewrite()
     wanted = F.greatest(F.ceil(F.col("n_bytes") / target_file_bytes), F.lit(1))

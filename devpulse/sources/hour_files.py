@@ -55,11 +55,11 @@ def stream_hour_files(
 ) -> DataFrame:
     """`read_hour_files` as a stream of the files that appear in a folder.
 
-    A batch is often a single file, so its lines are always dealt out to all cores.
+    A batch is often a single file, so its lines are always dealt out to many tasks.
     """
     reader = storage.arriving_files(spark, max_files_per_batch).option("pathGlobFilter", "*.gz")
     lines = _with_origin(reader.text(root)).where(F.col("file_name") != "")
-    return lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

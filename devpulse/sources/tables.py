@@ -93,6 +93,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files, creating the table if need be."""
+        self.finish_rewrite()
         count, _ = self._write(self._arrange(rows), "append", "static")
         return count
 
@@ -104,12 +105,8 @@ class Table:
         A stored partition in `covering` is replaced even if no row falls in it, and so ends empty.
         Rows that meet `in_place` already lie with others of their partition, and are not shuffled.
         """
-        count, written = self._write(self._arrange(rows, in_place), "overwrite", "dynamic")
-        for folder in map(self.folder, set(covering) - written):
-            if storage.exists(self.spark, folder):
-                nothing = _no_rows(self.spark, self.schema).drop(*self.partition_by)
-                self._writer(nothing, "overwrite").save(folder)
-        return count
+        self.finish_rewrite()
+        return self._publish(self._arrange(rows, in_place), covering)
 
     def rewrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> int:
         """`replace_partitions` for rows that are computed from this very table.
@@ -139,12 +136,15 @@ class Table:
         return count
 
     def finish_rewrite(self) -> int:
-        """Publish the staged rows of a rewrite that has not run to its end, if there is one."""
+        """Publish the staged rows of a rewrite that has not run to its end, if there is one.
+
+        Other writes do this first, or the staged rows would later replace what they wrote.
+        """
         note = storage.read_note(self.spark, f"{self.path}/_rewrite.json")
         if not note:
             return 0
         staged = self.spark.read.parquet(f"{self.path}/_staged/{note['stage']}/rows")
-        count = self.replace_partitions(staged, map(self._partition_at, note["covering"]))
+        count = self._publish(self._arrange(staged), map(self._partition_at, note["covering"]))
         storage.write_note(self.spark, f"{self.path}/_rewrite.json", {})
         return count
 
@@ -163,6 +163,14 @@ class Table:
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
         self.spark.catalog.refreshTable(name)
 
+    def _publish(self, rows: DataFrame, covering: Iterable[Partition]) -> int:
+        count, written = self._write(rows, "overwrite", "dynamic")
+        for folder in map(self.folder, set(covering) - written):
+            if storage.exists(self.spark, folder):
+                nothing = _no_rows(self.spark, self.schema).drop(*self.partition_by)
+                self._writer(nothing, "overwrite").save(folder)
+        return count
+
     def _write(self, rows: DataFrame, mode: str, reach: str) -> tuple[int, set[Partition]]:
         metrics = [F.count("*").alias("count")]
         if self.partition_by and reach == "dynamic":

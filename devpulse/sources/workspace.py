@@ -47,6 +47,7 @@ class Workspace:
             raise ValueError(f"{child!r} is not inside the workspace")
         file_system, located = hadoop_path(self.spark, self / child)
         file_system.delete(located, True)
+        file_system.cancelDeleteOnExit(located)
 
     def remove_at_exit(self) -> None:
         """Have the folder deleted when the application ends."""

@@ -24,8 +24,8 @@ class Schedule:
     """Where a job saves its progress, and how often it looks for input.
 
     Without `every`, such as "5 minutes", the job takes what has arrived and ends. Started again
-    with the same `checkpoint`, a folder in shared storage, it resumes where it stopped. Its state
-    is divided for good at the first start: into `state_partitions`, by default one for each core.
+    with the same `checkpoint`, a folder in shared storage, it resumes where it stopped. The first
+    start divides its state for good: into `state_partitions`, or the session's shuffle partitions.
     """
 
     checkpoint: str
@@ -45,14 +45,14 @@ class Schedule:
         return self._start(rows.sparkSession, writer.option("path", table.path), name)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
             # No output here waits for the watermark, so old state can as well go with new data.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             # All branches of a job read the same input, so a quiet one need not hold state back.
             "spark.sql.streaming.multipleWatermarkPolicy": "max",
         }
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
         with using_settings(spark, settings):

@@ -61,7 +61,7 @@ def test_an_upsert_moves_rows_between_days_and_spares_unaffected_days(spark, tar
 def test_a_killed_upsert_is_completed_by_the_next(spark, target):
     table, batch = target.event_model, flat(spark, [event(2, "2020-01-01")])
     table.overwrite(flat(spark, STORED))
-    with killed_at(Table, "replace_partitions"):
+    with killed_at(Table, "_publish"):
         upsert_events(table, batch)
     upsert_events(table, batch)
     assert rows_of(table.read().select("id", "event_date")) == [("1", FIRST), ("2", FIRST)]

@@ -82,15 +82,26 @@ def test_a_killed_compaction_is_completed_by_the_next(spark, table, published):
     for n in range(3):
         table.append(numbers(spark, (n, MONDAY), (n, TUESDAY)))
     rows = rows_of(table.read())
-    with killed_at(Table, "replace_partitions", after=published):
+    with killed_at(Table, "_publish", after=published):
         compact(table)
     # The worst moment: a day's old files have gone and its new ones are not in place yet.
-    table.replace_partitions(numbers(spark), covering=[(MONDAY,)])
+    for path in data_files(table.folder((MONDAY,))):
+        Path(path).unlink()
     compact(table)
     assert rows_of(table.read()) == rows
     assert len(data_files(table.path)) == 2
 
 
+def test_a_load_after_a_killed_compaction_is_not_undone(spark, table):
+    for n in range(2):
+        table.append(numbers(spark, (n, MONDAY)))
+    with killed_at(Table, "_publish"):
+        compact(table)
+    table.append(numbers(spark, (2, MONDAY)))
+    compact(table)
+    assert rows_of(table.read()) == [(n, MONDAY) for n in range(3)]
+
+
 def test_stored_results_lie_in_the_shared_folder_until_discarded(spark):
     stored = Stored(spark.range(10), counting=F.col("id") < 3)
     paths = [Path(name.removeprefix("file:")) for name in stored.rows.inputFiles()]
