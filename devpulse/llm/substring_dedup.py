@@ -52,9 +52,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_length: int
         repeated.rows.withColumnRenamed("spans", "removed_spans"), "doc_id", "left"
     )
     cut = tasks.text_function(docs.sparkSession, partial(_cut, window), _CUT)
-    result = cut("text", "removed_spans")
-    names = "n_words", "n_removed", "removed_spans", "kept_text"
-    return marked.withColumns({name: result[name] for name in names})
+    return tasks.with_fields(marked, cut("text", "removed_spans"))
 
 
 def repeats_by_length(docs: DataFrame, first_length: int = 8) -> DataFrame:

@@ -65,9 +65,7 @@ def remove_repeated_bytes(
 
     marked = docs.drop("removed_spans").join(repeated.rows, "doc_id", "left")
     cut = tasks.text_function(docs.sparkSession, partial(_cut, min_length), _CUT)
-    result = cut("text", "removed_spans")
-    names = "n_bytes", "n_removed", "removed_spans", "kept_bytes"
-    return marked.withColumns({name: result[name] for name in names})
+    return tasks.with_fields(marked, cut("text", "removed_spans"))
 
 
 def _short_length(min_length: int) -> int:

@@ -90,6 +90,17 @@ def text_function(
     return F.arrow_udf(by_slice, return_type)
 
 
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any of the same names.
+
+    Going through a generator keeps Spark from computing the struct again for a filter on a field.
+    """
+    fields = F.inline(F.array(result))
+    added = {name.lower() for name in rows.select(fields).columns}
+    replaced = [rows[name] for name in rows.columns if name.lower() in added]
+    return rows.select("*", fields).drop(*replaced)
+
+
 def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """A column whose row i holds the values from `offsets[i]` to `offsets[i + 1]`."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
