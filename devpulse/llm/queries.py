@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm import bpe
-from devpulse.llm.corpus import read_table
+from devpulse.llm.chat import format_chats, parse_chats
+from devpulse.llm.corpus import is_held_out, read_table
+from devpulse.llm.decontamination import flag_leaks
+from devpulse.llm.embedding_dedup import embedding_duplicates
+from devpulse.llm.language_id import fit_language_model, identify_languages
+from devpulse.llm.near_dedup import near_duplicate_classes
+from devpulse.llm.quality import fit_quality_model, score_quality
+from devpulse.llm.reply_trees import as_messages
 from devpulse.llm.substring_dedup import remove_repeated_windows
 from devpulse.llm.suffix_dedup import remove_repeated_bytes
 from devpulse.llm.token_files import read_token_store, write_token_store
@@ -13,6 +20,11 @@ from devpulse.sources.workspace import Workspace
 END_OF_DOCUMENT_ID = 1
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), decoded=True)
@@ -32,6 +44,27 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the held-out labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format (conv_id, turn, role, text) rows, and digest what can be read back from the output."""
+    chats = parse_chats(format_chats(as_messages(turns)))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur more than once."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_length=400)
@@ -44,10 +77,29 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited, and which ones."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_leaks(docs, benchmark).select("doc_id", "contaminated", "leak_score", "item_ids")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and its group."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from a newly written token store."""
     folder = Workspace(spark, "tokens")
     folder.remove_at_exit()
-    write_token_store(read_table(spark, data_dir, "documents"), folder / "store", END_OF_DOCUMENT_ID)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_store(docs, folder / "store", END_OF_DOCUMENT_ID)
     stored = read_token_store(spark, folder / "store")
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the held-out documents."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
