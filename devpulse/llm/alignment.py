@@ -16,16 +16,17 @@ def align(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The score of each query's best alignment with its passage, and its start and stop there.
 
-    The tables of all pairs lie side by side and advance a row at a time, so memory is linear. A cell
-    holds its score in the high half and where its alignment starts in the low half. Of equal scores
-    the latest start wins, and then the earliest stop.
+    The tables of all pairs lie side by side and advance a row at a time, so memory is linear. A
+    cell holds its score in the high half and where its alignment starts in the low half. Of equal
+    scores the latest start wins, and then the earliest stop.
     """
     order = np.argsort([-len(query) for query in queries], kind="stable")
     heights = np.array([len(queries[pair]) for pair in order])
     widths = np.array([len(passages[pair]) + 1 for pair in order])
     down = np.concatenate([queries[pair] for pair in order])
     across = np.concatenate([np.pad(passages[pair], (1, 0)) for pair in order])
-    tops, edges, empty = arrays.offsets_of(heights), arrays.offsets_of(widths), arrays.ranges(0, widths)
+    tops, edges = arrays.offsets_of(heights), arrays.offsets_of(widths)
+    empty = arrays.ranges(0, widths)
     # Under this slope, a running maximum pays for gaps along a row and never leaves its table.
     walls = np.repeat(MATCH * tops[:-1], widths)
     slope = (walls - GAP * np.arange(len(across))) * _UNIT
@@ -43,6 +44,7 @@ def align(
         np.maximum(best[:end], row, out=best[:end])
 
     winners = np.maximum.reduceat(best, edges[:-1])
-    stops = np.minimum.reduceat(np.where(best == np.repeat(winners, widths), empty, _UNIT), edges[:-1])
+    has_won = best == np.repeat(winners, widths)
+    stops = np.minimum.reduceat(np.where(has_won, empty, _UNIT), edges[:-1])
     back = np.argsort(order)
     return winners[back] // _UNIT, winners[back] % _UNIT, stops[back]

@@ -116,7 +116,9 @@ def _require_plain_bpe(definition: dict) -> None:
         raise ValueError("The automaton needs a BPE model and a splitter into words")
     options = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
     used = [option for option in options if model.get(option)]
-    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if definition["normalizer"] else [])]
+    flags = ["single_word", "lstrip", "rstrip"]
+    if definition["normalizer"]:
+        flags.append("normalized")
     used += [flag for flag in flags if any(token[flag] for token in definition["added_tokens"])]
     if used:
         raise ValueError(f"The automaton does not support {', '.join(used)}")

@@ -33,7 +33,8 @@ class TokenAutomaton:
         self._rows = {_START: array("i")}
         self._target = [_START] * n_tokens
         for (left, right, token), columns in zip(rules, barred, strict=True):
-            if left in spellings and right in spellings and self._apply(left, right, token, columns):
+            can_occur = left in spellings and right in spellings
+            if can_occur and self._apply_gadget(left, right, token, columns):
                 spellings[token] = spellings[left] + spellings[right]
         self._rows = {state: self._rows[state] for state in {_START, *self._target}}
         self._size = [len(spellings.get(token, ())) for token in range(n_tokens)]
@@ -73,7 +74,7 @@ class TokenAutomaton:
     def _has_arc(self, state: int, token: int) -> bool:
         return not bisect_right(self._rows[state], self._column[token]) & 1
 
-    def _apply(self, left: int, right: int, token: int, barred: tuple[int, int]) -> bool:
+    def _apply_gadget(self, left: int, right: int, token: int, barred: tuple[int, int]) -> bool:
         """The gadget of one merge. It does nothing if `right` can never follow `left`.
 
         Every path of `left` then `right` gets a shortcut for the new token. The arcs of `left` then

@@ -63,7 +63,7 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
-    """Entry i is the common prefix of sorted suffixes i - 1 and i, up to `limit`; 0 at both ends."""
+    """Entry i is the common prefix of sorted suffixes i - 1 and i, up to `limit`; else 0."""
     search = _BackwardSearch(transform)
     prefixes = np.full(len(transform) + 1, limit, np.min_scalar_type(limit))
     prefixes[0] = 0

@@ -3,8 +3,8 @@
 Filters slide over the embedded bytes of a chunk, and each keeps its greatest response. A hidden
 layer turns those into the chunk's logit, and a text's logit is the mean over all its chunks.
 
-A filter cannot compare two places, so it could learn stuttering only word by word. One input channel
-therefore tells whether the bytes at a place have just occurred before.
+A filter cannot compare two places, so it could learn stuttering only word by word. One input
+channel therefore tells whether the bytes at a place have just occurred before.
 """
 
 from dataclasses import dataclass

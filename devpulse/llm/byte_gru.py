@@ -45,7 +45,8 @@ class ByteGru:
     def fit(self, sample: Sample, steps: int, random: np.random.Generator) -> None:
         """Learn to give each byte the label of its document.
 
-        Some chunks are cut short, or padding would come to stand for the label of a few short texts.
+        Some chunks are cut short, or padding would come to stand for the label of a few short
+        texts.
         """
 
         def gradients() -> Weights:
@@ -57,13 +58,13 @@ class ByteGru:
         descend(self.weights, gradients, steps, 0.02)
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        """By text and label, the mean of the probabilities at all its bytes; 0 for an empty text."""
+        """By text and label, the mean of the probabilities at its bytes; 0 if it has none."""
         chunks = cut_chunks(texts, CHUNK_BYTES)
         sums = np.empty((len(chunks.symbols), len(self.labels)))
         for first in range(0, len(sums), _CHUNKS_PER_PASS):
             part = slice(first, first + _CHUNKS_PER_PASS)
-            symbols = chunks.symbols[part]
-            counted = (symbols.T != PADDING) & (np.arange(CHUNK_BYTES)[:, None] >= chunks.seen[part])
+            symbols, seen = chunks.symbols[part], chunks.seen[part]
+            counted = (symbols.T != PADDING) & (np.arange(CHUNK_BYTES)[:, None] >= seen)
             sums[part] = (self.label_positions(symbols) * counted[:, None]).sum(axis=0).T
         return np.add.reduceat(sums, chunks.offsets[:-1]) / np.maximum(texts.sizes, 1)[:, None]
 
@@ -73,7 +74,7 @@ class ByteGru:
         return self._softmax(np.stack([self.weights["output"] @ state for state, *_ in steps]))
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
-        """The mean cross-entropy at all bytes, and its gradients by backpropagation through time."""
+        """The mean cross-entropy, and its gradients by backpropagation through time."""
         weights, inputs = self.weights, self._inputs(symbols)
         states, gates, candidates, recalled = map(np.stack, zip(*self._steps(inputs)))
         earlier = np.concatenate([np.zeros_like(states[:1]), states[:-1]])

@@ -1,7 +1,7 @@
 """Formatting conversations for training, with a loss mask, and reading them back.
 
-A turn is written as `<s>role<|text|>text</s>`. Inside a role or a text, a backslash is doubled and a
-control string gets one after its first character, so that no text can pose as the template.
+A turn is written as `<s>role<|text|>text</s>`. Inside a role or a text, a backslash is doubled and
+a control string gets one after its first character, so that no text can pose as the template.
 """
 
 import re
@@ -27,9 +27,9 @@ _READ_BACK = "turns array<struct<role: string, text: string>>, loss_text string"
 def format_chats(messages: DataFrame, per_tree: int = 1, loss_role: str = "assistant") -> DataFrame:
     """Format each of the `best_branches` of reply trees as one conversation.
 
-    Returns conv_id, branch_rank, leaf_id, branch_score, the `formatted` text, and `loss_spans`: where
-    in it, in code points from 0, each text of `loss_role` stands. A null role or text is an empty one.
-    A branch has to fit in one row, but a tree need not.
+    Returns conv_id, branch_rank, leaf_id, branch_score, the `formatted` text, and `loss_spans`:
+    where in it, in code points from 0, each text of `loss_role` stands. A null role or text is an
+    empty one. A branch has to fit in one row, but a tree need not.
     """
     branch = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
     turns = best_branches(messages, per_tree).withColumn("text", _escaped("text"))

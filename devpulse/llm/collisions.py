@@ -21,7 +21,7 @@ _PAIRS_PER_PASS = 4096
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Finds a pair whose cosine is just `threshold` with the probability `recall`, others likelier."""
+    """Finds a pair whose cosine reaches `threshold` with a probability of at least `recall`."""
 
     threshold: float
     recall: float
@@ -38,7 +38,7 @@ class CollisionSearch:
     def similar_pairs(
         self, vectors: np.ndarray, n_queries: int, first_target: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows a < b, a few at a time, with a < `n_queries`, b >= `first_target` and enough cosine."""
+        """The similar rows a < b with a < `n_queries` and b >= `first_target`, a few at a time."""
         squares = np.einsum("vd,vd->v", vectors, vectors)
         directions = vectors / np.sqrt(squares)[:, None]
         for queries, targets in self._candidates(directions, n_queries, first_target):

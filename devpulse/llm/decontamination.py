@@ -33,15 +33,15 @@ def find_leaks(
     seed_words: int = 3,
     max_spread: int = 32,
 ) -> DataFrame:
-    """The passages that copy an (item_id, text): doc_id, item_id, score, and start and stop in words.
+    """The passages that copy an (item_id, text): doc_id, item_id, score, start and stop word.
 
     Words are runs of letters and digits, in lower case. `score` is the alignment's share of what a
     verbatim copy gets, so 0.5 is half an item, or all of it with every third word changed.
 
     An n-gram's spread is its number of different neighbourhoods in the corpus times the items that
-    have it. Stock phrases have a wide one, but a leak has not, however often it is copied. Seeds are
-    the n-grams of a spread up to `max_spread`, and always the rarer half of those an item has in the
-    corpus.
+    have it. Stock phrases have a wide one, but a leak has not, however often it is copied. Seeds
+    are the n-grams of a spread up to `max_spread`, and always the rarer half of those an item has
+    in the corpus.
 
     Null and empty texts, and items shorter than a seed, match nothing. Repeated items count once,
     repeated documents each time, and documents without an id not at all. If either table is empty,
@@ -56,7 +56,8 @@ def find_leaks(
     grams = items.select(
         "item", F.size("words").alias("size"), F.posexplode("seeds").alias("offset", "seed")
     )
-    hits = tasks.store(tasks.map_slices(texts, partial(_hits, seed_words, _filter_of(grams)), _HITS))
+    scan = partial(_hits, seed_words, _filter_of(grams))
+    hits = tasks.store(tasks.map_slices(texts, scan, _HITS))
 
     # Hits whose diagonals are within an item's length of each other share a passage.
     block = F.floor((F.col("at") - F.col("offset")) / F.col("size"))
@@ -144,7 +145,8 @@ def _hits(seed_words: int, known: Broadcast, batch: pa.RecordBatch) -> pa.Record
     passed = np.flatnonzero(known.value[bit >> 3] >> (bit & 7) & 1)
     row, first = row[passed], first[passed]
     before = hashes[first - 1] * (first > words.offsets[row])
-    after = hashes.take(first + seed_words, mode="clip") * (first + seed_words < words.offsets[row + 1])
+    stop = first + seed_words
+    after = hashes.take(stop, mode="clip") * (stop < words.offsets[row + 1])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(row),
@@ -168,7 +170,8 @@ def _rare(grams: DataFrame, hits: DataFrame, max_spread: int) -> DataFrame:
 def _align(min_score: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Align each candidate item with the passages around its seeds."""
     words, candidates = _words(batch["text"]), batch["candidates"].flatten()
-    hashes, rows = words.hashes().view(np.int64), arrays.owners(tasks.list_sizes(batch["candidates"]))
+    hashes = words.hashes().view(np.int64)
+    rows = arrays.owners(tasks.list_sizes(batch["candidates"]))
     # No alignment that scores enough has more gaps than this many item lengths.
     slack = int(np.ceil((1 - min_score) * alignment.MATCH / -alignment.GAP))
     queries, passages, origins = [], [], []

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, by counting collisions on sorted projections.
 
 A window on one line holds a fixed share of all vectors, so counting over a whole label would take
-quadratic time. A large label is therefore cut into cells by the signs of some projections, in as many
-independent tables as the recall asks for, and `collisions` searches each cell. A cell that stays large
-because its vectors are alike is cut into tiles. Tasks return link counts and local groups, not pairs.
+quadratic time. A large label is therefore cut into cells by the signs of some projections, in as
+many independent tables as the recall asks for, and `collisions` searches each cell. A cell that
+stays large because its vectors are alike is cut into tiles. Tasks return link counts and local
+groups, not pairs.
 """
 
 import math
@@ -21,7 +22,9 @@ from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.ranking import least_row
 
 _CELL = ["space", "depth", "table", "cell"]
-_PLACED = "node long, copies long, vector array<double>, space long, depth int, table long, cell long"
+_PLACED = (
+    "node long, copies long, vector array<double>, space long, depth int, table long, cell long"
+)
 _LINKED = "node long, n_links long, root long"
 
 
@@ -39,16 +42,18 @@ def embedding_duplicates(
     `recall` at any size, and closer pairs more surely. A task holds about 2 * `cell_rows` vectors.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
-    has a null label, and never with one of another length. Equal vectors are collapsed for the search
-    and all linked. Rows that share an id count once, as the least of them, and a row without an id
-    has no result. An empty table gives no rows.
+    has a null label, and never with one of another length. Equal vectors are collapsed for the
+    search and all linked. Rows that share an id count once, as the least of them, and a row without
+    an id has no result. An empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < n_projections < 256 and cell_rows > 0):
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1) and 1 to 255 projections")
     # The cells and the counts may each lose half of what the recall allows.
     search = CollisionSearch(threshold, (1 + recall) / 2, n_projections)
     given = embeddings.where(F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector")
+        F.col("vec_id").cast("long"),
+        "label",
+        F.col("embedding").cast("array<double>").alias("vector"),
     )
     digest = F.when(_is_comparable(), F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256)))
     vectors = tasks.store(least_row(given, ["vec_id"], []).withColumn("digest", digest)).rows
@@ -61,7 +66,7 @@ def embedding_duplicates(
 
     tiles = _tiles(_cells(nodes, search, cell_rows), cell_rows).groupBy(*_CELL, "low", "high")
     linked = tasks.store(tiles.applyInArrow(lambda tile: _search_tile(search, tile), _LINKED)).rows
-    components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = connected_components(linked.select("node", "root").toDF("a", "b"))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     outcomes = (
         nodes.select("digest", "node", "copies")
@@ -86,7 +91,9 @@ def _cells(nodes: DataFrame, search: CollisionSearch, cell_rows: int) -> DataFra
     """Each node once for every table of its space, the vectors of one label and length."""
     sized = nodes.withColumn("length", F.size("vector"))
     depth = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0)).cast("int")
-    spaces = sized.groupBy("label", "length").agg(F.min("node").alias("space"), depth.alias("depth"))
+    spaces = sized.groupBy("label", "length").agg(
+        F.min("node").alias("space"), depth.alias("depth")
+    )
     members = join_hot_keys(sized, spaces, ["label", "length"])
     members = members.select("node", "copies", "vector", "space", "depth")
     return tasks.store(tasks.map_slices(members, partial(_place, search), _PLACED, "vector")).rows
@@ -98,15 +105,19 @@ def _place(search: CollisionSearch, batch: pa.RecordBatch) -> pa.RecordBatch:
     for start, stop in zip(spaces, spaces[1:]):
         members = batch[start:stop]
         depth = members["depth"][0].as_py()
-        together = (1 - math.acos(search.threshold) / math.pi) ** depth
-        n_tables = math.ceil(math.log1p(-search.recall) / math.log1p(-together)) if together < 1 else 1
-        cells = _cell_codes(_matrix(members["vector"]), depth, n_tables)
+        cells = _cell_codes(_matrix(members["vector"]), depth, _table_count(search, depth))
         table, row = np.indices(cells.shape).reshape(2, -1)
         rows = members.take(row).append_column("table", pa.array(table))
         placed.append(rows.append_column("cell", pa.array(cells.ravel())))
     return pa.concat_batches(placed)
 
 
+def _table_count(search: CollisionSearch, depth: int) -> int:
+    """How many tables put a pair at the threshold in some common cell often enough."""
+    together = (1 - math.acos(search.threshold) / math.pi) ** depth
+    return math.ceil(math.log1p(-search.recall) / math.log1p(-together)) if together < 1 else 1
+
+
 def _cell_codes(vectors: np.ndarray, depth: int, n_tables: int) -> np.ndarray:
     """By table and vector, on which side it lies of each of the table's `depth` hyperplanes."""
     codes = np.empty((n_tables, len(vectors)), np.int64)
@@ -117,7 +128,7 @@ def _cell_codes(vectors: np.ndarray, depth: int, n_tables: int) -> np.ndarray:
 
 
 def _tiles(cells: DataFrame, cell_rows: int) -> DataFrame:
-    """Deal a cell's nodes into blocks, and send each block to a tile (low, high) with every block."""
+    """Deal a cell's nodes into blocks, each of which meets every block in a tile (low, high)."""
     counts = cells.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("n_blocks"))
     return (
         join_hot_keys(cells, counts, _CELL)
@@ -156,6 +167,6 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one length, each scaled exactly, by a power of two, so that no square overflows."""
+    """Vectors of one length, each scaled by a power of two so that no square overflows."""
     vectors = column.flatten().to_numpy().reshape(len(column), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

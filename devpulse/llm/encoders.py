@@ -52,7 +52,7 @@ class LibraryEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer. It gets no threads of its own, as Spark gives a task one core."""
+        """The library's tokenizer, without threads of its own: Spark gives a task one core."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
@@ -87,7 +87,8 @@ class LibraryEncoder:
 
     def _split(self, texts: Texts) -> Words:
         is_letter = (texts.data | 0x20) - np.uint8(ord("a")) < 26
-        after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (texts.data[1:] != 0x20)) + 1
+        is_other = ~is_letter & (texts.data != 0x20)
+        after_letter = np.flatnonzero(is_letter[:-1] & is_other[1:]) + 1
         return texts.words(cuts=after_letter[self._word_ends[texts.data[after_letter]]])
 
     def _encode_spans(

@@ -37,10 +37,10 @@ def near_duplicate_classes(
     n_bands: int = 24,
     band_size: int = 5,
 ) -> DataFrame:
-    """One row for each doc_id, with `class_id`, the least id in its class, and `kept` if it is that.
+    """Each doc_id, with `class_id`, the least id in its class, and `kept` if it is that.
 
-    With the default bands, a pair just at 0.8 shares a bucket with a probability over 0.9999. Document
-    frequencies cover all documents, but count the exact copies of a text once.
+    With the default bands, a pair just at 0.8 shares a bucket with a probability over 0.9999.
+    Document frequencies cover all documents, but count the exact copies of a text once.
 
     Case and spacing do not count, so null, empty and blank texts form one class. A repeated row is
     one document. An id with several texts is kept if any of them is, and a row without an id has no
@@ -51,7 +51,8 @@ def near_duplicate_classes(
     threshold -= _ROUNDING
     texts, digest = identified_texts(docs), F.unhex(F.sha2("text", 256)).alias("digest")
     distinct = texts.groupBy("text").agg(F.min("doc_id").alias("first_id"))
-    numbered = tasks.store(distinct.select("*", digest, F.monotonically_increasing_id().alias("node")))
+    node = F.monotonically_increasing_id().alias("node")
+    numbered = tasks.store(distinct.select("*", digest, node))
     postings = tasks.store(count_shingles(numbered.rows.select("node", "text"), shingle_words))
     # No intersection weighs more than what a text shares with all others together.
     vectors = weigh_shingles(postings.rows, numbered.count).where(
@@ -138,7 +139,8 @@ def _verified(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFram
     """The nodes (a, b) of those pairs of profiles whose similarity reaches the threshold."""
     needed = (F.col("a.total") + F.col("b.total")) * (threshold / (1 + threshold))
     candidates = (
-        pairs.where((F.col("a.node") != F.col("b.node")) & (F.least("a.shared", "b.shared") >= needed))
+        pairs.where(F.col("a.node") != F.col("b.node"))
+        .where(F.least("a.shared", "b.shared") >= needed)
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), needed.alias("needed"))
         .distinct()
     )
@@ -153,8 +155,9 @@ def _keep_similar(pairs: pa.RecordBatch) -> pa.RecordBatch:
     """Keep the pairs whose intersection, the sum of the lesser weights, is as heavy as needed."""
     keys, weights, pair = [], [], []
     for end in "a", "b":
-        pair.append(arrays.owners(tasks.list_sizes(pairs[f"shingles_{end}"])))
-        keys.append(pairs[f"shingles_{end}"].flatten().to_numpy() ^ arrays.mix(pair[-1]).view(np.int64))
+        shingles = pairs[f"shingles_{end}"]
+        pair.append(arrays.owners(tasks.list_sizes(shingles)))
+        keys.append(shingles.flatten().to_numpy() ^ arrays.mix(pair[-1]).view(np.int64))
         weights.append(pairs[f"weights_{end}"].flatten().to_numpy())
     keys, weights, pair = map(np.concatenate, (keys, weights, pair))
     order = np.argsort(keys)

@@ -41,8 +41,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: ByteCnn, threshold: float = ACCEPT_FROM) -> DataFrame:
     """Add `score`, the probability of good quality, and `predicted`: 1 from `threshold` on, else 0.
 
-    Each row is scored by itself, from its whole text alone and without a shuffle. A null text scores
-    like an empty one, and an empty table gives no rows.
+    Each row is scored by itself, from its whole text alone and without a shuffle. A null text
+    scores like an empty one, and an empty table gives no rows.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

@@ -54,7 +54,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format (conv_id, turn, role, text) rows, and digest what can be read back from the output."""
     chats = parse_chats(format_chats(as_messages(turns)))
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, end, turn.text, end))
     return chats.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

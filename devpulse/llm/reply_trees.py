@@ -37,12 +37,13 @@ def as_messages(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on the `per_tree` best root-to-leaf paths of each conversation.
 
-    Returns conv_id, branch_rank, leaf_id, branch_score, and each message's position from 0, role and
-    text. A branch's score is the mean of its messages' scores that are not null or NaN. Unscored
-    branches come last, and ties go to the longer branch, then to the lesser leaf.
+    Returns conv_id, branch_rank, leaf_id, branch_score, and each message's position from 0, role
+    and text. A branch's score is the mean of its messages' scores that are not null or NaN.
+    Unscored branches come last, and ties go to the longer branch, then to the lesser leaf.
 
-    Rows that share both ids count once, as the least of them, and rows that lack either are ignored.
-    A branch that runs into a cycle has no root and is left out. An empty table gives no rows.
+    Rows that share both ids count once, as the least of them, and rows that lack either are
+    ignored. A branch that runs into a cycle has no root and is left out. An empty table gives no
+    rows.
     """
     given = messages.select(
         *_MESSAGE,
@@ -74,12 +75,13 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """conv_id, leaf_id, and each message_id on the leaf's path, with its `height` above the leaf.
 
-    Each pass joins the paths so far with the jumps from a message to its ancestor 2**k steps up, and
-    those jumps with themselves. A depth of d takes log2(d) passes, and no path is held in one row.
+    Each pass joins the paths so far with the jumps from a message to its ancestor 2**k steps up,
+    and those jumps with themselves. A depth of d takes log2(d) passes, and no path is held in one
+    row.
     """
     ids = messages.select(_MESSAGE)
-    named = messages.select("conv_id", "message_id", "parent_id").dropna()
-    replies = join_hot_keys(named.toDF("conv_id", "origin", "message_id"), ids, _MESSAGE, "left_semi")
+    named = messages.select(*_MESSAGE, "parent_id").toDF("conv_id", "origin", "message_id")
+    replies = join_hot_keys(named, ids, _MESSAGE, "left_semi")
     leaves = ids.join(replies.select(_MESSAGE).distinct(), _MESSAGE, "left_anti")
     starts = leaves.withColumns(
         {"origin": F.col("message_id"), "height": F.lit(0).cast("long"), "is_jump": F.lit(False)}
@@ -94,11 +96,12 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     # A pass that ends no jump leaves only the jumps in and below cycles.
     while passes[-1].count and (len(passes) < 2 or passes[-1].count < passes[-2].count):
         jumps = passes[-1].rows.where(is_jump)
-        onward = jumps.select("conv_id", "origin", "message_id", "height").toDF(*_MESSAGE, "to", "by")
-        climbed = join_hot_keys(paths().unionByName(jumps), onward, _MESSAGE).withColumns(
-            {"message_id": F.col("to"), "height": F.col("height") + F.col("by")}
+        onward = jumps.select("conv_id", "origin", F.struct("message_id", "height"))
+        joined = join_hot_keys(paths().unionByName(jumps), onward.toDF(*_MESSAGE, "up"), _MESSAGE)
+        climbed = joined.withColumns(
+            {"message_id": F.col("up.message_id"), "height": F.col("height") + F.col("up.height")}
         )
-        passes.append(tasks.store(climbed.drop("to", "by"), counting=is_jump))
+        passes.append(tasks.store(climbed.drop("up"), counting=is_jump))
 
     rooted = paths()
     if passes[-1].count:

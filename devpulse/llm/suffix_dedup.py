@@ -77,7 +77,8 @@ def _open_passages(texts: DataFrame, min_length: int) -> DataFrame:
     short = _short_length(min_length)
     min_span = min_length - short + 1
     n_samples = tasks.total_bytes(texts) // short
-    return repeated_spans(texts, partial(_samples, short, min_span), n_samples, min_span, sieve=True)
+    sample = partial(_samples, short, min_span)
+    return repeated_spans(texts, sample, n_samples, min_span, sieve=True)
 
 
 def _samples(short: int, min_span: int, batch: pa.RecordBatch) -> Sightings:

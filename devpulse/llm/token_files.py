@@ -8,8 +8,8 @@ A store is a folder of shards and a `manifest` table. A shard holds, in this ord
 - each doc_id less the first, as another;
 - a footer with the sizes of those parts.
 
-Tasks write shards under names of their own, and Spark commits the manifest. The shard of a task that
-failed or was lost is in no manifest, and so is never read.
+Tasks write shards under names of their own, and Spark commits the manifest. The shard of a task
+that failed or was lost is in no manifest, and so is never read.
 """
 
 import struct
@@ -52,9 +52,9 @@ def write_token_store(
 ) -> DataFrame:
     """Encode whole texts with the tokenizers library and write them in ascending doc_id order.
 
-    `path` must be new, and on a file system that both Hadoop and Arrow can reach. Each document ends
-    with `end_id`, and a shard takes about `shard_text_bytes` of text. Returns the manifest, whose
-    `start` is the number of ids in all earlier shards.
+    `path` must be new, and on a file system that both Hadoop and Arrow can reach. Each document
+    ends with `end_id`, and a shard takes about `shard_text_bytes` of text. Returns the manifest,
+    whose `start` is the number of ids in all earlier shards.
 
     A null or empty text is stored as the end id alone. Rows that share an id are all stored, in the
     order of their texts. A row without an id has no place and is left out. An empty table gives a

@@ -86,7 +86,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, width: int, bounds: Training
 def descend(
     weights: Weights, gradients: Callable[[], Weights], steps: int, learning_rate: float
 ) -> None:
-    """Adam (Kingma and Ba, 2015), in place, with clipped gradients and a rate that falls to zero."""
+    """Adam (Kingma and Ba, 2015), in place, with clipped gradients and a falling rate."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1):
