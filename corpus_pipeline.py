@@ -1,11 +1,11 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder, which
-has the labels and the benchmark. Its result is written as Parquet to the shared folder and read from
-there by the next, so a lost executor costs part of one stage at most.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder,
+which has the labels and the benchmark. Its result is written as Parquet to the shared folder and
+read from there by the next, so a lost executor costs part of one stage at most.
 
-All stages but the last return the columns of `documents` and no others. Odd rows fare as the stage's
-operator describes, and no documents give no rows.
+All stages but the last return the columns of `documents` and no others. Odd rows fare as the
+stage's operator describes, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of 35 words that repeat, and drop the documents that lose all their words."""
+    """Cut out the runs of 35 words that repeat, and drop documents that lose all their words."""
     is_cut = F.col("n_removed") > 0
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
     return (
