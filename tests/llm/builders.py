@@ -34,7 +34,8 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 
 def words(random: Random, count: int) -> list[str]:
     """Words so varied that no run of them comes twice by chance."""
-    return ["".join(random.choices("abcdeéfghiklmnoprstu", k=random.randint(2, 9))) for _ in range(count)]
+    letters = "abcdeéfghiklmnoprstu"
+    return ["".join(random.choices(letters, k=random.randint(2, 9))) for _ in range(count)]
 
 
 def prose(random: Random, count: int) -> str:
@@ -50,4 +51,7 @@ def patchwork(random: Random, count: int) -> list[str]:
         excerpt = random.choice(passages)[start : start + random.randint(1, 110)]
         return " ".join(excerpt) if random.random() < 0.5 else prose(random, random.randint(1, 60))
 
-    return [random.choice(" \n\t").join(part() for _ in range(random.randint(1, 4))) for _ in range(count)]
+    def text() -> str:
+        return random.choice(" \n\t").join(part() for _ in range(random.randint(1, 4)))
+
+    return [text() for _ in range(count)]

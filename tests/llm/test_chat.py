@@ -14,7 +14,8 @@ from tests.llm.builders import with_clashing_columns
 
 
 def messages(spark, listed):
-    columns = "conv_id long, message_id long, parent_id long, role string, text string, score double"
+    ids = "conv_id long, message_id long, parent_id long"
+    columns = f"{ids}, role string, text string, score double"
     return with_clashing_columns(frame(spark, listed, columns))
 
 
@@ -75,7 +76,7 @@ def test_any_text_and_role_read_back_and_none_can_pose_as_the_template(spark):
 def test_null_tied_and_repeated_turns_have_one_order(spark):
     listed = [(1, None, "a", "last"), (1, 5, "b", "x"), (1, 5, "a", None), *[(1, 0, None, "y")] * 2]
     chat = parse_chats(format_chats(turns(spark, listed))).first()
-    assert list(map(tuple, chat.turns)) == [("", "y"), ("", "y"), ("a", ""), ("b", "x"), ("a", "last")]
+    assert chat.turns == [("", "y"), ("", "y"), ("a", ""), ("b", "x"), ("a", "last")]
     assert chat.loss_text == "" and format_chats(turns(spark, [])).isEmpty()
 
 

@@ -27,10 +27,10 @@ QUICK = TrainingBounds(steps=60)
 
 def random_networks() -> list[ByteCnn | ByteGru]:
     random = np.random.default_rng(0)
-    return [
-        replace(net, weights={k: v + random.normal(0, 0.1, v.shape) for k, v in net.weights.items()})
-        for net in (ByteCnn.untrained(random), ByteGru.untrained(["a", "b", "c"], random))
-    ]
+    networks = [ByteCnn.untrained(random), ByteGru.untrained(["a", "b", "c"], random)]
+    for weights in (network.weights for network in networks):
+        weights |= {name: w + random.normal(0, 0.1, w.shape) for name, w in weights.items()}
+    return networks
 
 
 @settings(deadline=None, database=None)
@@ -98,8 +98,8 @@ def test_held_out_labels_are_never_learned(spark, data_root, tmp_path):
 
 def test_every_odd_row_gets_a_quality_score(spark):
     docs = rows(spark, [(20, "plain words " * 30), (21, "$$$ ### " * 30), *enumerate(ODD_TEXTS)])
-    labels = frame(spark, [(20, 1), (20, 1), (21, 0), (0, None), (99, 0)], "doc_id long, quality int")
-    model = fit_quality_model(docs, labels, QUICK)
+    labels = [(20, 1), (20, 1), (21, 0), (0, None), (99, 0)]
+    model = fit_quality_model(docs, frame(spark, labels, "doc_id long, quality int"), QUICK)
     scored = score_quality(docs.union(rows(spark, [(None, "x")] * 2)), model)
     found = rows_of(scored.select("doc_id", "score", "predicted"))
     assert len(found) == len(ODD_TEXTS) + 4 and found[0][1] == pytest.approx(found[1][1])
@@ -117,7 +117,8 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, score):
 
 def test_texts_without_a_letter_or_a_model_are_undetermined(spark):
     known = [(1, "aaa aa " * 30, "a"), (2, "ööö öö " * 30, "o"), (3, "123", "n"), (4, "x", None)]
-    table = frame(spark, [*known, known[0], (5, None, "n")], "doc_id long, text string, lang string")
+    known += [known[0], (5, None, "n")]
+    table = frame(spark, known, "doc_id long, text string, lang string")
     model = fit_language_model(table, QUICK)
     docs = documents(spark, ["aa a", "öö " * 100_000, None, "", "12 + 3 🙂"])
     found = rows_of(identify_languages(docs, model).select("doc_id", "lang_pred", "score"))

@@ -58,9 +58,8 @@ def test_edited_copies_are_found_and_short_quotes_are_not(spark):
 def test_neither_many_copies_nor_a_stock_phrase_hide_a_leak(spark):
     random = Random(7)
     phrase, item = "which of the following is true", prose(random, 20)
-    texts = [
-        f"{prose(random, 5)} {phrase} {item if n % 3 == 0 else prose(random, 20)}" for n in range(900)
-    ]
+    endings = (prose(random, 20) if n % 3 else item for n in range(900))
+    texts = [f"{prose(random, 5)} {phrase} {ending}" for ending in endings]
     flagged = flag_leaks(documents(spark, texts), benchmark(spark, [(1, f"{phrase} {item}")]))
     assert rows_of(flagged.select("doc_id", "contaminated", "item_ids", "leak_score")) == [
         (n, True, [1], 1.0) if n % 3 == 0 else (n, False, [], 0.0) for n in range(900)

@@ -53,9 +53,9 @@ def test_samples_agree_as_often_as_the_weighted_sets_are_similar(noise):
     random = np.random.default_rng(0)
     elements, weights = random.integers(0, 2**62, 300), random.uniform(0.1, 30, 300)
     others = weights * np.exp(random.normal(0, noise, 300))
-    agreement = np.mean(draw_samples(elements, weights, 8000) == draw_samples(elements, others, 8000))
+    agree = draw_samples(elements, weights, 8000) == draw_samples(elements, others, 8000)
     similarity = np.minimum(weights, others).sum() / np.maximum(weights, others).sum()
-    assert agreement == pytest.approx(similarity, abs=0.02)
+    assert agree.mean() == pytest.approx(similarity, abs=0.02)
 
 
 def test_classes_are_those_of_comparing_all_pairs(spark):
@@ -119,7 +119,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, cell_rows):
     least = least_connected(len(vectors), np.argwhere(np.triu(linked, 1)).tolist())
     table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     found = embedding_duplicates(table, recall=0.999999, cell_rows=cell_rows)
-    assert rows_of(found) == [(n, linked[n].sum() - 1, low, n == low) for n, low in enumerate(least)]
+    expected = [(n, linked[n].sum() - 1, low, n == low) for n, low in enumerate(least)]
+    assert rows_of(found) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -59,7 +59,8 @@ def test_a_whole_run_encodes_distinct_good_documents(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     kept = encoded.join(docs, "doc_id").join(labels, "doc_id", "left")
-    n_kept, n_texts, quality = kept.agg(F.count("*"), F.count_distinct("text"), F.avg("quality")).first()
+    summary = kept.agg(F.count("*"), F.count_distinct("text"), F.avg("quality"))
+    n_kept, n_texts, quality = summary.first()
     assert docs.count() / 2 < n_kept == n_texts and quality > 0.95
 
 
