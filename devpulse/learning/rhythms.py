@@ -16,6 +16,8 @@ from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Stored, cached
 
 _PROFILES_PER_TASK = 50_000
+# A run ends when no centre moves farther than this. MLlib also wants a limit, which is never met.
+_TOLERANCE, _NO_ITERATION_LIMIT = 1e-3, 2**31 - 1
 
 
 def centre_table(spark: SparkSession, path: str) -> Table:
@@ -67,7 +69,7 @@ def _best_centres(profiles: Stored, k: int, starts: int) -> list[list[float]]:
     """
     tasks = 1 + profiles.count // _PROFILES_PER_TASK
     laid_out = profiles.rows.repartition(tasks, "actor_id").sortWithinPartitions("actor_id")
-    runs = [KMeans(k=k, seed=seed, tol=1e-3) for seed in range(starts)]
+    runs = [KMeans(k=k, seed=n, tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT) for n in range(starts)]
     with cached(laid_out.select(array_to_vector("profile").alias("features"))) as points:
         models = map_together(points.sparkSession, lambda run: run.fit(points), runs)
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

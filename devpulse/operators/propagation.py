@@ -4,43 +4,42 @@ Items and members take turns (Barber and Clark, 2009), which keeps labels from s
 and never links members with each other, so that an item with many members costs one edge for each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.operators.joins import join_hot_keys
 from devpulse.sources.workspace import Stored
 
 
-def propagate_labels(
-    ties: DataFrame, within: tuple[str, ...] = (), max_passes: int = 30
-) -> tuple[DataFrame, DataFrame]:
-    """The `label` of each member and of each item of stored (member, item, weight) ties.
+def propagate_labels(ties: DataFrame, within: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The `label` of each member and of each item of stored (member, item, integer weight) ties.
 
     Each member starts with its own label. In a pass, every item takes the label with most weight
     among its members, then every member the one with most weight among its items. Passes go on
-    until nothing changes, or `max_passes` is reached. The columns `within` tell graphs apart.
+    until nothing changes. That must come: a member keeps its label on a tie, so each change adds to
+    the weight of the ties whose ends agree. The columns `within` tell graphs apart.
     """
-    if max_passes < 1:
-        raise ValueError("At least one pass is needed")
     member, item = [*within, "member"], [*within, "item"]
     members = Stored(ties.select(member).distinct().withColumn("label", F.col("member")))
 
     def item_labels() -> DataFrame:
-        return _heaviest_label(join_hot_keys(ties, members.rows, member), item)
+        return _heaviest_label(_tallies(join_hot_keys(ties, members.rows, member), item), item)
 
-    for _ in range(max_passes):
-        chosen = _heaviest_label(join_hot_keys(ties, item_labels(), item), member)
+    while members.count:
         before = members.rows.select(*member, F.col("label").alias("before"))
-        previous = members
-        members = Stored(chosen.join(before, member), counting=F.col("label") != F.col("before"))
+        votes = _tallies(join_hot_keys(ties, item_labels(), item), member)
+        stays = F.col("label") == F.col("before")
+        chosen = _heaviest_label(join_hot_keys(votes, before, member), [*member, "before"], stays)
+        previous, members = members, Stored(chosen, counting=~stays)
         previous.discard()
-        if not members.count:
-            break
     return members.rows.drop("before"), item_labels()
 
 
-def _heaviest_label(votes: DataFrame, node: list[str]) -> DataFrame:
-    """Ties go by a hash of the label: the same everywhere, and no favour for small ids."""
-    tallies = votes.groupBy(*node, "label").agg(F.sum("weight").alias("weight"))
-    merit = F.struct("weight", F.xxhash64("label"))
+def _tallies(votes: DataFrame, node: list[str]) -> DataFrame:
+    return votes.groupBy(*node, "label").agg(F.sum("weight").alias("weight"))
+
+
+def _heaviest_label(tallies: DataFrame, node: list[str], *preferences: Column) -> DataFrame:
+    """Other ties go by a hash of the label: the same everywhere, and no favour for small ids."""
+    merit = F.struct("weight", *preferences, F.xxhash64("label"))
     return tallies.groupBy(node).agg(F.max_by("label", merit).alias("label"))

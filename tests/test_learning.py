@@ -136,6 +136,19 @@ def test_clusters_are_tight_and_the_same_in_every_run(spark, sample_dir, tmp_pat
     assert np.array([row[2] for row in rows_of(centres.read())]) == pytest.approx(means)
 
 
+def test_every_k_means_run_ends_by_its_tolerance(spark, large_dir, monkeypatch):
+    fit, models = rhythms.KMeans.fit, []
+
+    def recording_fit(run, points):
+        model = fit(run, points)
+        models.append(model)
+        return model
+
+    monkeypatch.setattr(rhythms.KMeans, "fit", recording_fit)
+    queries.cluster_actor_rhythms(spark, large_dir)
+    assert [model.summary.numIter < model.getMaxIter() for model in models] == [True] * 3
+
+
 @pytest.mark.parametrize("n_profiles", [0, 1, 3, 6])
 def test_few_distinct_profiles_each_get_a_cluster(spark, tmp_path, n_profiles):
     # The first profile is by far the most common, so that random starts tend to miss the others.
