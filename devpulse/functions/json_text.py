@@ -4,8 +4,11 @@ Left to itself, `from_json` takes single quotes and `NaN`, ignores whatever foll
 value, and returns the readable half of a cut-off text. None of that may pass as an event.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from devpulse.functions.columns import ColumnOrName
 
@@ -15,6 +18,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A key that no text can know, and so neither hold by chance nor forge.
+_MARKER = f"end_{token_hex(8)}"
+
+# For each plain type of column, the kinds of variant that fit it.
+_FITTING_KINDS = {
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "long": "BIGINT",
+    "double": "BIGINT|DECIMAL|DOUBLE",
+}
+
 # In well-formed JSON: a key with its colon (group 1), a string value (its opening quote is group
 # 2), or a number (its first digit is group 3).
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
@@ -27,16 +41,16 @@ def parse_object(text: ColumnOrName, fields: str = "") -> Column:
     The text is parsed as the first element of a list that ends in a marker. Unless the marker
     comes out as the second and last element, something was missing from the text or followed it.
     """
-    element = ", ".join(filter(None, [fields, "__end_of_text boolean"]))
+    element = ", ".join(filter(None, [fields, f"{_MARKER} boolean"]))
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',{"__end_of_text":true}]}')),
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":true}}]}}')),
         f"items array<struct<{element}>>, damage string",
         _STRICT,
     )
 
     def is_intact(result: Column) -> Column:
         items = result["items"]
-        return result["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)["__end_of_text"]
+        return result["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARKER]
 
     return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 0)
 
@@ -56,6 +70,20 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def typed(value: Column, kind: DataType) -> Column:
+    """A variant as a column of some type. Each part is null if its JSON kind doesn't fit."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda v: typed(v, kind.elementType))
+    if isinstance(kind, StructType):
+        entries = value.try_cast("map<string, variant>")
+        fields = (typed(entries[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(entries.isNotNull(), F.struct(*fields))
+    if kind.typeName() not in _FITTING_KINDS:
+        raise ValueError(f"JSON has no values of the type {kind.simpleString()}")
+    fits = F.schema_of_variant(value).rlike(f"^({_FITTING_KINDS[kind.typeName()]})")
+    return F.when(fits, value.try_cast(kind))
+
+
 def outline(text: ColumnOrName) -> Column:
     """Well-formed JSON with each string value emptied and each number cut to one digit."""
     return F.regexp_replace(text, _KEY_OR_VALUE, "$1$2$2$3")

@@ -29,6 +29,7 @@ LINES_BY_REASON = {
         line(1, payload={"type": 5, "repo": "x"}, Type=7),
         line(1, at="2020-02-29T23:59:59.999999-08:00"),
         line(1, note="x" * 200_000),
+        line(1, __end_of_text="x"),
     ],
     "blank": ["", "  ", "\t "],
     "not_object": [
@@ -37,6 +38,7 @@ LINES_BY_REASON = {
         f"{GOOD},{GOOD}",
         f"{GOOD} and more",
         f"{GOOD}]}}",
+        GOOD + ',{"__end_of_text":true}]} junk',
         f"[{GOOD}]",
         GOOD.replace('"', "'"),
         GOOD[:-1] + ",}",
