@@ -50,14 +50,14 @@ class PackStore:
         """
         packs = set(packs)
         count = self.table.replace_partitions(lines, packs, in_place=F.lit(from_hour_files))
-        for pack in packs.difference(self.table.partitions()):
+        for pack in packs.difference(self.table.partitions(packs)):
             storage.write_text(self.table.spark, f"{self.table.folder(pack)}/empty.txt", "")
         return count
 
     def read(self, packs: Iterable[Partition]) -> DataFrame:
         """The lines of the given packs, with the packs' keys. Fails at once if one is absent."""
         packs = set(packs)
-        absent = sorted(map(self.table.folder, packs.difference(self.table.partitions())))
+        absent = sorted(map(self.table.folder, packs.difference(self.table.partitions(packs))))
         if absent:
             raise MissingInputError(f"Pack not found: {', '.join(absent)}")
         return self.table.read(packs)

@@ -1,6 +1,7 @@
 """Listings and small notes on any file system that Hadoop can reach."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those names in a folder that are there, found without listing the folder.
+
+    Hadoop looks up the alternatives of a pattern one by one if they hold a slash.
+    """
+    alternatives = ",".join(f"./{name}" for name in names)
+    return glob(spark, f"{folder}/{{{alternatives}}}") if alternatives else []
+
+
 def arriving_files(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     """A reader of the files that appear anywhere under a folder.
 
@@ -77,6 +87,8 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         return {}
     stream = file_system.open(located)
     try:
-        return json.loads(bytes(stream.readAllBytes()) or b"{}")
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()

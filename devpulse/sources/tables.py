@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from devpulse.errors import DataError
 from devpulse.session import listing_in_few_tasks, using_settings
 from devpulse.sources import storage
 from devpulse.sources.schemas import INSTANT, LONG, record
@@ -31,7 +32,10 @@ PARALLEL_WRITE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files with a declared schema. Every write returns the number of rows written."""
+    """A folder of files with a declared schema. Every write returns the number of rows written.
+
+    The rows of a file are in the order of `sort_by`, so that a filter on that can skip most of it.
+    """
 
     spark: SparkSession
     path: str
@@ -40,6 +44,7 @@ class Table:
     description: str = ""
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     def is_built(self) -> bool:
         """Whether a write has run to its end since the table was last started afresh."""
@@ -49,27 +54,25 @@ class Table:
         """The description that is kept with the table's files."""
         return storage.read_note(self.spark, f"{self.path}/_table.json").get("description")
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that have a folder. This lists folders and reads no file."""
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        found = storage.glob(self.spark, f"{self.path}/{pattern}") if pattern else []
+    def partitions(self, among: Iterable[Partition] | None = None) -> list[Partition]:
+        """The partitions that have a folder. Given some to look for, this lists no others."""
+        if among is not None:
+            found = storage.existing(self.spark, self.path, map(self._name_of, set(among)))
+        else:
+            pattern = "/".join(f"{column}=*" for column in self.partition_by)
+            found = storage.glob(self.spark, f"{self.path}/{pattern}") if pattern else []
         return [self._partition_at(folder) for folder in found]
 
     def folder(self, partition: Partition) -> str:
-        """Where a partition's files are."""
-        names = (
-            f"{column}={_NULL_FOLDER if value is None else value}"
-            for column, value in zip(self.partition_by, partition, strict=True)
-        )
-        return "/".join([self.path, *names])
+        """Where a partition's files are, or those of all partitions that start with some values."""
+        return f"{self.path}/{self._name_of(partition)}"
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other files are even listed."""
         if partitions is None:
             folders = [self.path] if storage.exists(self.spark, self.path) else []
         else:
-            wanted = set(partitions)
-            folders = [self.folder(stored) for stored in self.partitions() if stored in wanted]
+            folders = [self.folder(stored) for stored in self.partitions(among=partitions)]
         if not folders:
             return _no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
@@ -105,18 +108,35 @@ class Table:
         A stored partition in `covering` is replaced even if no row falls in it, and so ends empty.
         Rows that meet `in_place` already lie with others of their partition, and are not shuffled.
         """
+        return self.load(rows, covering, in_place)[0]
+
+    def load(
+        self, rows: DataFrame, covering: Iterable[Partition] | None, in_place: Column | None = None
+    ) -> tuple[int, set[Partition]]:
+        """`replace_partitions`, or `append` if `covering` is None, and the partitions written."""
         self.finish_rewrite()
+        if covering is None:
+            return self._write(self._arrange(rows, in_place), "append", "dynamic")
         return self._publish(self._arrange(rows, in_place), covering)
 
+    def clear(self, partition: Partition) -> None:
+        """Replace a partition, or all that start with some values, by no rows."""
+        if not partition:
+            raise ValueError("Name a partition, or overwrite the table")
+        outer, inner = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
+        writer = self._writer(_no_rows(self.spark, self.schema).drop(*outer), "overwrite")
+        writer.partitionBy(*inner).save(self.folder(partition), partitionOverwriteMode="static")
+
     def rewrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> int:
         """`replace_partitions` for rows that are computed from this very table.
 
         Such rows cannot be computed again once replacing has begun, so they are staged first. Call
-        `finish_rewrite` before reading the table to compute them.
+        `finish_rewrite` before reading the table to compute them. The first values of a partition
+        cover all that start with them.
         """
         stage = Workspace(self.spark, "rewrite", parent=f"{self.path}/_staged")
         rows.write.parquet(stage / "rows")
-        note = {"stage": stage.name, "covering": [self.folder(p) for p in covering]}
+        note = {"stage": stage.name, "covering": [self._name_of(p) for p in covering]}
         storage.write_note(self.spark, f"{self.path}/_rewrite.json", note)
         count = self.finish_rewrite()
         stage.remove()
@@ -144,37 +164,73 @@ class Table:
         if not note:
             return 0
         staged = self.spark.read.parquet(f"{self.path}/_staged/{note['stage']}/rows")
-        count = self._publish(self._arrange(staged), map(self._partition_at, note["covering"]))
+        covering = set(map(self._partition_at, note["covering"]))
+        outer = {values for values in covering if len(values) < len(self.partition_by)}
+        for values in outer:
+            self.clear(values)
+        count, _ = self._publish(self._arrange(staged), covering - outer)
         storage.write_note(self.spark, f"{self.path}/_rewrite.json", {})
         return count
 
-    def register(self, name: str) -> None:
-        """Make the table, with its description, known to the session's catalog."""
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
+    def register(self, name: str, partitions: Iterable[Partition] | None = None) -> None:
+        """Make a name in the session's catalog stand for this table as it is now.
+
+        An entry for another place, description or schema is made anew, which touches no file.
+        Otherwise only new partitions are added; give all `partitions` to spare listing them.
+        """
+        catalog, definition = self.spark.catalog, self._definition()
+        if catalog.tableExists(name) and self._registered_as(name) != definition:
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise DataError(f"{name} is taken by a table or view that holds its own data")
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        columns, location, description = definition
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        location = storage.qualified(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
             f"USING {self.file_format} {layout} COMMENT :description LOCATION :path",
-            {"name": name, "description": self.description, "path": location},
+            {"name": name, "description": description, "path": location},
         )
         if self.partition_by:
+            self._register_partitions(name, self.partitions() if partitions is None else partitions)
+        catalog.refreshTable(name)
+
+    def _definition(self) -> tuple[str, str, str]:
+        names = [name for name in self.schema.names if name not in self.partition_by]
+        fields = [self.schema[name] for name in (*names, *self.partition_by)]
+        return _column_list(fields), storage.qualified(self.spark, self.path), self.description
+
+    def _registered_as(self, name: str) -> tuple[str, str, str]:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+        details = {row.col_name: row.data_type for row in described}
+        location = storage.qualified(self.spark, details.get("Location", "/"))
+        return _column_list(self.spark.table(name).schema), location, details.get("Comment", "")
+
+    def _register_partitions(self, name: str, partitions: Iterable[Partition]) -> None:
+        shown = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name}).collect()
+        registered, stored = {self._partition_at(row[0]) for row in shown}, set(partitions)
+        added = stored - registered
+        if not registered or registered - stored or any(None in values for values in added):
             with using_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-        self.spark.catalog.refreshTable(name)
-
-    def _publish(self, rows: DataFrame, covering: Iterable[Partition]) -> int:
+        elif added:
+            spec = ", ".join(f"{column} = '{{}}'" for column in self.partition_by)
+            clauses = " ".join(f"PARTITION ({spec.format(*values)})" for values in added)
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {clauses}", {"name": name})
+
+    def _publish(
+        self, rows: DataFrame, covering: Iterable[Partition]
+    ) -> tuple[int, set[Partition]]:
         count, written = self._write(rows, "overwrite", "dynamic")
-        for folder in map(self.folder, set(covering) - written):
-            if storage.exists(self.spark, folder):
-                nothing = _no_rows(self.spark, self.schema).drop(*self.partition_by)
-                self._writer(nothing, "overwrite").save(folder)
-        return count
+        for partition in self.partitions(among=set(covering) - written):
+            self.clear(partition)
+        return count, written
 
     def _write(self, rows: DataFrame, mode: str, reach: str) -> tuple[int, set[Partition]]:
         metrics = [F.count("*").alias("count")]
         if self.partition_by and reach == "dynamic":
             metrics.append(F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         seen = Observation()
         settings = PARALLEL_WRITE_SETTINGS if self.partition_by else {}
         with using_settings(rows.sparkSession, settings):
@@ -201,6 +257,10 @@ class Table:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
 
+    def _name_of(self, partition: Partition) -> str:
+        pairs = zip(self.partition_by[: len(partition)], partition, strict=True)
+        return "/".join(f"{key}={_NULL_FOLDER if value is None else value}" for key, value in pairs)
+
     def _partition_at(self, folder: str) -> Partition:
         values = []
         for name in folder.split("/")[-len(self.partition_by) :]:
@@ -210,6 +270,18 @@ class Table:
         return tuple(values)
 
 
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Add a database to the session's catalog, unless it is there."""
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+        {"name": name, "folder": storage.qualified(spark, folder)},
+    )
+
+
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
     return spark.range(0).select(*nulls).limit(0)
