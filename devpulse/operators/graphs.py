@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known
 from devpulse.operators.joins import join_hot_keys
-from devpulse.sources.workspace import Stored, materialize
+from devpulse.sources.schemas import INT, record
+from devpulse.sources.tables import Table
+from devpulse.sources.workspace import Stored, Workspace, materialize
 
 # Steps that share a plan also share the shuffles of the edges.
 _STEPS_PER_PLAN = 5
@@ -149,29 +151,26 @@ def nearest_labels(memberships: DataFrame, labels: DataFrame) -> DataFrame:
     """Spread (item, label) outward through the members that items share, breadth first.
 
     Returns each unlabelled item with `hops` to the nearest labelled ones and their least `label`,
-    both null if there is no path. A pass hands on only the links of items that are not yet reached,
-    so the many late passes of a long path cost next to nothing.
+    both null if there is no path. The links are stored once, and a pass writes only the items that
+    it newly reaches. Neighbours are at most one hop apart, so it looks back two passes only.
     """
-
-    def with_labels(links: DataFrame, reached: DataFrame) -> Stored:
-        marked = join_hot_keys(links.select("member", "item"), reached, "item", "left")
-        return Stored(marked, counting=known("label"))
-
     least = F.min("label").alias("label")
-    passes = [with_labels(memberships, labels.select("item", "label"))]
-    while passes[-1].count:
-        links = passes[-1].rows
-        carriers = links.where(known("label")).groupBy("member").agg(least)
-        unreached = links.where(~known("label")).drop("label")
-        reached = join_hot_keys(unreached, carriers, "member").groupBy("item").agg(least)
-        passes.append(with_labels(unreached, reached))
-
-    levels = (
-        stored.rows.where(known("label")).withColumn("hops", F.lit(hops))
-        for hops, stored in enumerate(passes[1:-1], start=1)
-    )
-    out_of_reach = passes[-1].rows.withColumn("hops", F.lit(None).cast("int"))
-    return reduce(DataFrame.unionByName, levels, out_of_reach).drop("member").distinct()
+    all_links, sources = materialize(memberships.select("member", "item")), materialize(labels)
+    links = materialize(join_hot_keys(all_links, sources, "item", "left_anti"))
+
+    def next_to(frontier: DataFrame, through: DataFrame) -> DataFrame:
+        carriers = join_hot_keys(through, frontier, "item").groupBy("member").agg(least)
+        return join_hot_keys(links, carriers, "member").groupBy("item").agg(least)
+
+    folder = Workspace(links.sparkSession, "frontiers")
+    folder.remove_at_exit()
+    schema = record(sources.select("item", "label").schema, hops=INT)
+    reached = Table(links.sparkSession, folder.path, schema, ("hops",))
+    hops, frontier = 1, next_to(sources.select("item", "label"), all_links)
+    while reached.append(frontier.withColumn("hops", F.lit(hops))):
+        latest, recent = reached.read([(hops,)]), reached.read([(hops - 1,), (hops,)])
+        hops, frontier = hops + 1, next_to(latest, links).join(recent, "item", "left_anti")
+    return links.select("item").distinct().join(reached.read(), "item", "left")
 
 
 def _simple_edges(edges: DataFrame, within: tuple[str, ...]) -> DataFrame:

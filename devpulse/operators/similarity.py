@@ -2,7 +2,7 @@
 
 With all members ordered from rare to common, two similar sets must share one of their first few.
 Only those are joined, so a member of very many sets, coming last, brings about no pairs. No set is
-ever gathered into one row or one task.
+ever gathered into one row or one task, and of equal sets only one takes part in the join.
 """
 
 from fractions import Fraction
@@ -24,12 +24,38 @@ def similar_sets(memberships: DataFrame, min_jaccard: float, min_size: int = 1)
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {min_jaccard}")
+    pairs = materialize(memberships.select("item", "member").distinct())
+    sets = materialize(_with_twins(pairs, min_size))
+    firsts = sets.where(F.col("item") == F.col("twin"))
     threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
+    different = _similar_pairs(join_hot_keys(pairs, firsts, "item", "left_semi"), threshold)
+    found = different.union(firsts.select("item", "item", "size", F.lit(1.0)))
+    for end, item in ("small", "a"), ("large", "b"):
+        found = join_hot_keys(found, sets.select("twin", "item").toDF(end, item), end)
+    return found.where((F.col("small") != F.col("large")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "shared", "jaccard"
+    )
+
+
+def _with_twins(pairs: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough item, its size, and its `twin`: the least item with the same members.
+
+    Sets are taken for equal if 128 bits of their members' hashes add up alike.
+    """
+    sums = (F.sum(F.xxhash64(F.lit(seed), "member").cast("decimal(20)")) for seed in (0, 1))
+    sets = pairs.groupBy("item").agg(F.count("*").alias("size"), F.array(*sums).alias("digest"))
+    sets = sets.where(F.col("size") >= min_size)
+    twins = sets.groupBy("digest").agg(F.min("item").alias("twin"))
+    return join_hot_keys(sets, twins, "digest").drop("digest")
+
+
+def _similar_pairs(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """small, large, shared and jaccard."""
 
     def is_enough(shared: Column, size: Column, other_size: Column) -> Column:
         return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
 
-    members = _ranked_members(memberships, min_size)
+    members = _ranked_members(materialize(pairs))
     rest, size = F.col("rest"), F.col("size")
     small = members.where(is_enough(rest, size, size)).toDF("member", "small", "n_small", "rest_s")
     large = members.where(is_enough(rest, size, rest)).toDF("member", "large", "n_large", "rest_l")
@@ -52,20 +78,19 @@ def similar_sets(memberships: DataFrame, min_jaccard: float, min_size: int = 1)
         .agg(F.count("*").alias("shared"))
     )
     return overlaps.where(is_enough(F.col("shared"), *sizes)).select(
-        F.least("small", "large").alias("item_a"),
-        F.greatest("small", "large").alias("item_b"),
+        "small",
+        "large",
         "shared",
         (F.col("shared") / (sizes[0] + sizes[1] - F.col("shared"))).alias("jaccard"),
     )
 
 
-def _ranked_members(memberships: DataFrame, min_size: int) -> DataFrame:
+def _ranked_members(pairs: DataFrame) -> DataFrame:
     """member, item, the set's size, and `rest`: how many of its members are no rarer than this.
 
     Members are counted by tiers of frequency, of which a set of any size has few. Those in a single
     set can be shared with no other, and are left out once they have been counted.
     """
-    pairs = materialize(memberships.select("item", "member").distinct())
     tier = F.count("*") * _TIE_BREAKS + F.pmod(F.xxhash64("member"), F.lit(_TIE_BREAKS))
     tiers = pairs.groupBy("member").agg(tier.alias("tier"))
     tiered = materialize(join_hot_keys(pairs, tiers, "member"))
@@ -75,7 +100,7 @@ def _ranked_members(memberships: DataFrame, min_size: int) -> DataFrame:
         .count()
         .withColumn("size", F.sum("count").over(whole_set))
         .withColumn("rest", F.sum("count").over(whole_set.orderBy(F.desc("tier"))))
-        .where((F.col("size") >= min_size) & (F.col("tier") >= 2 * _TIE_BREAKS))
+        .where(F.col("tier") >= 2 * _TIE_BREAKS)
     )
     ranked = join_hot_keys(tiered, rests, ["item", "tier"])
     return materialize(ranked.select("member", "item", "size", "rest"))

@@ -5,13 +5,15 @@ from datetime import date
 from itertools import combinations, pairwise
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from devpulse.networks.people import community_history, community_members
 from devpulse.networks.queries import developer_communities
 from devpulse.operators import graphs
+from devpulse.operators.propagation import propagate_labels
 from devpulse.operators.similarity import similar_sets
-from tests.builders import event, flat, frame
+from tests.builders import data_files, event, flat, frame
 from tests.comparing import assert_same_rows, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
@@ -71,6 +73,23 @@ def test_labels_spread_from_both_ends_of_a_path_and_tie_in_the_middle(spark):
     ]
 
 
+def test_what_labels_cannot_reach_is_not_written_again_at_each_hop(spark):
+    path = [(member, member + step) for member in range(8) for step in (0, 1)]
+    apart = [(-1, -item) for item in range(1, 5001)]
+    labels = frame(spark, [(0, "Zig")], "item long, label string")
+    before = data_files(spark.conf.get("spark.checkpoint.dir"))
+    assert graphs.nearest_labels(memberships(spark, path + apart), labels).count() == 5008
+    written = data_files(spark.conf.get("spark.checkpoint.dir")).keys() - before.keys()
+    assert sum(pq.read_metadata(name).num_rows for name in written) < 3 * len(apart)
+
+
+def test_labels_settle_however_many_passes_that_takes(spark):
+    # Each tie is lighter than the one before, so the first label advances by one member a pass.
+    chain = [(item + step, item, 100 - 2 * item - step) for item in range(32) for step in (0, 1)]
+    members, _ = propagate_labels(frame(spark, chain, "member long, item long, weight long"))
+    assert rows_of(members) == [(member, 0) for member in range(33)]
+
+
 @pytest.mark.parametrize("threshold, min_size", [(0.3, 1), (0.5, 3), (1.0, 2)])
 def test_the_similarity_join_misses_no_pair(spark, threshold, min_size):
     random, popularity = Random(2), [1 / rank for rank in range(1, 41)]
