@@ -3,9 +3,17 @@
 None of them forces a broadcast: Spark broadcasts a side only after checking its size.
 """
 
+from functools import reduce
+from itertools import groupby, takewhile
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.functions.columns import known
+
+_LEADING_DIGITS, _MAX_RANGES = 4, 32
+
 
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
@@ -26,14 +34,42 @@ def join_hot_keys(
 def matching(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key is in a batch. The batch is read twice.
 
-    Event ids rise with time, so the batch's range of keys lets the scan skip most of history by
-    the files' statistics. What is left is not even shuffled while the batch can be broadcast.
+    Event ids rise with time, so a few ranges around the batch's keys let the scan skip most of
+    history by the files' statistics. The rest is not even shuffled while the batch can be
+    broadcast.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = large.where(F.col(key).between(least, greatest))
-    return join_hot_keys(in_range, batch.select(key), key, "left_semi")
+    in_ranges = (F.col(key).between(*ends) for ends in _key_ranges(batch, key))
+    nearby = large.where(reduce(or_, in_ranges, F.lit(False)))
+    return join_hot_keys(nearby, batch.select(key), key, "left_semi")
 
 
 def not_yet_in(batch: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """The rows of a batch, which has each key once, whose key a large table lacks."""
     return batch.join(matching(large.select(key), batch, key).distinct(), key, "left_anti")
+
+
+def _key_ranges(batch: DataFrame, key: str) -> list[tuple[str, str]]:
+    """A few ranges that cover all text keys: one for each length and first characters.
+
+    Ids of different lengths mingle in text order, and one late id must not draw in all that lie
+    between it and the others. As many first characters count as keep the ranges few.
+    """
+    size = F.length(key)
+    digits = F.explode(F.lit(list(range(-1, _LEADING_DIGITS + 1))))
+    head = F.left(key, F.least(size - _LEADING_DIGITS, F.lit(_LEADING_DIGITS)))
+    ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    ranges = (
+        batch.where(known(key))
+        .groupBy(size.alias("size"), head.alias("head"))
+        .agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+        .withColumn("digits", digits)
+        .groupBy("digits", F.when(F.col("digits") >= 0, F.col("size")), F.left("head", "digits"))
+        .agg(*ends)
+        .orderBy("digits")
+        .limit((_LEADING_DIGITS + 3) * _MAX_RANGES)
+        .collect()
+    )
+    # Each level divides the one before it, starting from a single range.
+    levels = (list(level) for _, level in groupby(ranges, lambda row: row.digits))
+    *_, finest = [], *takewhile(lambda level: len(level) <= _MAX_RANGES, levels)
+    return sorted((row.least, row.greatest) for row in finest)

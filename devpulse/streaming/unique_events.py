@@ -32,8 +32,8 @@ class UniqueEvents:
     @property
     def table(self) -> Table:
         """Partitioned by month, or every batch would leave a small file in each late day."""
-        schema = record(_ROW, month_start=DAY)
-        return Table(self.spark, f"{self.root}/unique_events", schema, ("month_start",))
+        schema, path = record(_ROW, month_start=DAY), f"{self.root}/unique_events"
+        return Table(self.spark, path, schema, ("month_start",), sort_by=("id",))
 
     @property
     def quarantine(self) -> Table:

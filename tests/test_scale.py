@@ -69,6 +69,20 @@ def test_a_lookup_hands_the_range_of_its_ids_to_the_scan(spark, sample_dir, plan
     assert "GreaterThanOrEqual(id,120), LessThanOrEqual(id,125)" in plan
 
 
+def test_one_old_id_does_not_draw_in_the_history_after_it(spark, sample_dir, plan_of):
+    recent = [(str(12_000_000_000 + n),) for n in range(1000)]
+    batch = frame(spark, [("10000000007",), *recent], "id string")
+    plan = plan_of(matching(read_events(spark, sample_dir), batch, "id"))
+    assert "LessThanOrEqual(id,10000000007)" in plan
+    assert "GreaterThanOrEqual(id,12000000000)" in plan
+
+
+def test_a_lookup_finds_its_ids_however_scattered_they_are(spark):
+    ids = spark.range(3000).select(F.left(F.sha1(F.bin("id")), F.col("id") % 41).alias("id"))
+    for batch in ids.where("length(id) = 12"), ids.where("id < '8'"), ids.limit(0):
+        assert rows_of(matching(ids, batch, "id")) == rows_of(ids.join(batch, "id", "left_semi"))
+
+
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
     events = valid_lines(check_lines(Dataset(spark, sample_dir).archive_lines))
     plan = plan_of(events.where((F.col("type") == "CreateEvent") & (F.col("repo.id") > 0)))
