@@ -4,7 +4,6 @@ An hour can also be a folder of that name holding several gzip parts. Files made
 members are read to their end.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -12,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import or_zero
-from devpulse.functions.file_names import HOUR_FILE_PATTERN, file_day, hour_file_in
+from devpulse.functions.dates import HOURS_PER_DAY
+from devpulse.functions.file_names import file_day, hour_file_in
 from devpulse.session import listing_in_few_tasks
 from devpulse.sources import storage
 
 # A gzip file up to this size is parsed sooner than its lines could be handed to other tasks.
 SMALL_FILE_BYTES = 2 * 1024 * 1024
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def find_hour_files(spark: SparkSession, root: str, days: Iterable[date]) -> dict[date, list[str]]:
-    """The paths of each day's hour files. Other names in the folder are ignored."""
-    found: dict[str, list[str]] = {day.isoformat(): [] for day in days}
-    for path in storage.glob(spark, f"{root}/*.json.gz"):
-        name = re.fullmatch(HOUR_FILE_PATTERN, path.rpartition("/")[2])
-        if name and name[1] in found:
-            found[name[1]].append(path)
-    return {date.fromisoformat(day): paths for day, paths in found.items()}
+    """The paths of each day's hour files. The rest of the archive is not even listed."""
+    found: dict[date, list[str]] = {day: [] for day in days}
+    day_of = {f"{day}-{hour}.json.gz": day for day in found for hour in range(HOURS_PER_DAY)}
+    for path in storage.existing(spark, root, day_of):
+        found[day_of[path.rpartition("/")[2]]].append(path)
+    return found
 
 
 def read_hour_files(
@@ -53,13 +54,14 @@ def read_hour_files(
 def stream_hour_files(
     spark: SparkSession, root: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_hour_files` as a stream of the files that appear in a folder.
+    """A stream of the `path` of each hour file that appears in a folder.
 
-    A batch is often a single file, so its lines are always dealt out to many tasks.
+    Handing a batch's paths to `read_hour_files` lets it see their sizes, which a stream of lines
+    would hide, so that only the lines of an outsized file are shuffled.
     """
     reader = storage.arriving_files(spark, max_files_per_batch).option("pathGlobFilter", "*.gz")
-    lines = _with_origin(reader.text(root)).where(F.col("file_name") != "")
-    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root)
+    return files.where(hour_file_in("path") != "").select("path")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from devpulse.sources.workspace import cached
 from devpulse.streaming.running import (
     MAX_LATENESS,
     Schedule,
+    from_stream_time,
     is_timely,
     thin_out_copies,
     watermarked_by_day,
@@ -71,7 +72,7 @@ class LiveActivityFact:
         totals = marks.groupBy("day").agg(
             repos.alias("active_repos_number"), F.count("id").alias("create_events_number")
         )
-        return totals.withColumn("report_date", utc_day("day"))
+        return totals.withColumn("report_date", utc_day(from_stream_time("day")))
 
 
 @dataclass(frozen=True)

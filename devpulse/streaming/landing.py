@@ -1,7 +1,9 @@
 """Landing hour files as they arrive, in place of the daily schedule."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators.events import checked_types
 from devpulse.operators.lines import check_lines, invalid_lines, valid_lines, without_valid_text
+from devpulse.sources.hour_files import read_hour_files
 from devpulse.sources.schemas import BAD_LINE_SCHEMA, DAY, LONG, SOURCE_EVENT_SCHEMA, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import cached
 from devpulse.streaming.running import Schedule
 
+_QUERY = "landing"
+# In place of a batch number: the partition holds several.
+_FOLDED = -1
+
 
 @dataclass(frozen=True)
 class StreamLanding:
@@ -33,17 +40,39 @@ class StreamLanding:
         return Table(self.spark, f"{self.root}/bad_lines", schema, ("batch_id",))
 
     def start(
-        self, lines: DataFrame, event_types: Iterable[str], schedule: Schedule
+        self, files: DataFrame, event_types: Iterable[str], schedule: Schedule
     ) -> list[StreamingQuery]:
-        """Land the given types from a stream of lines, such as `stream_hour_files` gives."""
-        wanted = F.col("reason").isNotNull() | F.col("type").isin(checked_types(event_types))
-        checked = without_valid_text(check_lines(lines, with_payload=True).where(wanted))
+        """Land the given types from a stream of paths, such as `stream_hour_files` gives."""
         # In a stream this is the time saved with the batch, so a replay writes the same rows.
-        stamped = checked.withColumn("loaded_at", F.current_timestamp())
-        return [schedule.each_batch("landing", stamped, self.write_batch)]
+        stamped = files.select("path", F.unix_micros(F.current_timestamp()).alias("micros"))
+        write = partial(self.write_batch, checked_types(event_types))
+        return [schedule.each_batch(_QUERY, stamped, write)]
 
-    def write_batch(self, checked: DataFrame, batch_id: int) -> None:
-        """Store one batch of checked lines."""
-        with cached(checked.withColumn("batch_id", F.lit(batch_id))) as lines:
+    def write_batch(self, event_types: list[str], files: DataFrame, batch_id: int) -> None:
+        """Check and store the lines of one batch of files."""
+        listed = files.collect()
+        if not listed:
+            return
+        raw = read_hour_files(self.spark, [file.path for file in listed])
+        wanted = F.col("reason").isNotNull() | F.col("type").isin(event_types)
+        checked = without_valid_text(check_lines(raw, with_payload=True).where(wanted))
+        stamped = checked.withColumn("loaded_at", F.timestamp_micros(F.lit(listed[0].micros)))
+        with cached(stamped.withColumn("batch_id", F.lit(batch_id))) as lines:
             self.quarantine.replace_partitions(invalid_lines(lines))
             self.table.replace_partitions(valid_lines(lines))
+
+    def compact(self, schedule: Schedule) -> int:
+        """While the stream is stopped, fold each day's committed batches into one partition.
+
+        Returns the number of days rewritten. A batch that may still be replayed keeps its own
+        partition. A stream that reads this table takes the folded files for new ones.
+        """
+        self.table.finish_rewrite()
+        committed, stored = schedule.last_committed(self.spark, _QUERY), self.table.partitions()
+        n_batches = Counter(day for day, batch_id in stored if batch_id <= committed)
+        days = {day for day, count in n_batches.items() if count > 1}
+        if days:
+            rows = self.table.read(partition for partition in stored if partition[0] in days)
+            folded = F.when(F.col("batch_id") > committed, F.col("batch_id")).otherwise(_FOLDED)
+            self.table.rewrite_partitions(rows.withColumn("batch_id", folded), zip(days))
+        return len(days)

@@ -26,8 +26,10 @@ from devpulse.sources.tables import Table
 from devpulse.streaming.running import (
     MAX_LATENESS,
     Schedule,
+    from_stream_time,
     is_timely,
     thin_out_copies,
+    to_stream_time,
     watermark_delay,
     watermarked_by_day,
 )
@@ -35,16 +37,21 @@ from devpulse.streaming.running import (
 
 @dataclass(frozen=True)
 class RepoState:
-    """One current row for each repository, upserted after every batch.
+    """One current row for each repository, upserted after every batch. Open it with `read`.
 
     Each column is a least or a greatest value by event time, so batches can come in any order and
-    any number of times, and a late event never undoes a rename. Rows are spread over `buckets`
-    partitions by id, and only those that a batch touches are rewritten. Keep that number fixed.
+    any number of times, and a late event never undoes a rename. A batch therefore only appends a
+    row for each of its repositories, to level 0, and a read combines them. After `fold_every`
+    additions to a level, its rows are combined into one addition to the next.
     """
 
     spark: SparkSession
     root: str
-    buckets: int = 16
+    fold_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.fold_every < 2:
+            raise ValueError("A fold needs at least two additions")
 
     @property
     def table(self) -> Table:
@@ -55,9 +62,13 @@ class RepoState:
             last_seen=INSTANT,
             last_push_at=INSTANT,
             named_at=INSTANT,
-            bucket=INT,
+            level=INT,
         )
-        return Table(self.spark, f"{self.root}/repositories", schema, ("bucket",))
+        return Table(self.spark, f"{self.root}/repositories", schema, ("level",))
+
+    def read(self) -> DataFrame:
+        """The current row of each repository."""
+        return self._combine(self.table.read()).drop("named_at")
 
     def start(self, events: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         """Run on a stream of flat events."""
@@ -69,17 +80,24 @@ class RepoState:
             at.alias("last_seen"),
             F.when(F.col("type") == PUSH_EVENT, at).alias("last_push_at"),
             F.when(known("repo_name"), at).alias("named_at"),
-            F.pmod(F.xxhash64("repo_id"), F.lit(self.buckets)).cast("int").alias("bucket"),
         )
         return [schedule.each_batch("repo_state", states, self.write_batch)]
 
     def write_batch(self, states: DataFrame, batch_id: int) -> None:
-        """Merge what single events say into the stored rows."""
-        self.table.merge(states, self._combine)
+        """Add what single events say. Rows that a replay or a killed fold doubles do no harm."""
+        self._add(states, level=0)
+        level = 0
+        while (batch_id + 1) % self.fold_every ** (level + 1) == 0:
+            self._add(self.table.read([(level,)]), level + 1)
+            self.table.clear((level,))
+            level += 1
+
+    def _add(self, states: DataFrame, level: int) -> None:
+        self.table.append(self._combine(states).withColumn("level", F.lit(level)))
 
     @staticmethod
     def _combine(states: DataFrame) -> DataFrame:
-        return states.groupBy("repo_id", "bucket").agg(
+        return states.groupBy("repo_id").agg(
             latest_value("repo_name", "named_at").alias("repo_name"),
             F.min("first_seen").alias("first_seen"),
             *(F.max(name).alias(name) for name in ("last_seen", "last_push_at", "named_at")),
@@ -111,7 +129,7 @@ class TrendingRepos:
         timely = events.where(known("repo_id", "actor_id") & is_timely(self.lateness))
         visits = of_types(timely, *INTEREST_TYPES).select("event_date", "repo_id", "actor_id")
         window = F.window("day", f"{self.window_days} days", "1 day")
-        start = utc_day("window.start")
+        start = utc_day(from_stream_time("window.start"))
         counts = (
             watermarked_by_day(thin_out_copies(visits), self.lateness)
             .select(window, "repo_id", "actor_id")
@@ -163,12 +181,14 @@ class EarlyPushes:
 
         def distinct(rows: DataFrame, repo: str, event_id: str, at: str) -> DataFrame:
             thinned = thin_out_copies(rows.select("repo_id", "id", "created_at"))
-            renamed = thinned.toDF(repo, event_id, at)
+            renamed = thinned.toDF(repo, event_id, at).withColumn(at, to_stream_time(at))
             return renamed.withWatermark(at, watermark_delay(self.lateness)).dropDuplicates()
 
         births = distinct(repo_creations(timely), "repo_id", "create_id", "born_at")
         pushes = distinct(of_types(timely, PUSH_EVENT), "pushed_repo", "push_id", "pushed_at")
         seconds = math.ceil(self.reach.total_seconds())
+        # Unlike days, seconds are as long in every time zone.
+        reach = F.make_interval(secs=F.lit(self.reach.total_seconds()))
         born_in, pushed_in = time_slot("born_at", seconds), time_slot("pushed_at", seconds)
         births = births.withColumn("slot", F.explode(F.array(born_in, born_in + 1)))
         pairs = births.withColumn("salt", F.explode(F.lit(list(range(self.spread))))).join(
@@ -176,6 +196,7 @@ class EarlyPushes:
             (F.col("repo_id") == F.col("pushed_repo"))
             & (F.col("slot") == pushed_in)
             & (F.col("salt") == F.pmod(F.hash("push_id"), F.lit(self.spread)))
-            & F.col("pushed_at").between(F.col("born_at"), F.col("born_at") + self.reach),
+            & F.col("pushed_at").between(F.col("born_at"), F.col("born_at") + reach),
         )
+        pairs = pairs.withColumns({at: from_stream_time(at) for at in ("born_at", "pushed_at")})
         return [schedule.append_to("early_pushes", pairs, self.table)]

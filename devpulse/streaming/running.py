@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from devpulse.functions.columns import ColumnOrName
 from devpulse.functions.dates import day_start, micros_between
 from devpulse.operators.events import flatten_events
 from devpulse.session import using_settings
 from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
-from devpulse.sources.storage import arriving_files
+from devpulse.sources.storage import arriving_files, glob
 from devpulse.sources.tables import Table
 
 MAX_LATENESS = timedelta(days=7)
 
+# 2000 years in whole days, which move even the year 1 past the epoch.
+_SHIFT_MICROS = timedelta(days=730_485) // timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -44,6 +48,11 @@ class Schedule:
         writer = rows.select(table.schema.names).writeStream.format(table.file_format)
         return self._start(rows.sparkSession, writer.option("path", table.path), name)
 
+    def last_committed(self, spark: SparkSession, name: str) -> int:
+        """The latest batch of a query that will never be replayed, or -1."""
+        commits = glob(spark, f"{self.checkpoint}/{name}/commits/[0-9]*")
+        return max((int(path.rpartition("/")[2]) for path in commits), default=-1)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         settings = {
             # No output here waits for the watermark, so old state can as well go with new data.
@@ -105,14 +114,23 @@ def is_timely(lateness: timedelta) -> Column:
 def watermark_delay(lateness: timedelta) -> str:
     """A delay that no timely row falls behind, as long as loads arrive in the order they ran.
 
-    The extra second keeps a row that is exactly `lateness` late off the watermark itself. Spark's
-    watermark starts at the epoch, so events must be from after 1970-01-01.
+    The extra second keeps a row that is exactly `lateness` late off the watermark itself.
     """
     return f"{int(lateness.total_seconds()) + 1} seconds"
 
 
+def to_stream_time(instant: ColumnOrName) -> Column:
+    """An instant as a watermark takes it. Spark's starts at the epoch and drops earlier rows."""
+    return F.timestamp_micros(F.unix_micros(instant) + _SHIFT_MICROS)
+
+
+def from_stream_time(shifted: ColumnOrName) -> Column:
+    """The instant that `to_stream_time` was given."""
+    return F.timestamp_micros(F.unix_micros(shifted) - _SHIFT_MICROS)
+
+
 def watermarked_by_day(rows: DataFrame, lateness: timedelta) -> DataFrame:
-    """Replace `event_date` with `day`, the instant at which it starts, which gets the watermark."""
-    dated = rows.withColumn("day", day_start("event_date")).drop("event_date")
+    """Replace `event_date` with `day`, its start in stream time, which gets the watermark."""
+    dated = rows.withColumn("day", to_stream_time(day_start("event_date"))).drop("event_date")
     # A day starts up to a day before its events.
     return dated.withWatermark("day", watermark_delay(lateness + timedelta(days=1)))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from devpulse.sources.hour_files import stream_hour_files
 from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
+from devpulse.sources.tables import Table
 from devpulse.streaming.facts import LiveActivityFact, LiveLanguageFact
 from devpulse.streaming.landing import StreamLanding
 from devpulse.streaming.repositories import EarlyPushes, RepoState, TrendingRepos
@@ -61,8 +62,8 @@ def test_each_line_lands_exactly_once(spark, feed):
     job = StreamLanding(spark, feed.root)
 
     def catch_up() -> None:
-        lines = stream_hour_files(spark, str(feed.inbox), max_files_per_batch=1)
-        wait_for(job.start(lines, ["CreateEvent"], feed.schedule))
+        files = stream_hour_files(spark, str(feed.inbox), max_files_per_batch=1)
+        wait_for(job.start(files, ["CreateEvent"], feed.schedule))
 
     # The cut-off line is made up for the test.
     write_hour_file(feed.inbox, "2020-06-07-5", [line(1), line(1), "{cut"])
@@ -75,6 +76,26 @@ def test_each_line_lands_exactly_once(spark, feed):
     assert rows_of(job.quarantine.read().select("raw_line")) == [("{cut",)]
 
 
+def test_committed_batches_compact_into_one_file_and_a_replay_stays_exact(spark, feed):
+    job = StreamLanding(spark, feed.root)
+
+    def land(*hours: int) -> None:
+        for hour in hours:
+            write_hour_file(feed.inbox, f"2020-06-07-{hour}", [line(hour)])
+        files = stream_hour_files(spark, str(feed.inbox), max_files_per_batch=1)
+        wait_for(job.start(files, ["CreateEvent"], feed.schedule))
+
+    land(1, 2)
+    with killed_at(StreamLanding, "write_batch", after=True):
+        land(3)
+    with killed_at(Table, "clear", after=True):
+        job.compact(feed.schedule)
+    land()
+    assert (job.compact(feed.schedule), job.compact(feed.schedule)) == (1, 0)
+    assert rows_of(job.table.read().select("id")) == [("1",), ("2",), ("3",)]
+    assert len(data_files(job.table.path)) == 1
+
+
 def test_the_first_load_of_an_id_stays_however_late_a_repeat_comes(spark, feed):
     job = UniqueEvents(spark, feed.root)
     feed.deliver(job, event(1, "2020-01-02", repo=5), event(1, "2020-01-01", loaded="2020-01-03"))
@@ -117,8 +138,31 @@ def test_a_late_event_never_undoes_a_rename(spark, feed):
     feed.deliver(job, event(1, "2020-02-01", name="new"), event(2, "2020-03-01", name=None))
     feed.deliver_twice(job, event(3, "2020-01-01", "PushEvent", name="a", loaded="2020-04-01"))
     january, march = datetime(2020, 1, 1), datetime(2020, 3, 1)
-    state = job.table.read().drop("named_at", "bucket")
-    assert rows_of(state) == [(1, "new", january, march, january)]
+    assert rows_of(job.read()) == [(1, "new", january, march, january)]
+
+
+def test_a_batch_writes_only_its_own_repositories_until_a_fold(spark, feed):
+    job = RepoState(spark, feed.root, fold_every=3)
+    feed.deliver(job, *(event(repo, "2020-01-01", repo=repo) for repo in range(500)))
+    files = data_files(job.table.path)
+    feed.deliver(job, *[event(0, "2020-02-01", repo=7, name="renamed")] * 3)
+    assert files.items() < data_files(job.table.path).items() and job.table.read().count() == 501
+    feed.deliver(job, event(0, "2020-01-15", repo=7))
+    assert job.table.read().count() == job.read().count() == 500
+    assert job.read().where("repo_id = 7").first().repo_name == "renamed"
+
+
+def test_timely_rows_from_before_the_epoch_count_in_every_stream(spark, feed):
+    jobs = [kind(spark, feed.root) for kind in (LiveActivityFact, EarlyPushes)]
+    jobs.append(TrendingRepos(spark, feed.root, window_days=1))
+    days = [date(1969, 12, 20), date(1970, 1, 1)]
+    for day in days:
+        kinds = "CreateEvent", "PushEvent", "WatchEvent"
+        for job in jobs:
+            feed.deliver(job, *(event(f"{k} {day}", str(day), k, payload=BIRTH) for k in kinds))
+    fact, pushes, trending = (rows_of(job.table.read()) for job in jobs)
+    assert fact == [(day, 1, 1) for day in days]
+    assert [row[-1].date() for row in pushes] == [row[0] for row in trending] == days
 
 
 def test_a_repository_can_overtake_in_a_later_batch_and_old_windows_are_forgotten(spark, feed):
