@@ -64,7 +64,7 @@ def land_days(
     landing before it writes anything.
     """
     types = checked_types(event_types)
-    with cached(kept_and_invalid(_lines_of(spark, days, paths), types)) as lines:
+    with cached(kept_and_invalid(lines_of_days(spark, paths.hour_files, days), types)) as lines:
         if strict:
             require_valid(lines)
         quarantine_lines(lines, days, paths)
@@ -79,7 +79,8 @@ def land_days_unfiltered(
 ) -> LoadReport:
     """Join each day's hour files, unparsed, into a daily file, and load events of every type."""
     store = PackStore.by_day(spark, paths.packs)
-    store.write(_lines_of(spark, days, paths), [(day,) for day in days], from_hour_files=True)
+    lines = lines_of_days(spark, paths.hour_files, days)
+    store.write(lines, [(day,) for day in days], from_hour_files=True)
     return load_daily_files(spark, days, paths, loaded_at)
 
 
@@ -127,10 +128,10 @@ def pack_and_load(
     return load_packs(store, days, event_types, table, loaded_at=loaded_at)
 
 
-def _lines_of(spark: SparkSession, days: Sequence[date], paths: LandingPaths) -> DataFrame:
-    """A day without any file is refused: landing it would wipe what it brought earlier."""
-    files = find_hour_files(spark, paths.hour_files, days)
+def lines_of_days(spark: SparkSession, archive: str, days: Sequence[date]) -> DataFrame:
+    """Some days' lines. A day without any file is refused: landing it would wipe its rows."""
+    files = find_hour_files(spark, archive, days)
     absent = [str(day) for day, found in files.items() if not found]
     if absent:
-        raise MissingInputError(f"No hour files in {paths.hour_files} for {', '.join(absent)}")
+        raise MissingInputError(f"No hour files in {archive} for {', '.join(absent)}")
     return read_hour_files(spark, list(chain.from_iterable(files.values())))

@@ -1,29 +1,33 @@
 """Loading packs into the nested source table."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.dates import day_start
 from devpulse.functions.file_names import pack_name
 from devpulse.operators.lines import check_lines, valid_or_fail
+from devpulse.sources import storage
 from devpulse.sources.packs import PackStore
 from devpulse.sources.schemas import DAY, SOURCE_EVENT_SCHEMA, record
-from devpulse.sources.tables import Table
+from devpulse.sources.tables import Partition, Table, create_database
 
 LOAD_MODES = ("replace", "append")
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. `mode` is `create` if there was no table before it."""
+    """What a load did. `mode` is `create` if there was no table before it.
+
+    `first_day` is the earliest event day that gained or lost rows, from which models are outdated.
+    """
 
     mode: str
     rows_loaded: int
     table_rows: int
+    first_day: date | None = field(default=None, compare=False)
 
 
 def source_table(spark: SparkSession, path: str) -> Table:
@@ -52,21 +56,43 @@ def load_events(
     """Put the events of some file days into the source table, creating it if need be.
 
     `replace` supersedes whatever those file days brought before; `append` only adds rows. Rows are
-    stamped with `loaded_at`, by default the end of their file day, so that a rerun writes the same
-    rows. Give the real time for a late load, so that late-day repair finds it. For `in_place`, see
-    `Table.replace_partitions`.
+    stamped with `loaded_at`, by default the present time. For `in_place`, see
+    `Table.replace_partitions`. Nothing that other file days brought is listed or opened.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"Unknown load mode {mode!r}; choose from {', '.join(LOAD_MODES)}")
-    stamp = F.lit(loaded_at) if loaded_at else day_start(F.date_add("file_date", 1))
-    rows = events.withColumn("loaded_at", stamp)
-    existed = table.is_built()
-    if mode == "append":
-        loaded = table.append(rows)
-    else:
-        earlier = [(day, file_day) for day, file_day in table.partitions() if file_day in days]
-        loaded = table.replace_partitions(rows, earlier, in_place)
-    return LoadReport(mode if existed else "create", loaded, table.read().count())
+    rows = events.withColumn("loaded_at", F.lit(loaded_at or datetime.now(UTC)))
+    existed, counts, file_days = table.is_built(), row_counts(table), set(days)
+    earlier = [stored for stored in counts if stored[1] in file_days] if mode == "replace" else None
+    storage.write_note(table.spark, _counts_note(table), {})
+    loaded, written = table.load(rows, earlier, in_place)
+    changed = dict.fromkeys(earlier or [], 0) | _count_rows(table, written)
+    counts |= changed
+    entries = [(*partition, count) for partition, count in counts.items()]
+    storage.write_note(table.spark, _counts_note(table), {"rows": entries})
+    first_day = min((day for day, _ in changed if day), default=None)
+    return LoadReport(mode if existed else "create", loaded, sum(counts.values()), first_day)
+
+
+def row_counts(table: Table) -> dict[Partition, int]:
+    """The rows in each partition of a source table that only `load_events` adds to.
+
+    A load voids the note of them before it writes, and renews it afterwards. So only after a killed
+    load, and for a table that was filled in another way, do the files have to be counted.
+    """
+    note = storage.read_note(table.spark, _counts_note(table))
+    if not note:
+        table.finish_rewrite()
+        return _count_rows(table, table.partitions())
+    return {tuple(d and date.fromisoformat(d) for d in days): n for *days, n in note["rows"]}
+
+
+def publish_source(table: Table, name: str) -> None:
+    """Show a source table as it is now, with its description, under a name like `raw.events`."""
+    database = name.rpartition(".")[0]
+    if database:
+        create_database(table.spark, database, table.path.rpartition("/")[0] or ".")
+    table.register(name, row_counts(table))
 
 
 def read_packs(
@@ -91,3 +117,12 @@ def load_packs(
 ) -> LoadReport:
     """Load the packs of some days and types. If one is absent, the table is not touched."""
     return load_events(read_packs(store, days, event_types), days, table, mode, loaded_at)
+
+
+def _count_rows(table: Table, partitions: Collection[Partition]) -> dict[Partition, int]:
+    counted = table.read(partitions).groupBy(*table.partition_by).count().collect()
+    return dict.fromkeys(partitions, 0) | {tuple(values): count for *values, count in counted}
+
+
+def _counts_note(table: Table) -> str:
+    return f"{table.path}/_row_counts.json"

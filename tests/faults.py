@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -27,3 +28,12 @@ def killed_at(owner: object, function: str, call: int = 1, after: bool = False)
     # A streaming query wraps the error in one of its own.
     with patch.object(owner, function, dying), pytest.raises(Exception, match="killed on purpose"):
         yield
+
+
+def spoil_files(*folders: str) -> None:
+    """Overwrite data files with made-up junk, so that a job that opens one of them fails."""
+    for folder in folders:
+        files = list(Path(folder).rglob("part-*"))
+        assert files, f"{folder} holds nothing to spoil"
+        for path in files:
+            path.write_bytes(b"spoiled on purpose")

@@ -19,9 +19,10 @@ from devpulse.plans.loading import LoadReport, load_packs, source_table
 from devpulse.plans.routing import pack_days, split_by_type
 from devpulse.sources.hour_files import find_hour_files, read_hour_files
 from devpulse.sources.ledger import Ledger
-from tests.builders import archive, data_files, gzipped, line, write_hour_file
+from devpulse.sources.tables import Table
+from tests.builders import archive, data_files, gzipped, line, utc, write_hour_file
 from tests.comparing import rows_of
-from tests.faults import killed_at
+from tests.faults import killed_at, spoil_files
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2020, 6, day) for day in range(7, 12))
 CREATES, BOTH_TYPES = ["CreateEvent"], ["CreateEvent", "PushEvent"]
@@ -74,9 +75,10 @@ def test_landing_a_day_again_replaces_only_what_that_day_brought(spark, paths):
     old = line(2, "2020-06-01T00:00:00Z")
     write_hour_file(paths.hour_files, "2020-06-07-0", [line(1), old, ""])
     write_hour_file(paths.hour_files, "2020-06-08-0", [line("late for Sunday")])
-    land_days(spark, [SUNDAY, MONDAY], CREATES, paths)
+    stamp = {"loaded_at": utc("2020-06-09")}
+    land_days(spark, [SUNDAY, MONDAY], CREATES, paths, **stamp)
     rows = rows_of(source_table(spark, paths.table).read())
-    assert land_days(spark, [SUNDAY], CREATES, paths) == LoadReport("replace", 2, 3)
+    assert land_days(spark, [SUNDAY], CREATES, paths, **stamp) == LoadReport("replace", 2, 3)
     assert rows_of(source_table(spark, paths.table).read()) == rows
 
     write_hour_file(paths.hour_files, "2020-06-07-0", [line(9, kind="PushEvent")])
@@ -85,6 +87,17 @@ def test_landing_a_day_again_replaces_only_what_that_day_brought(spark, paths):
     assert quarantine_table(spark, paths.quarantine).read().isEmpty()
 
 
+def test_totals_stay_exact_after_a_killed_load_and_need_no_older_file(spark, paths):
+    for day in SUNDAY, MONDAY, TUESDAY, WEDNESDAY:
+        write_hour_file(paths.hour_files, f"{day}-0", [line(day, f"{day}T00:00:00Z")])
+    land_days(spark, [SUNDAY], CREATES, paths)
+    with killed_at(Table, "load", call=3, after=True):
+        land_days(spark, [MONDAY], CREATES, paths)
+    assert land_days(spark, [TUESDAY], CREATES, paths).table_rows == 3
+    spoil_files(paths.table)
+    assert land_days(spark, [WEDNESDAY], CREATES, paths) == LoadReport("replace", 1, 4)
+
+
 def test_a_refused_landing_writes_nothing(spark, paths, tmp_path):
     write_hour_file(paths.hour_files, "2020-06-07-4", [line(1), "oops"])
     with pytest.raises(InvalidLineError, match="2020-06-07-4.json.gz"):
