@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from devpulse.operators.uniqueness import one_row_per_id, repeated_values
 from devpulse.plans import incremental
 from devpulse.plans.models import Namespace
 from devpulse.session import map_together
+from devpulse.sources import storage
 from devpulse.sources.dataset import Source, read_source
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def build_models(
     Repeated source ids are reported and reduced to one event each; with `strict` they fail the
     source test instead. Nothing that depends on a failed test is written, and `NotUniqueError` is
     raised once the other nodes are done. `stop_after` ends the build with the named node's step.
-    `resume` reuses the nodes that succeeded in the previous attempt and runs only the rest.
+    `resume` goes on with the previous attempt: it reaches as far back, and reuses what succeeded.
     `since` also rebuilds the days from that one on, as is needed after older days were landed.
 
     After a build whose model test passed, the tests look only for repeats of the ids in the rebuilt
@@ -67,7 +68,14 @@ def build_models(
     """
     if stop_after not in (None, *NODES):
         raise ValueError(f"Unknown node {stop_after!r}; choose from {', '.join(NODES)}")
-    previous = _previous_attempt(target)
+    last = _Attempt.last_of(target)
+    if resume:
+        full_refresh |= last.full_refresh
+        since = min(filter(None, [since, last.since]), default=None)
+    attempt = last.number + 1
+    _Attempt(attempt, full_refresh, since).begin(target)
+    recorded = target.build_ledger.read().where(F.col("attempt") == last.number)
+    previous = [NodeResult(*row) for row in recorded.drop("entry_no").collect()]
     tested_before = any(r.node == "model_test" and r.status in (OK, REUSED) for r in previous)
     test_whole = full_refresh or strict or not tested_before
     nodes = _Nodes(
@@ -78,8 +86,8 @@ def build_models(
         since,
         untested_from=incremental.next_mark(target.event_model, test_whole, since),
     )
-    attempt = 1 + max((result.attempt for result in previous), default=0)
-    reusable = {r.node: r.n_rows for r in previous if resume and r.status in (OK, REUSED)}
+    same_work = resume and (full_refresh, since) == (last.full_refresh, last.since)
+    reusable = {r.node: r.n_rows for r in previous if same_work and r.status in (OK, REUSED)}
     must_find_nothing = {"model_test", "source_test"} if strict else {"model_test"}
     results: dict[str, NodeResult] = {}
 
@@ -108,10 +116,26 @@ def build_models(
     return list(results.values())
 
 
-def _previous_attempt(target: Namespace) -> list[NodeResult]:
-    latest = [NodeResult(*row) for row in target.build_ledger.latest("node").collect()]
-    attempt = max((result.attempt for result in latest), default=0)
-    return [result for result in latest if result.attempt == attempt]
+@dataclass(frozen=True)
+class _Attempt:
+    """What a build set out to do. It is noted before any work, as a build can die at any time."""
+
+    number: int
+    full_refresh: bool = False
+    since: date | None = None
+
+    @classmethod
+    def last_of(cls, target: Namespace) -> "_Attempt":
+        note = storage.read_note(target.spark, f"{target.root}/_attempt.json")
+        if note:
+            since = note["since"] and date.fromisoformat(note["since"])
+            return cls(note["number"], note["full_refresh"], since)
+        # Results without a note mean that the attempt after them died while writing it.
+        (recorded,) = target.build_ledger.read().agg(F.max("attempt")).first()
+        return cls(recorded + 1 if recorded else 0)
+
+    def begin(self, target: Namespace) -> None:
+        storage.write_note(target.spark, f"{target.root}/_attempt.json", asdict(self))
 
 
 @dataclass(frozen=True)
@@ -134,7 +158,6 @@ class _Nodes:
         return self.target.repeated_source_ids.overwrite(self._repeated_ids(self.source))
 
     def event_model(self) -> int:
-        self.target.quarantine.overwrite(self.source.where(~known("id", "created_at")))
         return incremental.replace_from_mark(
             self.target.event_model, self._events_since, self.full_refresh, self.since
         )
@@ -147,11 +170,11 @@ class _Nodes:
 
     def activity_fact(self) -> int:
         return incremental.update_activity_fact(
-            self.target.activity_fact, self.target.event_model.read(), self.full_refresh, self.since
+            self.target.activity_fact, self.target.event_model, self.full_refresh, self.since
         )
 
     def language_fact(self) -> int:
-        events, languages = self.target.event_model.read(), self.target.language_model.read()
+        events, languages = self.target.event_model, self.target.language_model.read()
         return incremental.update_language_fact(
             self.target.language_fact, events, languages, self.full_refresh, self.since
         )
@@ -164,8 +187,19 @@ class _Nodes:
 
     def _events_since(self, mark: date | None) -> DataFrame:
         """An id belongs to the day of its earliest version, even if that is before the mark."""
+        self._quarantine_since(mark)
         recent = within_days(self.usable, mark)
         if mark is None:
             return one_row_per_id(recent)
         earlier = self.usable.where(F.col("event_date") < mark)
         return not_yet_in(one_row_per_id(recent), earlier, "id")
+
+    def _quarantine_since(self, mark: date | None) -> None:
+        """The quarantine follows the event model's days, and always takes the rows without one."""
+        table, unusable = self.target.quarantine, self.source.where(~known("id", "created_at"))
+        if mark is None or not table.is_built():
+            table.overwrite(unusable)
+            return
+        superseded = [(day,) for (day,) in table.partitions() if day is None or day >= mark]
+        is_due = F.isnull("event_date") | (F.col("event_date") >= mark)
+        table.replace_partitions(unusable.where(is_due), superseded)

@@ -1,11 +1,11 @@
 """The whole chain in one call, from hour files to daily facts."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from devpulse.plans.build import NodeResult, build_models
 from devpulse.plans.landing import LandingPaths, land_days
-from devpulse.plans.loading import LoadReport, source_table
+from devpulse.plans.loading import LoadReport, publish_source, source_table
 from devpulse.plans.models import Namespace
 from devpulse.sources.dataset import Source
 from devpulse.sources.schemas import CREATE_EVENT
@@ -18,13 +18,18 @@ def land_and_build(
     target: Namespace,
     event_types: Iterable[str] = (CREATE_EVENT,),
     since: date | None = None,
+    loaded_at: datetime | None = None,
+    source_name: str | None = None,
 ) -> tuple[LoadReport, list[NodeResult]]:
-    """Land some days and bring the models and facts up to date. A second run changes nothing.
+    """Land some days and bring the models and facts up to date. A second run gives the same facts.
 
-    The models go back to the first landed day, so days may be run in any order. An earlier `since`
-    also takes in the late events that these files hold for days before their own.
+    The models go back to the earliest day of any event that the landing wrote or replaced, so days
+    may be run in any order. An earlier `since` also takes in what was landed without a build. With
+    a `source_name`, the source table is published under it, and the build reads it by that name.
     """
-    report = land_days(target.spark, days, event_types, paths)
-    source = source_table(target.spark, paths.table).read()
-    first_day = min(filter(None, [*days, since]), default=None)
-    return report, build_models(source, language_source, target, since=first_day)
+    report = land_days(target.spark, days, event_types, paths, loaded_at=loaded_at)
+    table = source_table(target.spark, paths.table)
+    if source_name:
+        publish_source(table, source_name)
+    since = min(filter(None, [report.first_day, since]), default=None)
+    return report, build_models(source_name or table.read(), language_source, target, since=since)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from devpulse.operators.events import within_days
 from devpulse.operators.facts import daily_activity, daily_language_activity
 from devpulse.sources import storage
-from devpulse.sources.tables import Table
+from devpulse.sources.tables import Partition, Table
 
 # The mark of a table that holds no dated row.
 EARLIEST_MARK = date(1900, 1, 1)
@@ -54,8 +54,7 @@ def replace_from_mark(
     if mark is None:
         return table.overwrite(rows_since(None))
     storage.write_note(table.spark, _unfinished_note(table), {"mark": mark})
-    superseded = [(day,) for (day,) in table.partitions() if day and day >= mark]
-    written = table.replace_partitions(rows_since(mark), superseded)
+    written = table.replace_partitions(rows_since(mark), _days_from(table, mark))
     storage.write_note(table.spark, _unfinished_note(table), {})
     return written
 
@@ -73,19 +72,19 @@ def update_event_model(
 
 
 def update_activity_fact(
-    table: Table, events: DataFrame, full_refresh: bool = False, since: date | None = None
+    table: Table, events: DataFrame | Table, full_refresh: bool = False, since: date | None = None
 ) -> int:
     """Bring the daily activity fact up to date."""
 
     def days_from(mark: date | None) -> DataFrame:
-        return daily_activity(within_days(events, mark))
+        return daily_activity(_events_from(events, mark))
 
     return replace_from_mark(table, days_from, full_refresh, since)
 
 
 def update_language_fact(
     table: Table,
-    events: DataFrame,
+    events: DataFrame | Table,
     languages: DataFrame,
     full_refresh: bool = False,
     since: date | None = None,
@@ -93,10 +92,21 @@ def update_language_fact(
     """Bring the daily language fact up to date. Earlier days keep the languages they had."""
 
     def days_from(mark: date | None) -> DataFrame:
-        return daily_language_activity(within_days(events, mark), languages)
+        return daily_language_activity(_events_from(events, mark), languages)
 
     return replace_from_mark(table, days_from, full_refresh, since)
 
 
+def _events_from(events: DataFrame | Table, mark: date | None) -> DataFrame:
+    """Of a table partitioned by day, the files of earlier days are not even listed."""
+    if isinstance(events, DataFrame):
+        return within_days(events, mark)
+    return events.read(_days_from(events, mark) if mark else None)
+
+
+def _days_from(table: Table, mark: date) -> list[Partition]:
+    return [(day,) for (day,) in table.partitions() if day and day >= mark]
+
+
 def _unfinished_note(table: Table) -> str:
     return f"{table.path}/_unfinished.json"

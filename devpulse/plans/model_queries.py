@@ -148,9 +148,10 @@ def daily_language_fact_incremental(spark: SparkSession, data_dir: str) -> DataF
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store exactly one flat row for each event id, and log how many repeats that removed."""
-    target = _new_namespace(spark)
-    table = Table(spark, f"{target.root}/unique_events", schemas.FLAT_EVENT_SCHEMA)
-    report = repairs.write_without_repeats(read_events(spark, data_dir), table, target.quarantine)
+    folder = Workspace(spark, "dedupe")
+    table = Table(spark, folder / "unique_events", schemas.FLAT_EVENT_SCHEMA)
+    quarantine = Table(spark, folder / "quarantined_events", schemas.FLAT_EVENT_SCHEMA)
+    report = repairs.write_without_repeats(read_events(spark, data_dir), table, quarantine)
     log.info("%s", report)
     return table.read()
 

@@ -1,14 +1,14 @@
 """The tables of the model layer."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from devpulse.sources import schemas, storage
+from devpulse.sources import schemas
 from devpulse.sources.ledger import Ledger
 from devpulse.sources.schemas import INT, LONG, TEXT, record
-from devpulse.sources.tables import Table
+from devpulse.sources.tables import Table, create_database
 
 
 @dataclass(frozen=True)
@@ -21,12 +21,13 @@ class Namespace:
 
     @property
     def event_model(self) -> Table:
-        return self._table(
+        table = self._table(
             "events",
             schemas.EVENT_MODEL_SCHEMA,
             "One flat row for each event, with its repository, organisation and actor.",
             "event_date",
         )
+        return replace(table, sort_by=("id",))
 
     @property
     def language_model(self) -> Table:
@@ -58,8 +59,9 @@ class Namespace:
     def quarantine(self) -> Table:
         return self._table(
             "quarantined_events",
-            schemas.FLAT_EVENT_SCHEMA,
+            schemas.EVENT_MODEL_SCHEMA,
             "Source rows that lack the id or the time that the event model needs.",
+            "event_date",
         )
 
     @property
@@ -85,10 +87,7 @@ class Namespace:
         """Register the built models and their descriptions in the database, if one is named."""
         if not self.database:
             return
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-            {"name": self.database, "root": storage.qualified(self.spark, self.root)},
-        )
+        create_database(self.spark, self.database, self.root)
         for table in self.event_model, self.language_model, self.activity_fact, self.language_fact:
             if table.is_built():
                 table.register(f"{self.database}.{table.path.rpartition('/')[2]}")

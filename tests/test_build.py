@@ -3,9 +3,9 @@ from datetime import date
 
 import pytest
 
-from devpulse.errors import NotUniqueError
+from devpulse.errors import DataError, NotUniqueError
 from devpulse.plans import incremental
-from devpulse.plans.build import build_models
+from devpulse.plans.build import NODES, _Nodes, build_models
 from devpulse.plans.daily_run import land_and_build
 from devpulse.plans.landing import LandingPaths
 from devpulse.plans.models import Namespace
@@ -21,7 +21,7 @@ from tests.builders import (
     write_hour_file,
 )
 from tests.comparing import rows_of
-from tests.faults import killed_at
+from tests.faults import killed_at, spoil_files
 
 FIRST, SECOND, THIRD = (date(2020, 1, day) for day in (1, 2, 3))
 EARLY = [event(1, "2020-01-01"), event(2, "2020-01-02")]
@@ -106,6 +106,38 @@ def test_a_killed_build_can_be_restarted(target, resume):
     assert rows_of(target.activity_fact.read()) == [(FIRST, 1, 1), (SECOND, 2, 2), (THIRD, 1, 1)]
 
 
+@pytest.mark.parametrize("node", NODES)
+def test_a_build_killed_at_any_node_resumes_to_the_same_end(target, node):
+    build(target, EARLY)
+    with killed_at(_Nodes, node):
+        build(target, EARLY + LATER, since=FIRST)
+    assert build(target, EARLY + LATER, resume=True)[node] == "ok"
+    assert rows_of(target.activity_fact.read()) == [(FIRST, 2, 2), (SECOND, 2, 2), (THIRD, 1, 1)]
+    assert target.language_fact.read().count() == 5
+
+
+def test_facts_and_quarantine_open_no_file_of_a_day_before_the_mark(spark, target, tmp_path):
+    landed = Table(spark, str(tmp_path / "landed"), target.event_model.schema, ("event_date",))
+    landed.overwrite(flat(spark, [*EARLY, *LATER, event(None, "2020-01-03"), event(8, None)]))
+    build(target, [*EARLY, event(None, "2020-01-01"), event(8, None)])
+    spoil_files(landed.folder((FIRST,)), target.event_model.folder((FIRST,)))
+    nodes = _Nodes(landed.read(), snapshot(spark), target, False, None, SECOND)
+    nodes._quarantine_since(SECOND)
+    assert (nodes.activity_fact(), nodes.language_fact()) == (1, 1)
+    assert rows_of(target.quarantine.read().select("event_date")) == [(FIRST,), (THIRD,), (None,)]
+
+
+def test_a_refresh_into_a_new_folder_repoints_the_catalog_but_drops_no_data(spark, tmp_path):
+    old, new = (Namespace(spark, str(tmp_path / name), "repointed") for name in ("old", "new"))
+    build(old, EARLY)
+    build(new, LATER[-1:], full_refresh=True)
+    assert rows_of(spark.table("repointed.daily_activity").select("report_date")) == [(THIRD,)]
+    assert old.activity_fact.read().count() == 2
+    spark.range(3).write.saveAsTable("repointed.managed")
+    with pytest.raises(DataError, match="its own data"):
+        new.activity_fact.register("repointed.managed")
+
+
 def test_sources_can_be_named_and_models_are_published_with_descriptions(spark, tmp_path):
     listed = str(tmp_path / "languages")
     snapshot(spark, repo1=["Go"]).write.parquet(listed)
@@ -127,6 +159,14 @@ def test_days_can_be_run_from_files_to_facts_in_any_order_and_again(spark, tmp_p
     assert rows_of(target.activity_fact.read()) == [(FIRST, 1, 1), (SECOND, 1, 1)]
 
 
+def test_a_late_event_in_a_later_file_reaches_the_facts(spark, tmp_path, target):
+    paths = LandingPaths.under(str(tmp_path / "lake"), str(tmp_path / "archive"))
+    for file_day, day in (SECOND, SECOND), (THIRD, FIRST):
+        write_hour_file(paths.hour_files, f"{file_day}-9", [line(day, f"{day}T09:00:00Z")])
+        land_and_build([file_day], paths, snapshot(spark, repo1=["Go"]), target)
+    assert rows_of(target.activity_fact.read()) == [(FIRST, 1, 1), (SECOND, 1, 1)]
+
+
 def test_the_mark_is_the_latest_day_that_has_a_row(spark, target):
     table = target.event_model
     assert incremental.high_water_mark(table) == date(1900, 1, 1)
