@@ -68,6 +68,11 @@ def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.name_history(read_events(spark, data_dir))
 
 
+def branch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long does each branch live, from its creation to its deletion?"""
+    return repositories.branch_lives(read_events(spark, data_dir))
+
+
 def rolling_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repositories were active in the day, week and four weeks up to each day?"""
     return repositories.rolling_activity(read_events(spark, data_dir))

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import known, or_zero
+from devpulse.functions import payloads
+from devpulse.functions.columns import known, once, or_zero
 from devpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_month
 from devpulse.operators.calendars import fill_calendar
 from devpulse.operators.events import of_types, repo_births
 from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.medians import median_seconds
 from devpulse.operators.sequences import value_versions
-from devpulse.sources.schemas import PUSH_EVENT
+from devpulse.sources.schemas import CREATE_EVENT, DELETE_EVENT, PUSH_EVENT
 from devpulse.sources.workspace import materialize
 
 
@@ -22,6 +23,36 @@ def name_history(events: DataFrame) -> DataFrame:
     return value_versions(named, "repo_id", "created_at", "repo_name")
 
 
+def branch_lives(events: DataFrame) -> DataFrame:
+    """Each life of each branch: from a creation while it is absent to the next deletion, if any.
+
+    The lives are the runs of creations in the branch's history. Time goes in half microseconds for
+    this, with deletions on the odd ones, so that they follow the creations of the same instant.
+    """
+    is_deletion = F.col("type") == DELETE_EVENT
+    ticks = 2 * F.unix_micros("created_at") + is_deletion.cast("int")
+    changes = (
+        of_types(events, CREATE_EVENT, DELETE_EVENT)
+        .where(known("created_at", "repo_id"))
+        .withColumn("branch", once(payloads.branch_name("payload")))
+        .where(known("branch"))
+        .select(
+            F.struct("repo_id", "branch").alias("key"),
+            F.timestamp_micros(ticks).alias("at"),
+            is_deletion.alias("deleted"),
+        )
+    )
+    born, ended = (F.shiftright(F.unix_micros(at), 1) for at in ("valid_from", "valid_to"))
+    runs = value_versions(materialize(changes), "key", "at", "deleted")
+    return runs.where(~F.col("deleted")).select(
+        "key.*",
+        F.shiftright(F.col("version") + 1, 1).alias("life_no"),
+        F.timestamp_micros(born).alias("born_at"),
+        F.timestamp_micros(ended).alias("deleted_at"),
+        ((ended - born) / MICROS_PER_SECOND).alias("lifetime_seconds"),
+    )
+
+
 def rolling_activity(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day, the exact active repositories of the windows of so many days that end on it.
 

@@ -6,11 +6,11 @@ value, and returns the readable half of a cut-off text. None of that may pass as
 
 from secrets import token_hex
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from devpulse.functions.columns import ColumnOrName
+from devpulse.functions.columns import ColumnOrName, once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,6 +18,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Session settings under which a variant takes the last of a repeated key, as other columns do.
+ANY_JSON_AS_VARIANT = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # A key that no text can know, and so neither hold by chance nor forge.
 _MARKER = f"end_{token_hex(8)}"
 
@@ -70,18 +73,15 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def typed(value: Column, kind: DataType) -> Column:
-    """A variant as a column of some type. Each part is null if its JSON kind doesn't fit."""
-    if isinstance(kind, ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda v: typed(v, kind.elementType))
-    if isinstance(kind, StructType):
-        entries = value.try_cast("map<string, variant>")
-        fields = (typed(entries[f.name], f.dataType).alias(f.name) for f in kind)
-        return F.when(entries.isNotNull(), F.struct(*fields))
-    if kind.typeName() not in _FITTING_KINDS:
-        raise ValueError(f"JSON has no values of the type {kind.simpleString()}")
-    fits = F.schema_of_variant(value).rlike(f"^({_FITTING_KINDS[kind.typeName()]})")
-    return F.when(fits, value.try_cast(kind))
+def with_typed_fields(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add the fields of each JSON object as columns. A value of an unfitting kind is null.
+
+    Run the plan with `ANY_JSON_AS_VARIANT`, or one repeated key makes all fields of its row null.
+    """
+    variants = ", ".join(f"`{name}` variant" for name in schema.names)
+    parsed = rows.withColumn(_MARKER, once(parse_object(text, variants)))
+    columns = {f.name: _typed(F.col(_MARKER)[f.name], f.dataType) for f in schema}
+    return parsed.withColumns(columns).drop(_MARKER)
 
 
 def outline(text: ColumnOrName) -> Column:
@@ -111,3 +111,17 @@ def kind_of(value: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """A variant as a column of some type. Each part is null if its JSON kind doesn't fit."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda v: _typed(v, kind.elementType))
+    if isinstance(kind, StructType):
+        entries = value.try_cast("map<string, variant>")
+        fields = (_typed(entries[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(entries.isNotNull(), F.struct(*fields))
+    if kind.typeName() not in _FITTING_KINDS:
+        raise ValueError(f"JSON has no values of the type {kind.simpleString()}")
+    fits = F.schema_of_variant(value).rlike(f"^({_FITTING_KINDS[kind.typeName()]})")
+    return F.when(fits, value.try_cast(kind))

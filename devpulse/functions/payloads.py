@@ -12,6 +12,16 @@ def ref_type(payload: ColumnOrName) -> Column:
     return parse_object(payload, "ref_type string")["ref_type"]
 
 
+def branch_name(payload: ColumnOrName) -> Column:
+    """The branch that an event created or deleted; null if it was something else."""
+
+    def name(parsed: Column) -> Column:
+        is_branch = (parsed["ref_type"] == "branch") & is_string(parsed["ref"])
+        return F.when(is_branch, parsed["ref"].cast("string"))
+
+    return F.transform(F.array(parse_object(payload, "ref_type string, ref variant")), name)[0]
+
+
 def forkee_id(payload: ColumnOrName) -> Column:
     """The id of the repository that a fork event made, if that is an integer."""
     return parse_object(payload, "forkee struct<id bigint>")["forkee"]["id"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from devpulse import study
 from devpulse.errors import NotUniqueError
 from devpulse.functions.columns import known
+from devpulse.functions.dates import utc_day
 from devpulse.inputs import read_events, read_languages, read_next_languages
 from devpulse.operators.events import flatten_events, loaded_before, of_types, within_days
 from devpulse.operators.facts import daily_activity
@@ -21,6 +22,7 @@ from devpulse.operators.uniqueness import one_row_per_id
 from devpulse.plans import incremental, repairs
 from devpulse.plans.build import build_models
 from devpulse.plans.models import Namespace
+from devpulse.plans.payload_models import PayloadModels
 from devpulse.plans.routing import separate_bad_lines
 from devpulse.plans.upsert import UNCHANGED, upsert_events
 from devpulse.sources import schemas
@@ -80,6 +82,26 @@ def build_models_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read_facts()
 
 
+def build_models_since_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build without a quarter's events, then go back for them, and show both facts' old counts."""
+    data, target = Dataset(spark, data_dir), _new_namespace(spark)
+    creates = of_types(data.repo_events, CREATE_EVENT)
+    backfilled = utc_day("created_at").between(study.BACKFILLED_FROM, study.BACKFILLED_TO)
+    build_models(creates.where(~backfilled.eqNullSafe(True)), data.repo_languages, target)
+    key = F.struct("report_date", "language_name").alias("key")
+    old_count = F.col("active_repos_number").alias("old_active_repos_number")
+    before = materialize(target.read_facts().select(key, old_count))
+    build_models(creates, data.repo_languages, target, since=study.BACKFILLED_FROM)
+    return target.read_facts().select("*", key).join(before, "key", "left").drop("key")
+
+
+def build_payload_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payloads as typed tables by event type, and return those tables together."""
+    models = PayloadModels(spark, Workspace(spark, "payloads").path)
+    models.build(read_events(spark, data_dir))
+    return models.read()
+
+
 def build_retry_after_failed_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a strict build, retry it on a repaired copy of the source, and return both records."""
     data, target = Dataset(spark, data_dir), _new_namespace(spark)

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 # Event types, as the archive spells them.
 CREATE_EVENT = "CreateEvent"
+DELETE_EVENT = "DeleteEvent"
 PUSH_EVENT = "PushEvent"
 FORK_EVENT = "ForkEvent"
 WATCH_EVENT = "WatchEvent"

@@ -31,3 +31,10 @@ SURVIVAL_LAST_DAY = date(2020, 2, 29)
 # The Mondays of the first and last week that are compared with the year before.
 FIRST_COMPARED_WEEK = date(2020, 1, 6)
 LAST_COMPARED_WEEK = date(2020, 6, 1)
+
+# The days that were left out at first, and backfilled after the models had been built.
+BACKFILLED_FROM = date(2019, 10, 1)
+BACKFILLED_TO = date(2019, 12, 31)
+
+# The first file day that is loaded with the fields `via`, `public` and `repo.url`.
+WIDENED_FROM = date(2020, 6, 11)
