@@ -1,6 +1,8 @@
 """Audits of what the loads brought into the source table."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known, or_zero
@@ -129,3 +131,19 @@ def _days_behind_at_last_load(days: DataFrame) -> DataFrame:
     mark = F.max(F.when(opens, F.col("event_date"))).over(so_far)
     behind = moments.withColumn("max_days_behind", F.datediff(mark, "event_date"))
     return behind.where(~opens).select("event_date", "max_days_behind")
+
+
+def rows_by_layer(spark: SparkSession, source_name: str, database: str) -> DataFrame:
+    """For each day of a named source, what readers of the published models find of it."""
+
+    def by_day(table: str, day: str, measure: Column) -> DataFrame:
+        return spark.table(table).groupBy(F.col(day).alias("event_date")).agg(measure)
+
+    rows, repos = F.count("*"), F.max("active_repos_number").alias("active_repos_number")
+    layers = (
+        by_day(source_name, "event_date", rows.alias("source_rows")),
+        by_day(f"{database}.events", "event_date", rows.alias("model_rows")),
+        by_day(f"{database}.daily_activity", "report_date", repos),
+        by_day(f"{database}.daily_language_activity", "report_date", rows.alias("language_rows")),
+    )
+    return reduce(lambda days, layer: days.join(layer, "event_date", "left"), layers).fillna(0)

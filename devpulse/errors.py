@@ -15,3 +15,7 @@ class InvalidLineError(DataError):
 
 class NotUniqueError(DataError):
     """A column that must be unique holds a value twice."""
+
+
+class SchemaError(DataError):
+    """A new schema would lose or change a field that is already stored."""

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from devpulse import study
 from devpulse.functions.columns import once, or_zero
@@ -16,6 +17,7 @@ from devpulse.operators.sampling import sample_repositories
 from devpulse.plans.loading import load_packs, read_packs, source_table
 from devpulse.plans.retention import KEEP_DAYS, LandingArea
 from devpulse.plans.routing import pack_days, separate_bad_lines, split_by_type
+from devpulse.plans.widening import WideningSource, write_schema_file
 from devpulse.sources import schemas
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.schemas import CONTRIBUTION_TYPES, CREATE_EVENT, TEXT, record
@@ -96,6 +98,22 @@ def append_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(loads, columns)
 
 
+def widen_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the early file days under the event schema and the later ones under a wider one."""
+    lines, folder = Dataset(spark, data_dir).archive_lines, Workspace(spark, "widening")
+    fields = {field.name: field.dataType for field in schemas.EVENT_SCHEMA}
+    added = {"repo": record(fields["repo"], url=TEXT), "via": TEXT, "public": BooleanType()}
+    is_early = file_day("file_name") < study.WIDENED_FROM
+    source = WideningSource(spark, folder.path)
+    for name, columns, is_due in ("first", fields, is_early), ("wider", fields | added, ~is_early):
+        write_schema_file(spark, folder / f"{name}.json", record(**columns))
+        source.load(lines.where(is_due), folder / f"{name}.json")
+    repo = (F.col(f"repo.{name}").alias(f"repo_{name}") for name in ("name", "id", "url"))
+    return source.table.read().select(
+        "file_date", "id", "created_at", "type", *repo, F.col("public").alias("is_public"), "via"
+    )
+
+
 def expire_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the source by landing day, apply retention, and count each folder before and after."""
     area = LandingArea(spark)

@@ -4,14 +4,15 @@ The library deletes only folders that the same run has made. It applies retentio
 `LandingArea`; for any other area and for packs, it names the folders that should go.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.dates import utc_day
+from devpulse.functions.dates import day_start, utc_day
+from devpulse.functions.file_names import daily_file_name, pack_name
 from devpulse.sources.packs import PackStore
-from devpulse.sources.schemas import DAY, SOURCE_EVENT_SCHEMA, record
+from devpulse.sources.schemas import CREATE_EVENT, DAY, SOURCE_EVENT_SCHEMA, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Workspace
 
@@ -38,6 +39,42 @@ def expired_packs(store: PackStore, as_of: date, keep_days: int = KEEP_DAYS) ->
     return sorted(store.table.folder(tuple(pack)) for pack in expired.collect())
 
 
+def review_retention(
+    area_path: str, objects: DataFrame, as_of: datetime, keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """When each folder of an existing landing area and each listed object is due. Changes nothing.
+
+    Returns kind, name, due_at, is_due, and for a pack `day_loaded`: whether the area has an event
+    of its day, and of its type if it has one. A due pack that was never loaded is about to be lost.
+    """
+    kept = as_of.date() - _last_expired_day(as_of.date(), keep_days)
+    area = landing_table(objects.sparkSession, area_path)
+    landed = F.col("landing_date")
+    folders = area.files().select(F.lit("folder"), landed.cast("string"), day_start(landed))
+    days = area.read().groupBy(utc_day("created_at").alias("day"))
+    loaded = days.agg(F.bool_or(F.col("type") == CREATE_EVENT).alias("has_creates"))
+
+    name, day = F.col("object_name"), F.col("day")
+    digits = F.regexp_extract(F.replace(name, F.lit("-")), "[0-9]{8}", 0)
+    named_day = F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    day_loaded = (
+        F.when(F.col("size_bytes") <= 0, None)
+        .when(name == daily_file_name(day), F.col("has_events").isNotNull())
+        .when(name == pack_name(F.lit(CREATE_EVENT), day), F.col("has_creates").eqNullSafe(True))
+    )
+    stored = (
+        objects.withColumn("day", named_day)
+        .join(loaded.withColumn("has_events", F.lit(True)), "day", "left")
+        .select(F.lit("object"), name, "uploaded_at", day_loaded)
+        .union(folders.dropna().distinct().withColumn("day_loaded", F.lit(None)))
+        .toDF("kind", "name", "stored_at", "day_loaded")
+    )
+    due_at = F.timestamp_micros(F.unix_micros("stored_at") + kept // timedelta(microseconds=1))
+    return stored.select(
+        "kind", "name", due_at.alias("due_at"), (due_at <= as_of).alias("is_due"), "day_loaded"
+    )
+
+
 class LandingArea:
     """A landing area in a new folder under `parent`, by default under the shared folder."""
 
