@@ -7,22 +7,27 @@ so that a scheduler can raise an alert or retry.
 import logging
 from argparse import ArgumentParser, Namespace as Options
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.catalogue import QUERIES, purpose
 from devpulse.errors import DataError
 from devpulse.functions.dates import days_from
+from devpulse.operators.events import flatten_events
 from devpulse.operators.languages import unnest_languages
 from devpulse.operators.uniqueness import UniquenessTest
-from devpulse.plans import backfill, compaction, retention
+from devpulse.plans import backfill, catch_up, compaction, landing, retention
 from devpulse.plans.build import build_models
 from devpulse.plans.daily_run import land_and_build
-from devpulse.plans.landing import LandingPaths, land_days, land_days_unfiltered
-from devpulse.plans.loading import source_table
+from devpulse.plans.downloads import CheckedLanding
+from devpulse.plans.landing import LandingPaths
+from devpulse.plans.loading import LOAD_MODES, load_packs, publish_source, source_table
 from devpulse.plans.models import Namespace
+from devpulse.plans.payload_models import PayloadModels
+from devpulse.plans.widening import WideningSource
 from devpulse.session import open_session
 from devpulse.sources.dataset import read_source
 from devpulse.sources.hour_files import stream_hour_files
@@ -60,23 +65,65 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _land(spark: SparkSession, options: Options) -> None:
     """Keep some event types of some days' hour files, pack them and load them."""
-    print(land_days(spark, _days(options), options.types, _paths(options), options.strict))
+    days, paths = _days(options), _paths(options)
+    print(landing.land_days(spark, days, options.types, paths, options.strict, options.loaded_at))
+    _publish(spark, options)
 
 
 def _land_all(spark: SparkSession, options: Options) -> None:
     """Join each day's hour files into a daily file, and load events of every type."""
-    print(land_days_unfiltered(spark, _days(options), _paths(options)))
+    print(landing.land_days_unfiltered(spark, _days(options), _paths(options), options.loaded_at))
+    _publish(spark, options)
+
+
+def _load(spark: SparkSession, options: Options) -> None:
+    """Load some days' stored packs. No hour file is needed."""
+    paths = _paths(options)
+    store, table = PackStore.by_type_and_day(spark, paths.packs), source_table(spark, paths.table)
+    print(load_packs(store, _days(options), options.types, table, options.mode, options.loaded_at))
+    _publish(spark, options)
+
+
+def _load_all(spark: SparkSession, options: Options) -> None:
+    """Load some days' stored daily files of every type. No hour file is needed."""
+    print(landing.load_daily_files(spark, _days(options), _paths(options), options.loaded_at))
+    _publish(spark, options)
+
+
+def _land_checked(spark: SparkSession, options: Options) -> None:
+    """Land the intact hour files of some days and those fetched again; list the damaged ones."""
+    job = CheckedLanding(spark, options.archive, options.root)
+    print(job.land_fetched_again() + job.land_days(_days(options)), "rows landed")
+    _report_undone(job.to_fetch_again(), "files must be fetched again")
+
+
+def _land_wide(spark: SparkSession, options: Options) -> None:
+    """Land events of every type under a schema file, which may gain fields from run to run."""
+    lines = landing.lines_of_days(spark, options.archive, _days(options))
+    print(WideningSource(spark, options.root).load(lines, options.schema), "rows landed")
+
+
+def _catch_up(spark: SparkSession, options: Options) -> None:
+    """Bring in a range's missing days from packs or hour files, and list those to download."""
+    days = _days(options)
+    listings = (read_source(spark, name) for name in (options.downloads, options.objects))
+    report = catch_up.catch_up(
+        days[0], days[-1], _paths(options), *listings, options.as_of, options.loaded_at
+    )
+    _publish(spark, options)
+    missing = report.where(F.col("action") == catch_up.DOWNLOAD).select("run_date", "action")
+    _report_undone(missing, "days need a download")
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Land the days of a range that are not loaded yet, each whole or not at all."""
     days = _days(options)
-    outcomes = backfill.backfill(spark, days[0], days[-1], options.types, _paths(options))
-    failed = outcomes.where(F.col("status") != backfill.LOADED).orderBy("file_date").collect()
-    for day in failed:
-        print(day.file_date, day.status)
-    if failed:
-        raise DataError(f"{len(failed)} of {len(days)} days could not be loaded")
+    outcomes = backfill.backfill(
+        spark, days[0], days[-1], options.types, _paths(options), loaded_at=options.loaded_at
+    )
+    _publish(spark, options)
+    failed = outcomes.where(F.col("status") != backfill.LOADED).select("file_date", "status")
+    _report_undone(failed, "days could not be loaded")
 
 
 def _build(spark: SparkSession, options: Options) -> None:
@@ -93,11 +140,23 @@ def _build(spark: SparkSession, options: Options) -> None:
     print(*results, sep="\n")
 
 
+def _build_payloads(spark: SparkSession, options: Options) -> None:
+    """Turn the JSON payloads into a typed table for each event type, and a table of commits."""
+    PayloadModels(spark, options.models).build(flatten_events(read_source(spark, options.events)))
+
+
 def _daily(spark: SparkSession, options: Options) -> None:
     """Land some days and bring the models and facts up to date."""
     target = Namespace(spark, options.models, options.database)
     report, results = land_and_build(
-        _days(options), _paths(options), options.languages, target, options.types, options.since
+        _days(options),
+        _paths(options),
+        options.languages,
+        target,
+        options.types,
+        options.since,
+        options.loaded_at,
+        options.source_name,
     )
     print(report, *results, sep="\n")
 
@@ -112,18 +171,29 @@ def _compact(spark: SparkSession, options: Options) -> None:
     print(compaction.compact(source_table(spark, options.table)), "partitions rewritten")
 
 
+def _compact_stream(spark: SparkSession, options: Options) -> None:
+    """Fold the committed batches of a stopped landing stream into one partition for each day."""
+    job, schedule = StreamLanding(spark, options.root), Schedule(f"{options.root}/progress")
+    print(job.compact(schedule), "days rewritten")
+
+
 def _expired(spark: SparkSession, options: Options) -> None:
-    """List the folders of the packs that are past retention. Nothing is deleted."""
-    open_store = PackStore.by_day if options.unfiltered else PackStore.by_type_and_day
-    store = open_store(spark, options.packs)
-    for folder in retention.expired_packs(store, options.as_of, options.keep_days):
+    """List the folders of packs or of a landing area that are past retention. None is deleted."""
+    age = options.as_of, options.keep_days
+    if options.landing_area:
+        area = retention.landing_table(spark, options.folder)
+        folders = [area.folder((day,)) for day in retention.due_for_expiry(area, *age)]
+    else:
+        open_store = PackStore.by_day if options.unfiltered else PackStore.by_type_and_day
+        folders = retention.expired_packs(open_store(spark, options.folder), *age)
+    for folder in folders:
         print(folder)
 
 
 def _stream_landing(spark: SparkSession, options: Options) -> None:
     """Land hour files as they arrive."""
-    lines = stream_hour_files(spark, options.inbox, options.files_per_batch)
-    wait_for(StreamLanding(spark, options.root).start(lines, options.types, _schedule(options)))
+    files = stream_hour_files(spark, options.inbox, options.files_per_batch)
+    wait_for(StreamLanding(spark, options.root).start(files, options.types, _schedule(options)))
 
 
 def _stream_language_fact(spark: SparkSession, options: Options) -> None:
@@ -136,7 +206,10 @@ def _stream_language_fact(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current from arriving source rows."""
     events = stream_events(spark, options.inbox, options.files_per_batch)
-    wait_for(_EVENT_STREAMS[options.job](spark, options.root).start(events, _schedule(options)))
+    job = _EVENT_STREAMS[options.job](spark, options.root)
+    if isinstance(job, EarlyPushes):
+        job = replace(job, spread=options.spread)
+    wait_for(job.start(events, _schedule(options)))
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -148,6 +221,25 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show(truncate=False)
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    table = source_table(spark, _paths(options).table)
+    if options.source_name and table.is_built():
+        publish_source(table, options.source_name)
+
+
+def _report_undone(items: DataFrame, complaint: str) -> None:
+    listed = sorted(items.collect())
+    for item in listed:
+        print(*item)
+    if listed:
+        raise DataError(f"{len(listed)} {complaint}")
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _days(options: Options) -> list[date]:
     return days_from(options.first, options.last or options.first)
 
@@ -167,7 +259,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *groups: Callable) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, archive=None)
         for add_group in groups:
             add_group(subparser.add_argument)
         return subparser.add_argument
@@ -176,6 +268,16 @@ def _parser() -> ArgumentParser:
     add("--strict", action="store_true", help="fail on an invalid line, do not quarantine it")
     command("land-all", _land_all, _landing_options)
     command("backfill", _backfill, _landing_options, _type_options)
+    add = command("load", _load, _load_options, _type_options)
+    add("--mode", choices=LOAD_MODES, default="replace", help="default: %(default)s")
+    command("load-all", _load_all, _load_options)
+    add = command("catch-up", _catch_up, _landing_options)
+    add("--downloads", required=True, help="log of downloads: a path or a catalog name")
+    add("--objects", required=True, help="listing of packs: a path or a catalog name")
+    add("--as-of", type=date.fromisoformat, required=True, help="the day on which ages are judged")
+    command("land-checked", _land_checked, _day_options, _archive_options)
+    add = command("land-wide", _land_wide, _day_options, _archive_options)
+    add("--schema", required=True, help="file with the events' schema in Spark's JSON form")
 
     add = command("build", _build, _model_options)
     add("--events", required=True, help="source table: a path or a catalog name")
@@ -183,11 +285,16 @@ def _parser() -> ArgumentParser:
     add("--strict", action="store_true", help="fail on repeated source ids")
     add("--resume", action="store_true", help="run only what the last attempt left undone")
     command("daily", _daily, _landing_options, _type_options, _model_options)
+    add = command("build-payloads", _build_payloads)
+    add("--events", required=True, help="source table: a path or a catalog name")
+    add("--models", required=True, help="folder for the typed tables")
 
     command("check-ids", _check_ids)("table", help="a path or a catalog name")
     command("compact", _compact)("table", help="path of the source table")
+    command("compact-stream", _compact_stream)("root", help="the --root of stream-landing")
     add = command("expired", _expired)
-    add("packs", help="folder of the packs")
+    add("folder", help="folder of the packs")
+    add("--landing-area", action="store_true", help="it is a landing area, with a folder a day")
     add("--unfiltered", action="store_true", help="they are the daily files of land-all")
     add("--as-of", type=date.fromisoformat, required=True, help="the day on which ages are judged")
     add("--keep-days", type=int, default=retention.KEEP_DAYS, help="default: %(default)s")
@@ -195,7 +302,9 @@ def _parser() -> ArgumentParser:
     command("stream-landing", _stream_landing, _stream_options, _type_options)
     add = command("stream-language-fact", _stream_language_fact, _stream_options)
     add("--languages", required=True, help="language snapshot: a path or a catalog name")
-    command("stream", _stream, _stream_options)("job", choices=_EVENT_STREAMS)
+    add = command("stream", _stream, _stream_options)
+    add("job", choices=_EVENT_STREAMS)
+    add("--spread", type=int, default=EarlyPushes.spread, help="keys of a repository's pushes")
 
     query = commands.add_parser("query", help=_query.__doc__)
     query.set_defaults(run=_query)
@@ -207,13 +316,27 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _landing_options(add: Callable) -> None:
+def _day_options(add: Callable) -> None:
     add("first", type=date.fromisoformat, help="first file day, like 2020-06-07")
     add("last", type=date.fromisoformat, nargs="?", help="last file day; default: the first")
-    add("--archive", required=True, help="folder of hour files")
     add("--root", required=True, help="folder for the packs, the quarantine and the source table")
 
 
+def _archive_options(add: Callable) -> None:
+    add("--archive", required=True, help="folder of hour files")
+
+
+def _load_options(add: Callable) -> None:
+    _day_options(add)
+    add("--loaded-at", type=_instant, help="UTC time with which to stamp the rows; default: now")
+    add("--source-name", help="catalog name, like raw.events, under which to show the source table")
+
+
+def _landing_options(add: Callable) -> None:
+    _load_options(add)
+    _archive_options(add)
+
+
 def _type_options(add: Callable) -> None:
     add("--types", nargs="+", default=[CREATE_EVENT], help="types to keep; default: %(default)s")
 

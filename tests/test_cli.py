@@ -1,12 +1,15 @@
 import os
+from datetime import datetime
 
 import pytest
 
 from devpulse.catalogue import QUERIES, purpose
 from devpulse.cli import main
 from devpulse.operators.lines import file_days
+from devpulse.plans.retention import LandingArea
 from devpulse.plans.routing import pack_days
-from tests.builders import archive, data_files, line, snapshot, utc, write_hour_file
+from tests.builders import archive, data_files, event, line, snapshot, source, utc, write_hour_file
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -36,6 +39,44 @@ def test_the_daily_run_and_the_unfiltered_landing(run, capsys):
     assert "rows_loaded=3" in capsys.readouterr().out
 
 
+def test_a_stored_pack_is_loaded_and_built_from_by_name(spark, run, tmp_path):
+    lines = archive(spark, {"2020-06-09-0": [line(1)]})
+    pack_days(lines, file_days(lines), ["CreateEvent"], str(tmp_path / "lake" / "packs"))
+    assert run("load 2020-06-08 --root @/lake") == 1
+    assert run("load 2020-06-09 --root @/lake --source-name landed.creates") == 0
+    assert run("build --events landed.creates --languages @/languages --models @/models") == 0
+    assert spark.read.parquet(str(tmp_path / "models" / "events")).count() == 1
+    assert "loaded from the archive" in spark.catalog.getTable("landed.creates").description
+
+
+def test_rows_are_stamped_with_the_real_time_unless_told_otherwise(spark, run, tmp_path):
+    def stamps() -> set[datetime]:
+        landed = spark.read.parquet(str(tmp_path / "lake" / "source_events"))
+        return {at for (at,) in rows_of(landed.select("loaded_at"))}
+
+    run("land 2020-06-07 --archive @/archive --root @/lake")
+    assert [abs(datetime.now() - at).days for at in stamps()] == [0]
+    run("land 2020-06-07 --archive @/archive --root @/lake --loaded-at 2020-06-08T03:00")
+    assert stamps() == {datetime(2020, 6, 8, 3)}
+
+
+def test_the_due_folders_of_an_existing_landing_area_are_named(spark, run, tmp_path, capsys):
+    area = LandingArea(spark, str(tmp_path))
+    area.add(source(spark, [event(1, "2020-01-01"), event(2, "2020-01-02")]))
+    assert run(f"expired {area.table.path} --landing-area --as-of 2020-01-31") == 0
+    assert capsys.readouterr().out == f"{area.table.path}/landing_date=2020-01-01\n"
+    assert area.table.read().count() == 2
+
+
+def test_a_damaged_download_fails_the_checked_landing_until_it_is_replaced(run, tmp_path, capsys):
+    command = "land-checked 2020-06-07 --archive @/archive --root @/lake"
+    write_hour_file(tmp_path / "archive", "2020-06-07-3", []).write_bytes(b"")
+    assert run(command) == 1
+    assert capsys.readouterr().out == "3 rows landed\n2020-06-07-3.json.gz empty\n"
+    write_hour_file(tmp_path / "archive", "2020-06-07-3", [line(3)])
+    assert run(command) == run("build-payloads --events @/lake/all_events --models @/typed") == 0
+
+
 def test_days_that_cannot_be_loaded_give_a_failing_status(run, capsys):
     assert run("land 2020-06-08 --archive @/archive --root @/lake") == 1
     assert run("backfill 2020-06-07 2020-06-08 --archive @/archive --root @/lake") == 1
