@@ -4,7 +4,10 @@ Exact copies are collapsed first, and each distinct text becomes a node. Consist
 put nodes in band buckets, and two nodes of a bucket are linked if their weighted Jaccard similarity
 reaches the threshold. A class is a connected group, so a pair needs no check once it is known to be
 connected: each node is compared with its buckets' hubs, and after that only pairs that are still
-apart. Near copies thus cost about one comparison each, and no bucket has a cap.
+apart. Near copies thus cost about one comparison each.
+
+No bucket has a cap. One in which many nodes stay apart, such as two large families that resemble
+each other, is divided by prefix filtering (Bayardo, Ma and Srikant, 2007), which loses no link.
 """
 
 from functools import partial
@@ -12,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.llm import arrays, tasks
@@ -28,6 +31,9 @@ _SIGNED = (
 )
 # Sums of weights differ in their last digits with the order of the terms.
 _ROUNDING = 1e-9
+_PREFIXES = "node long, component long, shared double, total double, bucket long"
+# A bucket is divided if it has more nodes than this outside its largest component.
+_MAX_OUTSIDERS = 16
 
 
 def near_duplicate_classes(
@@ -80,11 +86,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _sign(n_bands: int, band_size: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add band keys. Unshared shingles are not sampled, which only makes a collision likelier."""
+    """Put each node's shingles in order from rare to common, and add its band keys.
+
+    Unshared shingles are not sampled, which only makes a collision likelier.
+    """
     entries, sizes = batch["shingles"].flatten(), tasks.list_sizes(batch["shingles"])
-    shingles, weights = (entries.field(name).to_numpy() for name in ("shingle", "weight"))
+    shingles, df, weights = map(np.array, entries.flatten())
     offsets, bands = arrays.offsets_of(sizes), []
     for start, stop in pairwise(offsets.tolist()):
+        order = start + np.lexsort((shingles[start:stop], df[start:stop]))
+        shingles[start:stop], weights[start:stop] = shingles[order], weights[order]
         samples = draw_samples(shingles[start:stop], weights[start:stop], n_bands * band_size)
         bands.append(band_keys(samples, n_bands))
     return pa.record_batch(
@@ -99,35 +110,67 @@ def _sign(n_bands: int, band_size: int, batch: pa.RecordBatch) -> pa.RecordBatch
 
 def _connect(signed: DataFrame, threshold: float) -> DataFrame:
     """node and component, as if all pairs in every bucket had been verified."""
-    # The hub of a bucket is the node with the least of its own, such as the original of many edits.
-    profile = F.struct((F.col("shared") / F.col("total")).alias("share"), "node", "shared", "total")
-    nodes = signed.select("node", profile.alias("a"), "bands")
-    members = nodes.select("a", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.max("a").alias("b"), F.count("*").alias("size"))
-    spokes = join_hot_keys(members, hubs.where(F.col("size") > 1), "band")
+    members = signed.select(_profile(), F.explode("bands").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.max("a").alias("b"), F.count("*").alias("size"))
+    spokes = join_hot_keys(members, hubs.where(F.col("size") > 1), "bucket")
     links = tasks.store(_verified(spokes, signed, threshold)).rows
     components = connected_components(links)
 
-    members = _with_components(nodes, components).withColumn("band", F.explode("bands"))
-    mixed = (
-        members.groupBy("band", "component")
+    placed = _with_components(signed, components).withColumn("bucket", F.explode("bands"))
+    is_crowded = F.col("n_outsiders") > _MAX_OUTSIDERS
+    mixed = tasks.store(_in_mixed_buckets(placed), counting=is_crowded)
+    apart = mixed.rows.where(~is_crowded)
+    if mixed.count:
+        crowd = mixed.rows.where(is_crowded).select("a.node", "component").distinct()
+        prefixes = tasks.map_slices(
+            signed.join(crowd, "node"), partial(_prefixes, threshold), _PREFIXES, "shingles"
+        )
+        apart = apart.unionByName(tasks.store(_in_mixed_buckets(tasks.store(prefixes).rows)).rows)
+    more = tasks.store(_verified(_pairs_across_components(apart), signed, threshold))
+    return connected_components(links.unionByName(more.rows)) if more.count else components
+
+
+def _profile() -> Column:
+    """The greatest is the hub: the node with least of its own, like the original of many edits."""
+    share = (F.col("shared") / F.col("total")).alias("share")
+    return F.struct(share, "node", "shared", "total").alias("a")
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several components, and whether theirs is the largest."""
+    n_outsiders = (F.sum("count") - F.max("count")).alias("n_outsiders")
+    buckets = (
+        members.groupBy("bucket", "component")
         .count()
-        .groupBy("band")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    apart = tasks.store(join_hot_keys(members.drop("bands"), mixed, "band"))
-    if not apart.count:
-        return components
-    is_main = F.col("component") == F.col("main.component")
-    partners = apart.rows.select(
-        "band", F.col("a").alias("b"), F.when(~is_main, F.col("component")).alias("other")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("main"), n_outsiders)
+        .where(F.col("n_outsiders") > 0)
     )
-    pairs = join_hot_keys(apart.rows.where(~is_main), partners, "band").where(
-        F.col("other").isNull() | (F.col("other") < F.col("component"))
-    )
-    more = tasks.store(_verified(pairs, signed, threshold))
-    return connected_components(links.unionByName(more.rows)) if more.count else components
+    is_main = (F.col("component") == F.col("main.component")).alias("is_main")
+    joined = join_hot_keys(members, buckets, "bucket")
+    return joined.select("bucket", _profile(), "component", is_main, "n_outsiders")
+
+
+def _pairs_across_components(members: DataFrame) -> DataFrame:
+    other = F.when(~F.col("is_main"), F.col("component")).alias("other")
+    partners = members.select("bucket", F.col("a").alias("b"), other)
+    pairs = join_hot_keys(members.where(~F.col("is_main")), partners, "bucket")
+    return pairs.where(F.col("other").isNull() | (F.col("other") < F.col("component")))
+
+
+def _prefixes(threshold: float, nodes: pa.RecordBatch) -> pa.RecordBatch:
+    """Make a bucket of each shingle that can be the rarest that a node shares with a near copy.
+
+    That takes enough weight from this shingle on, and no more than that weight can then be shared.
+    """
+    sizes, weights = tasks.list_sizes(nodes["weights"]), nodes["weights"].flatten().to_numpy()
+    ends = pairwise(arrays.offsets_of(sizes).tolist())
+    rest = np.concatenate([np.cumsum(weights[start:stop][::-1])[::-1] for start, stop in ends])
+    row = arrays.owners(sizes)
+    chosen = np.flatnonzero(rest >= threshold * nodes["total"].to_numpy()[row])
+    entries = nodes.select(["node", "component", "total"]).take(row[chosen])
+    entries = entries.add_column(2, "shared", pa.array(rest[chosen]))
+    return entries.append_column("bucket", nodes["shingles"].flatten().take(chosen))
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def weigh_shingles(postings: DataFrame, n_texts: int) -> DataFrame:
     common = postings.where(tf == 0).select("shingle", "df").distinct()
     completed = join_hot_keys(postings.where(df == 0).drop("df"), common, "shingle", "left")
     is_shared = F.col("shingle") != _ALL
-    entry = F.struct("shingle", (tf * idf(df)).alias("weight"))
+    entry = F.struct("shingle", "df", (tf * idf(df)).alias("weight"))
     shared = F.coalesce(F.sum(tf * idf(df)), F.lit(0.0))
     n_unshared = F.sum(F.when(is_shared, -tf).otherwise(tf))
     return (

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from devpulse.llm import queries
+from devpulse.llm import near_dedup, queries
 from devpulse.llm.collisions import CollisionSearch
 from devpulse.llm.embedding_dedup import embedding_duplicates
 from devpulse.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -58,7 +58,9 @@ def test_samples_agree_as_often_as_the_weighted_sets_are_similar(noise):
     assert agree.mean() == pytest.approx(similarity, abs=0.02)
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("max_outsiders", [0, 16])
+def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, max_outsiders):
+    monkeypatch.setattr(near_dedup, "_MAX_OUTSIDERS", max_outsiders)
     random = Random(5)
     original, drifting = words(random, 300), [words(random, 200)]
     for _ in range(25):
@@ -78,6 +80,22 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert rows_of(near_duplicate_classes(documents(spark, texts))) == expected
 
 
+def test_two_large_families_that_resemble_each_other_are_not_compared_in_pairs(spark, monkeypatch):
+    random, verified, n_pairs = Random(11), near_dedup._verified, []
+
+    def counting(pairs, *rest):
+        n_pairs.append(pairs.select("a.node", "b.node").distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    body = prose(random, 170)
+    originals = [f"{body} {prose(random, 30)}" for _ in range(2)]
+    texts = [f"{originals[doc % 2]} copy{doc}" for doc in range(600)]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(found.drop("kept")) == [(doc, doc % 2) for doc in range(600)]
+    assert sum(n_pairs) < 3 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     long = " ".join(map(str, range(100_000)))
     listed = [(3, "a"), (3, "a"), (5, "A"), (None, "a"), (7, None), (8, ""), (9, f"x {long}")]
