@@ -1,6 +1,6 @@
 """Finding the places in a corpus whose fingerprint also occurs somewhere else."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from devpulse.llm import arrays, buckets, tasks
 
 # The fingerprint of a record that is already known to be repeated.
 _SETTLED = 0
+_MEMORY_SLOTS = 1 << 20
 
 
 class Sightings(NamedTuple):
@@ -35,17 +36,19 @@ def repeated_spans(
     `sight` lists the sightings in a slice of rows with a `text`; `n_sightings` is a rough total.
     Spans shorter than `min_span` are left out, and so are documents without spans.
 
-    What repeats inside a slice is settled there and sends on a single witness, so the most frequent
-    fingerprint costs one record for each slice. The route picks a bucket of bounded size, in which
-    a false match has a chance near 1e-13 however large the corpus is. A `sieve` sends half of each
-    fingerprint, and lets one unique sighting in some thousands through.
+    What repeats inside a slice is settled there, sends on a single witness, and is remembered, so
+    the most frequent fingerprint costs about one record for each task. The route picks a bucket of
+    bounded size, in which a false match has a chance near 1e-13 however large the corpus is. A
+    `sieve` sends half of each fingerprint, and lets one unique sighting in some thousands through.
     """
     n_buckets = buckets.bucket_count(rows.sparkSession, n_sightings)
     place = [("doc_id", "<i8"), ("start", "<u4"), ("size", "<u4")]
     found, sent = np.dtype(place), np.dtype([("fingerprint", "<u4" if sieve else "<u8"), *place])
 
-    def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return buckets.pack(*_witnesses(sight(batch), sent), n_buckets)
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled = np.zeros(_MEMORY_SLOTS, np.uint64)
+        for batch in tasks.in_slices(batches, "text"):
+            yield buckets.pack(*_witnesses(sight(batch), settled, sent), n_buckets)
 
     def match(items: np.ndarray) -> pa.RecordBatch:
         copies, _ = arrays.tally(items["fingerprint"].astype(np.uint64))
@@ -63,15 +66,25 @@ def repeated_spans(
         spans = tasks.span_column(offsets, starts[long], stops[long])
         return pa.record_batch({"doc_id": doc_id[long][offsets[:-1]], "spans": spans})
 
-    by_fingerprint = tasks.map_slices(rows, send, buckets.BLOCKS)
+    tasks.ship_library(rows.sparkSession)
+    by_fingerprint = rows.mapInArrow(send, buckets.BLOCKS)
     by_document = buckets.map_buckets(by_fingerprint, sent, match, buckets.BLOCKS)
     return buckets.map_buckets(by_document, found, gather, f"doc_id long, spans {tasks.SPANS}")
 
 
-def _witnesses(seen: Sightings, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """One record for each fingerprint and one for each settled span, with their routes."""
-    copies, is_witness = arrays.tally(seen.fingerprint)
-    one = Sightings(*(field[is_witness] for field in seen))
+def _witnesses(
+    seen: Sightings, memory: np.ndarray, layout: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each new fingerprint and one for each settled span, with their routes.
+
+    `memory` holds fingerprints that this task has already found repeated, and gains more here.
+    """
+    copies, is_first = arrays.tally(seen.fingerprint)
+    slots, marks = (seen.route & _MEMORY_SLOTS - 1).view(np.int64), seen.fingerprint | 1
+    is_known = memory[slots] == marks
+    again = np.flatnonzero(is_known | (copies > 1))
+    memory[slots[again]] = marks[again]
+    one = Sightings(*(field[is_first & ~is_known] for field in seen))
     witnesses = buckets.records(
         layout,
         len(one.start),
@@ -80,7 +93,6 @@ def _witnesses(seen: Sightings, layout: np.dtype) -> tuple[np.ndarray, np.ndarra
         start=one.start,
         size=one.stop - one.start,
     )
-    again = np.flatnonzero(copies > 1)
     doc_id, start, stop = arrays.union_by_owner(
         seen.doc_id[again], seen.start[again], seen.stop[again]
     )
