@@ -2,9 +2,11 @@
 
 A window on one line holds a fixed share of all vectors, so counting over a whole label would take
 quadratic time. A large label is therefore cut into cells by the signs of some projections, in as
-many independent tables as the recall asks for, and `collisions` searches each cell. A cell that
-stays large because its vectors are alike is cut into tiles. Tasks return link counts and local
-groups, not pairs.
+many independent tables as the recall asks for, and `collisions` searches each cell. Tasks return
+link counts and local groups, not pairs.
+
+A cell that stays large because its vectors are alike is cut into tiles. Equal vectors enter only
+once, and the core of a label's largest crowd, whose members are all linked, never meets itself.
 """
 
 import math
@@ -19,13 +21,15 @@ from devpulse.llm import arrays, tasks
 from devpulse.llm.collisions import CollisionSearch
 from devpulse.operators.graphs import connected_components
 from devpulse.operators.joins import join_hot_keys
-from devpulse.operators.ranking import least_row
+from devpulse.operators.ranking import least_row, top_rows
 
 _CELL = ["space", "depth", "table", "cell"]
 _PLACED = (
     "node long, copies long, vector array<double>, space long, depth int, table long, cell long"
 )
 _LINKED = "node long, n_links long, root long"
+# A cell with this many times its share of vectors holds a crowd, whose centre so many of them show.
+_CROWDED, _CENTRE_SAMPLE = 4, 256
 
 
 def embedding_duplicates(
@@ -64,8 +68,10 @@ def embedding_duplicates(
         )
     ).rows
 
-    tiles = _tiles(_cells(nodes, search, cell_rows), cell_rows).groupBy(*_CELL, "low", "high")
-    linked = tasks.store(tiles.applyInArrow(lambda tile: _search_tile(search, tile), _LINKED)).rows
+    cells = _with_cores(_cells(nodes, search, cell_rows), threshold, cell_rows)
+    tiles = _tiles(cells, cell_rows).groupBy(*_CELL, "low", "high")
+    searched = tiles.applyInArrow(lambda tile: _search_tile(search, tile), _LINKED)
+    linked = tasks.store(searched.union(_links_in_cores(cells))).rows
     components = connected_components(linked.select("node", "root").toDF("a", "b"))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     outcomes = (
@@ -127,13 +133,58 @@ def _cell_codes(vectors: np.ndarray, depth: int, n_tables: int) -> np.ndarray:
     return codes
 
 
+def _with_cores(cells: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+    """Add `in_core`: within half the threshold's angle of the centre of the space's largest crowd.
+
+    Any two such vectors are linked, wherever the centre is, so it only affects the cost.
+    """
+    sizes = cells.where(F.col("table") == 0).groupBy(_CELL).count()
+    crowds = sizes.where(F.col("count") > _CROWDED * cell_rows)
+    largest = tasks.store(top_rows(crowds, ["space"], [F.desc("count"), F.asc("cell")], 1, "rank"))
+    if not largest.count:
+        return cells.withColumn("in_core", F.lit(False))
+
+    def centre(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample["vector"].combine_chunks())
+        total = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).sum(axis=0)
+        return pa.table({"space": sample["space"][:1], "centre": [total]})
+
+    def product(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+    crowd = join_hot_keys(cells, largest.rows, _CELL, "left_semi")
+    samples = top_rows(crowd, ["space"], [F.xxhash64("node")], _CENTRE_SAMPLE, "rank")
+    centres = samples.groupBy("space").applyInArrow(centre, "space long, centre array<double>")
+    squares = product("vector", "vector") * product("centre", "centre")
+    bound = (math.sqrt((1 + threshold) / 2) + 1e-9) * F.sqrt(squares)
+    in_core = squares.between(1e-200, 1e200) & (product("vector", "centre") >= bound)
+    centred = join_hot_keys(cells, centres, "space", "left")
+    return tasks.store(centred.withColumn("in_core", in_core.eqNullSafe(True)).drop("centre")).rows
+
+
+def _links_in_cores(cells: DataFrame) -> DataFrame:
+    members = cells.where(F.col("in_core") & (F.col("table") == 0))
+    cores = members.groupBy("space").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    others = F.col("size") - F.col("copies")
+    return join_hot_keys(members, cores, "space").select("node", others, "root")
+
+
 def _tiles(cells: DataFrame, cell_rows: int) -> DataFrame:
-    """Deal a cell's nodes into blocks, each of which meets every block in a tile (low, high)."""
-    counts = cells.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("n_blocks"))
+    """Deal a cell's nodes into blocks, and let the blocks meet in tiles (low, high).
+
+    The core's blocks have negative numbers, and meet only the others.
+    """
+    in_core, spread = F.col("in_core"), F.xxhash64("node")
+    counts = cells.groupBy(_CELL).agg(
+        F.ceil(F.count_if(in_core) / cell_rows).alias("n_inner"),
+        F.ceil(F.count_if(~in_core) / cell_rows).alias("n_outer"),
+    )
+    block = F.when(in_core, -1 - F.pmod(spread, "n_inner")).otherwise(F.pmod(spread, "n_outer"))
+    first_met = F.when(in_core, 0).otherwise(-F.col("n_inner"))
     return (
-        join_hot_keys(cells, counts, _CELL)
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        join_hot_keys(cells, counts.where(F.col("n_outer") > 0), _CELL)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(first_met, F.col("n_outer") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 

@@ -124,14 +124,15 @@ def test_pairs_just_at_the_threshold_are_found_as_often_as_promised():
     assert 0.985 <= found / 3000 <= 1
 
 
-@pytest.mark.parametrize("cell_rows", [4096, 50])
-def test_links_and_groups_are_those_of_comparing_all_pairs(spark, cell_rows):
+@pytest.mark.parametrize("cell_rows, n_tight", [(4096, 0), (50, 0), (50, 400)])
+def test_links_and_groups_are_those_of_comparing_all_pairs(spark, cell_rows, n_tight):
     random = np.random.default_rng(2)
     # A third of the vectors form one cluster, and many cosines lie close to the threshold.
-    centres = random.standard_normal((60, 32))[np.maximum(random.integers(-30, 60, 600), 0)]
-    vectors = centres + random.normal(0, 0.25, centres.shape)
+    centres = random.standard_normal((60, 32))
+    vectors = random.normal(centres[np.maximum(random.integers(-30, 60, 600), 0)], 0.25)
     vectors[500:] = vectors[random.integers(0, 5, 100)]
-    labels = random.integers(0, 2, len(vectors))
+    labels = np.pad(random.integers(0, 2, len(vectors)), (0, n_tight))
+    vectors = np.concatenate([vectors, random.normal(centres[0], 0.1, (n_tight, 32))])
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (directions @ directions.T >= 0.93) & (labels[:, None] == labels)
     least = least_connected(len(vectors), np.argwhere(np.triu(linked, 1)).tolist())
