@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import known
+from devpulse.functions.columns import known, or_zero
 from devpulse.operators.languages import by_language
 from devpulse.operators.tallies import tally_events
 
@@ -30,13 +30,17 @@ def rollup_activity(events: DataFrame, languages: DataFrame) -> DataFrame:
     scoped = by_language(tallies, languages).unionByName(tallies, allowMissingColumns=True)
     measures = {"active_repos": "repo_id", "active_actors": "actor_id", "n_events": "id"}
     scope = ["year", "language_name"]
-    settled = scoped.groupBy(*scope, "months").agg(F.sum("n_settled").alias("n_events"))
+    # One more grouping set, by month, adds up the events whose ids are undisputed.
+    keys = [*measures.values(), "month"]
+    settled = F.when(F.grouping("month") == 0, F.sum("n_settled")).alias("n_settled")
+    counts = {name: F.count(column) for name, column in measures.items()}
+    counts["n_events"] += or_zero(F.sum("n_settled"))
     patterns = (
-        scoped.groupingSets([[*scope, c] for c in measures.values()], *scope, *measures.values())
-        .agg(F.bit_or("months").alias("months"))
+        scoped.withColumn("month", F.col("months"))
+        .groupingSets([[*scope, key] for key in keys], *scope, *keys)
+        .agg(F.bit_or("months").alias("months"), settled)
         .groupBy(*scope, "months")
-        .agg(*(F.count(column).alias(name) for name, column in measures.items()))
-        .unionByName(settled, allowMissingColumns=True)
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
     start = F.make_date("year", "first_month", F.lit(1)).alias("period_start")
     return (
