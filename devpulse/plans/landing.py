@@ -1,9 +1,9 @@
 """The daily landing: from hour files, through daily packs, into the source table.
 
-Any number of days land in the same few Spark jobs, and landing a day again changes nothing.
+Up to a month of days land in the same few Spark jobs, and landing a day again adds nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import chain, product
@@ -28,6 +28,9 @@ from devpulse.sources.schemas import BAD_LINE_SCHEMA, DAY, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import cached
 
+# The executors cache the checked lines of this many days at a time.
+DAYS_PER_STEP = 31
+
 
 @dataclass(frozen=True)
 class LandingPaths:
@@ -64,11 +67,19 @@ def land_days(
     landing before it writes anything.
     """
     types = checked_types(event_types)
-    with cached(kept_and_invalid(lines_of_days(spark, paths.hour_files, days), types)) as lines:
-        if strict:
-            require_valid(lines)
-        quarantine_lines(lines, days, paths)
-        return pack_and_load(lines, days, types, paths, loaded_at)
+    files = _hour_files_of(spark, paths.hour_files, days)
+
+    def checked(step: Sequence[date]) -> DataFrame:
+        return kept_and_invalid(read_hour_files(spark, [f for d in step for f in files[d]]), types)
+
+    def land(step: Sequence[date]) -> LoadReport:
+        with cached(checked(step)) as lines:
+            quarantine_lines(lines, step, paths)
+            return pack_and_load(lines, step, types, paths, loaded_at)
+
+    if strict:
+        require_valid(checked(list(files)))
+    return _in_steps(days, land)
 
 
 def land_days_unfiltered(
@@ -91,14 +102,19 @@ def load_daily_files(
     loaded_at: datetime | None = None,
 ) -> LoadReport:
     """Load unfiltered daily files and quarantine their bad lines. Fails if a file is absent."""
-    lines = PackStore.by_day(spark, paths.packs).read((day,) for day in days)
-    named = lines.withColumn("file_name", daily_file_name("file_date"))
-    with cached(without_valid_text(check_lines(named, with_payload=True))) as checked:
-        quarantine_lines(checked, days, paths)
-        table = source_table(spark, paths.table)
-        # Nearly all events belong to their file's day, so only the late ones need a shuffle.
-        on_time = F.col("event_date") == F.col("file_date")
-        return load_events(valid_lines(checked), days, table, "replace", loaded_at, on_time)
+    store, table = PackStore.by_day(spark, paths.packs), source_table(spark, paths.table)
+    store.require((day,) for day in days)
+    # Nearly all events belong to their file's day, so only the late ones need a shuffle.
+    on_time = F.col("event_date") == F.col("file_date")
+
+    def load(step: Sequence[date]) -> LoadReport:
+        lines = store.read((day,) for day in step)
+        named = lines.withColumn("file_name", daily_file_name("file_date"))
+        with cached(without_valid_text(check_lines(named, with_payload=True))) as checked:
+            quarantine_lines(checked, step, paths)
+            return load_events(valid_lines(checked), step, table, "replace", loaded_at, on_time)
+
+    return _in_steps(days, load)
 
 
 def kept_and_invalid(lines: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -130,8 +146,25 @@ def pack_and_load(
 
 def lines_of_days(spark: SparkSession, archive: str, days: Sequence[date]) -> DataFrame:
     """Some days' lines. A day without any file is refused: landing it would wipe its rows."""
-    files = find_hour_files(spark, archive, days)
+    files = _hour_files_of(spark, archive, days)
+    return read_hour_files(spark, list(chain.from_iterable(files.values())))
+
+
+def _hour_files_of(spark: SparkSession, folder: str, days: Sequence[date]) -> dict[date, list[str]]:
+    files = find_hour_files(spark, folder, days)
     absent = [str(day) for day, found in files.items() if not found]
     if absent:
-        raise MissingInputError(f"No hour files in {archive} for {', '.join(absent)}")
-    return read_hour_files(spark, list(chain.from_iterable(files.values())))
+        raise MissingInputError(f"No hour files in {folder} for {', '.join(absent)}")
+    return files
+
+
+def _in_steps(days: Sequence[date], load: Callable[[Sequence[date]], LoadReport]) -> LoadReport:
+    days = sorted(set(days))
+    steps = [days[at : at + DAYS_PER_STEP] for at in range(0, len(days), DAYS_PER_STEP)]
+    reports = [load(step) for step in steps or [[]]]
+    return LoadReport(
+        reports[0].mode,
+        sum(report.rows_loaded for report in reports),
+        reports[-1].table_rows,
+        min((report.first_day for report in reports if report.first_day), default=None),
+    )

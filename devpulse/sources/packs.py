@@ -57,7 +57,12 @@ class PackStore:
     def read(self, packs: Iterable[Partition]) -> DataFrame:
         """The lines of the given packs, with the packs' keys. Fails at once if one is absent."""
         packs = set(packs)
+        self.require(packs)
+        return self.table.read(packs)
+
+    def require(self, packs: Iterable[Partition]) -> None:
+        """Fail unless all of the given packs are stored."""
+        packs = set(packs)
         absent = sorted(map(self.table.folder, packs.difference(self.table.partitions(packs))))
         if absent:
             raise MissingInputError(f"Pack not found: {', '.join(absent)}")
-        return self.table.read(packs)

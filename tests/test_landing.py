@@ -98,6 +98,14 @@ def test_totals_stay_exact_after_a_killed_load_and_need_no_older_file(spark, pat
     assert land_days(spark, [WEDNESDAY], CREATES, paths) == LoadReport("replace", 1, 4)
 
 
+def test_a_long_range_lands_in_steps_under_one_report(spark, paths, monkeypatch):
+    monkeypatch.setattr("devpulse.plans.landing.DAYS_PER_STEP", 2)
+    for day in SUNDAY, MONDAY, TUESDAY:
+        write_hour_file(paths.hour_files, f"{day}-0", [line(day)])
+    report = land_days(spark, [TUESDAY, SUNDAY, MONDAY, SUNDAY], CREATES, paths)
+    assert (report, report.first_day) == (LoadReport("create", 3, 3), SUNDAY)
+
+
 def test_a_refused_landing_writes_nothing(spark, paths, tmp_path):
     write_hour_file(paths.hour_files, "2020-06-07-4", [line(1), "oops"])
     with pytest.raises(InvalidLineError, match="2020-06-07-4.json.gz"):
