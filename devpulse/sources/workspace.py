@@ -19,7 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="devpulse-"))
+    file_system, scratch = hadoop_path(spark, f"file:{tempfile.mkdtemp(prefix='devpulse-')}")
+    file_system.deleteOnExit(scratch)
+    context.setCheckpointDir(scratch.toString())
     return context.getCheckpointDir()
 
 
