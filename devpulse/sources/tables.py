@@ -229,12 +229,13 @@ class Table:
         metrics = [F.count("*").alias("count")]
         if self.partition_by and reach == "dynamic":
             metrics.append(F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
+        seen = Observation()
+        rows = rows.observe(seen, *metrics)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        seen = Observation()
         settings = PARALLEL_WRITE_SETTINGS if self.partition_by else {}
         with using_settings(rows.sparkSession, settings):
-            writer = self._writer(rows.observe(seen, *metrics), mode)
+            writer = self._writer(rows, mode)
             writer.partitionBy(*self.partition_by).save(self.path, partitionOverwriteMode=reach)
         if not self.is_built():
             note = {"description": self.description, "schema": self.schema.simpleString()}

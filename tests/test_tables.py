@@ -1,8 +1,10 @@
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ def test_replacing_empties_covered_partitions_and_spares_the_others(spark, table
     assert data_files(table.folder((MONDAY,))) == spared
 
 
+def test_each_file_is_written_in_sorted_order(spark, table):
+    shuffled = numbers(spark, *((n * 7 % 100, (MONDAY, TUESDAY)[n % 2]) for n in range(100)))
+    replace(table, sort_by=("n",)).overwrite(shuffled.repartition(4))
+    files = [pq.ParquetFile(name).read()["n"].to_pylist() for name in data_files(table.path)]
+    assert sorted(files) == [list(range(0, 100, 2)), list(range(1, 100, 2))]
+
+
 def test_merge_combines_old_and_new_rows_of_the_touched_partitions(spark, table):
     table.overwrite(numbers(spark, (1, MONDAY), (2, MONDAY), (7, TUESDAY)))
     table.merge(numbers(spark, (5, TUESDAY)), lambda r: r.groupBy("day").agg(F.max("n").alias("n")))
