@@ -91,9 +91,16 @@ def _load_all(spark: SparkSession, options: Options) -> None:
 
 
 def _land_checked(spark: SparkSession, options: Options) -> None:
-    """Land the intact hour files of some days and those fetched again; list the damaged ones."""
+    """Land the intact hour files of some days, and list the damaged ones."""
     job = CheckedLanding(spark, options.archive, options.root)
-    print(job.land_fetched_again() + job.land_days(_days(options)), "rows landed")
+    print(job.land_days(_days(options)), "rows landed")
+    _report_undone(job.to_fetch_again(), "files must be fetched again")
+
+
+def _land_fetched_again(spark: SparkSession, options: Options) -> None:
+    """Land those of the files that land-checked set aside which are now intact."""
+    job = CheckedLanding(spark, options.archive, options.root)
+    print(job.land_fetched_again(), "rows landed")
     _report_undone(job.to_fetch_again(), "files must be fetched again")
 
 
@@ -276,6 +283,8 @@ def _parser() -> ArgumentParser:
     add("--objects", required=True, help="listing of packs: a path or a catalog name")
     add("--as-of", type=date.fromisoformat, required=True, help="the day on which ages are judged")
     command("land-checked", _land_checked, _day_options, _archive_options)
+    add = command("land-fetched-again", _land_fetched_again, _archive_options)
+    add("--root", required=True, help="the --root of land-checked")
     add = command("land-wide", _land_wide, _day_options, _archive_options)
     add("--schema", required=True, help="file with the events' schema in Spark's JSON form")
 

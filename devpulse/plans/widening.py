@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devpulse.errors import MissingInputError, SchemaError
@@ -13,7 +12,7 @@ from devpulse.operators.lines import check_lines, file_days, invalid_lines, vali
 from devpulse.plans.landing import quarantine_table
 from devpulse.session import using_settings
 from devpulse.sources import storage
-from devpulse.sources.schemas import DAY, EVENT_SCHEMA, NESTED_FIELDS, record
+from devpulse.sources.schemas import DAY, EVENT_SCHEMA, record
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import cached
 

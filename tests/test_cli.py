@@ -8,7 +8,19 @@ from devpulse.cli import main
 from devpulse.operators.lines import file_days
 from devpulse.plans.retention import LandingArea
 from devpulse.plans.routing import pack_days
-from tests.builders import archive, data_files, event, line, snapshot, source, utc, write_hour_file
+from devpulse.plans.widening import write_schema_file
+from devpulse.sources.schemas import EVENT_SCHEMA, TEXT, record
+from tests.builders import (
+    archive,
+    data_files,
+    event,
+    line,
+    snapshot,
+    source,
+    utc,
+    write_dataset,
+    write_hour_file,
+)
 from tests.comparing import rows_of
 
 
@@ -69,12 +81,26 @@ def test_the_due_folders_of_an_existing_landing_area_are_named(spark, run, tmp_p
 
 
 def test_a_damaged_download_fails_the_checked_landing_until_it_is_replaced(run, tmp_path, capsys):
-    command = "land-checked 2020-06-07 --archive @/archive --root @/lake"
+    folders = "--archive @/archive --root @/lake"
     write_hour_file(tmp_path / "archive", "2020-06-07-3", []).write_bytes(b"")
-    assert run(command) == 1
+    assert run(f"land-checked 2020-06-07 {folders}") == 1
     assert capsys.readouterr().out == "3 rows landed\n2020-06-07-3.json.gz empty\n"
     write_hour_file(tmp_path / "archive", "2020-06-07-3", [line(3)])
-    assert run(command) == run("build-payloads --events @/lake/all_events --models @/typed") == 0
+    assert run(f"land-fetched-again {folders}") == 0
+    assert capsys.readouterr().out == "1 rows landed\n"
+    assert run("build-payloads --events @/lake/all_events --models @/typed") == 0
+
+
+def test_a_wide_landing_a_catch_up_and_a_load_of_daily_files(spark, run, tmp_path, capsys):
+    day = "2020-06-07 --archive @/archive"
+    write_schema_file(spark, str(tmp_path / "schema.json"), record(EVENT_SCHEMA, via=TEXT))
+    assert run(f"land-wide {day} --root @/wide --schema @/schema.json") == 0
+    write_dataset(tmp_path / "data")
+    listings = "--downloads @/data/hour_files.parquet --objects @/data/bucket_objects.parquet"
+    assert run(f"catch-up {day} --root @/lake {listings} --as-of 2020-06-14") == 1
+    assert capsys.readouterr().out == "3 rows landed\n2020-06-07 download\n"
+    assert run("load-all 2020-06-07 --root @/all") == 1
+    assert run(f"land-all {day} --root @/all") == run("load-all 2020-06-07 --root @/all") == 0
 
 
 def test_days_that_cannot_be_loaded_give_a_failing_status(run, capsys):
@@ -85,6 +111,7 @@ def test_days_that_cannot_be_loaded_give_a_failing_status(run, capsys):
 
 def test_streams_can_feed_on_what_the_landing_stream_writes(spark, run, tmp_path):
     assert run("stream-landing --inbox @/archive --root @/landed") == 0
+    assert run("compact-stream @/landed") == 0
     onward = "--inbox @/landed/source_events --root @/live"
     assert run(f"stream unique-events {onward}") == 0
     assert run(f"stream-language-fact {onward} --languages @/languages") == 0
