@@ -40,11 +40,6 @@ class TokenAutomaton:
         self._size = [len(spellings.get(token, ())) for token in range(n_tokens)]
         self._trie, self._shorter = _spelling_trie(n_tokens, spellings)
 
-    @property
-    def n_states(self) -> int:
-        """The number of states that some arc leads to, and the start."""
-        return len(self._rows)
-
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether the tokens are the encoding of what they spell."""
         states = [_START, *(self._target[token] for token in tokens)]
