@@ -6,9 +6,10 @@ No machine could hold one suffix array of a large corpus, so Spark brings equal
    it, which leaves the passages in which anything can repeat at all.
 2. Each long string in them has an anchor, the least hash of its short strings. Neighbours with the
    same anchor form a piece, and equal pieces are collapsed. Equal strings have equal anchors.
-3. Pieces are grouped by anchor, and each group is indexed by `burrows_wheeler`.
+3. Pieces are sorted by anchor, and `burrows_wheeler` indexes a few whole anchors at a time.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -49,7 +50,7 @@ def remove_repeated_bytes(
     """
     if not 1 <= min_length <= _MAX_LENGTH:
         raise ValueError(f"The length must be from 1 to {_MAX_LENGTH}, got {min_length}")
-    if max_anchor_bytes + 2 * _INDEX_BYTES > burrows_wheeler.MAX_SYMBOLS:
+    if max_anchor_bytes + _INDEX_BYTES > burrows_wheeler.MAX_SYMBOLS:
         raise ValueError(f"{max_anchor_bytes} bytes of one anchor do not fit in an index")
     texts = identified_texts(docs)
     passages = tasks.store(_open_passages(texts, min_length))
@@ -140,7 +141,6 @@ def _repeated_starts(pieces: DataFrame, min_length: int, max_anchor_bytes: int)
     kinds = tasks.store(pieces.groupBy("anchor", "digest", "size").count()).rows
     loads = kinds.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("load"))
     hot = tasks.store(loads.where(F.col("load") > max_anchor_bytes).select("anchor"))
-    n_groups = (kinds.agg(F.sum("size")).first()[0] or 0) // _INDEX_BYTES + 1
 
     copied = join_hot_keys(
         pieces.drop("text"), kinds.where(F.col("count") > 1).select("digest"), "digest", "left_semi"
@@ -161,22 +161,25 @@ def _repeated_starts(pieces: DataFrame, min_length: int, max_anchor_bytes: int)
         )
         found = found.unionByName(spans.select("doc_id", F.inline("spans")))
         distinct = join_hot_keys(distinct, hot.rows, "anchor", "left_anti")
-    groups = distinct.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(n_groups)))
-    indexed = groups.groupBy("group").applyInArrow(
-        lambda group: _search_group(min_length, group), _STARTS
-    )
-    return found.unionByName(indexed)
-
-
-def _search_group(min_length: int, group: pa.Table) -> pa.Table:
-    """Index a group's pieces, in several indexes of whole anchors if they are many."""
-    pieces = group.sort_by("anchor").combine_chunks().to_batches()[0]
-    anchors = arrays.run_offsets(pieces["anchor"].to_numpy())
-    loads = np.diff(arrays.offsets_of(Texts.of(pieces["text"]).sizes + 1)[anchors])
-    return pa.Table.from_batches(
-        _search(min_length, pieces[anchors[part.start] : anchors[part.stop]])
-        for part in arrays.slices(loads, 2 * _INDEX_BYTES)
+    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    indexed = by_anchor.mapInArrow(
+        lambda batches: (_search(min_length, load) for load in _index_loads(batches)), _STARTS
     )
+    return found.unionByName(tasks.store(indexed).rows)
+
+
+def _index_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut pieces that are sorted by anchor into runs of whole anchors, each for one index."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in tasks.in_slices(batches, "text"):
+        pieces = pa.concat_batches([*unfinished, batch])
+        anchors = arrays.run_offsets(pieces["anchor"].to_numpy())
+        loads = np.diff(arrays.offsets_of(Texts.of(pieces["text"]).sizes + 1)[anchors])
+        parts = arrays.slices(loads, _INDEX_BYTES)
+        runs = [pieces[anchors[part.start] : anchors[part.stop]] for part in parts]
+        yield from runs[:-1]
+        unfinished = runs[-1:]
+    yield from unfinished
 
 
 def _search(min_length: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
