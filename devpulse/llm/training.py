@@ -61,13 +61,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, width: int, bounds: Training
         symbols = chunks.symbols[rows].view(np.int16).ravel()
         return tasks.list_column(arrays.offsets_of(taken * width), symbols)
 
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ranked = top_rows(labels.dropna(), ["label"], order, bounds.docs_per_label, "rank")
-    chosen = ranked.orderBy("rank", "label").limit(bounds.docs_in_all)
     chunked = tasks.text_function(docs.sparkSession, spread_chunks, "array<smallint>")
     fetched = (
         identified_texts(docs)
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(_choose(labels.dropna(), bounds)), "doc_id")
         .groupBy("label", "doc_id")
         .agg(F.min(chunked("text")).alias("symbols"))
         .toArrow()
@@ -104,3 +101,21 @@ def descend(
 def normal(random: np.random.Generator, scale: float, *shape: int) -> np.ndarray:
     """Random starting weights."""
     return random.normal(0, scale, shape).astype(np.float32)
+
+
+def _choose(labels: DataFrame, bounds: TrainingBounds) -> DataFrame:
+    """The documents of least hash in each label, at most `docs_in_all` of them.
+
+    A hash and its label's size tell a document's rank closely enough to let most go where they are,
+    so that no label is brought together in one task.
+    """
+    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label")
+    likely_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    order = [likely_rank, F.col("doc_id")]
+    front = (
+        labels.join(F.broadcast(sizes.limit(bounds.docs_in_all)), "label")
+        .where(likely_rank < 2 * bounds.docs_per_label + 30)
+        .orderBy(*order, "label")
+        .limit(bounds.docs_in_all)
+    )
+    return top_rows(front, ["label"], order, bounds.docs_per_label, "rank")
