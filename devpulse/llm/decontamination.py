@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import alignment, arrays, tasks
 from devpulse.llm.corpus import identified_texts
+from devpulse.llm.lookups import join_by_id
 from devpulse.llm.texts import Texts, Words
 from devpulse.operators.joins import join_hot_keys
 
@@ -66,15 +67,16 @@ def find_leaks(
         .groupBy("doc_id", "item")
         .agg(F.collect_set(block).alias("blocks"))
     )
-    suspects = (
+    suspects = tasks.store(
         join_hot_keys(passages, items, "item")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "words", "blocks")).alias("candidates"))
     )
     matches = tasks.store(
-        tasks.map_slices(texts.join(suspects, "doc_id"), partial(_align, min_score), _MATCHES)
+        tasks.map_slices(join_by_id(texts, suspects.rows), partial(_align, min_score), _MATCHES)
     )
     hits.discard()
+    suspects.discard()
     return matches.rows
 
 
@@ -89,12 +91,12 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
         "item_ids": F.coalesce("item_ids", F.array().cast("array<long>")),
         "leak_score": F.coalesce("leak_score", F.lit(0.0)),
     }
-    return docs.drop(*filled).join(leaks, "doc_id", "left").withColumns(filled)
+    return join_by_id(docs.drop(*filled), tasks.store(leaks).rows, "left").withColumns(filled)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, of the documents in which `find_leaks` finds nothing."""
-    return docs.join(find_leaks(docs, benchmark, min_score).select("doc_id"), "doc_id", "left_anti")
+    return join_by_id(docs, find_leaks(docs, benchmark, min_score), "left_anti")
 
 
 def _words(column: pa.Array) -> Words:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import arrays, tasks
 from devpulse.llm.corpus import identified_texts
+from devpulse.llm.lookups import split_by_id
 from devpulse.llm.shingles import count_shingles, weigh_shingles
 from devpulse.llm.weighted_sampling import band_keys, draw_samples
 from devpulse.operators.graphs import connected_components
@@ -82,7 +83,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The document of least id in each class, unchanged, and once if its row repeats."""
     copies = near_duplicate_classes(docs, threshold).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    repeated = docs.select("doc_id").groupBy("doc_id").count().where(F.col("count") > 1)
+    affected, others = split_by_id(docs, tasks.store(copies.union(repeated.select("doc_id"))).rows)
+    staying = affected.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return others.unionByName(staying)
 
 
 def _sign(n_bands: int, band_size: int, batch: pa.RecordBatch) -> pa.RecordBatch:

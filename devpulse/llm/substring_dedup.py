@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import arrays, tasks
 from devpulse.llm.corpus import BYTES_PER_WORD, identified_texts
+from devpulse.llm.lookups import join_by_id
 from devpulse.llm.repeats import Sightings, repeated_spans
 from devpulse.llm.texts import Texts, Words
 from devpulse.sources.workspace import Stored
@@ -48,9 +49,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_length: int
     for starts in earlier:
         starts.discard()
 
-    marked = docs.drop("removed_spans").join(
-        repeated.rows.withColumnRenamed("spans", "removed_spans"), "doc_id", "left"
-    )
+    spans = repeated.rows.withColumnRenamed("spans", "removed_spans")
+    marked = join_by_id(docs.drop("removed_spans"), spans, "left")
     cut = tasks.text_function(docs.sparkSession, partial(_cut, window), _CUT)
     return tasks.with_fields(marked, cut("text", "removed_spans"))
 
@@ -92,7 +92,7 @@ def _levels(
         )
         previous, goes_on = survivors, longer and starts.count
         if goes_on:
-            marked = texts.drop("candidates").join(starts.rows, "doc_id")
+            marked = join_by_id(texts.drop("candidates"), starts.rows)
             extended = tasks.map_slices(marked, partial(_extend, length, longer), _SURVIVORS)
             survivors = tasks.store(extended)
             texts = survivors.rows

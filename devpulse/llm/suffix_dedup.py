@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm import arrays, burrows_wheeler, tasks
 from devpulse.llm.corpus import identified_texts
+from devpulse.llm.lookups import join_by_id
 from devpulse.llm.repeats import Sightings, repeated_spans
 from devpulse.llm.texts import Texts
 from devpulse.operators.joins import join_hot_keys
@@ -55,7 +56,7 @@ def remove_repeated_bytes(
     texts = identified_texts(docs)
     passages = tasks.store(_open_passages(texts, min_length))
     cut_up = tasks.map_slices(
-        texts.join(passages.rows, "doc_id"), partial(_pieces, min_length), _PIECES
+        join_by_id(texts, passages.rows), partial(_pieces, min_length), _PIECES
     )
     pieces = tasks.store(cut_up.withColumn("digest", F.unhex(F.sha2("text", 256))))
     passages.discard()
@@ -64,7 +65,7 @@ def remove_repeated_bytes(
     repeated = tasks.store(starts.groupBy("doc_id").agg(spans))
     pieces.discard()
 
-    marked = docs.drop("removed_spans").join(repeated.rows, "doc_id", "left")
+    marked = join_by_id(docs.drop("removed_spans"), repeated.rows, "left")
     cut = tasks.text_function(docs.sparkSession, partial(_cut, min_length), _CUT)
     return tasks.with_fields(marked, cut("text", "removed_spans"))
 
