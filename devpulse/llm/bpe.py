@@ -53,13 +53,13 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
 
 class AutomatonCodec(LibraryEncoder):
-    """Encodes and decodes by the automaton. The library only normalises and splits into words."""
+    """Encodes and decodes by the automaton. The library gets no merges, and only splits words."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__(definition)
         parsed = json.loads(definition)
         _require_plain_bpe(parsed)
         model = parsed["model"]
+        super().__init__(json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}}))
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.automaton = TokenAutomaton(model["vocab"], merges)
         self._word_end = model.get("end_of_word_suffix") or ""

@@ -31,7 +31,7 @@ _WORD_LEVEL_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_CACHE_SLOT_BITS = 22
+_CACHE_SLOT_BITS = 21
 _CACHE_IDS = 1 << 23
 
 
@@ -101,14 +101,14 @@ class LibraryEncoder:
 
 
 class _WordCache:
-    """The ids of words by their 64-bit hash, in about 100 MB. It starts afresh when it is full."""
+    """The ids of words by their 64-bit hash, in about 70 MB. It starts afresh when it is full."""
 
     def __init__(self) -> None:
         self._slots = np.zeros(
             1 << _CACHE_SLOT_BITS, [("key", np.uint64), ("start", np.int32), ("size", np.int32)]
         )
         self._used = 0
-        self.ids = np.empty(0, np.int32)
+        self.ids = np.empty(_CACHE_IDS + _CACHE_IDS // 4, np.int32)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's ids start, how many they are, and the words for which neither holds."""

@@ -66,7 +66,7 @@ def repeated_spans(
         spans = tasks.span_column(offsets, starts[long], stops[long])
         return pa.record_batch({"doc_id": doc_id[long][offsets[:-1]], "spans": spans})
 
-    tasks.ship_library(rows.sparkSession)
+    tasks.prepare(rows.sparkSession)
     by_fingerprint = rows.mapInArrow(send, buckets.BLOCKS)
     by_document = buckets.map_buckets(by_fingerprint, sent, match, buckets.BLOCKS)
     return buckets.map_buckets(by_document, found, gather, f"doc_id long, spans {tasks.SPANS}")

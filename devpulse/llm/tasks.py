@@ -23,12 +23,19 @@ SPANS = "array<struct<start: int, stop: int>>"
 
 # The bytes of text in one step of work. Its arrays take some twenty times as much.
 _SLICE_BYTES = 2 << 20
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once, so that they need not have it installed."""
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: keep their batches small, and send them this library.
+
+    A batch is held several times over, outside the executor's heap. Plans run after the call that
+    builds them, so the limit has to stay on the session. One that the user has set is kept.
+    """
+    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(_ARROW_BATCH_LIMIT, str(_SLICE_BYTES))
     if spark.sparkContext in _supplied:
         return
     archive = io.BytesIO()
@@ -61,6 +68,7 @@ def total_bytes(rows: DataFrame, column: str = "text") -> int:
 
 def in_slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds little of a text or list column."""
+    _release_memory()
     for batch in batches:
         for part in arrays.slices(_sizes(batch[sized_by]), _SLICE_BYTES):
             yield batch[part]
@@ -73,7 +81,7 @@ def map_slices(
     sized_by: str = "text",
 ) -> DataFrame:
     """Turn each slice of rows into any number of rows."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, in_slices(batches, sized_by)), schema)
 
 
@@ -83,10 +91,11 @@ def text_function(
     """A column function whose first argument is a text. Other columns of the row stay in Spark."""
 
     def by_slice(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         parts = arrays.slices(_sizes(columns[0]), _SLICE_BYTES)
         return pa.concat_arrays([work(*(column[part] for column in columns)) for part in parts])
 
-    ship_library(spark)
+    prepare(spark)
     return F.arrow_udf(by_slice, return_type)
 
 
@@ -147,6 +156,12 @@ def cover(
     )
 
 
+def _release_memory() -> None:
+    """Spark reuses its Python processes, whose allocators keep what earlier work has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * list_sizes(column)

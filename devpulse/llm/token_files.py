@@ -85,7 +85,7 @@ def write_token_store(
         -(-tasks.total_bytes(texts) // shard_text_bytes), spark.sparkContext.defaultParallelism
     )
     in_order = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    tasks.ship_library(spark)
+    tasks.prepare(spark)
     shards = tasks.store(in_order.mapInArrow(write, _SHARDS))
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.rows.withColumn("start", start).write.parquet(f"{path}/manifest")
@@ -106,7 +106,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 yield from shard.batches(entry["start"])
 
     manifest = spark.read.parquet(f"{path}/manifest").select("file", "start")
-    tasks.ship_library(spark)
+    tasks.prepare(spark)
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _DOCUMENTS)
 
 
