@@ -2,8 +2,14 @@
 
 A corpus has as many windows as words. As rows they would cost several times the corpus to shuffle,
 so a task puts all its records for one bucket in one binary value, and Spark groups those.
+
+The buckets grow in number with the corpus, until a slice of text has one record for each and
+packing gains nothing. Very many buckets are therefore laid out as a square, and reached in two
+shuffles. A slice sends to one relay in each row of the square, and a relay to the buckets of its
+row. A relay holds as much as a bucket, and a block has dozens of records even at 100 TB.
 """
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -15,7 +21,14 @@ from devpulse.llm import arrays
 
 BLOCKS = "bucket long, block binary"
 
+# Turns a relay's records into others. For each of these it also gives the index of an old record
+# whose bucket it must reach, or `ANYWHERE`.
+Combiner = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+ANYWHERE = -1
+
 _RECORDS_PER_BUCKET = 1 << 19
+# With this many buckets, for some 50 GB of text, a slice still has about twenty records for each.
+_MAX_DIRECT_BUCKETS = 1 << 14
 
 
 def bucket_count(spark: SparkSession, n_records: int) -> int:
@@ -32,12 +45,56 @@ def records(layout: np.dtype, count: int, **fields: np.ndarray | int) -> np.ndar
 
 
 def pack(items: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Rows of the schema `BLOCKS` that send each record to the bucket of its hash.
+    """Rows of the schema `BLOCKS`, by which `map_buckets` takes a record to its hash's bucket."""
+    bucket = hashes % np.uint64(n_buckets)
+    if n_buckets <= _MAX_DIRECT_BUCKETS:
+        return _blocks(items, bucket)
+    side = np.uint64(math.isqrt(n_buckets))
+    # The records choose the column, whatever their order, so a repeated task finds the same relays.
+    relay = bucket - bucket % side + arrays.mix(hashes).sum() % side
+    return _blocks(records(_addressed(items.dtype), len(items), bucket=bucket, item=items), relay)
+
+
+def map_buckets(
+    blocks: DataFrame,
+    n_buckets: int,
+    layout: np.dtype,
+    work: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+    combine: Combiner | None = None,
+) -> DataFrame:
+    """Turn all records of each bucket, which come in no set order, into rows.
 
-    A block holds the first byte of every record, then the second, and so on. That way the shuffle's
-    compression leaves next to nothing of ids, positions and small counts.
+    `n_buckets` is the number that the blocks were packed for. Where there are relays, they apply
+    `combine`, which must leave the rows of all buckets together as they would be without it.
     """
-    bucket = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+
+    def forwarded(group: pa.Table) -> pa.Table:
+        parcels = _unpacked(group, _addressed(layout))
+        items, bucket = parcels["item"].copy(), parcels["bucket"]
+        if combine:
+            items, origin = combine(items)
+            bucket = np.where(origin == ANYWHERE, group["bucket"][0].as_py(), bucket[origin])
+        return pa.Table.from_batches([_blocks(items, bucket)])
+
+    def worked(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([work(_unpacked(group, layout))])
+
+    if n_buckets > _MAX_DIRECT_BUCKETS:
+        blocks = blocks.groupBy("bucket").applyInArrow(forwarded, BLOCKS)
+    return blocks.groupBy("bucket").applyInArrow(worked, schema)
+
+
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "<u4"), ("item", layout)])
+
+
+def _blocks(items: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One block for each bucket: the first byte of every record, then the second, and so on.
+
+    That way the shuffle's compression leaves next to nothing of ids, positions and small counts.
+    """
+    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     table = items.take(order).view(np.uint8).reshape(-1, items.itemsize)
@@ -48,15 +105,7 @@ def pack(items: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatc
     )
 
 
-def map_buckets(
-    blocks: DataFrame, layout: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Turn all records of each bucket, which come in no set order, into rows."""
-
-    def unpacked(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(block.as_buffer(), np.uint8) for block in group["block"]]
-        planes = np.concatenate([part.reshape(layout.itemsize, -1) for part in parts], axis=1)
-        items = np.ascontiguousarray(planes.T).view(layout).ravel()
-        return pa.Table.from_batches([work(items)])
-
-    return blocks.groupBy("bucket").applyInArrow(unpacked, schema)
+def _unpacked(group: pa.Table, layout: np.dtype) -> np.ndarray:
+    parts = [np.frombuffer(block.as_buffer(), np.uint8) for block in group["block"]]
+    planes = np.concatenate([part.reshape(layout.itemsize, -1) for part in parts], axis=1)
+    return np.ascontiguousarray(planes.T).view(layout).ravel()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from devpulse.llm import arrays, buckets, tasks
 
+_REPEATED = f"doc_id long, spans {tasks.SPANS}"
 # The fingerprint of a record that is already known to be repeated.
 _SETTLED = 0
 _MEMORY_SLOTS = 1 << 20
@@ -68,8 +69,8 @@ def repeated_spans(
 
     tasks.prepare(rows.sparkSession)
     by_fingerprint = rows.mapInArrow(send, buckets.BLOCKS)
-    by_document = buckets.map_buckets(by_fingerprint, sent, match, buckets.BLOCKS)
-    return buckets.map_buckets(by_document, found, gather, f"doc_id long, spans {tasks.SPANS}")
+    by_document = buckets.map_buckets(by_fingerprint, n_buckets, sent, match, buckets.BLOCKS)
+    return buckets.map_buckets(by_document, n_buckets, found, gather, _REPEATED)
 
 
 def _witnesses(

@@ -18,7 +18,7 @@ _POSTING = np.dtype([("shingle", "<i8"), ("node", "<i8"), ("tf", "<i4"), ("df",
 _POSTINGS = "shingle long, node long, tf int, df long"
 # In place of a shingle: the record counts all of the text's shingles.
 _ALL = 0
-# A shingle in this many texts of one slice is counted there, and sent on as one record.
+# A shingle in this many texts of one slice or relay is counted there, and sent on as one record.
 _COMMON_FROM = 4
 
 
@@ -29,7 +29,7 @@ def count_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """
     n_buckets = buckets.bucket_count(texts.sparkSession, tasks.total_bytes(texts) // BYTES_PER_WORD)
     blocks = tasks.map_slices(texts, partial(_post, shingle_words, n_buckets), buckets.BLOCKS)
-    return buckets.map_buckets(blocks, _POSTING, _count, _POSTINGS)
+    return buckets.map_buckets(blocks, n_buckets, _POSTING, _count, _POSTINGS, _sum_common)
 
 
 def weigh_shingles(postings: DataFrame, n_texts: int) -> DataFrame:
@@ -73,18 +73,28 @@ def _post(shingle_words: int, n_buckets: int, batch: pa.RecordBatch) -> pa.Recor
     node = np.repeat(nodes, counts)
     tf, once = arrays.tally(shingle + np.repeat(arrays.mix(nodes), counts))
     postings = buckets.records(
-        _POSTING, once.sum(), shingle=shingle[once], node=node[once], tf=tf[once]
+        _POSTING, once.sum(), shingle=shingle[once], node=node[once], tf=tf[once], df=1
     )
-    df, once = arrays.tally(postings["shingle"].copy())
-    postings["df"] = df < _COMMON_FROM
-    once &= df >= _COMMON_FROM
-    sums = buckets.records(_POSTING, once.sum(), shingle=postings["shingle"][once], df=df[once])
+    summed, _ = _sum_common(postings)
     sizes = buckets.records(_POSTING, len(nodes), shingle=_ALL, node=nodes, tf=counts)
-    items = np.concatenate([postings, sums, sizes])
+    items = np.concatenate([summed, sizes])
     route = arrays.mix(np.where(items["df"] > 0, items["shingle"], items["node"]))
     return buckets.pack(items, route, n_buckets)
 
 
+def _sum_common(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the whole count of a common shingle to one record, which alone must reach its bucket."""
+    counting = np.flatnonzero(items["df"] > 0)
+    df, once = arrays.tally(items["shingle"][counting], items["df"][counting])
+    once &= df >= _COMMON_FROM
+    firsts = counting[once]
+    sums = buckets.records(_POSTING, len(firsts), shingle=items["shingle"][firsts], df=df[once])
+    items["df"][counting[df >= _COMMON_FROM]] = 0
+    of_texts = np.flatnonzero(items["tf"] > 0)
+    origins = np.where(items["df"][of_texts] > 0, of_texts, buckets.ANYWHERE)
+    return np.concatenate([items.take(of_texts), sums]), np.concatenate([origins, firsts])
+
+
 def _count(items: np.ndarray) -> pa.RecordBatch:
     totals, _ = arrays.tally(items["shingle"].copy(), items["df"].copy())
     df = np.where(items["df"] > 0, totals, 0)
