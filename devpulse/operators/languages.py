@@ -20,6 +20,13 @@ def listed_languages(languages: DataFrame) -> DataFrame:
     return languages.where(known(*pair)).select(pair).distinct()
 
 
+def relisted_names(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each repo_name whose set of languages differs between two snapshots' entries."""
+    both = listed_languages(old).unionByName(listed_languages(new))
+    in_one = both.groupBy("repo_name", "language_name").count().where(F.col("count") == 1)
+    return in_one.select("repo_name").distinct()
+
+
 def language_sizes(snapshot: DataFrame) -> DataFrame:
     """Each known repo_name and language_name of a snapshot, with its greatest `bytes`."""
     pair = ["repo_name", "language_name"]

@@ -206,9 +206,9 @@ def repair_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_language_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the language fact, restate it under the next snapshot, and return what moved."""
     events = read_events(spark, data_dir).where(known("created_at", "repo_id"))
-    fact = _new_namespace(spark).language_fact
-    incremental.update_language_fact(fact, events, read_languages(spark, data_dir))
-    return repairs.restate_languages(fact, events, read_next_languages(spark, data_dir))
+    fact, previous = _new_namespace(spark).language_fact, read_languages(spark, data_dir)
+    incremental.update_language_fact(fact, events, previous)
+    return repairs.restate_languages(fact, events, read_next_languages(spark, data_dir), previous)
 
 
 def _new_namespace(spark: SparkSession) -> Namespace:

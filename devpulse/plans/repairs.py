@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import known, or_zero
 from devpulse.operators.events import distinct_days, flatten_events, nest_events, on_days
 from devpulse.operators.facts import daily_activity, daily_language_activity
+from devpulse.operators.languages import relisted_names
 from devpulse.operators.uniqueness import one_row_per_id
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import materialize
@@ -44,15 +45,27 @@ def recompute_late_days(fact: Table, events: DataFrame, loaded_since: datetime)
     return days
 
 
-def restate_languages(fact: Table, events: DataFrame, languages: DataFrame) -> DataFrame:
+def restate_languages(
+    fact: Table, events: DataFrame, languages: DataFrame, previous: DataFrame | None = None
+) -> DataFrame:
     """Make the language fact agree with a new snapshot, rewriting only the days that change.
 
     Returns each number that moved: report_date, language_name, old_repos, new_repos, difference.
+
+    If the whole fact agrees with the events under one `previous` snapshot, name it: only the days
+    with an event under a name whose languages changed are then read and computed again.
     """
+    due = None
+    if previous is not None:
+        sightings = events.select("event_date", "repo_name").distinct()
+        affected = sightings.join(relisted_names(previous, languages), "repo_name", "left_semi")
+        affected_days = distinct_days(affected, "event_date")
+        events = on_days(events, "event_date", affected_days)
+        due = [(day,) for day in affected_days]
     restated = materialize(daily_language_activity(events, languages))
     old, new = (
         rows.withColumnRenamed("active_repos_number", name)
-        for rows, name in ((fact.read(), "old_repos"), (restated, "new_repos"))
+        for rows, name in ((fact.read(due), "old_repos"), (restated, "new_repos"))
     )
     moves = materialize(
         old.unionByName(new, allowMissingColumns=True)

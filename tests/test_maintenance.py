@@ -17,7 +17,7 @@ from devpulse.plans.upsert import upsert_events
 from devpulse.sources.tables import Table
 from tests.builders import data_files, event, flat, languages, source, utc
 from tests.comparing import rows_of, run_sql
-from tests.faults import killed_at
+from tests.faults import killed_at, spoil_files
 
 FIRST, SECOND, THIRD = (date(2020, 1, day) for day in (1, 2, 3))
 STORED = [event(1, "2020-01-01"), event(2, "2020-01-02", repo=2)]
@@ -87,6 +87,21 @@ def test_a_restated_fact_equals_a_full_build_and_spares_unchanged_days(spark, ta
     assert data_files(fact.folder((FIRST,))) == files
 
 
+@pytest.mark.parametrize("now_listed", [[], ["C", "Rust"], ["C", "C"]])
+def test_restating_from_a_known_snapshot_opens_only_the_days_of_changed_names(
+    spark, target, now_listed
+):
+    fact, events = target.language_fact, flat(spark, STORED)
+    old, new = (languages(spark, repo1=["Go"], repo2=listed) for listed in (["C"], now_listed))
+    fact.overwrite(daily_language_activity(events, old))
+    spoil_files(fact.folder((FIRST,)))
+    moves = repairs.restate_languages(fact, events, new, old)
+    assert {row.language_name for row in moves.collect()} == {"C"} ^ set(now_listed)
+    expected = [(SECOND, language, 1) for language in sorted(set(now_listed))]
+    assert rows_of(fact.read([(SECOND,)])) == expected
+    assert repairs.restate_languages(fact, events, new, old).isEmpty()
+
+
 def test_retention_removes_folders_from_the_age_limit_on_and_nothing_else(spark, tmp_path):
     area = LandingArea(spark, str(tmp_path))
     area.add(source(spark, [*STORED, event(3, None, loaded="2020-03-01")]))
