@@ -54,3 +54,15 @@ class UniquenessTest:
 def one_row_per_id(events: DataFrame, order: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
     """Keep each known id's least row by `order`, whatever order the rows come in."""
     return least_row(events.where(known("id")), ["id"], order)
+
+
+def reduce_repeats(events: DataFrame, repeated: DataFrame) -> DataFrame:
+    """`one_row_per_id`, given a stored table with the `id` of all events that repeat.
+
+    The events are read twice. In return, while Spark can broadcast that table, the other events
+    are neither sorted nor shuffled.
+    """
+    identified, ids = events.where(known("id")), repeated.select("id")
+    single = join_hot_keys(identified, ids, "id", "left_anti")
+    reduced = one_row_per_id(join_hot_keys(identified, ids, "id", "left_semi"))
+    return single.unionByName(reduced).select(events.columns)

@@ -13,7 +13,7 @@ from devpulse.functions.columns import known
 from devpulse.operators.events import flatten_events, within_days
 from devpulse.operators.joins import matching, not_yet_in
 from devpulse.operators.languages import unnest_languages
-from devpulse.operators.uniqueness import one_row_per_id, repeated_values
+from devpulse.operators.uniqueness import one_row_per_id, reduce_repeats, repeated_values
 from devpulse.plans import incremental
 from devpulse.plans.models import Namespace
 from devpulse.session import map_together
@@ -33,6 +33,9 @@ STEPS = (
 )
 NODES = tuple(node for step in STEPS for node in step)
 
+# So many ids take a few megabytes, which Spark will broadcast.
+_FEW_REPEATED_IDS = 500_000
+
 
 @dataclass(frozen=True)
 class NodeResult:
@@ -138,7 +141,7 @@ class _Attempt:
         storage.write_note(target.spark, f"{target.root}/_attempt.json", asdict(self))
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Nodes:
     """The work of each node, in a method of its name that returns its `n_rows`."""
 
@@ -148,6 +151,8 @@ class _Nodes:
     full_refresh: bool
     since: date | None
     untested_from: date | None
+    # Unknown if the source test was reused, as the source may have changed since.
+    n_repeated_ids: int | None = None
 
     @property
     def usable(self) -> DataFrame:
@@ -155,7 +160,9 @@ class _Nodes:
         return self.source.where(known("id", "created_at")).select(columns)
 
     def source_test(self) -> int:
-        return self.target.repeated_source_ids.overwrite(self._repeated_ids(self.source))
+        repeated = self._repeated_ids(self.source)
+        self.n_repeated_ids = self.target.repeated_source_ids.overwrite(repeated)
+        return self.n_repeated_ids
 
     def event_model(self) -> int:
         return incremental.replace_from_mark(
@@ -190,10 +197,16 @@ class _Nodes:
         self._quarantine_since(mark)
         recent = within_days(self.usable, mark)
         if mark is None:
-            return one_row_per_id(recent)
+            return self._all_events()
         earlier = self.usable.where(F.col("event_date") < mark)
         return not_yet_in(one_row_per_id(recent), earlier, "id")
 
+    def _all_events(self) -> DataFrame:
+        """If the source test has found few repeated ids, only their rows need to meet."""
+        if self.n_repeated_ids is None or self.n_repeated_ids > _FEW_REPEATED_IDS:
+            return one_row_per_id(self.usable)
+        return reduce_repeats(self.usable, self.target.repeated_source_ids.read())
+
     def _quarantine_since(self, mark: date | None) -> None:
         """The quarantine follows the event model's days, and always takes the rows without one."""
         table, unusable = self.target.quarantine, self.source.where(~known("id", "created_at"))

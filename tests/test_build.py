@@ -1,5 +1,5 @@
 import os
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -118,15 +118,25 @@ def test_a_build_killed_at_any_node_resumes_to_the_same_end(target, node):
 
 def test_facts_and_quarantine_open_no_file_of_a_day_before_the_mark(spark, target, tmp_path):
     landed = Table(spark, str(tmp_path / "landed"), target.event_model.schema, ("event_date",))
-    landed.overwrite(flat(spark, [*EARLY, *LATER, event(None, "2020-01-03"), event(8, None)]))
-    build(target, [*EARLY, event(None, "2020-01-01"), event(8, None)])
-    spoil_files(landed.folder((FIRST,)), target.event_model.folder((FIRST,)))
+    old_days = [FIRST - timedelta(days=age) for age in range(300)]
+    history = [*EARLY, *(event(day, str(day)) for day in old_days), event(8, None)]
+    landed.overwrite(flat(spark, [*history, *LATER, event(None, "2020-01-03")]))
+    build(target, [*history, event(None, "2020-01-01")])
+    for table in landed, target.event_model:
+        spoil_files(*(table.folder((day,)) for day in old_days))
     nodes = _Nodes(landed.read(), snapshot(spark), target, False, None, SECOND)
     nodes._quarantine_since(SECOND)
     assert (nodes.activity_fact(), nodes.language_fact()) == (1, 1)
     assert rows_of(target.quarantine.read().select("event_date")) == [(FIRST,), (THIRD,), (None,)]
 
 
+def test_a_resumed_build_does_not_trust_an_earlier_list_of_repeats(target):
+    build(target, EARLY, stop_after="source_test")
+    statuses = build(target, EARLY * 2, resume=True)
+    assert (statuses["source_test"], statuses["model_test"]) == ("reused", "ok")
+    assert rows_of(target.event_model.read().select("id")) == [("1",), ("2",)]
+
+
 def test_a_refresh_into_a_new_folder_repoints_the_catalog_but_drops_no_data(spark, tmp_path):
     old, new = (Namespace(spark, str(tmp_path / name), "repointed") for name in ("old", "new"))
     build(old, EARLY)

@@ -14,12 +14,14 @@ from devpulse.operators.facts import daily_activity, daily_language_activity
 from devpulse.operators.joins import join_hot_keys, matching
 from devpulse.operators.lines import check_lines, valid_lines
 from devpulse.operators.ranking import top_rows
+from devpulse.operators.uniqueness import one_row_per_id, reduce_repeats, repeated_values
 from devpulse.plans.models import Namespace
 from devpulse.session import using_settings
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.hour_files import read_hour_files
-from devpulse.sources.schemas import LONG, record
+from devpulse.sources.schemas import FLAT_EVENT_COLUMNS, LONG, record
 from devpulse.sources.tables import PARALLEL_WRITE_SETTINGS, Table
+from devpulse.sources.workspace import materialize
 from tests.builders import data_files, event, flat, frame, write_hour_file
 from tests.comparing import rows_of
 
@@ -63,6 +65,15 @@ def test_an_incremental_run_prunes_the_days_before_its_mark(spark, tmp_path, pla
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2020-01-02", plan)
 
 
+def test_events_whose_id_is_known_not_to_repeat_are_not_shuffled(spark, sample_dir, plan_of):
+    events = read_events(spark, sample_dir).select(*FLAT_EVENT_COLUMNS)
+    reduced = reduce_repeats(events, materialize(repeated_values(events)))
+    first_branch = "".join(re.findall(r"^ +:.*", plan_of(reduced), re.MULTILINE))
+    assert "BroadcastHashJoin LeftAnti" in first_branch
+    assert not re.search(r"\b(Exchange|Sort)", first_branch)
+    assert rows_of(reduced) == rows_of(one_row_per_id(events))
+
+
 def test_a_lookup_hands_the_range_of_its_ids_to_the_scan(spark, sample_dir, plan_of):
     batch = frame(spark, [("120",), ("125",)], "id string")
     plan = plan_of(matching(read_events(spark, sample_dir), batch, "id"))
