@@ -1,7 +1,7 @@
 """Landing, packing, loading and backfill. The broken lines and files are made up for the tests."""
 
 import gzip
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -98,6 +98,16 @@ def test_totals_stay_exact_after_a_killed_load_and_need_no_older_file(spark, pat
     assert land_days(spark, [WEDNESDAY], CREATES, paths) == LoadReport("replace", 1, 4)
 
 
+def test_a_load_after_hundreds_of_days_opens_none_of_their_files(spark, paths):
+    old_days = [SUNDAY - timedelta(days=age) for age in range(300)]
+    history = [line(day, f"{day}T00:00:00Z") for day in old_days]
+    write_hour_file(paths.hour_files, f"{SUNDAY}-0", history)
+    write_hour_file(paths.hour_files, f"{MONDAY}-0", [line(MONDAY, f"{MONDAY}T00:00:00Z")])
+    land_days(spark, [SUNDAY], CREATES, paths)
+    spoil_files(paths.table)
+    assert land_days(spark, [MONDAY], CREATES, paths) == LoadReport("replace", 1, 301)
+
+
 def test_a_long_range_lands_in_steps_under_one_report(spark, paths, monkeypatch):
     monkeypatch.setattr("devpulse.plans.landing.DAYS_PER_STEP", 2)
     for day in SUNDAY, MONDAY, TUESDAY:
