@@ -39,6 +39,7 @@ def open_session(
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
+
 # For each setting that is on loan: the session's own value, then that of each open block.
 _loans: dict[tuple[SparkSession, str], list[str | None]] = {}
 _loans_lock = Lock()
