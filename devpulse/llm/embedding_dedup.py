@@ -6,7 +6,7 @@ many independent tables as the recall asks for, and `collisions` searches each c
 link counts and local groups, not pairs.
 
 A cell that stays large because its vectors are alike is cut into tiles. Equal vectors enter only
-once, and the core of a label's largest crowd, whose members are all linked, never meets itself.
+once, and the core of a large crowd, whose members are all linked, never meets itself.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.llm import arrays, tasks
@@ -24,12 +24,16 @@ from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.ranking import least_row, top_rows
 
 _CELL = ["space", "depth", "table", "cell"]
+_CORE = ["space", "core"]
 _PLACED = (
     "node long, copies long, vector array<double>, space long, depth int, table long, cell long"
 )
 _LINKED = "node long, n_links long, root long"
+_CENTRES = "space long, centres array<array<double>>"
 # A cell with this many times its share of vectors holds a crowd, whose centre so many of them show.
 _CROWDED, _CENTRE_SAMPLE = 4, 256
+# So many of a space's crowds get a core. Smaller ones are searched tile by tile like all else.
+_MAX_CORES = 16
 
 
 def embedding_duplicates(
@@ -134,58 +138,75 @@ def _cell_codes(vectors: np.ndarray, depth: int, n_tables: int) -> np.ndarray:
 
 
 def _with_cores(cells: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
-    """Add `in_core`: within half the threshold's angle of the centre of the space's largest crowd.
+    """Add `core`: the first of the space's centres within half the threshold's angle, or 0.
 
-    Any two such vectors are linked, wherever the centre is, so it only affects the cost.
+    Any two vectors of a core are linked, wherever its centre is, so centres only affect the cost.
     """
     sizes = cells.where(F.col("table") == 0).groupBy(_CELL).count()
     crowds = sizes.where(F.col("count") > _CROWDED * cell_rows)
-    largest = tasks.store(top_rows(crowds, ["space"], [F.desc("count"), F.asc("cell")], 1, "rank"))
+    by_size = [F.desc("count"), F.asc("cell")]
+    largest = tasks.store(top_rows(crowds, ["space"], by_size, _MAX_CORES, "crowd"))
     if not largest.count:
-        return cells.withColumn("in_core", F.lit(False))
+        return cells.withColumn("core", F.lit(0))
 
-    def centre(sample: pa.Table) -> pa.Table:
-        vectors = _matrix(sample["vector"].combine_chunks())
-        total = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).sum(axis=0)
-        return pa.table({"space": sample["space"][:1], "centre": [total]})
-
-    def product(a: str, b: str) -> Column:
+    def product(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
-    crowd = join_hot_keys(cells, largest.rows, _CELL, "left_semi")
-    samples = top_rows(crowd, ["space"], [F.xxhash64("node")], _CENTRE_SAMPLE, "rank")
-    centres = samples.groupBy("space").applyInArrow(centre, "space long, centre array<double>")
-    squares = product("vector", "vector") * product("centre", "centre")
-    bound = (math.sqrt((1 + threshold) / 2) + 1e-9) * F.sqrt(squares)
-    in_core = squares.between(1e-200, 1e200) & (product("vector", "centre") >= bound)
-    centred = join_hot_keys(cells, centres, "space", "left")
-    return tasks.store(centred.withColumn("in_core", in_core.eqNullSafe(True)).drop("centre")).rows
+    vector, square = F.col("vector"), F.col("square")
+    bound = (math.sqrt((1 + threshold) / 2) + 1e-9) * F.sqrt(square)
+    is_near = F.transform("centres", lambda centre: product(vector, centre) >= bound)
+    core = F.when(square.between(1e-200, 1e200), F.array_position(is_near, True))
+    centres = _centres(join_hot_keys(cells, largest.rows, _CELL))
+    return tasks.store(
+        join_hot_keys(cells, centres, "space", "left")
+        .withColumn("square", product(vector, vector))
+        .select(*cells.columns, F.coalesce(core, F.lit(0)).alias("core"))
+    ).rows
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each space with the mean directions of its crowds, largest first, as unit vectors."""
+
+    def centres(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("crowd", "ascending"), ("rank", "ascending")])
+        vectors = _matrix(sample["vector"].combine_chunks())
+        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        sums = np.add.reduceat(directions, arrays.run_offsets(sample["crowd"].to_numpy())[:-1])
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        return pa.table({"space": sample["space"][:1], "centres": [list(sums / lengths.clip(1))]})
+
+    samples = top_rows(members, ["space", "crowd"], [F.xxhash64("node")], _CENTRE_SAMPLE, "rank")
+    return samples.groupBy("space").applyInArrow(centres, _CENTRES)
 
 
 def _links_in_cores(cells: DataFrame) -> DataFrame:
-    members = cells.where(F.col("in_core") & (F.col("table") == 0))
-    cores = members.groupBy("space").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    members = cells.where((F.col("core") > 0) & (F.col("table") == 0))
+    cores = members.groupBy(_CORE).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
     others = F.col("size") - F.col("copies")
-    return join_hot_keys(members, cores, "space").select("node", others, "root")
+    return join_hot_keys(members, cores, _CORE).select("node", others, "root")
 
 
 def _tiles(cells: DataFrame, cell_rows: int) -> DataFrame:
     """Deal a cell's nodes into blocks, and let the blocks meet in tiles (low, high).
 
-    The core's blocks have negative numbers, and meet only the others.
+    Each core has a range of blocks to itself, and these meet only the others.
     """
-    in_core, spread = F.col("in_core"), F.xxhash64("node")
-    counts = cells.groupBy(_CELL).agg(
-        F.ceil(F.count_if(in_core) / cell_rows).alias("n_inner"),
-        F.ceil(F.count_if(~in_core) / cell_rows).alias("n_outer"),
+    in_cell, n_own, first = Window.partitionBy(_CELL), F.col("n_own"), F.col("first")
+    ranges = (
+        cells.groupBy(*_CELL, "core")
+        .agg(F.ceil(F.count("*") / cell_rows).alias("n_own"))
+        .withColumn("first", F.sum(n_own).over(in_cell.orderBy("core")) - n_own)
+        .withColumn("n_skipped", F.when(F.col("core") > 0, n_own).otherwise(0))
+        .withColumn("n_met", F.sum(n_own).over(in_cell) - F.col("n_skipped"))
     )
-    block = F.when(in_core, -1 - F.pmod(spread, "n_inner")).otherwise(F.pmod(spread, "n_outer"))
-    first_met = F.when(in_core, 0).otherwise(-F.col("n_inner"))
+    met = F.col("met")
     return (
-        join_hot_keys(cells, counts.where(F.col("n_outer") > 0), _CELL)
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(first_met, F.col("n_outer") - 1)))
+        join_hot_keys(cells, ranges.where(F.col("n_met") > 0), [*_CELL, "core"])
+        .withColumn("block", first + F.pmod(F.xxhash64("node"), n_own))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+        .withColumn("other", F.when(met < first, met).otherwise(met + F.col("n_skipped")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*_CELL, "low", "high", "block", "node", "copies", "vector")
     )
 
 

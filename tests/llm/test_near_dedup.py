@@ -7,8 +7,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from devpulse.llm import near_dedup, queries
+from devpulse.llm import embedding_dedup, near_dedup, queries
 from devpulse.llm.collisions import CollisionSearch
 from devpulse.llm.embedding_dedup import embedding_duplicates
 from devpulse.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -142,6 +143,35 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, cell_rows, n_t
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("cosine_between", [0.0, 0.93])
+def test_several_crowds_of_one_label_are_linked_without_meeting_themselves(
+    spark, monkeypatch, cosine_between
+):
+    tiled, n_inner_tiles = embedding_dedup._tiles, []
+
+    def counting(*arguments):
+        tiles = tiled(*arguments)
+        by_crowd = tiles.groupBy("table", "cell", "low", "high", F.col("node") % 3)
+        blocks = by_crowd.agg(F.count_distinct("block").alias("n_blocks"))
+        n_inner_tiles.append(blocks.where("n_blocks > 1 OR low = high").count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    random = np.random.default_rng(3)
+    axes = np.linalg.qr(random.standard_normal((32, 4)))[0].T
+    centres = math.sqrt(cosine_between) * axes[0] + math.sqrt(1 - cosine_between) * axes[1:]
+    vectors = random.normal(np.tile(centres, (300, 1)), 0.0005)
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = directions @ directions.T >= 0.93
+    least = least_connected(len(vectors), np.argwhere(np.triu(linked, 1)).tolist())
+    table = embeddings(spark, ((n, vector, 1) for n, vector in enumerate(vectors.tolist())))
+    found = embedding_duplicates(table, recall=1 - 1e-9, cell_rows=50)
+    expected = [(n, linked[n].sum() - 1, low, n == low) for n, low in enumerate(least)]
+    assert rows_of(found) == expected
+    # Crowds that touch may share a centre, which costs time but no link.
+    assert cosine_between or n_inner_tiles == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alone = [*((n, vector, 1) for n, vector in enumerate(odd)), (20, [1.0, 1.0, 0.0], 1)]
