@@ -165,7 +165,7 @@ def _with_cores(cells: DataFrame, threshold: float, cell_rows: int) -> DataFrame
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Each space with the mean directions of its crowds, largest first, as unit vectors."""
+    """Each space with the mean directions of its crowds, largest first. None is longer than 1."""
 
     def centres(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("crowd", "ascending"), ("rank", "ascending")])
