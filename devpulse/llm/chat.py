@@ -19,32 +19,52 @@ TURN_START, TEXT_START, TURN_END = "<s>", "<|text|>", "</s>"
 # The template's own marks, and the instruction marks that many models have learned to obey.
 CONTROL_STRINGS = TURN_START, TEXT_START, TURN_END, "[INST]", "[/INST]"
 
+_PART = ["conv_id", "branch_rank", "leaf_id", "branch_score", "part", "n_parts"]
 _TURN = re.compile("(.*?)".join(map(re.escape, (TURN_START, TEXT_START, TURN_END))), re.DOTALL)
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 _READ_BACK = "turns array<struct<role: string, text: string>>, loss_text string"
 
 
-def format_chats(messages: DataFrame, per_tree: int = 1, loss_role: str = "assistant") -> DataFrame:
+def format_chats(
+    messages: DataFrame, per_tree: int = 1, loss_role: str = "assistant", part_turns: int = 1024
+) -> DataFrame:
     """Format each of the `best_branches` of reply trees as one conversation.
 
     Returns conv_id, branch_rank, leaf_id, branch_score, the `formatted` text, and `loss_spans`:
     where in it, in code points from 0, each text of `loss_role` stands. A null role or text is an
-    empty one. A branch has to fit in one row, but a tree need not.
+    empty one.
+
+    A conversation of over `part_turns` turns comes in `n_parts` rows, so that no task has to hold
+    it. Their texts in order of `part`, from 0, are the whole; each row's spans lie in its own text.
     """
-    branch = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
-    turns = best_branches(messages, per_tree).withColumn("text", _escaped("text"))
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn")
+    turns = best_branches(messages, per_tree).withColumns(
+        {
+            "text": _escaped("text"),
+            "part": F.floor(F.col("position") / part_turns),
+            "n_parts": F.ceil(F.col("n_turns") / part_turns),
+        }
+    )
     turn = F.concat(F.lit(TURN_START), _escaped("role"), F.lit(TEXT_START), "text", F.lit(TURN_END))
-    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("position")
+    so_far = Window.partitionBy("conv_id", "leaf_id", "part", "n_parts").orderBy("position")
     stop = (F.sum(F.length("turn")).over(so_far) - len(TURN_END)).cast("int")
     placed = turns.withColumn("turn", turn).withColumn("stop", stop)
     span = F.struct((F.col("stop") - F.length("text")).alias("start"), "stop")
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))
-    return placed.groupBy(branch).agg(
+    return placed.groupBy(_PART).agg(
         F.array_join(in_order["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),
     )
 
 
+def in_reading_order(chats: DataFrame) -> DataFrame:
+    """Put each conversation's parts one after another. Those of one part are not shuffled."""
+    is_whole = F.col("n_parts") == 1
+    divided = chats.where(~is_whole).repartition("conv_id", "leaf_id")
+    return chats.where(is_whole).union(divided.sortWithinPartitions("conv_id", "leaf_id", "part"))
+
+
 def parse_chats(chats: DataFrame) -> DataFrame:
     """Read `formatted` and `loss_spans` back: add the `turns`, and the `loss_text` under the mask.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm import bpe
-from devpulse.llm.chat import format_chats, parse_chats
+from devpulse.llm.chat import format_chats
+from devpulse.llm.chat_digests import digest_chats
 from devpulse.llm.corpus import is_held_out, read_table
 from devpulse.llm.decontamination import flag_leaks
 from devpulse.llm.embedding_dedup import embedding_duplicates
@@ -53,17 +54,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format (conv_id, turn, role, text) rows, and digest what can be read back from the output."""
-    chats = parse_chats(format_chats(as_messages(turns)))
-    end = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, end, turn.text, end))
-    return chats.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_chats(format_chats(as_messages(turns)))
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,26 @@ from devpulse.operators.ranking import least_row, top_rows
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id"]
+_SLOT = ["conv_id", "slot"]
+# A slot covers 4,096 turn numbers. Rows without one get a slot after all others.
+_SLOT_BITS, _LAST_SLOT = 12, 1 << 62
 
 
 def as_messages(turns: DataFrame) -> DataFrame:
     """Make each (conv_id, turn, role, text) row the reply to the one before it, without a score.
 
     Every row is a message, also a repeated one. Null turns come last, and ties go by role and text.
+    Rows are sorted within slots of the integer `turn`, so a long conversation takes many tasks.
     """
+    slot = F.coalesce(F.shiftright(F.col("turn").cast("long"), _SLOT_BITS), F.lit(_LAST_SLOT))
+    slotted = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", slot.alias("slot"), "turn", "role", "text"
+    )
+    n_so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy("slot"))
+    slots = slotted.groupBy(_SLOT).count().withColumn("n_before", n_so_far - F.col("count"))
     order = (F.col(name).asc_nulls_last() for name in ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.where(F.col("conv_id").isNotNull()).select(
+    number = F.col("n_before") + F.row_number().over(Window.partitionBy(_SLOT).orderBy(*order))
+    return slotted.join(slots, _SLOT).select(
         "conv_id",
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
@@ -37,8 +47,8 @@ def as_messages(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on the `per_tree` best root-to-leaf paths of each conversation.
 
-    Returns conv_id, branch_rank, leaf_id, branch_score, and each message's position from 0, role
-    and text. A branch's score is the mean of its messages' scores that are not null or NaN.
+    Returns conv_id, branch_rank, leaf_id, branch_score, n_turns, and each message's position from
+    0, role and text. A branch's score is the mean of its messages' scores that are not null or NaN.
     Unscored branches come last, and ties go to the longer branch, then to the lesser leaf.
 
     Rows that share both ids count once, as the least of them, and rows that lack either are
@@ -61,11 +71,13 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     order = [F.desc_nulls_last("branch_score"), F.desc("depth"), F.asc("leaf_id")]
     chosen = top_rows(branches, ["conv_id"], order, per_tree, "branch_rank")
-    return join_hot_keys(join_hot_keys(paths, chosen, _BRANCH), unique, _MESSAGE).select(
+    on_chosen = tasks.store(join_hot_keys(paths, chosen, _BRANCH)).rows
+    return join_hot_keys(on_chosen, unique, _MESSAGE).select(
         "conv_id",
         "branch_rank",
         "leaf_id",
         "branch_score",
+        (F.col("depth") + 1).alias("n_turns"),
         (F.col("depth") - F.col("height")).alias("position"),
         "role",
         "text",

@@ -1,13 +1,16 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
 import math
+from hashlib import sha256
 from itertools import product
 from random import Random
 
 import pytest
 
 from devpulse.llm.chat import CONTROL_STRINGS, format_chats, parse_chats
+from devpulse.llm.chat_digests import digest_chats
 from devpulse.llm.reply_trees import as_messages, root_to_leaf_paths
+from devpulse.session import using_settings
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.builders import with_clashing_columns
@@ -80,6 +83,40 @@ def test_null_tied_and_repeated_turns_have_one_order(spark):
     assert chat.loss_text == "" and format_chats(turns(spark, [])).isEmpty()
 
 
+def test_turns_are_numbered_without_a_gap_across_slots(spark):
+    numbers = [-(1 << 63), -4097, -1, *range(0, 20_000, 3), (1 << 63) - 1, None]
+    listed = [(conv_id, turn, "user", str(turn)) for conv_id in (1, 2) for turn in numbers]
+    Random(11).shuffle(listed)
+    found = turns(spark, listed).select("conv_id", "message_id", "parent_id", "text")
+    assert rows_of(found) == [
+        (conv_id, at + 1, at or None, str(turn))
+        for conv_id in (1, 2)
+        for at, turn in enumerate(numbers)
+    ]
+
+
+def test_a_long_conversation_comes_in_parts_that_read_back_as_one(spark):
+    said = [("assistant" if n % 2 else "user", f"é{n}</s>") for n in range(50)]
+    sizes = 1, 8, 9, 50
+    listed = [(size, turn, *said[turn]) for size in sizes for turn in range(size)]
+    chats = format_chats(turns(spark, listed), part_turns=8)
+    parts = rows_of(chats.where("conv_id = 50").select("part", "n_parts", "formatted"))
+    assert [(part, n_parts, text.count("<s>")) for part, n_parts, text in parts] == [
+        (part, 7, n_turns) for part, n_turns in enumerate([8] * 6 + [2])
+    ]
+
+    def digests(size: int) -> tuple:
+        lines = "".join(f"{role}\n{text}\n" for role, text in said[:size])
+        loss = "".join(text for _, text in said[1:size:2])
+        n_chars = sum(len(f"<s>{role}<|text|>{text}</s>") + 1 for role, text in said[:size])
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        return size, size, of_lines, len(loss), of_loss, n_chars
+
+    with using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "300"}):
+        assert rows_of(digest_chats(chats)) == list(map(digests, sizes))
+    assert digest_chats(chats.where("conv_id = 0")).isEmpty()
+
+
 def test_a_text_outside_the_template_is_refused(spark):
     columns = "formatted string, loss_spans array<struct<start: int, stop: int>>"
     assert parse_chats(frame(spark, [(None, None)], columns)).first().turns == []
