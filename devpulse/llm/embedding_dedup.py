@@ -22,12 +22,10 @@ from devpulse.llm.collisions import CollisionSearch
 from devpulse.operators.graphs import connected_components
 from devpulse.operators.joins import join_hot_keys
 from devpulse.operators.ranking import least_row, top_rows
+from devpulse.sources.workspace import Stored
 
 _CELL = ["space", "depth", "table", "cell"]
 _CORE = ["space", "core"]
-_PLACED = (
-    "node long, copies long, vector array<double>, space long, depth int, table long, cell long"
-)
 _LINKED = "node long, n_links long, root long"
 _CENTRES = "space long, centres array<array<double>>"
 # A cell with this many times its share of vectors holds a crowd, whose centre so many of them show.
@@ -58,24 +56,21 @@ def embedding_duplicates(
         raise ValueError("Need a threshold in (0, 1], a recall in (0, 1) and 1 to 255 projections")
     # The cells and the counts may each lose half of what the recall allows.
     search = CollisionSearch(threshold, (1 + recall) / 2, n_projections)
-    given = embeddings.where(F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"),
-        "label",
-        F.col("embedding").cast("array<double>").alias("vector"),
+    vectors = tasks.store(_digested(embeddings))
+    digests = tasks.store(vectors.rows.select("vec_id", "digest")).rows
+    distinct = tasks.store(
+        vectors.rows.where(F.col("digest").isNotNull())
+        .groupBy("digest", "label", "vector")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    digest = F.when(_is_comparable(), F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256)))
-    vectors = tasks.store(least_row(given, ["vec_id"], []).withColumn("digest", digest)).rows
-    comparable = vectors.where(F.col("digest").isNotNull())
-    nodes = tasks.store(
-        comparable.groupBy("digest", "label", "vector").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
-    ).rows
-
-    cells = _with_cores(_cells(nodes, search, cell_rows), threshold, cell_rows)
-    tiles = _tiles(cells, cell_rows).groupBy(*_CELL, "low", "high")
+    vectors.discard()
+    placed = tasks.store(_with_cells(distinct.rows, search, cell_rows))
+    distinct.discard()
+
+    nodes = _with_cores(placed, threshold, cell_rows)
+    tiles = _tiles(_by_table(nodes), cell_rows).groupBy(*_CELL, "low", "high")
     searched = tiles.applyInArrow(lambda tile: _search_tile(search, tile), _LINKED)
-    linked = tasks.store(searched.union(_links_in_cores(cells))).rows
+    linked = tasks.store(searched.union(_links_in_cores(nodes))).rows
     components = connected_components(linked.select("node", "root").toDF("a", "b"))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     outcomes = (
@@ -83,30 +78,51 @@ def embedding_duplicates(
         .join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(join_hot_keys(components, least, "component"), "node", "left")
     )
-    found = join_hot_keys(comparable.select("vec_id", "digest"), outcomes, "digest").select(
+    found = join_hot_keys(digests, outcomes, "digest").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("least", "node").alias("component_id"),
     )
-    alone = vectors.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
+    alone = digests.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
     return found.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def _digested(embeddings: DataFrame) -> DataFrame:
+    """One row for each id, with a `digest` that equal vectors share, or none if it cannot link.
+
+    Single precision is kept for storing and shuffling. All arithmetic is in double precision.
+    """
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    given = embeddings.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"),
+        "label",
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
+    )
+    digest = F.when(_is_comparable(), F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256)))
+    return least_row(given, ["vec_id"], []).withColumn("digest", digest)
+
+
 def _is_comparable() -> Column:
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
 
 
-def _cells(nodes: DataFrame, search: CollisionSearch, cell_rows: int) -> DataFrame:
-    """Each node once for every table of its space, the vectors of one label and length."""
+def _with_cells(nodes: DataFrame, search: CollisionSearch, cell_rows: int) -> DataFrame:
+    """Add each node's `space`, the vectors of one label and length, and its `cells` by table."""
     sized = nodes.withColumn("length", F.size("vector"))
     depth = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0)).cast("int")
     spaces = sized.groupBy("label", "length").agg(
         F.min("node").alias("space"), depth.alias("depth")
     )
     members = join_hot_keys(sized, spaces, ["label", "length"])
-    members = members.select("node", "copies", "vector", "space", "depth")
-    return tasks.store(tasks.map_slices(members, partial(_place, search), _PLACED, "vector")).rows
+    members = members.select("digest", "node", "copies", "vector", "space", "depth")
+    schema = f"{members.schema.toDDL()}, cells array<long>"
+    return tasks.map_slices(members, partial(_place, search), schema, sized_by="vector")
+
+
+def _by_table(nodes: DataFrame) -> DataFrame:
+    """Each node once for every table of its space. This is only ever shuffled, never stored."""
+    return nodes.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
 
 
 def _place(search: CollisionSearch, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -116,9 +132,8 @@ def _place(search: CollisionSearch, batch: pa.RecordBatch) -> pa.RecordBatch:
         members = batch[start:stop]
         depth = members["depth"][0].as_py()
         cells = _cell_codes(_matrix(members["vector"]), depth, _table_count(search, depth))
-        table, row = np.indices(cells.shape).reshape(2, -1)
-        rows = members.take(row).append_column("table", pa.array(table))
-        placed.append(rows.append_column("cell", pa.array(cells.ravel())))
+        by_node = tasks.list_column(len(cells) * np.arange(len(members) + 1), cells.T.ravel())
+        placed.append(members.append_column("cells", by_node))
     return pa.concat_batches(placed)
 
 
@@ -137,31 +152,33 @@ def _cell_codes(vectors: np.ndarray, depth: int, n_tables: int) -> np.ndarray:
     return codes
 
 
-def _with_cores(cells: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+def _with_cores(placed: Stored, threshold: float, cell_rows: int) -> DataFrame:
     """Add `core`: the first of the space's centres within half the threshold's angle, or 0.
 
     Any two vectors of a core are linked, wherever its centre is, so centres only affect the cost.
     """
-    sizes = cells.where(F.col("table") == 0).groupBy(_CELL).count()
-    crowds = sizes.where(F.col("count") > _CROWDED * cell_rows)
+    cells = placed.rows.withColumn("cell", F.col("cells")[0])
+    crowds = cells.groupBy("space", "cell").count().where(F.col("count") > _CROWDED * cell_rows)
     by_size = [F.desc("count"), F.asc("cell")]
     largest = tasks.store(top_rows(crowds, ["space"], by_size, _MAX_CORES, "crowd"))
     if not largest.count:
-        return cells.withColumn("core", F.lit(0))
+        return placed.rows.withColumn("core", F.lit(0))
 
     def product(a: Column, b: Column) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
-    vector, square = F.col("vector"), F.col("square")
+    vector, square = F.col("vector").cast("array<double>"), F.col("square")
     bound = (math.sqrt((1 + threshold) / 2) + 1e-9) * F.sqrt(square)
     is_near = F.transform("centres", lambda centre: product(vector, centre) >= bound)
     core = F.when(square.between(1e-200, 1e200), F.array_position(is_near, True))
-    centres = _centres(join_hot_keys(cells, largest.rows, _CELL))
-    return tasks.store(
-        join_hot_keys(cells, centres, "space", "left")
+    centres = _centres(join_hot_keys(cells, largest.rows, ["space", "cell"]))
+    cored = tasks.store(
+        join_hot_keys(placed.rows, centres, "space", "left")
         .withColumn("square", product(vector, vector))
-        .select(*cells.columns, F.coalesce(core, F.lit(0)).alias("core"))
-    ).rows
+        .select(*placed.rows.columns, F.coalesce(core, F.lit(0)).alias("core"))
+    )
+    placed.discard()
+    return cored.rows
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -179,8 +196,8 @@ def _centres(members: DataFrame) -> DataFrame:
     return samples.groupBy("space").applyInArrow(centres, _CENTRES)
 
 
-def _links_in_cores(cells: DataFrame) -> DataFrame:
-    members = cells.where((F.col("core") > 0) & (F.col("table") == 0))
+def _links_in_cores(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.col("core") > 0)
     cores = members.groupBy(_CORE).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
     others = F.col("size") - F.col("copies")
     return join_hot_keys(members, cores, _CORE).select("node", others, "root")
@@ -240,5 +257,5 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Vectors of one length, each scaled by a power of two so that no square overflows."""
-    vectors = column.flatten().to_numpy().reshape(len(column), -1)
+    vectors = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

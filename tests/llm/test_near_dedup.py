@@ -172,6 +172,18 @@ def test_several_crowds_of_one_label_are_linked_without_meeting_themselves(
     assert cosine_between or n_inner_tiles == [0]
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    bases = np.linalg.qr(np.random.default_rng(4).standard_normal((200, 16, 2)))[0]
+    # Rounding leaves each pair on one side of the threshold, by less than single precision shows.
+    pairs = np.stack([bases[:, :, 0], bases @ [0.93, math.sqrt(1 - 0.93**2)]], axis=1)
+    pairs = pairs.astype(np.float32).astype(np.float64)
+    linked = pairs.prod(axis=1).sum(axis=1) / np.linalg.norm(pairs, axis=2).prod(axis=1) >= 0.93
+    listed = [(n, vector, n // 2) for n, vector in enumerate(pairs.reshape(400, 16).tolist())]
+    table = frame(spark, listed, "vec_id long, embedding array<float>, label int")
+    found = embedding_duplicates(table, recall=1 - 1e-9).select("vec_id", "n_links")
+    assert 50 < linked.sum() < 150 and rows_of(found) == list(enumerate(linked.repeat(2)))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alone = [*((n, vector, 1) for n, vector in enumerate(odd)), (20, [1.0, 1.0, 0.0], 1)]
