@@ -38,7 +38,8 @@ def exact_classes(texts: list[str | None]) -> list[int]:
     def similarity(a: int, b: int) -> float:
         shared = counts[a].keys() & counts[b].keys()
         overlap = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in shared)
-        return overlap / (totals[a] + totals[b] - overlap)
+        plain = (counts[a] & counts[b]).total() / (counts[a] | counts[b]).total() if shared else 0
+        return max(overlap / (totals[a] + totals[b] - overlap), plain)
 
     links = [pair for pair in combinations(range(len(texts)), 2) if similarity(*pair) >= 0.8]
     return least_connected(len(texts), links)
@@ -97,6 +98,34 @@ def test_two_large_families_that_resemble_each_other_are_not_compared_in_pairs(s
     assert sum(n_pairs) < 3 * len(texts)
 
 
+@pytest.mark.parametrize("n_variants", [1, 300])
+def test_near_copies_are_found_however_many_there_are(spark, n_variants):
+    random = Random(12)
+    original = words(random, 150)
+    # Three edits leave a similarity of 0.81 or more. Each comes twice, and so is sampled.
+    variants = [" ".join(edited(random, original, 3)) for _ in range(n_variants)]
+    family = [" ".join(original), *variants, *map(str.upper, variants)]
+    strangers = [" ".join(original[:75] + words(random, 75)) for _ in range(20)]
+    found = near_duplicate_classes(documents(spark, family + strangers))
+    expected = [(doc, 0 if doc < len(family) else doc) for doc in range(len(family + strangers))]
+    assert rows_of(found.drop("kept")) == expected
+
+
+def test_members_just_below_the_threshold_do_not_meet_their_whole_family(spark, monkeypatch):
+    random, paired, n_pairs = Random(13), near_dedup._pairs_across_components, []
+
+    def counting(members):
+        n_pairs.append(paired(members).select("a.node", "b.node").distinct().count())
+        return paired(members)
+
+    monkeypatch.setattr(near_dedup, "_pairs_across_components", counting)
+    original = words(random, 204)
+    texts = [" ".join(original[:-n] + words(random, n)) for n in (10, 30) * 200]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(found.drop("kept")) == [(doc, doc if doc % 2 else 0) for doc in range(400)]
+    assert sum(n_pairs) < len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     long = " ".join(map(str, range(100_000)))
     listed = [(3, "a"), (3, "a"), (5, "A"), (None, "a"), (7, None), (8, ""), (9, f"x {long}")]
