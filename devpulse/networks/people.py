@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import known, or_zero
 from devpulse.operators import graphs
 from devpulse.operators.bots import contributions
-from devpulse.operators.joins import join_hot_keys
+from devpulse.operators.joins import join_shuffled
 from devpulse.operators.propagation import propagate_labels
 from devpulse.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ def monthly_ties(events: DataFrame) -> DataFrame:
         .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(event_date))"))).alias("weight"))
     )
     shared = ties.groupBy("month_start", "item").count().where(F.col("count") > 1)
-    return materialize(join_hot_keys(ties, shared, ["month_start", "item"], "left_semi"))
+    return materialize(join_shuffled(ties, shared, ["month_start", "item"], "left_semi"))
 
 
 def community_members(events: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def community_members(events: DataFrame) -> DataFrame:
     """
     ties = monthly_ties(events)
     of_members, of_items = propagate_labels(ties, within=("month_start",))
-    located = join_hot_keys(ties, of_members, ["month_start", "member"])
-    located = join_hot_keys(
+    located = join_shuffled(ties, of_members, ["month_start", "member"])
+    located = join_shuffled(
         located, of_items.withColumnRenamed("label", "home"), ["month_start", "item"]
     )
     inside = F.when(F.col("label") == F.col("home"), F.col("weight"))
@@ -67,7 +67,7 @@ def community_members(events: DataFrame) -> DataFrame:
         )
     )
     names = members.groupBy("month_start", "label").agg(F.min("actor_id").alias("community_id"))
-    return join_hot_keys(members, names, ["month_start", "label"]).drop("label")
+    return join_shuffled(members, names, ["month_start", "label"]).drop("label")
 
 
 def community_history(members: DataFrame, split: date, min_share: float = 0.3) -> DataFrame:
@@ -94,7 +94,7 @@ def community_history(members: DataFrame, split: date, min_share: float = 0.3) -
     earlier = ["earlier_month", "earlier_id"]
     n_from = links.groupBy(key).agg(F.count("*").alias("n_from"))
     n_to = links.groupBy(earlier).agg(F.count("*").alias("n_to"))
-    links = join_hot_keys(join_hot_keys(links, n_from, key), n_to, earlier)
+    links = join_shuffled(join_shuffled(links, n_from, key), n_to, earlier)
 
     merging, splitting = F.max("n_from") > 1, F.max("n_to") > 1
     origins = links.groupBy(key).agg(
@@ -108,8 +108,8 @@ def community_history(members: DataFrame, split: date, min_share: float = 0.3) -
     period = F.when(month < split_month, "before").when(month > split_month, "after")
     first, last = (members.agg(end("month_start")).scalar() for end in (F.min, F.max))
     return (
-        communities.join(origins, key, "left")
-        .join(fates.toDF(*key, "went"), key, "left")
+        communities.join(origins.hint("merge"), key, "left")
+        .join(fates.toDF(*key, "went").hint("merge"), key, "left")
         .select(
             *key,
             period.otherwise("during").alias("period"),
@@ -125,11 +125,11 @@ def community_history(members: DataFrame, split: date, min_share: float = 0.3) -
 def _links(members: DataFrame, communities: DataFrame, min_share: float) -> DataFrame:
     """Pairs of communities of consecutive months. Each person yields at most one pair a month."""
     key = ["month_start", "community_id"]
-    sized = join_hot_keys(members, communities, key).select(*key, "n_actors", "actor_id")
+    sized = join_shuffled(members, communities, key).select(*key, "n_actors", "actor_id")
     earlier = sized.toDF("earlier_month", "earlier_id", "earlier_actors", "actor_id")
     carried = earlier.withColumn("month_start", F.add_months("earlier_month", 1))
     return (
-        sized.join(carried, ["month_start", "actor_id"])
+        sized.join(carried.hint("merge"), ["month_start", "actor_id"])
         .groupBy(*key, "earlier_month", "earlier_id")
         .agg(
             F.count("*").alias("shared"),

@@ -7,7 +7,7 @@ and never links members with each other, so that an item with many members costs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators.joins import join_hot_keys
+from devpulse.operators.joins import join_shuffled
 from devpulse.sources.workspace import Stored
 
 
@@ -23,13 +23,13 @@ def propagate_labels(ties: DataFrame, within: tuple[str, ...] = ()) -> tuple[Dat
     members = Stored(ties.select(member).distinct().withColumn("label", F.col("member")))
 
     def item_labels() -> DataFrame:
-        return _heaviest_label(_tallies(join_hot_keys(ties, members.rows, member), item), item)
+        return _heaviest_label(_tallies(join_shuffled(ties, members.rows, member), item), item)
 
     while members.count:
         before = members.rows.select(*member, F.col("label").alias("before"))
-        votes = _tallies(join_hot_keys(ties, item_labels(), item), member)
+        votes = _tallies(join_shuffled(ties, item_labels(), item), member)
         stays = F.col("label") == F.col("before")
-        chosen = _heaviest_label(join_hot_keys(votes, before, member), [*member, "before"], stays)
+        chosen = _heaviest_label(join_shuffled(votes, before, member), [*member, "before"], stays)
         previous, members = members, Stored(chosen, counting=~stays)
         previous.discard()
     return members.rows.drop("before"), item_labels()

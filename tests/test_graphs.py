@@ -13,6 +13,7 @@ from devpulse.networks.queries import developer_communities
 from devpulse.operators import graphs
 from devpulse.operators.propagation import propagate_labels
 from devpulse.operators.similarity import similar_sets
+from devpulse.sources.workspace import Stored
 from tests.builders import data_files, event, flat, frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -143,6 +144,23 @@ def test_communities_are_followed_as_they_form_merge_split_and_dissolve(spark):
     ]
 
 
+def test_ties_labels_and_communities_are_never_broadcast(spark, monkeypatch, capsys):
+    store = Stored.__init__
+
+    def explaining(stored, rows, counting=None):
+        # Only a plan that has run shows the joins that adaptive execution chose.
+        rows.collect()
+        rows.explain()
+        store(stored, rows, counting)
+
+    monkeypatch.setattr(Stored, "__init__", explaining)
+    events = [*teamwork(JANUARY, range(1, 5), range(5, 9)), *teamwork(FEBRUARY, range(1, 9))]
+    assert Stored(community_history(community_members(flat(spark, events)), MARCH)).count == 3
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    # The one anti join takes out the bots, once.
+    assert joins and all("LeftAnti" in join for join in joins if "Broadcast" in join)
+
+
 def test_communities_keep_most_of_their_work_inside(spark, any_dir):
     found = developer_communities(spark, any_dir).collect()
     assert len({(row.month_start, row.community_id) for row in found}) == len(found)
