@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from devpulse.definitions import definition
-from devpulse.llm import burrows_wheeler, queries
+from devpulse.llm import burrows_wheeler, queries, substring_dedup
 from devpulse.llm.substring_dedup import remove_repeated_windows, repeats_by_length
 from devpulse.llm.suffix_dedup import remove_repeated_bytes
 from devpulse.llm.texts import Texts
@@ -55,6 +55,40 @@ def test_words_go_exactly_where_their_window_repeats(spark, window, first_length
         assert as_words(row[4]) == tuple(word for word, gone in zip(listed, mask) if not gone)
 
 
+def test_all_levels_together_send_far_fewer_windows_than_there_are_words(spark, monkeypatch):
+    matched, n_sent = substring_dedup.repeated_spans, []
+
+    def counting(texts, sight, *rest, **options):
+        n_sent.extend(len(sight(batch).start) for batch in texts.toArrow().to_batches())
+        return matched(texts, sight, *rest, **options)
+
+    monkeypatch.setattr(substring_dedup, "repeated_spans", counting)
+    random = Random(6)
+    passage = prose(random, 35)
+    texts = [f"{prose(random, n)} {passage} {prose(random, 965 - n)}" for n in (0, 1, 7, 500, 965)]
+    cut = remove_repeated_windows(documents(spark, texts))
+    assert rows_of(cut.select("n_words", "n_removed")) == [(1000, 35)] * len(texts)
+    assert sum(n_sent) < 1000 * len(texts) / 3
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=60), min_size=1, max_size=6), st.integers(3, 9))
+def test_marked_windows_rule_out_no_longer_repeat(letters, length):
+    longer = 2 * length - 1
+    letters = [*letters, letters[0][3 : 3 + longer]]
+    batch = pa.record_batch({"doc_id": range(len(letters)), "text": list(map(" ".join, letters))})
+    seen = substring_dedup._marked_windows(length, batch)
+    copies = Counter(seen.fingerprint)
+    left = {
+        (doc_id, at)
+        for fingerprint, _, doc_id, start, stop in zip(*seen)
+        if copies[fingerprint] > 1
+        for at in range(start, stop)
+    }
+    for doc_id, starts in enumerate(repeated_starts(letters, longer)):
+        assert left >= {(doc_id, start + step) for start in starts for step in range(length)}
+
+
 def test_kept_words_keep_their_spacing_and_odd_rows_have_their_results(spark):
     given_rows = [
         (1, " one\n\ntwo a b  c\tthree \n"),
