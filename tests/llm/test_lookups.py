@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from devpulse.llm import lookups
+from devpulse.llm import lookups, tasks
 from tests.comparing import rows_of
 
 
@@ -27,3 +27,12 @@ def test_even_a_crowded_bitmap_changes_no_join(docs, results, how, monkeypatch):
     monkeypatch.setattr(lookups, "_MAX_PAGES", 2)
     expected = rows_of(docs.join(results, "doc_id", how))
     assert rows_of(lookups.join_by_id(docs, results, how)) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_results_that_are_small_only_on_disk_are_not_broadcast(spark, docs, how, capsys):
+    spans = "array_repeat(named_struct('start', 0, 'stop', 35), 2000) AS spans"
+    stored = tasks.store(spark.range(1000).selectExpr("id AS doc_id", spans))
+    lookups.join_by_id(docs, stored.rows, how).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

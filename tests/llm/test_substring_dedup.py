@@ -71,6 +71,30 @@ def test_all_levels_together_send_far_fewer_windows_than_there_are_words(spark,
     assert sum(n_sent) < 1000 * len(texts) / 3
 
 
+def test_only_the_last_level_sends_every_window_of_copies(spark, monkeypatch):
+    matched, n_sent = substring_dedup.repeated_spans, []
+
+    def counting(texts, sight, *rest, **options):
+        n_sent.append(sum(len(sight(batch).start) for batch in texts.toArrow().to_batches()))
+        return matched(texts, sight, *rest, **options)
+
+    monkeypatch.setattr(substring_dedup, "repeated_spans", counting)
+    cut = remove_repeated_windows(documents(spark, [prose(Random(7), 1000)] * 2))
+    assert rows_of(cut.select("n_words", "n_removed")) == [(1000, 1000)] * 2
+    first, second, last = n_sent
+    assert second < first < last / 3
+    assert last == 2 * (1000 - 34)
+
+
+@pytest.mark.parametrize("window, first_length", [(11, 3), (13, 4)])
+def test_chance_repeats_among_two_words_survive_every_level(spark, window, first_length):
+    random = Random(8)
+    texts = [" ".join(random.choices("ab", k=random.randrange(90))) for _ in range(30)]
+    cut = remove_repeated_windows(documents(spark, texts), window, first_length)
+    masks = covered([as_words(text) for text in texts], window)
+    assert rows_of(cut.select("doc_id", "removed_spans")) == list(enumerate(map(spans_of, masks)))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=60), min_size=1, max_size=6), st.integers(3, 9))
 def test_marked_windows_rule_out_no_longer_repeat(letters, length):
