Build the payload tables from one pass over the events

Symptom: build_payload_models read over nine times as many rows as its source holds.
Evidence: On 1,530,209 events it scanned and validated the source twice, once just for the quarantine, and each of eight tables scanned all 1,227,666 parsed rows.
Fix: Rejected rows now go through the same pass as the kept ones, and the parsed rows are stored in a folder for each table, so a table reads only its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 861 -> 864 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.74 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3336 -> 3106 s, shuffle 6.39 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 10.45 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 918 -> 707 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.74 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.errors import NotUniqueError
@@ -51,9 +51,20 @@ class UniquenessTest:
         )
 
 
-def one_row_per_id(events: DataFrame, order: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
-    """Keep each known id's least row by `order`, whatever order the rows come in."""
-    return least_row(events.where(known("id")), ["id"], order)
+def one_row_per_id(
+    events: DataFrame, order: Sequence[str] = VERSION_COLUMNS, usable: Column | None = None
+) -> DataFrame:
+    """Keep each known id's least row by `order`, whatever order the rows come in.
+
+    Given `usable`, only rows that meet it compete for their id. All other rows stay as well, marked
+    in a column `rejected`, so that one pass can feed a table and its quarantine. They are told
+    apart by position, so a task that runs again must get its rows in the same order, as from files.
+    """
+    if usable is None:
+        return least_row(events.where(known("id")), ["id"], order)
+    reject_no = F.when(known("id") & usable, None).otherwise(F.monotonically_increasing_id())
+    kept = least_row(events.withColumn("reject_no", reject_no), ["id", "reject_no"], order)
+    return kept.withColumn("rejected", known("reject_no")).drop("reject_no")
 
 
 def reduce_repeats(events: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from devpulse.sources.schemas import INSTANT, INT, LONG, PUSH_EVENT, TEXT, recor
 from devpulse.sources.tables import Table
 from devpulse.sources.workspace import Stored
 
+_QUARANTINE = "quarantined_events"
 _EVENT = record(id=TEXT, created_at=INSTANT, type=TEXT, repo_id=LONG, payload=TEXT)
 _COLUMNS = record(
     ref=TEXT,
@@ -74,7 +75,7 @@ class PayloadModels:
     @property
     def quarantine(self) -> Table:
         """The rows of these types without an id, a time or a well-formed payload."""
-        return Table(self.spark, f"{self.root}/quarantined_events", _EVENT)
+        return Table(self.spark, f"{self.root}/{_QUARANTINE}", _EVENT)
 
     def build(self, events: DataFrame) -> None:
         """Replace all tables from flat events, keeping the least usable row of each id.
@@ -83,18 +84,28 @@ class PayloadModels:
         """
         rows = of_types(events, *FIELDS_BY_TYPE).select(_EVENT.names)
         usable = known("id", "created_at") & is_object("payload")
-        self.quarantine.overwrite(rows.where(~usable))
-        kept = one_row_per_id(rows.where(usable), _EVENT.names[1:])
+        rejected = F.col("rejected")
+        routed = one_row_per_id(rows, _EVENT.names[1:], usable).withColumns(
+            {
+                "target": F.when(rejected, _QUARANTINE).otherwise(F.col("type")),
+                "to_parse": F.when(~rejected, F.col("payload")),
+                "payload": F.when(rejected, F.col("payload")),
+            }
+        )
         with using_settings(self.spark, ANY_JSON_AS_VARIANT):
-            parsed = Stored(with_typed_fields(kept, "payload", _PAYLOAD).drop("payload"))
+            typed = with_typed_fields(routed, "to_parse", _PAYLOAD).drop("to_parse")
+            parsed = Stored(typed, split_by="target")
+
+        def rows_for(target: str) -> DataFrame:
+            return parsed.rows.where(F.col("target") == target)
 
         def write(event_type: str) -> int:
             own = {name: _value(field) for name, field in FIELDS_BY_TYPE[event_type].items()}
-            typed = of_types(parsed.rows, event_type).withColumns(own)
-            return self.table(event_type).overwrite(typed)
+            return self.table(event_type).overwrite(rows_for(event_type).withColumns(own))
 
+        self.quarantine.overwrite(rows_for(_QUARANTINE))
         map_together(self.spark, write, list(FIELDS_BY_TYPE))
-        commits = of_types(parsed.rows, PUSH_EVENT).select(
+        commits = rows_for(PUSH_EVENT).select(
             F.col("id").alias("event_id"), F.posexplode("commits").alias("position", "commit")
         )
         self.commits.overwrite(commits.select("event_id", "position", "commit.*"))

@@ -8,8 +8,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from devpulse.session import using_settings
 from devpulse.sources.storage import hadoop_path
 
+# A task that fills several folders keeps a file open in each, rather than sorting its rows. Those
+# files share the buffers that Parquet gives a single one.
+_OPEN_FILES = 16
+_SHARED_BUFFERS = {
+    "parquet.block.size": 128 * 2**20 // _OPEN_FILES,
+    "parquet.page.size": 2**20 // _OPEN_FILES,
+    "parquet.dictionary.page.size": 2**20 // _OPEN_FILES,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session can do without it."""
@@ -63,15 +73,27 @@ class Stored:
     The copy outlives any executor, ends the lineage, and tells the planner the result's true size.
     `rows` reads it back. `count` is the number of rows that meet `counting`, or of all rows, and
     comes from the write itself. The files last until `discard` or the end of the application.
+
+    `split_by` names a column with a few values. Each gets a folder, and a filter on that column
+    reads no other folders than its own.
     """
 
-    def __init__(self, rows: DataFrame, counting: Column | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, counting: Column | None = None, split_by: str | None = None
+    ) -> None:
         spark = rows.sparkSession
         self._folder = Workspace(spark, "intermediate")
         self._folder.remove_at_exit()
         seen = Observation()
         tally = F.count_if(F.lit(True) if counting is None else counting).alias("count")
-        rows.observe(seen, tally).write.parquet(self._folder / "rows")
+        writer = rows.observe(seen, tally).write
+        if split_by is None:
+            writer.parquet(self._folder / "rows")
+        else:
+            settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+            with using_settings(spark, settings):
+                writer = writer.partitionBy(split_by).options(**_SHARED_BUFFERS)
+                writer.parquet(self._folder / "rows")
         self.count: int = seen.get["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder / "rows")
 

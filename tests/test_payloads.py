@@ -34,6 +34,27 @@ def test_each_type_gets_its_own_columns_and_each_commit_a_row(spark, tmp_path):
     assert models.quarantine.read().count() == 1
 
 
+def test_every_copy_of_an_unusable_row_is_quarantined_and_displaces_no_usable_one(spark, tmp_path):
+    unusable = [
+        event(None, "2020-01-01", payload={"ref": "no id"}),
+        event(1, None, payload={"ref": "no time"}),
+        event(1, "2019-01-01", payload='{"ref": "cut off'),
+        event(2, "2020-01-01", "ForkEvent", repo=None),
+        event(3, "2020-01-01", payload=""),
+        event(None, None, "PushEvent", payload={"commits": [{"sha": "a"}]}),
+    ] * 3
+    usable = [event(1, "2020-01-01", payload={"ref": ref}) for ref in "baa"]
+    models = PayloadModels(spark, str(tmp_path))
+    models.build(flat(spark, [*unusable, *usable, event(None, None, None)]).coalesce(2))
+    assert rows_of(models.read().select("id", "ref")) == [("1", "a")]
+    assert models.commits.read().isEmpty()
+    quarantined = models.quarantine.read()
+    assert rows_of(quarantined) == rows_of(flat(spark, unusable).select(quarantined.columns))
+
+    models.build(flat(spark, []))
+    assert models.read().isEmpty() and models.quarantine.read().isEmpty()
+
+
 def test_a_branch_lives_from_a_creation_to_the_next_deletion(spark):
     steps = "Delete 1, Create 2, Create 3, Delete 4, Delete 5, Delete 6, Create 6, Create 7"
     payload = {"ref": "main", "ref_type": "branch"}

@@ -2,9 +2,10 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from devpulse.operators.lines import check_lines, valid_lines
 from devpulse.operators.ranking import top_rows
 from devpulse.operators.uniqueness import one_row_per_id, reduce_repeats, repeated_values
 from devpulse.plans.models import Namespace
+from devpulse.plans.payload_models import PayloadModels
 from devpulse.session import using_settings
 from devpulse.sources.dataset import Dataset
 from devpulse.sources.hour_files import read_hour_files
@@ -50,6 +52,18 @@ def skewed(spark) -> DataFrame:
     return spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("n"))
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def test_the_language_fact_reads_only_the_fields_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(daily_language_activity(*read_events_and_languages(spark, sample_dir)))
     assert set(re.findall(r"ReadSchema: (.*)", plan)) == {
@@ -65,6 +79,16 @@ def test_an_incremental_run_prunes_the_days_before_its_mark(spark, tmp_path, pla
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2020-01-02", plan)
 
 
+def test_payload_models_read_the_source_once_and_then_only_their_own_rows(spark, tmp_path, plan_of):
+    events, n_read = metered(flat(spark, [event(n, "2020-01-01", payload={}) for n in (1, None)]))
+    with patch.object(Table, "overwrite", autospec=True, side_effect=Table.overwrite) as writes:
+        PayloadModels(spark, str(tmp_path)).build(events)
+    assert n_read.value == 2
+    plans = [plan_of(write.args[1]) for write in writes.call_args_list]
+    assert len(plans) == 9
+    assert all(re.search(r"PartitionFilters: .*target#\d+ = ", plan) for plan in plans)
+
+
 def test_events_whose_id_is_known_not_to_repeat_are_not_shuffled(spark, sample_dir, plan_of):
     events = read_events(spark, sample_dir).select(*FLAT_EVENT_COLUMNS)
     reduced = reduce_repeats(events, materialize(repeated_values(events)))
