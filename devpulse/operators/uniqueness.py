@@ -1,6 +1,7 @@
 """The uniqueness test on event ids, its explanation and its cure. Null ids never violate it."""
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from devpulse.sources.workspace import Stored
 # What tells the versions of an event apart, in the order that decides between them.
 VERSION_COLUMNS = tuple(name for name in FLAT_EVENT_COLUMNS if name != "id")
 
+# The start of a stand-in id, which no event can know, and so neither hold by chance nor forge.
+_STAND_IN = f"rejected_{token_hex(8)}"
+
 
 def repeated_values(rows: DataFrame, column: str = "id") -> DataFrame:
     """The values that occur more than once, with their `n_records`."""
@@ -62,9 +66,14 @@ def one_row_per_id(
     """
     if usable is None:
         return least_row(events.where(known("id")), ["id"], order)
-    reject_no = F.when(known("id") & usable, None).otherwise(F.monotonically_increasing_id())
-    kept = least_row(events.withColumn("reject_no", reject_no), ["id", "reject_no"], order)
-    return kept.withColumn("rejected", known("reject_no")).drop("reject_no")
+    # Each rejected row passes under an id of its own. A second key would widen every sorted row.
+    key = F.col("id")
+    stand_in = F.concat_ws(":", F.lit(_STAND_IN), F.monotonically_increasing_id(), key)
+    keyed = events.withColumn("id", F.when(known(key) & usable, key).otherwise(stand_in))
+    rejected, given_id = key.startswith(_STAND_IN), F.get(F.split(key, ":", 3), 2)
+    return least_row(keyed, ["id"], order).withColumns(
+        {"id": F.when(rejected, given_id).otherwise(key), "rejected": rejected}
+    )
 
 
 def reduce_repeats(events: DataFrame, repeated: DataFrame) -> DataFrame:

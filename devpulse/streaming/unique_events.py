@@ -46,10 +46,13 @@ class UniqueEvents:
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Add the ids that the table lacks, and quarantine rows without an id or a time."""
-        complete = known("id", "created_at")
-        incomplete = events.where(~complete).withColumn("batch_id", F.lit(batch_id))
+        order, complete = ["loaded_at", *VERSION_COLUMNS], known("id", "created_at")
+        batch = Stored(one_row_per_id(events, order, complete), split_by="rejected")
+        incomplete = batch.rows.where("rejected").withColumn("batch_id", F.lit(batch_id))
         self.quarantine.replace_partitions(incomplete)
-        firsts = Stored(one_row_per_id(events.where(complete), ["loaded_at", *VERSION_COLUMNS]))
-        new = not_yet_in(firsts.rows, self.table.read(), "id")
+        new = batch.rows.where(~F.col("rejected"))
+        # Not `is_built`: a job that is killed can leave rows without the note of a finished write.
+        if self.table.partitions():
+            new = not_yet_in(new, self.table.read(), "id")
         self.table.append(new.withColumn("month_start", utc_month("created_at")))
-        firsts.discard()
+        batch.discard()

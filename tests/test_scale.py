@@ -24,6 +24,7 @@ from devpulse.sources.hour_files import read_hour_files
 from devpulse.sources.schemas import FLAT_EVENT_COLUMNS, LONG, record
 from devpulse.sources.tables import PARALLEL_WRITE_SETTINGS, Table
 from devpulse.sources.workspace import materialize
+from devpulse.streaming import unique_events
 from tests.builders import data_files, event, flat, frame, write_hour_file
 from tests.comparing import rows_of
 
@@ -89,6 +90,16 @@ def test_payload_models_read_the_source_once_and_then_only_their_own_rows(spark,
     assert all(re.search(r"PartitionFilters: .*target#\d+ = ", plan) for plan in plans)
 
 
+def test_a_streams_batch_is_read_once_and_not_looked_up_in_an_empty_table(spark, tmp_path):
+    job = unique_events.UniqueEvents(spark, str(tmp_path))
+    with patch.object(unique_events, "not_yet_in", wraps=unique_events.not_yet_in) as lookups:
+        for batch_id in range(2):
+            events, n_read = metered(flat(spark, [event(n, "2020-01-01") for n in (1, 1, None)]))
+            job.write_batch(events, batch_id)
+            assert (n_read.value, lookups.call_count) == (3, batch_id)
+    assert job.table.read().count() == 1
+
+
 def test_events_whose_id_is_known_not_to_repeat_are_not_shuffled(spark, sample_dir, plan_of):
     events = read_events(spark, sample_dir).select(*FLAT_EVENT_COLUMNS)
     reduced = reduce_repeats(events, materialize(repeated_values(events)))

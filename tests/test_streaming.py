@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from devpulse.sources import storage
 from devpulse.sources.hour_files import stream_hour_files
 from devpulse.sources.schemas import SOURCE_EVENT_SCHEMA
 from devpulse.sources.tables import Table
@@ -15,7 +16,7 @@ from devpulse.streaming.landing import StreamLanding
 from devpulse.streaming.repositories import EarlyPushes, RepoState, TrendingRepos
 from devpulse.streaming.running import Schedule, stream_events, thin_out_copies, wait_for
 from devpulse.streaming.unique_events import UniqueEvents
-from tests.builders import arrow_table, data_files, event, languages, line, write_hour_file
+from tests.builders import arrow_table, data_files, event, flat, languages, line, write_hour_file
 from tests.comparing import rows_of
 from tests.faults import killed_at
 
@@ -107,6 +108,29 @@ def test_the_first_load_of_an_id_stays_however_late_a_repeat_comes(spark, feed):
     assert job.quarantine.read().count() == 1
 
 
+def test_every_copy_of_an_incomplete_row_is_quarantined_and_claims_no_id(spark, feed):
+    job = UniqueEvents(spark, feed.root)
+    timeless = [event(event_id, None) for event_id in (1, "", ":é:\n:", None)]
+    incomplete = [event(None, "2020-01-01"), *timeless] * 2
+    feed.deliver_twice(job, *incomplete)
+    assert job.table.read().isEmpty()
+    versions = [event(1, "2020-01-02", repo=repo) for repo in (None, 7, 7, 8)]
+    feed.deliver_twice(job, *incomplete, *versions, event("", "2020-01-02", repo=None))
+    job.write_batch(flat(spark, []), 2)
+    assert rows_of(job.table.read().select("id", "repo_id")) == [("", None), ("1", 7)]
+    quarantined = job.quarantine.read().drop("batch_id")
+    assert rows_of(quarantined) == rows_of(flat(spark, incomplete * 2).select(quarantined.columns))
+
+
+def test_a_first_batch_that_is_killed_right_after_its_rows_are_written_doubles_no_id(spark, feed):
+    job = UniqueEvents(spark, feed.root)
+    with killed_at(storage, "write_note", call=2):
+        feed.deliver(job, event(1, "2020-01-01"))
+    assert job.table.read().count() == 1 and not job.table.is_built()
+    feed.deliver(job)
+    assert job.table.read().count() == 1
+
+
 def test_the_live_fact_counts_rows_up_to_the_lateness_limit_and_forgets_old_days(spark, feed):
     job = LiveActivityFact(spark, feed.root)
     feed.deliver(job, event(1, "2020-01-01"), event(2, "2020-01-08T23:59:59", "PushEvent"))
