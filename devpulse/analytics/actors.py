Shuffle an ordinary actor's events once to cut their work sessions

Symptom: actor_work_sessions shuffled 237 MB for 0.07 GB of input.
Evidence: Every actor took the six shuffles that only very busy ones need; the two for the distinct counts, which triple each row, wrote 137 MB.
Fix: Rows are counted by actor first. Actors with at most 10,000 rows are cut and counted after one shuffle, and busier ones are spread over time slots as before. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 309 s, shuffle 2.39 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 1262 -> 726 s, shuffle 14.59 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 3.95 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 671 -> 273 MB; with hot keys, at 1 GB of input CPU 321 -> 295 s, shuffle 2.39 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.66 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 604 -> 101 MB.

@@ -1,18 +1,23 @@
 """How actors come, stay, leave and work."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import known, or_zero
 from devpulse.operators.bots import by_people
 from devpulse.operators.calendars import fill_calendar
-from devpulse.operators.sequences import with_session_start
+from devpulse.operators.joins import join_hot_keys
+from devpulse.operators.sequences import chain_sessions, with_session_start
 from devpulse.sources.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
+# Up to this many rows of one actor, about a megabyte, may be held in one task.
+BUSY_ABOVE = 10_000
+
 
 def weekly_flow(events: DataFrame) -> DataFrame:
     """Each week's actors as new, staying or returning, and those of the week before who lapsed."""
@@ -65,15 +70,34 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def work_sessions(events: DataFrame, max_gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each actor's stretches of events without a pause longer than `max_gap`."""
+def work_sessions(
+    events: DataFrame, max_gap: timedelta = SESSION_GAP, busy_above: int = BUSY_ABOVE
+) -> DataFrame:
+    """Each actor's stretches of events without a pause longer than `max_gap`.
+
+    An actor's rows are shuffled once, and cut and counted in one task. Only an actor with more
+    than `busy_above` rows is spread over many tasks, which takes several shuffles.
+    """
+    sizes = events.where(known("actor_id")).groupBy("actor_id").count()
+    busy = materialize(sizes.where(F.col("count") > busy_above).select("actor_id"))
     timed = events.where(known("created_at", "actor_id"))
-    return (
-        with_session_start(timed, "actor_id", "created_at", max_gap)
-        .groupBy("actor_id", "session_start")
-        .agg(
-            F.max("created_at").alias("session_end"),
-            F.count_distinct("id").alias("n_events"),
-            F.count_distinct("repo_id").alias("n_repos"),
-        )
+    of_busy = join_hot_keys(timed, busy, "actor_id", "left_semi")
+    of_others = join_hot_keys(timed, busy, "actor_id", "left_anti")
+    spread = with_session_start(of_busy, "actor_id", "created_at", max_gap)
+    gathered = chain_sessions(of_others, "actor_id", "created_at", "created_at", max_gap)
+    return _session_totals(spread, F.count_distinct).unionByName(
+        _session_totals(gathered, _count_few_distinct)
     )
+
+
+def _session_totals(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+    return rows.groupBy("actor_id", "session_start").agg(
+        F.max("created_at").alias("session_end"),
+        count_distinct("id").alias("n_events"),
+        count_distinct("repo_id").alias("n_repos"),
+    )
+
+
+def _count_few_distinct(column: str) -> Column:
+    """Aggregate for small groups. `count_distinct` would copy each row for each counted column."""
+    return F.size(F.collect_set(column)).cast("long")

@@ -24,17 +24,25 @@ def with_session_start(rows: DataFrame, key: str, at: str, max_gap: timedelta) -
     if max_gap < timedelta(seconds=1):
         raise ValueError("The gap between sessions must be at least a second")
     slotted = rows.withColumn("slot", time_slot(at, int(max_gap.total_seconds())))
-    in_order = Window.partitionBy(key).orderBy("slot")
-    pause = micros_between(F.lag("last_at").over(in_order), "first_at")
-    starts = pause.isNull() | (pause > max_gap // timedelta(microseconds=1))
-    sessions = (
-        _slot_bounds(slotted, key, at)
-        .withColumn("started_at", F.when(starts, F.col("first_at")))
-        .select(key, "slot", F.max("started_at").over(in_order).alias("session_start"))
-    )
+    slots = chain_sessions(_slot_bounds(slotted, key, at), key, "first_at", "last_at", max_gap)
+    sessions = slots.select(key, "slot", "session_start")
     return join_hot_keys(slotted, sessions, [key, "slot"]).drop("slot")
 
 
+def chain_sessions(
+    spans: DataFrame, key: str, first: str, last: str, max_gap: timedelta
+) -> DataFrame:
+    """Add `session_start` to instants, or to spans from `first` to `last` that do not overlap.
+
+    This is a plain window, so the caller must see to it that no key has many rows.
+    """
+    in_order = Window.partitionBy(key).orderBy(first)
+    pause = micros_between(F.lag(last).over(in_order), first)
+    starts = pause.isNull() | (pause > max_gap // timedelta(microseconds=1))
+    marked = spans.withColumn("session_start", F.when(starts, F.col(first)))
+    return marked.withColumn("session_start", F.max("session_start").over(in_order))
+
+
 def gaps_between_instants(rows: DataFrame, key: str, at: str) -> DataFrame:
     """Each distinct instant of a key but its first, with `gap_seconds` since the one before."""
     instants = rows.select(key, at).distinct().withColumn("slot", time_slot(at, SECONDS_PER_HOUR))

@@ -8,6 +8,7 @@ from statistics import median
 
 import pytest
 
+from devpulse.analytics.actors import work_sessions
 from devpulse.operators import sequences
 from devpulse.operators.joins import join_hot_keys, not_yet_in
 from devpulse.operators.medians import exact_median
@@ -44,6 +45,27 @@ def test_sessions_break_only_at_longer_gaps(spark, seed):
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("busy_above", [0, 400, 2000], ids=["all busy", "one busy", "none busy"])
+def test_work_sessions_ignore_nulls_and_repeats_however_busy_an_actor_is(spark, busy_above):
+    random, gap, sessions = Random(0), timedelta(minutes=30), []
+    ids, repos = [None, "", *"abcdefg"], [None, 1, 2, 3]
+    rows = [(key, at, random.choice(ids), random.choice(repos)) for key, at, _ in time_lines(0)]
+    rows.append((3, datetime(2020, 1, 1), None, None))
+    for row in sorted(rows, key=lambda row: row[:2]):
+        if not sessions or sessions[-1][-1][0] != row[0] or row[1] - sessions[-1][-1][1] > gap:
+            sessions.append([])
+        sessions[-1].append(row)
+    expected = [
+        (actors[0], min(times), max(times), *(len(set(values) - {None}) for values in counted))
+        for actors, times, *counted in (zip(*session, strict=True) for session in sessions)
+    ]
+    incomplete = [(None, datetime(1970, 1, 1), "x", 9), (0, None, "y", 9), (4, None, "z", 9)]
+    columns = "actor_id long, created_at timestamp, id string, repo_id long"
+    events = frame(spark, (rows + incomplete) * 2, columns)
+    assert rows_of(work_sessions(events, gap, busy_above)) == expected
+    assert work_sessions(events.limit(0), gap, busy_above).isEmpty()
+
+
 @seeds
 def test_gaps_are_measured_within_and_across_slots(spark, seed):
     rows = time_lines(seed)

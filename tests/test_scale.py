@@ -9,6 +9,7 @@ from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.analytics.actors import work_sessions
 from devpulse.inputs import read_events, read_events_and_languages
 from devpulse.operators.events import within_days
 from devpulse.operators.facts import daily_activity, daily_language_activity
@@ -143,6 +144,20 @@ def test_a_hot_key_is_split_even_if_an_aggregation_by_that_key_follows(spark, sk
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("n_actors", [100, 1])
+def test_sessions_take_one_shuffle_unless_an_actor_is_too_busy_for_a_task(spark, n_actors, plan_of):
+    events = spark.range(20_000, numPartitions=4).selectExpr(
+        f"id % {n_actors} AS actor_id", "timestamp_seconds(id) AS created_at", "id", "id AS repo_id"
+    )
+    sessions = work_sessions(materialize(events))
+    assert len(sessions.collect()) == n_actors
+    as_run = plan_of(sessions).partition("Initial Plan")[0]
+    if n_actors == 1:
+        assert "Expand" in as_run and "ObjectHashAggregate" not in as_run
+    else:
+        assert "Expand" not in as_run and as_run.count("ShuffleQueryStage") == 1
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
     table = Table(spark, str(tmp_path), record(n=LONG, key=LONG), ("key",))
     with using_settings(spark, AS_IF_LARGE):
